@@ -1,0 +1,33 @@
+"""The wrapper in which the API sends one patient's ordered list."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartloom.functions.columns import project
+from chartloom.functions.text import as_text
+from chartloom.operators.nesting import ENTRIES_PER_PAGE, joined_pages, json_list_pages
+
+
+@dataclass(frozen=True)
+class Envelope:
+    """One document per patient. In ``shape``, ENTRIES stands for the list's objects and PATIENT for the id."""
+
+    shape: str
+    entry: Callable[[], Column]
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        """``(recordid, payload)`` with each patient's whole list in one document."""
+        whole = joined_pages(json_list_pages(table, "patientid", self.entry()), "patientid")
+        return project(whole, recordid="patientid", payload=self._wrapped())
+
+    def pages(self, table: DataFrame, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
+        """``(page, recordid, payload)``: the same entries over several documents, for lists that outgrow one value."""
+        pages = json_list_pages(table, "patientid", self.entry(), page_size)
+        return project(pages, "page", recordid="patientid", payload=self._wrapped())
+
+    def _wrapped(self) -> Column:
+        opening, closing = self.shape.split("ENTRIES")
+        return F.concat(F.replace(F.lit(opening), F.lit("PATIENT"), as_text("patientid")), "entries", F.lit(closing))
