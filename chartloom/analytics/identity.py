@@ -69,4 +69,6 @@ def guarantor_households(spark: SparkSession, source: SnapshotOrFolder) -> DataF
         )
     )
     sizes = people.groupBy("householdid").agg(*named(members=F.count("*"), patients=F.count_if("ispatient")))
-    return lookup_summary(people.where("ispatient").drop("ispatient"), sizes, "householdid", "householdid", "members patients")
+    return lookup_summary(
+        people.where("ispatient").drop("ispatient"), sizes, "householdid", "householdid", "members patients"
+    )

@@ -16,7 +16,9 @@ from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 def policy_periods(snapshot: Snapshot) -> DataFrame:
     """Strictly live policies of a patient that cover at least one day, from ``starts`` to ``ends`` (null: open)."""
     policies = strictly_live(snapshot["insurancedetail"]).where(is_set("pid"))
-    periods = project(policies, "id insid seqno", patientid="pid", starts=text_date("startdate"), ends=text_date("enddate"))
+    periods = project(
+        policies, "id insid seqno", patientid="pid", starts=text_date("startdate"), ends=text_date("enddate")
+    )
     return periods.where("starts <= coalesce(ends, starts)")
 
 
@@ -41,15 +43,12 @@ def coverage_on_service_date(spark: SparkSession, source: SnapshotOrFolder) -> D
         policyid="id",
         insid="insid",
     )
-    periods = (
-        policy_periods(snapshot)
-        .groupBy("patientid", "insid", "starts", "ends")
-        .agg(F.count("*").alias("policies"), F.min(preference).alias("best"))
-    )
     day = ["patientid", "day"]
     in_force = (
-        with_days_inside(periods, visits.select(*day).distinct(), ["patientid"], "starts", "ends")
-        .select("patientid", "insid", "policies", "best", F.inline("days"))
+        with_days_inside(policy_periods(snapshot), visits, ["patientid"], "starts", "ends")
+        .groupBy("patientid", "insid", "days")
+        .agg(F.count("*").alias("policies"), F.min(preference).alias("best"))
+        .withColumn("day", F.explode("days"))
         .groupBy(*day)
         .agg(F.sum("policies").alias("policies"), F.min("best").alias("best"), F.collect_set("insid").alias("carriers"))
     )
@@ -64,4 +63,7 @@ def coverage_on_service_date(spark: SparkSession, source: SnapshotOrFolder) -> D
         ],
         "not_on_file",
     )
-    return project(covered.withColumn("outcome", outcome).withColumn("policies", or_zero("policies")), "encounterid policies policyid insid outcome")
+    return project(
+        covered.withColumn("outcome", outcome).withColumn("policies", or_zero("policies")),
+        "encounterid policies policyid insid outcome",
+    )

@@ -10,7 +10,7 @@ from chartloom.functions.columns import first_case, named, project
 from chartloom.functions.dates import day_literal, first_real_day, is_real
 from chartloom.functions.records import is_set, live, was_seen
 from chartloom.operators.graphs import page_rank
-from chartloom.operators.intervals import with_days_inside
+from chartloom.operators.intervals import with_events_inside
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 
 
@@ -30,20 +30,15 @@ def referral_follow_through(
         opens=F.to_date("logdate"),
         closes=F.coalesce(first_real_day("refenddate"), F.date_add(F.to_date("logdate"), default_days)),
     )
-    visit_days = (
-        live(snapshot["enc"])
-        .where(was_seen() & is_real("encdate"))
-        .groupBy("patientid", "doctorid", F.to_date("encdate").alias("day"))
-        .agg(*named(visits=F.count("*"), encounterid=F.min("encounterid")))
-    )
-    first = F.get("days", 0)
+    seen = live(snapshot["enc"]).where(was_seen() & is_real("encdate")).withColumn("day", F.to_date("encdate"))
+    is_open = F.col("closes") >= day_literal(as_of)
     return project(
-        with_days_inside(referrals, visit_days, ["patientid", "doctorid"], "opens", "closes"),
+        with_events_inside(referrals, seen, ["patientid", "doctorid"], "opens", "closes", "encounterid"),
         referralid="id",
-        visits=F.aggregate("days", F.lit(0).cast("bigint"), lambda total, day: total + day["visits"]),
-        first_encounterid=first["encounterid"],
-        days_to_visit=F.datediff(first["day"], "opens"),
-        outcome=first_case([(first.isNotNull(), "seen"), (F.col("closes") >= day_literal(as_of), "waiting")], "lapsed"),
+        visits="events",
+        first_encounterid="first_event",
+        days_to_visit=F.datediff("first_day", "opens"),
+        outcome=first_case([(F.col("events") > 0, "seen"), (is_open, "waiting")], "lapsed"),
     )
 
 
@@ -52,5 +47,7 @@ def referral_network_rank(
 ) -> DataFrame:
     """Rank doctors by weighted PageRank over who refers patients to whom, beside their referrals sent and received."""
     referrals = live(open_snapshot(spark, source)["referral"]).where(is_set("reffrom") & is_set("refto"))
-    edges = referrals.where("reffrom <> refto").groupBy(*named(a="reffrom", b="refto")).agg(F.count("*").alias("weight"))
+    edges = referrals.where("reffrom <> refto").groupBy(*named(a="reffrom", b="refto")).agg(
+        F.count("*").alias("weight")
+    )
     return page_rank(edges, iterations, damping).toDF("doctorid", "sent", "received", "score")

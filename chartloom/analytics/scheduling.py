@@ -37,12 +37,15 @@ def openings(rules: DataFrame, start: date, end: date) -> DataFrame:
 
 def opening_bookings(encounters: DataFrame, start: date, end: date) -> DataFrame:
     """Each booking's ``encounterid`` with the opening it asks for. Works on streams too."""
-    return project(bookings(encounters, start, end), "encounterid doctorid slotdate startsecond", visittype=as_code("visittype"))
+    return project(
+        bookings(encounters, start, end), "encounterid doctorid slotdate startsecond", visittype=as_code("visittype")
+    )
 
 
 def _loaded_openings(snapshot: Snapshot, start: date, end: date) -> DataFrame:
     loads = opening_bookings(snapshot["enc"], start, end).groupBy(*OPENING).count()
-    return lookup(openings(snapshot["schedule_rules"], start, end), loads, OPENING, OPENING, load="count").fillna({"load": 0})
+    offered = openings(snapshot["schedule_rules"], start, end)
+    return lookup(offered, loads, OPENING, OPENING, load="count").fillna({"load": 0})
 
 
 def slot_page(
@@ -163,7 +166,11 @@ def provider_peak_load(spark: SparkSession, source: SnapshotOrFolder) -> DataFra
     """
     booked = open_snapshot(spark, source)["enc"].where(is_booking() & is_set("doctorid") & is_real("encdate"))
     spans = project(
-        booked, "doctorid", visitdate=F.to_date("encdate"), begins=minute_of_day("starttime"), ends=minute_of_day("endtime")
+        booked,
+        "doctorid",
+        visitdate=F.to_date("encdate"),
+        begins=minute_of_day("starttime"),
+        ends=minute_of_day("endtime"),
     ).where("begins < ends")
     day = ["doctorid", "visitdate"]
     edges = F.array(json_object(minute="begins", change=F.lit(1)), json_object(minute="ends", change=F.lit(-1)))

@@ -32,7 +32,9 @@ def visit_status_durations(spark: SparkSession, source: SnapshotOrFolder) -> Dat
     entered = with_ordinal(changes, visit, order, previous={"before": "status"}).where("status IS DISTINCT FROM before")
     stays = with_ordinal(entered.drop("ordinal", "before"), visit, order, following={"ended": "started"})
     return project(
-        stays, "encounterid ordinal status started ended", duration_seconds=F.timestamp_diff("SECOND", "started", "ended")
+        stays, "encounterid ordinal status started ended", duration_seconds=F.timestamp_diff(
+            "SECOND", "started", "ended"
+        )
     )
 
 

@@ -93,7 +93,9 @@ def hospital_history(snapshot: Snapshot, patient: Keys = None) -> DataFrame:
 def _by_visit_date(findings: DataFrame, snapshot: Snapshot, patient: Keys) -> DataFrame:
     """List each patient's distinct findings by visit date as text, descending, then by their own columns."""
     columns = [name for name in findings.columns if name != "encounterid"]
-    dated = project(with_patient(findings, snapshot["enc"], patient), "patientid", *columns, visitdate=us_day("encdate"))
+    dated = project(
+        with_patient(findings, snapshot["enc"], patient), "patientid", *columns, visitdate=us_day("encdate")
+    )
     return with_ordinal(dated.distinct(), ["patientid"], [F.desc("visitdate"), *columns])
 
 

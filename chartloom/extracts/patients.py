@@ -185,7 +185,9 @@ def _preferences_object() -> Column:
 
 def patients(snapshot: Snapshot, patient: Keys = None, as_of: date = AS_OF) -> DataFrame:
     """The whole patient record: demographics, providers, policies, preferences and the responsible party."""
-    policies = nest(_policies(snapshot, patient, as_of), ["patientid"], _POLICY_ORDER, json_object(_POLICY_MEMBERS), "all")
+    policies = nest(
+        _policies(snapshot, patient, as_of), ["patientid"], _POLICY_ORDER, json_object(_POLICY_MEMBERS), "all"
+    )
     people = (
         _patient_users(snapshot, patient)
         .transform(_with_reminder_settings)
@@ -249,7 +251,8 @@ INSURANCES = Resource(
 )
 
 _REMINDER_SETTINGS = """struct<
-    id:string, appointments:string, labs:string, rx:string, contacttype:string, timetocall:string, datemodified:string>"""
+    id:string, appointments:string, labs:string, rx:string, contacttype:string, timetocall:string,
+    datemodified:string>"""
 
 PREFERENCES = Resource(
     name="patient_preferences",

@@ -35,3 +35,11 @@ def first_case(cases: Iterable[tuple[Column, object]], otherwise: object = None)
 def holds(condition: Column) -> Column:
     """``condition`` as a plain boolean: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def computed_once(value: Column) -> Column:
+    """An expensive value as a new column that later filters read instead of recomputing.
+
+    Spark copies a column's expression into every filter that mentions it; it does not look behind a generator.
+    """
+    return F.explode_outer(F.array(value))

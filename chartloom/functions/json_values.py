@@ -1,9 +1,9 @@
 """Build JSON objects from columns, and inspect JSON of unknown shape as VARIANT values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import ColumnOrName, col, first_case
+from chartloom.functions.columns import ColumnOrName, col, computed_once, first_case
 
 CONTAINER_TYPES = ("object", "array")
 
@@ -23,15 +23,16 @@ def to_document(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "true"})
 
 
-def parse_strict(text: ColumnOrName) -> Column:
-    """The text's value if it is exactly one JSON value without a repeated member name, else null.
+def with_strict_json(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add ``name``: the text's value if it is exactly one JSON value without a repeated member name, else null.
 
     Spark's parser stops after the first value and overlooks what follows it. The text is therefore parsed
     as the first element of an array that must end with the text's own hash, which no stray tail supplies.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.when(F.try_variant_get(sealed, "$[1]", "string") == seal, member(sealed, "$[0]"))
+    is_intact = F.try_variant_get(name, "$[1]", "string") == seal
+    return rows.withColumn(name, computed_once(sealed)).withColumn(name, F.when(is_intact, member(name, "$[0]")))
 
 
 def member(value: ColumnOrName, path: Column | str) -> Column:
@@ -55,18 +56,12 @@ def json_type(value: ColumnOrName) -> Column:
     An integer is written without a point or exponent. Spark stores one beyond 64 bits as a decimal.
     """
     stored = F.schema_of_variant(value)
+    common = F.expr("map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')")
     huge_integer = stored.endswith(",0)") & col(value).try_cast("bigint").isNull()
+    scalar = F.coalesce(F.try_element_at(common, stored), F.when(huge_integer, "integer").otherwise("number"))
     return first_case(
-        [
-            (stored == "STRING", "string"),
-            (stored == "BIGINT", "integer"),
-            (stored == "BOOLEAN", "boolean"),
-            (stored == "VOID", "null"),
-            (stored.startswith("OBJECT"), "object"),
-            (stored.startswith("ARRAY"), "array"),
-            (huge_integer, "integer"),
-            (stored.isNotNull(), "number"),
-        ]
+        [(F.isnull(value), None), (members(value).isNotNull(), "object"), (elements(value).isNotNull(), "array")],
+        scalar,
     )
 
 

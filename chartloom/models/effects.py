@@ -46,7 +46,12 @@ class EffectsModel:
             .agg(F.avg("target").alias("target"), F.count("*").alias("cases"))
         )
         regression = GeneralizedLinearRegression(
-            family=self.family, labelCol="target", weightCol="cases", linkPredictionCol="baseline", regParam=1e-3, tol=1e-4
+            family=self.family,
+            labelCol="target",
+            weightCol="cases",
+            linkPredictionCol="baseline",
+            regParam=1e-3,
+            tol=1e-4,
         ).fit(self._hashed(cells))
         fitted = F.col("prediction")
         information = fitted * (1 - fitted) if self.family == "binomial" else F.lit(1.0)

@@ -16,7 +16,6 @@ from chartloom.analytics.identity import name_key, phone_key
 from chartloom.analytics.population import live_patients
 from chartloom.functions.columns import ColumnOrName, col, first_case, project
 from chartloom.functions.dates import is_sentinel, text_date
-from chartloom.functions.json_values import json_object
 from chartloom.functions.records import is_set, strictly_live
 from chartloom.functions.text import as_text, present
 from chartloom.operators.joins import lookup, lookup_required, lookup_summary
@@ -65,7 +64,8 @@ def _profiles(snapshot: Snapshot) -> DataFrame:
 
 def _policy_numbers(snapshot: Snapshot) -> DataFrame:
     policies = strictly_live(snapshot["insurancedetail"]).where(is_set("insid") & F.col("subscriberno").rlike("[1-9]"))
-    return project(policies, uid="pid", policy=F.concat(as_text("insid"), F.lit(" "), _folded("subscriberno"))).distinct()
+    number = F.concat(as_text("insid"), F.lit(" "), _folded("subscriberno"))
+    return project(policies, uid="pid", policy=number).distinct()
 
 
 def _match_key(kind: str, *parts: ColumnOrName) -> Column:
@@ -111,7 +111,9 @@ def _with_rarity(profiles: DataFrame) -> DataFrame:
     facts = profiles.unpivot("uid", list(_AGREEMENT), "detail", "value").where("value IS NOT NULL")
     fact = ["detail", "value"]
     common = lookup_summary(facts, facts.groupBy(*fact).count(), fact, fact, "count").where("count > 1")
-    sharers = common.groupBy("uid").agg(F.map_from_entries(F.collect_list(F.struct("detail", "count"))).alias("sharers"))
+    sharers = common.groupBy("uid").agg(
+        F.map_from_entries(F.collect_list(F.struct("detail", "count"))).alias("sharers")
+    )
     return lookup(profiles, sharers, "uid", "uid", "sharers")
 
 

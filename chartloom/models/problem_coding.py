@@ -33,7 +33,9 @@ def _clues() -> Column:
     padded = F.concat(F.lit(" "), "text", F.lit(" "))
     fragments = F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{_FRAGMENT_LENGTH}}}))"), 1))
     others = [json_object(level=F.lit(_WHOLE_NAME), clue="text"), json_object(level=F.lit(_ANY_NAME), clue=F.lit(""))]
-    return F.inline(F.concat(F.transform(fragments, lambda f: json_object(level=F.lit(_FRAGMENT), clue=f)), F.array(*others)))
+    return F.inline(
+        F.concat(F.transform(fragments, lambda f: json_object(level=F.lit(_FRAGMENT), clue=f)), F.array(*others))
+    )
 
 
 def learn_clues(coded: DataFrame) -> DataFrame:
@@ -46,7 +48,11 @@ def learn_clues(coded: DataFrame) -> DataFrame:
         .groupBy("level", "clue", "itemid")
         .agg(F.sum("count").alias("uses"))
         .groupBy("level", "clue")
-        .agg(*named(item=F.max_by("itemid", F.struct(uses, "itemid")), precision=precision, weight=precision / F.count("*")))
+        .agg(
+            *named(
+                item=F.max_by("itemid", F.struct(uses, "itemid")), precision=precision, weight=precision / F.count("*")
+            )
+        )
     )
 
 
@@ -63,7 +69,9 @@ def code_names(problems: DataFrame, clues: DataFrame) -> DataFrame:
     )
     winner = F.max_by(F.struct("item", "precision"), F.struct("level", "votes", "item"))
     winners = votes.groupBy("spelling").agg(winner.alias("best"))
-    coded = lookup_summary(texts, winners, "spelling", "spelling", predicted_itemid="best.item", confidence="best.precision")
+    coded = lookup_summary(
+        texts, winners, "spelling", "spelling", predicted_itemid="best.item", confidence="best.precision"
+    )
     return coded.drop("text", "spelling")
 
 

@@ -23,7 +23,9 @@ _STARTS = 4
 def care_use(snapshot: Snapshot) -> DataFrame:
     """Each live patient's visits, no-shows, prescriptions and lab orders, over their live encounters."""
     attendance = named(visits=F.count_if(was_seen()), noshows=F.count_if(was_missed()))
-    orders = count_outcomes(patient_orders(snapshot), ["patientid"], "kind", {"rx": "prescriptions", "lab": "lab_orders"})
+    orders = count_outcomes(
+        patient_orders(snapshot), ["patientid"], "kind", {"rx": "prescriptions", "lab": "lab_orders"}
+    )
     return (
         project(live_patients(snapshot), patientid="uid")
         .join(live(snapshot["enc"]).groupBy("patientid").agg(*attendance), "patientid", "left")

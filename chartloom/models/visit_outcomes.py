@@ -78,7 +78,9 @@ def no_show_model(
     NO_SHOWS.fit(cases.where("training"), f"{folder}/model")
     later = NO_SHOWS.predict(cases.where("NOT training"), f"{folder}/model")
     chance = 1 / (1 + F.exp(-F.col("linear")))
-    scores = write_table(project(later, "encounterid", label=F.col("target").cast("int"), score=chance), f"{folder}/scores")
+    scores = write_table(
+        project(later, "encounterid", label=F.col("target").cast("int"), score=chance), f"{folder}/scores"
+    )
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scores)
     quality = named(cases=F.count("*"), roc_auc=F.lit(area), mean_score=F.avg("score"), mean_label=F.avg("label"))
     write_table(scores.agg(*quality), f"{folder}/quality")
@@ -107,7 +109,9 @@ def visit_length_model(
     VISIT_LENGTHS.fit(cases.where("training"), f"{folder}/model")
     later = VISIT_LENGTHS.predict(cases.where("NOT training"), f"{folder}/model")
     minutes = F.greatest(F.least(F.exp("linear"), F.lit(LONGEST_MINUTES)), F.lit(SHORTEST_MINUTES))
-    predictions = write_table(project(later, "encounterid actual_minutes", predicted_minutes=minutes), f"{folder}/predictions")
+    predictions = write_table(
+        project(later, "encounterid actual_minutes", predicted_minutes=minutes), f"{folder}/predictions"
+    )
     median = cases.where("training").agg(F.percentile_approx(actual, 0.5)).scalar()
     errors = project(predictions, model=F.abs(actual - F.col("predicted_minutes")), median=F.abs(actual - median))
     quality = named(cases=F.count("*"), mean_absolute_error=F.avg("model"), median_baseline_error=F.avg("median"))

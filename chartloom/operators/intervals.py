@@ -7,16 +7,19 @@ every group, however many rows its key has.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import ColumnOrName, col, holds
+from chartloom.functions.columns import ColumnOrName, holds, project
 from chartloom.functions.dates import day_literal
+from chartloom.functions.numbers import or_zero
 from chartloom.operators.joins import lookup_summary
 
 # The day number of an open end: beyond every date, with room to add a gap.
 _OPEN = 2**30
 
+_BLOCK_DAYS = 32
+
 
 def merge_intervals(
     rows: DataFrame, keys: Sequence[str], first: ColumnOrName, last: ColumnOrName, *, reach_days: int
@@ -29,7 +32,9 @@ def merge_intervals(
     """
     start, end = F.col("_start"), F.col("_end")
     starts = (
-        rows.select(*keys, F.unix_date(first).alias("_start"), F.coalesce(F.unix_date(last), F.lit(_OPEN)).alias("_end"))
+        rows.select(
+            *keys, F.unix_date(first).alias("_start"), F.coalesce(F.unix_date(last), F.lit(_OPEN)).alias("_end")
+        )
         .where(start <= end)
         .groupBy(*keys, "_start")
         .agg(F.max(end).alias("_end"), F.count("*").alias("_rows"))
@@ -49,18 +54,69 @@ def merge_intervals(
     )
 
 
-def with_days_inside(
-    intervals: DataFrame, daily: DataFrame, keys: Sequence[str], first: ColumnOrName, last: ColumnOrName
+def _days_before(day: Column) -> Column:
+    """How many of the sorted ``_days`` lie before ``day``, by binary search."""
+
+    def advance(found: Column, power: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get("_days", further - 1) < day, further).otherwise(found)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.size("_days"))).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
+def _located(
+    intervals: DataFrame, daily: DataFrame, keys: Sequence[str], first: str, last: str, *values: str
+) -> DataFrame:
+    """Give each interval its key's ``_days`` and ``values`` as date-ordered arrays, and its place in them.
+
+    The interval holds the positions from ``_from`` up to ``_until``. The join is many-to-one, so a hot key is split.
+    """
+    calendars = daily.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("day", *values))).alias("_rows"))
+    arrays = {"_days": "_rows.day"} | {f"_{name}": f"_rows.{name}" for name in values}
+    until = F.when(F.isnull(last), F.array_size("_days")).otherwise(_days_before(F.date_add(last, 1)))
+    return lookup_summary(intervals, calendars, keys, keys, **arrays).withColumns(
+        {"_from": _days_before(F.col(first)), "_until": until}
+    )
+
+
+def with_events_inside(
+    intervals: DataFrame, events: DataFrame, keys: Sequence[str], first: str, last: str, event_id: str
 ) -> DataFrame:
-    """A range join: add ``days``, the rows of ``daily`` with the interval's keys from ``first`` to ``last``.
+    """A range join that only counts: summarise the ``events`` with each interval's keys whose ``day`` lies in it.
+
+    Adds their number ``events``, and ``first_day`` and ``first_event`` (the lowest id on that day). A null ``last``
+    is open. The count is a difference of running totals, so intervals and events are never paired.
+    """
+    daily = (
+        events.groupBy(*keys, "day")
+        .agg(F.count("*").alias("events"), F.min(event_id).alias("lowest"))
+        .withColumn("running", F.sum("events").over(Window.partitionBy(*keys).orderBy("day")))
+    )
+    start, stop = F.col("_from"), F.col("_until")
+    return project(
+        _located(intervals, daily, keys, first, last, "running", "lowest"),
+        *intervals.columns,
+        events=or_zero(F.when(start < stop, F.get("_running", stop - 1) - or_zero(F.get("_running", start - 1)))),
+        first_day=F.when(start < stop, F.get("_days", start)),
+        first_event=F.when(start < stop, F.get("_lowest", start)),
+    )
+
+
+def with_days_inside(intervals: DataFrame, events: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """A range join in blocks: repeat each interval with ``days``, the days in it on which its key has ``events``.
 
-    ``daily`` must hold one row per keys and ``day``. Its rows travel as one date-ordered array per key, so
-    the join is many-to-one and a hot key can be split. A null ``last`` is open; ``days`` is never null.
+    A key's days are cut into fixed blocks, and a row holds one block's share. Long intervals of a hot key thus
+    have most of their rows in common, and can be aggregated by ``days`` before those are unpacked.
     """
-    values = [name for name in daily.columns if name not in (*keys, "day")]
-    calendars = daily.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("day", *values))).alias("days"))
-    inside = F.filter("days", lambda row: (row["day"] >= col(first)) & ~holds(row["day"] > col(last)))
-    return lookup_summary(intervals, calendars, keys, keys, days="days").withColumn("days", F.coalesce(inside, F.array()))
+    start, stop, block = F.col("_from"), F.col("_until"), F.col("_block")
+    blocks = F.when(start < stop, F.sequence(start - start % _BLOCK_DAYS, stop - 1, F.lit(_BLOCK_DAYS)))
+    begins, ends = F.greatest(start, block), F.least(stop, block + _BLOCK_DAYS)
+    located = _located(intervals, events.select(*keys, "day").distinct(), keys, first, last)
+    return project(
+        located.withColumn("_block", F.explode(blocks)), *intervals.columns, days=F.slice(
+            "_days", begins + 1, ends - begins
+        )
+    )
 
 
 def expand_weekly(rules: DataFrame, columns: Sequence[str], start: date, end: date) -> DataFrame:

@@ -21,7 +21,14 @@ def _parts(key: JoinKey) -> list[ColumnOrName]:
 
 
 def _enrich(
-    how: str, rows: DataFrame, table: DataFrame, key: JoinKey, table_key: JoinKey, /, *kept: str, **computed: ColumnOrName
+    how: str,
+    rows: DataFrame,
+    table: DataFrame,
+    key: JoinKey,
+    table_key: JoinKey,
+    /,
+    *kept: str,
+    **computed: ColumnOrName,
 ) -> DataFrame:
     table_keys = {f"_key{index}": part for index, part in enumerate(_parts(table_key))}
     condition = [col(part) == F.col(name) for part, name in zip(_parts(key), table_keys, strict=True)]

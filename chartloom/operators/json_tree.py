@@ -5,14 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import project
-from chartloom.functions.json_values import CONTAINER_TYPES, elements, json_object, json_type, members, plain_digits
+from chartloom.functions.columns import computed_once, first_case, project
+from chartloom.functions.json_values import CONTAINER_TYPES, json_object, json_type, plain_digits
 from chartloom.sources.storage import stage
 
 # Gives the text between the brackets of a path, from an array's element and its position.
 ElementLabel = Callable[[Column, Column], Column]
 
-_LEVELS_PER_PLAN = 12
+# Deeper documents are staged after this many levels, which keeps plans small.
+_LEVELS_PER_PLAN = 8
 
 
 def by_position(_element: Column, position: Column) -> Column:
@@ -38,51 +39,52 @@ def nesting_depth(documents: DataFrame, text: str) -> int:
     return project(documents, outline=brackets).distinct().agg(F.max(depth)).first()[0] or 0
 
 
-def flatten_json(
-    documents: DataFrame, keys: Sequence[str], document: str, depth: int, label: ElementLabel = by_position
-) -> DataFrame:
-    """One row per value in a VARIANT column that nests at most ``depth`` levels, the top value included.
+def json_leaves(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLabel = by_position) -> DataFrame:
+    """One row per scalar and empty container in a column of JSON text.
 
-    Adds ``jsonpath``, ``jsontype``, ``isleaf`` (a scalar or an empty container) and ``leafvalue`` (a scalar
-    other than null, as text). Each level is one explode, so nothing is shuffled and the text is parsed once.
+    Returns the ``keys`` with ``jsonpath``, ``jsontype`` and ``leafvalue``, the text of a scalar other than null.
     """
-    nodes = project(documents, *keys, jsonpath=F.lit("$"), node=document, isleaf=F.lit(None).cast("boolean"))
-    for level in range(1, depth + 1):
-        nodes = nodes.select(*keys, F.inline(_opened(label)))
-        if level % _LEVELS_PER_PLAN == 0:
-            nodes = stage(nodes)
-    typed = project(
-        nodes,
-        *keys,
-        "jsonpath",
-        jsontype=json_type("node"),
-        isleaf=F.coalesce("isleaf", F.lit(True)),
-        leafvalue=F.col("node").try_cast("string"),
-    )
-    kind, value = F.col("jsontype"), F.col("leafvalue")
-    return typed.withColumn("leafvalue", F.when(kind == "number", plain_digits(value)).when(~kind.isin(*CONTAINER_TYPES), value))
+    value = F.col("leafvalue")
+    plain = F.when(F.col("jsontype") == "number", plain_digits(value)).otherwise(value)
+    return project(_walk(documents, keys, text, label), *keys, "jsonpath jsontype", leafvalue=plain)
 
 
-def _opened(label: ElementLabel) -> Column:
-    """The rows that replace a node: itself and, the first time it is met, its children.
+def json_paths(documents: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The ``keys``, ``jsonpath`` and ``jsontype`` of every value in a column of JSON text, containers included."""
+    return _walk(documents, keys, text, any_position).select(*keys, F.inline(_with_itself()))
 
-    ``isleaf`` is null until then. An opened container keeps only its type, so no subtree is carried twice.
-    """
 
-    def child(step: list[Column], value: Column) -> Column:
-        return json_object(jsonpath=F.concat("jsonpath", *step), node=value, isleaf=F.lit(None).cast("boolean"))
+def _with_itself() -> Column:
+    return F.array_append("_above", F.struct("jsonpath", "jsontype"))
 
-    def container(empty: str, children: Column) -> Column:
-        itself = json_object("jsonpath", node=F.parse_json(F.lit(empty)), isleaf=F.lit(False))
-        return F.array_prepend(children, itself)
 
-    named = F.transform(F.map_entries(members("node")), lambda entry: child([F.lit("."), entry["key"]], entry["value"]))
-    listed = F.transform(
-        elements("node"), lambda element, position: child([F.lit("["), label(element, position), F.lit("]")], element)
-    )
-    return (
-        F.when(F.isnotnull("isleaf"), F.array(json_object("jsonpath node isleaf")))
-        .when(F.size(members("node")) > 0, container("{}", named))
-        .when(F.size(elements("node")) > 0, container("[]", listed))
-        .otherwise(F.array(json_object("jsonpath node", isleaf=F.lit(True))))
+def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLabel) -> DataFrame:
+    """Replace containers by their children until only leaves remain: one explode per level, and no shuffle.
+
+    A container's first child carries it on in ``_above``, so every container is remembered exactly once.
+    """
+    nothing_above = F.array().cast("array<struct<jsonpath:string,jsontype:string>>")
+    is_container = F.col("jsontype").isin(*CONTAINER_TYPES)
+    is_child, value = F.isnotnull("pos"), F.col("value")
+    step = F.coalesce(F.concat(F.lit("."), "key"), F.concat(F.lit("["), label(value, F.col("pos")), F.lit("]")))
+    located = {
+        "jsonpath": F.when(is_child, F.concat("jsonpath", step)).otherwise(F.col("jsonpath")),
+        "jsontype": F.coalesce(json_type(value), "jsontype"),
+        "_above": first_case([(~is_child, F.col("_above")), (F.col("pos") == 0, _with_itself())], nothing_above),
+    }
+    read = {
+        "leafvalue": F.coalesce("leafvalue", F.when(~is_container, value.try_cast("string"))),
+        "_open": F.when(is_container, value),
+    }
+    nodes = (
+        project(documents, *keys, value=computed_once(F.parse_json(text)))
+        .withColumns({"jsonpath": F.lit("$"), "jsontype": json_type(value), "_above": nothing_above})
+        .withColumn("leafvalue", F.lit(None).cast("string"))
+        .withColumns(read)
     )
+    for level in range(1, nesting_depth(documents, text) + 1):
+        children = documents.sparkSession.tvf.variant_explode_outer(F.col("_open").outer())
+        nodes = nodes.drop("pos", "key", "value").lateralJoin(children).withColumns(located).withColumns(read)
+        if level % _LEVELS_PER_PLAN == 0:
+            nodes = stage(nodes)
+    return nodes

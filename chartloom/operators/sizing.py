@@ -13,6 +13,10 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 24 * 1024 * 1024, HOT_GROUP_ROWS: 200_000}
 # A group at the limit is expected to put this many rows into the sample that looks for hot groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
+# A file can be split only between row groups, which are up to this large; a smaller share is not worth a task.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALLEST_SHARE_BYTES = 64 * 1024
+
 
 def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -45,6 +49,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Distribute the rows by a unique ``key`` if their files are too few to give every core a share.
+
+    Meant for work that is heavy per row. Inputs with enough files or bytes to fill the cluster are not shuffled.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    if tasks <= 2 * (size // _ROW_GROUP_BYTES) or tasks <= 2 * len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks, key)
+
+
 def hot_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of each group that is too large for one task, estimated from a sample.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.concurrency import run_together
-from chartloom.functions.columns import first_case, project
-from chartloom.functions.json_values import member, parse_strict
+from chartloom.functions.columns import computed_once, first_case, project
+from chartloom.functions.json_values import member, with_strict_json
 from chartloom.functions.numbers import or_zero
 from chartloom.sources.payload_files import RECORD_COLUMNS, read_payload_files
 from chartloom.sources.sinks import write_table
@@ -17,8 +17,8 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     """Add ``recordid``, and ``reason``: why the capture is not sound, or null if it is. Works on streams too."""
     resource = F.col("resource")
     record = first_case([(resource == name, F.col(id_)) for name, id_ in RECORD_COLUMNS.items()], F.col("patientid"))
-    inspected = payloads.withColumns(
-        {"recordid": record, "_value": parse_strict("payload"), "_opening": F.regexp_substr("payload", F.lit(r"\S"))}
+    inspected = with_strict_json(payloads, "_value", "payload").withColumns(
+        {"recordid": record, "_opening": F.regexp_substr("payload", F.lit(r"\S"))}
     )
     reason = first_case(
         [
@@ -43,11 +43,16 @@ def _newest_sound(judged: DataFrame) -> DataFrame:
     )
 
 
-def current_captures(snapshot: Snapshot, *resources: str) -> DataFrame:
-    """The newest sound capture of each record, with its parsed ``document``; of all resources unless some are named."""
+def current_payloads(snapshot: Snapshot, *resources: str) -> DataFrame:
+    """The newest sound capture of each record, of all resources unless some are named."""
     payloads = snapshot["api_payloads"]
     chosen = payloads.where(F.col("resource").isin(*resources)) if resources else payloads
-    return _newest_sound(with_verdict(chosen)).drop("sound").withColumn("document", F.try_parse_json("payload"))
+    return _newest_sound(with_verdict(chosen)).drop("sound")
+
+
+def current_captures(snapshot: Snapshot, *resources: str) -> DataFrame:
+    """``current_payloads`` with each payload parsed into the VARIANT ``document``."""
+    return current_payloads(snapshot, *resources).withColumn("document", computed_once(F.parse_json("payload")))
 
 
 def ingest(payloads: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +61,9 @@ def ingest(payloads: DataFrame, folder: str) -> DataFrame:
     Repeated deliveries of a capture count once, and a newer broken reply never displaces an older sound one.
     """
     judged = with_verdict(payloads)
-    sound, unsound = (judged.where(test).dropDuplicates(["captureid"]) for test in ("reason IS NULL", "reason IS NOT NULL"))
+    sound, unsound = (
+        judged.where(test).dropDuplicates(["captureid"]) for test in ("reason IS NULL", "reason IS NOT NULL")
+    )
     current, quarantine = run_together(
         payloads.sparkSession,
         [

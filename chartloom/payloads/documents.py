@@ -1,13 +1,14 @@
 """JSON documents for consumers of the API's nested shapes."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.concurrency import run_together
 from chartloom.extracts import chart_lists, histories
 from chartloom.extracts.encounters import ENCOUNTERS
-from chartloom.extracts.resource import owned_line
+from chartloom.extracts.resource import Resource, owned_line
 from chartloom.functions.columns import project
 from chartloom.functions.json_values import json_object, to_document
 from chartloom.functions.text import as_text
@@ -44,18 +45,22 @@ def history_payloads(
     A line holds the patient's id and the envelope. With ``page_size``, a list is spread over as many lines as it
     needs, which is the way to deliver a patient whose list is larger than one value can be.
     """
-    snapshot = open_snapshot(spark, source)
-    parts = []
-    for name, resource in HISTORY_RESOURCES.items():
+    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "history_payloads")
+
+    def deliver(name: str, resource: Resource) -> DataFrame:
         entries = resource.table(snapshot, patient=patient)
-        envelopes = resource.documents.pages(entries, page_size) if page_size else resource.documents(entries)
-        parts.append(envelopes.withColumn("resource", F.lit(name)))
-    members = {"patientId": "recordid"} | ({"page": "page"} if page_size else {})
-    folder = output_folder(spark, output, "history_payloads")
-    stored = write_lines(reduce(DataFrame.unionByName, parts), owned_line(**members), folder, ["resource"])
-    page = {"page": F.regexp_extract("line", r'"page":([0-9]+)', 1).cast("int")} if page_size else {}
-    envelope = F.regexp_extract("line", r'(?s)"payload":(.*)\}\z', 1)
-    return project(stored, "resource", patientid=_leading_id(), **page, payload=envelope)
+        columns = {"resource": F.lit(name), "patientid": _leading_id()}
+        if page_size:
+            envelopes, line = resource.documents.pages(entries, page_size), owned_line(
+                patientId="recordid", page="page"
+            )
+            columns["page"] = F.regexp_extract("line", r'"page":([0-9]+)', 1).cast("int")
+        else:
+            envelopes, line = resource.documents(entries), owned_line(patientId="recordid")
+        stored = write_lines(envelopes, line, f"{folder}/{name}")
+        return project(stored, **columns, payload=F.regexp_extract("line", r'(?s)"payload":(.*)\}\z', 1))
+
+    return reduce(DataFrame.union, run_together(spark, [partial(deliver, *pair) for pair in HISTORY_RESOURCES.items()]))
 
 
 def _call_summary() -> Column:
@@ -70,7 +75,9 @@ def _call_summary() -> Column:
     )
 
 
-def encounter_payloads(spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, **options) -> DataFrame:
+def encounter_payloads(
+    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, **options
+) -> DataFrame:
     """Regroup the encounter extract's columns into the API's six sections, write one line each and return them."""
     encounters = ENCOUNTERS.extract(open_snapshot(spark, source), **options)
     stored = write_lines(encounters, to_document(_call_summary()), output_folder(spark, output, "encounter_payloads"))

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import project
 from chartloom.operators.joins import lookup_summary
-from chartloom.operators.json_tree import any_position, flatten_json, nesting_depth
-from chartloom.payloads.captures import current_captures
+from chartloom.operators.json_tree import json_leaves, json_paths
+from chartloom.payloads.captures import current_payloads
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
 
 
 def payload_flatten(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
     """One typed path-and-value row per leaf of every current capture, ready for comparison."""
-    captures = stage(current_captures(open_snapshot(spark, source)))
-    values = flatten_json(captures, ["resource", "recordid"], "document", nesting_depth(captures, "payload"))
-    return values.where("isleaf").drop("isleaf")
+    captures = stage(current_payloads(open_snapshot(spark, source)))
+    return json_leaves(captures, ["resource", "recordid"], "payload")
 
 
 def payload_field_catalog(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
@@ -24,10 +23,10 @@ def payload_field_catalog(spark: SparkSession, source: SnapshotOrFolder) -> Data
     ``share`` is the fraction of the resource's captures that hold the path in that type, and ``dominant``
     marks the most frequent type of each path.
     """
-    captures = stage(current_captures(open_snapshot(spark, source)))
-    values = flatten_json(captures, ["resource", "recordid"], "document", nesting_depth(captures, "payload"), any_position)
+    captures = stage(current_payloads(open_snapshot(spark, source)))
     fields = (
-        values.where("jsonpath <> '$'")
+        json_paths(captures, ["resource", "recordid"], "payload")
+        .where("jsonpath <> '$'")
         .groupBy("resource", "jsonpath", "jsontype")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("recordid").alias("captures"))
     )

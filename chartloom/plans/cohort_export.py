@@ -34,7 +34,13 @@ def export_charts(snapshot: Snapshot, cohort: DataFrame, folder: str) -> DataFra
     lowest = [F.min(name).alias(name) for name in attributes]
     members = write_table(cohort.groupBy("patientid").agg(*lowest) if lowest else cohort.distinct(), f"{folder}/cohort")
     sections = [
-        project(build(snapshot, members.select("patientid")), "patientid", section=F.lit(name), ordinal="ordinal", label=label)
+        project(
+            build(snapshot, members.select("patientid")),
+            "patientid",
+            section=F.lit(name),
+            ordinal="ordinal",
+            label=label,
+        )
         for name, (build, label) in _SECTIONS.items()
     ]
     entries = lookup(reduce(DataFrame.union, sections), members, "patientid", "patientid", *attributes)

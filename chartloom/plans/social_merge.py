@@ -16,6 +16,8 @@ from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
 
+_COLUMNS = """
+    patientid bigint, itemid bigint, encdate timestamp_ntz, encounterid bigint, typed boolean, socialvalue string"""
 _KEY = ["patientid", "itemid"]
 
 # What makes one answer newer than another, in order; these are stored, so later batches can be judged.
@@ -24,8 +26,7 @@ _RECENCY = ["encdate", "encounterid", "typed", "socialvalue"]
 
 def answer_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of each patient's latest answer per question."""
-    columns = "patientid bigint, itemid bigint, encdate timestamp_ntz, encounterid bigint, typed boolean, socialvalue string"
-    return KeyedTable(spark, folder, StructType.fromDDL(columns), _KEY)
+    return KeyedTable(spark, folder, StructType.fromDDL(_COLUMNS), _KEY)
 
 
 def merge_answers(table: KeyedTable, answers: DataFrame, batch: int | None = None) -> None:

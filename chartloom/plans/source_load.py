@@ -23,7 +23,9 @@ def _quarantine_reason(table: Table) -> Column:
     def unless_set(owner: str | None) -> Column:
         return F.when(~holds(is_set(owner)), f"{owner} is not set") if owner else F.lit(None).cast("string")
 
-    own_rules = [(F.col("src") == name, unless_set(source.owner)) for name, source in table.sources.items() if source.owner]
+    own_rules = [
+        (F.col("src") == name, unless_set(source.owner)) for name, source in table.sources.items() if source.owner
+    ]
     return first_case(own_rules, unless_set(table.owner)) if own_rules else unless_set(table.owner)
 
 
@@ -49,7 +51,9 @@ def _writes(snapshot: Snapshot, name: str, folder: str) -> list[Callable[[], Dat
     writes = []
     if table.owner:
         rejected = rows.where("quarantine_reason IS NOT NULL")
-        writes.append(partial(_store, rejected, f"{folder}/quarantine/{name}", name, None if table.sources else name, False))
+        writes.append(
+            partial(_store, rejected, f"{folder}/quarantine/{name}", name, None if table.sources else name, False)
+        )
     if not table.sources:
         return [partial(_store, accepted, tables, name, name, True), *writes]
     for source in table.sources:
@@ -89,7 +93,9 @@ def loaded_snapshot(spark: SparkSession, output: str) -> Snapshot:
         reader = spark.read.schema(TABLES[name].schema)
         if not TABLES[name].sources:
             return reader.parquet(f"{folder}/{name}")
-        sources = [reader.parquet(f"{folder}/{name}/{src}").withColumn("src", F.lit(src)) for src in TABLES[name].sources]
+        sources = [
+            reader.parquet(f"{folder}/{name}/{src}").withColumn("src", F.lit(src)) for src in TABLES[name].sources
+        ]
         return reduce(DataFrame.unionByName, [*sources, reader.parquet(f"{folder}/{name}/{_UNDECLARED}")])
 
     return Snapshot(spark, read, folder)

@@ -27,7 +27,9 @@ _LINK_COUNTS = {state: f"{state}_rows" for state in ("unset", "missing", "delete
 def with_link_state(children: DataFrame, reference: str, parents: DataFrame, key: str, name: str) -> DataFrame:
     """Add the column ``name``: whether ``reference`` is 'unset', or its parent 'missing', 'deleted' or 'linked'."""
     found = lookup(children, parents, reference, key, **{name: F.when(is_live(), "linked").otherwise("deleted")})
-    return found.withColumn(name, first_case([(~holds(is_set(reference)), "unset"), (F.isnull(name), "missing")], F.col(name)))
+    return found.withColumn(
+        name, first_case([(~holds(is_set(reference)), "unset"), (F.isnull(name), "missing")], F.col(name))
+    )
 
 
 def orphan_audit(spark: SparkSession, source: SnapshotOrFolder, output: str | None = None) -> DataFrame:
@@ -42,7 +44,9 @@ def orphan_audit(spark: SparkSession, source: SnapshotOrFolder, output: str | No
     children = (
         project(entries, references, child="src", childid="id", text=F.coalesce("name", "notes"))
         .union(project(snapshot["labdata"], references, child=F.lit("labdata"), childid="reportid", text="reason"))
-        .union(project(snapshot["oldrxmain"], references, child=F.lit("oldrxmain"), childid="oldrxid", text="medicinename"))
+        .union(
+            project(snapshot["oldrxmain"], references, child=F.lit("oldrxmain"), childid="oldrxid", text="medicinename")
+        )
     )
     links = (
         children.transform(with_link_state, "encounterid", snapshot["enc"], "encounterid", "enc")
@@ -50,7 +54,9 @@ def orphan_audit(spark: SparkSession, source: SnapshotOrFolder, output: str | No
         .unpivot(children.columns, ["enc", "items"], "parent", "reason")
         .where((F.col("parent") == "enc") | ~F.col("child").isin(*_SOURCES_WITHOUT_ITEM))
     )
-    write_table(links.where("reason IN ('missing', 'deleted')"), f"{output_folder(spark, output, 'orphan_audit')}/orphans")
+    write_table(
+        links.where("reason IN ('missing', 'deleted')"), f"{output_folder(spark, output, 'orphan_audit')}/orphans"
+    )
     total = sum(F.col(name) for name in _LINK_COUNTS.values())
     counts = count_outcomes(links, ["child", "parent"], "reason", _LINK_COUNTS)
     return counts.select("child", "parent", total.alias("total_rows"), *_LINK_COUNTS.values())
@@ -59,7 +65,8 @@ def orphan_audit(spark: SparkSession, source: SnapshotOrFolder, output: str | No
 def link_side(rows: DataFrame, link: str, key: Sequence[ColumnOrName], is_left: bool) -> DataFrame:
     """One side of a link as input for ``join_fanout``. A key with a null piece joins nothing and is left out."""
     pieces = [part for piece in key for part in (F.lit("|"), as_text(piece))][1:]
-    return project(rows, link=F.lit(link), keytext=F.concat(*pieces), isleft=F.lit(is_left)).where("keytext IS NOT NULL")
+    keyed = project(rows, link=F.lit(link), keytext=F.concat(*pieces), isleft=F.lit(is_left))
+    return keyed.where("keytext IS NOT NULL")
 
 
 def join_fanout(sides: Sequence[DataFrame]) -> DataFrame:

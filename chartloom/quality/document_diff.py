@@ -1,7 +1,7 @@
 """Reconcile whole exported documents with captured payloads, on every path and for any resource."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from chartloom.extracts.coverage import COVERAGE
 from chartloom.extracts.histories import SURGICAL_HISTORY
 from chartloom.extracts.patients import PATIENTS
 from chartloom.extracts.resource import Resource
-from chartloom.functions.json_values import json_object
-from chartloom.operators.json_tree import by_position, flatten_json, nesting_depth
-from chartloom.payloads.captures import current_captures
+from chartloom.operators.json_tree import by_position, json_leaves
+from chartloom.payloads.captures import current_payloads
 from chartloom.quality.comparison import match_rates, with_outcome
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
@@ -33,13 +32,9 @@ _IDENTIFYING_MEMBERS = ("ptInsId", "surgicalDate", "surgicalReason")
 
 
 def _by_identity(element: Column, position: Column) -> Column:
-    parts = F.array_compact(F.array(*[F.try_variant_get(element, f"$.{name}", "string") for name in _IDENTIFYING_MEMBERS]))
-    return F.when(F.size(parts) > 0, F.to_json(parts)).otherwise(by_position(element, position))
-
-
-def _element_label(element: Column, position: Column) -> Column:
-    """A label made of hex digits only, so that it can be told from the rest of a path again."""
-    return F.hex(F.xxhash64(_by_identity(element, position)))
+    """Label a list element by a hash of its identifying members, or by its position if it has none."""
+    parts = [F.try_variant_get(element, f"$.{name}", "string") for name in _IDENTIFYING_MEMBERS]
+    return F.when(F.coalesce(*parts).isNotNull(), F.hex(F.xxhash64(*parts))).otherwise(by_position(element, position))
 
 
 def reconcile(exported: DataFrame, captured: DataFrame) -> DataFrame:
@@ -47,29 +42,16 @@ def reconcile(exported: DataFrame, captured: DataFrame) -> DataFrame:
 
     Returns one row per record and leaf on either side, with its ``jsonpath`` (``[]`` for any list element),
     both types and values, and the ``outcome``. List elements are paired by their identifying members where
-    they have some, else by position. Both sides are flattened together and paired by one aggregation.
+    they have some, else by position.
     """
-    documents = stage(
-        exported.selectExpr("resource", "recordid", "payload", "true AS isours").union(
-            captured.selectExpr("resource", "recordid", "payload", "false AS isours")
-        )
-    )
-    parsed = documents.withColumn("document", F.parse_json("payload"))
-    depth = nesting_depth(documents, "payload")
-    leaves = flatten_json(parsed, ["resource", "recordid", "isours"], "document", depth, _element_label)
-
-    def side(prefix: str, chosen: Column) -> Column:
-        leaf = json_object(**{f"{prefix}_type": "jsontype", f"{prefix}_value": "leafvalue"})
-        return F.min(F.when(chosen, leaf)).alias(prefix)
-
-    pairs = (
-        leaves.where("isleaf AND jsontype <> 'null'")
-        .groupBy("resource", "recordid", "jsonpath")
-        .agg(side("our", F.col("isours")), side("their", ~F.col("isours")))
-        .withColumn("jsonpath", F.regexp_replace("jsonpath", r"\[[0-9A-F]+\]", "[]"))
-        .select("resource", "recordid", "jsonpath", "our.*", "their.*")
-    )
-    return with_outcome(pairs)
+    record = ["resource", "recordid"]
+
+    def leaves(documents: DataFrame, side: str) -> DataFrame:
+        found = json_leaves(documents, record, "payload", _by_identity).where("jsontype <> 'null'")
+        return found.withColumnsRenamed({"jsontype": f"{side}_type", "leafvalue": f"{side}_value"})
+
+    pairs = leaves(exported, "our").join(leaves(captured, "their"), [*record, "jsonpath"], "full")
+    return with_outcome(pairs.withColumn("jsonpath", F.regexp_replace("jsonpath", r"\[[0-9A-F]+\]", "[]")))
 
 
 def reconcile_all_resources(
@@ -83,13 +65,16 @@ def reconcile_all_resources(
     Writes ``leaves`` (each comparison, with both values), ``records`` (outcomes per record) and ``paths``.
     """
     snapshot = open_snapshot(spark, source)
-    captured = stage(current_captures(snapshot, *resources).select("resource", "recordid", "payload"))
-    exports = []
-    for name, (resource, key) in resources.items():
-        records = captured.where(F.col("resource") == name).select("recordid")
-        exports.append(resource.documents(resource.table(snapshot, **{key: records})).withColumn("resource", F.lit(name)))
+    captured = stage(current_payloads(snapshot, *resources).select("resource", "recordid", "payload"))
+
+    def export(name: str) -> DataFrame:
+        resource, key = resources[name]
+        table = resource.table(snapshot, **{key: captured.where(F.col("resource") == name).select("recordid")})
+        return stage(resource.documents(table).withColumn("resource", F.lit(name)))
+
+    exported = reduce(DataFrame.union, run_together(spark, [partial(export, name) for name in resources]))
     folder = output_folder(spark, output, "reconcile_all_resources")
-    leaves = write_table(reconcile(reduce(DataFrame.unionByName, exports), captured), f"{folder}/leaves")
+    leaves = write_table(reconcile(exported, captured), f"{folder}/leaves")
     _, paths = run_together(
         spark,
         [

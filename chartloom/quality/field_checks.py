@@ -1,30 +1,26 @@
 """Check captured payloads and our own exports against the field catalogs."""
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict
-from functools import reduce
-from itertools import groupby
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartloom.concurrency import run_together
 from chartloom.extracts.appointments import APPOINTMENTS
 from chartloom.extracts.coverage import COVERAGE
 from chartloom.extracts.directories import LOCATIONS, PRACTITIONERS
 from chartloom.extracts.patients import PATIENTS
 from chartloom.extracts.slots import SLOTS
-from chartloom.functions.columns import first_case, holds, project
-from chartloom.functions.dates import is_sentinel, text_date
-from chartloom.functions.json_values import json_type, member
-from chartloom.operators.joins import lookup_required
-from chartloom.operators.pivot import count_outcomes
+from chartloom.functions.columns import project
+from chartloom.functions.dates import NOT_RECORDED, NOT_YET
+from chartloom.functions.json_values import json_object, json_type, member
 from chartloom.payloads.captures import current_captures
-from chartloom.quality.field_rules import ALL_RULES, DATE_FORMATS, FORMATS, WATCHED_RULES, FieldRule
+from chartloom.quality.field_rules import ALL_RULES, DATE_FORMATS, FORMATS, US_DATE, WATCHED_RULES, FieldRule
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder
+from chartloom.sources.storage import output_folder, stage
 
 CATALOGUED_RESOURCES = {
     "patient": PATIENTS,
@@ -35,42 +31,46 @@ CATALOGUED_RESOURCES = {
     "slot": SLOTS,
 }
 
-_VERDICTS = {name: name for name in ("absent", "wrong_type", "blank", "bad_value", "sentinel", "valid")}
-_RULE_COLUMNS = "field path jsontype format codes low high"
-
-
-def _rule_table(spark: SparkSession, rules: Sequence[FieldRule]) -> DataFrame:
-    """The rules as a table whose ``rule`` column is their position. It is as small as the catalog."""
-    schema = """array<struct<
-        rule:int, resource:string, field:string, path:string, jsontype:string, format:string, codes:array<string>,
-        low:bigint, high:bigint>>"""
-    entries = json.dumps([{**asdict(rule), "rule": position, "path": rule.path} for position, rule in enumerate(rules)])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(entries), schema)))
-
-
-def _with_verdict(values: DataFrame) -> DataFrame:
-    """Judge rows that hold a rule's columns, and the JSON type (``found``) and ``text`` of a value."""
-    found, expected, text, text_format = F.col("found"), F.col("jsontype"), F.col("text"), F.col("format")
-    is_dated = text_format.isin(*DATE_FORMATS)
-    number = text.try_cast("double")
-    misfit = (
-        first_case([(text_format == name, ~text.rlike(rf"\A(?:{pattern})\z")) for name, pattern in FORMATS.items()])
-        | (is_dated & F.isnull("day"))
-        | ~F.array_contains("codes", text)
-        | F.when(F.isnotnull("low"), number < F.col("low"))
-        | F.when(F.isnotnull("high"), number > F.col("high"))
-    )
-    verdict = first_case(
-        [
-            (~holds(found != "null"), "absent"),
-            ((found != expected) & ~((found == "integer") & (expected == "number")), "wrong_type"),
-            ((found == "string") & (F.rtrim(text) == ""), "blank"),
-            (misfit, "bad_value"),
-            (is_sentinel("day"), "sentinel"),
-        ],
-        "valid",
-    )
-    return values.withColumn("day", F.when(is_dated, text_date(F.substring(text, 1, 10)))).withColumn("verdict", verdict)
+_VERDICTS = ("absent", "wrong_type", "blank", "bad_value", "sentinel", "valid")
+_ABSENT, _WRONG_TYPE, _BLANK, _BAD_VALUE, _SENTINEL, _VALID = range(len(_VERDICTS))
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _verdict_sql(rule: FieldRule, text: str, is_absent: str, is_mistyped: str) -> str:
+    """SQL for the verdict on a value, from SQL for its text and two tests of its type; only the rule's own tests.
+
+    A catalog has hundreds of rules, and Spark plans them far faster from text than from column objects.
+    """
+    cases = [(is_absent, _ABSENT), (is_mistyped, _WRONG_TYPE)]
+    if rule.jsontype == "string":
+        cases.append((f"rtrim({text}) = ''", _BLANK))
+    if rule.codes is not None:
+        cases.append((f"NOT array_contains(array({', '.join(map(_quoted, rule.codes))}), {text})", _BAD_VALUE))
+    for bound, beyond in ((rule.low, "<"), (rule.high, ">")):
+        if bound is not None:
+            cases.append((f"try_cast({text} AS double) {beyond} {float(bound)}", _BAD_VALUE))
+    if rule.format:
+        whole_value = _quoted(rf"\A(?:{FORMATS[rule.format]})\z")
+        cases.append((f"{text} NOT RLIKE {whole_value}", _BAD_VALUE))
+    if rule.format in DATE_FORMATS:
+        year_first = f"concat(right({text}, 4), '-', replace(left({text}, 5), '/', '-'))"
+        day = year_first if rule.format == US_DATE else f"left({text}, 10)"
+        cases.append((f"coalesce(year(try_cast({day} AS date)), 0) = 0", _BAD_VALUE))
+        cases.append((f"{day} IN ('{NOT_YET}', '{NOT_RECORDED}')", _SENTINEL))
+    return f"CASE {' '.join(f'WHEN {test} THEN {verdict}' for test, verdict in cases)} ELSE {_VALID} END"
+
+
+def _report(tallies: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
+    """Sum ``(rule, verdict, count)`` rows. Every rule gets a line, with its ``resource``, ``field`` and ``path``."""
+    every_rule = tallies.sparkSession.range(len(rules), numPartitions=1).selectExpr("int(id) AS rule")
+    sums = [F.expr(f"sum(if(verdict = {code}, count, 0)) AS {name}") for code, name in enumerate(_VERDICTS)]
+    labels = {
+        name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("resource", "field", "path")
+    }
+    return tallies.unionByName(every_rule, allowMissingColumns=True).groupBy("rule").agg(*sums).withColumns(labels)
 
 
 def catalog_violations(
@@ -82,71 +82,87 @@ def catalog_violations(
     """
     if listed := [rule.path for rule in rules if "[]" in rule.parent]:
         raise ValueError(f"A capture has no single value for {', '.join(listed)}.")
-    catalog = _rule_table(spark, rules)
     captures = current_captures(open_snapshot(spark, source), *sorted({rule.resource for rule in rules}))
-    values = (
-        lookup_required(captures, catalog, "resource", "resource", _RULE_COLUMNS)
-        .withColumn("value", member("document", F.col("path")))
-        .withColumns({"found": json_type("value"), "text": F.col("value").try_cast("string")})
+    fields = [
+        F.when(
+            F.col("resource") == rule.resource, json_object(rule=F.lit(position), value=member("document", rule.path))
+        )
+        for position, rule in enumerate(rules)
+    ]
+    capture = "resource recordid captureid capturedat"
+    values = captures.withColumn("field", F.explode(F.array(*fields))).where("field IS NOT NULL")
+    read = project(
+        values, capture, "field.rule", found=json_type("field.value"), text=F.col("field.value").try_cast("string")
+    )
+
+    def verdict(rule: FieldRule) -> str:
+        accepted = ", ".join(map(_quoted, rule.accepted_types))
+        return _verdict_sql(rule, "text", "coalesce(found, 'null') = 'null'", f"found NOT IN ({accepted})")
+
+    by_rule = " ".join(f"WHEN {position} THEN {verdict(rule)}" for position, rule in enumerate(rules))
+    verdicts = stage(read.withColumn("verdict", F.expr(f"CASE rule {by_rule} END")))
+    violations = project(
+        verdicts.where(F.col("verdict").isin(_WRONG_TYPE, _BAD_VALUE)),
+        capture,
+        jsonpath=F.lit([rule.path for rule in rules])[F.col("rule")],
+        jsontype="found",
+        value="text",
+        verdict=F.lit(list(_VERDICTS))[F.col("verdict")],
     )
-    folder = output_folder(spark, output, "catalog_violations")
-    checked = project(_with_verdict(values), "resource recordid captureid capturedat field path found text verdict")
-    verdicts = write_table(checked, f"{folder}/verdicts")
-    write_table(verdicts.where("verdict IN ('wrong_type', 'bad_value')"), f"{folder}/violations")
-    every_rule = verdicts.unionByName(catalog.select("resource", "field", "path"), allowMissingColumns=True)
-    return count_outcomes(every_rule, ["resource", "field", "path"], "verdict", _VERDICTS).drop("path")
+    write_table(violations, f"{output_folder(spark, output, 'catalog_violations')}/violations")
+    return _report(verdicts.groupBy("rule", "verdict").count(), rules).select("resource", "field", *_VERDICTS)
 
 
 def _json_type_of(kind: T.DataType) -> str:
-    for types, name in (
-        (T.IntegralType, "integer"),
-        (T.NumericType, "number"),
-        (T.BooleanType, "boolean"),
-        (T.ArrayType, "array"),
-        ((T.StructType, T.MapType), "object"),
-    ):
-        if isinstance(kind, types):
-            return name
-    return "string"
-
-
-def _field_values(holder: str, kind: T.DataType, rules: Sequence[tuple[int, list[str]]]) -> str:
-    """SQL for an array with one ``(rule, found, text)`` per value that the rules' remaining path steps reach."""
-    direct, arrays = [], []
-    for step, group in groupby(sorted(rules, key=lambda rule: rule[1]), key=lambda rule: rule[1][0]):
-        name = step.removesuffix("[]")
-        known = isinstance(kind, T.StructType) and name in kind.names
-        value, value_kind = (f"{holder}.`{name}`", kind[name].dataType) if known else ("NULL", T.NullType())
-        here, deeper = [], []
-        for position, steps in group:
-            (deeper if steps[1:] else here).append((position, steps[1:]))
-        found = _json_type_of(value_kind)
-        text = f"nvl2({value}, '', NULL)" if found in ("object", "array") else value
-        direct += [f"named_struct('rule', {position}, 'found', '{found}', 'text', string({text}))" for position, _ in here]
-        if deeper and isinstance(value_kind, T.ArrayType):
-            element = f"element{holder.count('element')}"
-            inner = _field_values(element, value_kind.elementType, deeper)
-            arrays.append(f"coalesce(flatten(transform({value}, {element} -> {inner})), array())")
-        elif deeper:
-            arrays.append(_field_values(value, value_kind, deeper))
-    return f"concat(array({', '.join(direct)}){''.join(f', {array}' for array in arrays)})"
-
-
-def check_documents(documents: dict[str, DataFrame], rules: Sequence[FieldRule]) -> DataFrame:
-    """Count verdicts per rule for each resource's documents, given as a struct column ``document``.
+    names = {T.IntegralType: "integer", T.NumericType: "number", T.BooleanType: "boolean"}
+    names |= {T.ArrayType: "array", T.StructType: "object"}
+    return next((name for family, name in names.items() if isinstance(kind, family)), "string")
+
+
+def _member_of(holder: str, kind: T.DataType, path: str) -> tuple[str, T.DataType]:
+    """SQL for the value at ``path`` (like ``.a.b``) in a struct, and its type; NULL if there is no such member."""
+    for name in path.split(".")[1:]:
+        if not (isinstance(kind, T.StructType) and name in kind.names):
+            return "NULL", T.NullType()
+        holder, kind = f"{holder}.`{name}`", kind[name].dataType
+    return holder, kind
+
+
+def _member_verdict(rule: FieldRule, holder: str, kind: T.DataType, path: str) -> str:
+    value, value_kind = _member_of(holder, kind, path)
+    is_mistyped = _json_type_of(value_kind) not in rule.accepted_types
+    return _verdict_sql(rule, f"string({value})", f"{value} IS NULL", str(is_mistyped))
+
+
+def document_verdicts(documents: DataFrame, resource: str, rules: Sequence[FieldRule]) -> DataFrame:
+    """``(rule, verdict, count)`` rows for the values that a resource's rules cover in the struct column ``document``.
 
     A struct's types already say which JSON type each member will have, so nothing is serialised or parsed.
+    Documents with the same verdicts throughout are counted together before they are split by field.
     """
-    catalog = _rule_table(next(iter(documents.values())).sparkSession, rules)
-    parts = []
-    for name, frame in documents.items():
-        paths = [(position, rule.path.split(".")[1:]) for position, rule in enumerate(rules) if rule.resource == name]
-        parts.append(frame.selectExpr(f"inline({_field_values('document', frame.schema['document'].dataType, paths)})"))
-    values = reduce(DataFrame.union, parts).withColumn("found", F.when(F.isnotnull("text"), F.col("found")))
-    verdicts = _with_verdict(lookup_required(values, catalog, "rule", "rule", _RULE_COLUMNS)).select("rule", "verdict")
-    counts = count_outcomes(verdicts.unionByName(catalog.select("rule"), True), ["rule"], "verdict", _VERDICTS)
-    described = lookup_required(counts, catalog, "rule", "rule", "resource", jsonpath="path")
-    return project(described, "resource jsonpath", *_VERDICTS, passes=F.expr("wrong_type + bad_value = 0"))
+    kind = documents.schema["document"].dataType
+    columns, by_rule = [], []
+    for position, rule in enumerate(rules):
+        if rule.resource != resource:
+            continue
+        path, in_list, element_path = rule.path.partition("[]")
+        if in_list:
+            entries, list_kind = _member_of("document", kind, path)
+            if not isinstance(list_kind, T.ArrayType):
+                continue
+            of_entry = _member_verdict(rule, "entry", list_kind.elementType, element_path)
+            verdicts = f"transform({entries}, entry -> {of_entry})"
+        else:
+            verdicts = _member_verdict(rule, "document", kind, path)
+        columns.append(f"{verdicts} AS v{position}")
+        by_rule.append(f"{position}, v{position}" if in_list else f"{position}, array(v{position})")
+    patterns = documents.selectExpr(*columns)
+    return (
+        patterns.groupBy(*patterns.columns)
+        .count()
+        .selectExpr(f"explode(map({', '.join(by_rule)})) AS (rule, verdicts)", "count")
+        .select("rule", F.explode("verdicts").alias("verdict"), "count")
+    )
 
 
 def catalog_check_all_fields(
@@ -154,12 +170,15 @@ def catalog_check_all_fields(
 ) -> DataFrame:
     """Validate the documents of the six catalogued resources against their whole catalogs, before delivery.
 
-    One row per resource and ``jsonpath``; a field ``passes`` if no value is mistyped or bad.
+    One row per resource and ``path``; a field ``passes`` if no value is mistyped or bad.
     """
     snapshot = open_snapshot(spark, source)
-    documents = {
-        name: resource.table(snapshot).select(resource.documents.body().alias("document"))
-        for name, resource in CATALOGUED_RESOURCES.items()
-        if any(rule.resource == name for rule in rules)
-    }
-    return check_documents(documents, rules)
+
+    def check(name: str) -> DataFrame:
+        resource = CATALOGUED_RESOURCES[name]
+        documents = resource.table(snapshot).select(resource.documents.body().alias("document"))
+        return stage(document_verdicts(documents, name, rules))
+
+    checks = [partial(check, name) for name in dict.fromkeys(rule.resource for rule in rules)]
+    report = _report(reduce(DataFrame.union, run_together(spark, checks)), rules)
+    return project(report, "resource path", *_VERDICTS, passes=F.expr("wrong_type + bad_value = 0"))

@@ -48,6 +48,11 @@ class FieldRule:
         """The field's JSON path."""
         return f"{self.parent}.{self.field}"
 
+    @property
+    def accepted_types(self) -> tuple[str, ...]:
+        """The JSON types a value may have: an integer will do for a number."""
+        return ("number", "integer") if self.jsontype == "number" else (self.jsontype,)
+
 
 def rules_from_json(text: str) -> list[FieldRule]:
     """Read a catalog kept outside the code: a JSON list of objects with the attributes of ``FieldRule``."""

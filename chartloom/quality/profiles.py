@@ -41,7 +41,9 @@ _SKETCH_BITS = 14
 def _text_class(read: Callable[[str], Column], is_placeholder: Callable[[Column], Column]) -> Callable[[str], Column]:
     def classify(name: str) -> Column:
         readable = F.lit(_GOOD) - is_placeholder(read(name)).cast("int")
-        return first_case([(F.isnull(name), _NULL), (F.rtrim(name) == "", _BLANK)], F.coalesce(readable, F.lit(_UNREADABLE)))
+        return first_case(
+            [(F.isnull(name), _NULL), (F.rtrim(name) == "", _BLANK)], F.coalesce(readable, F.lit(_UNREADABLE))
+        )
 
     return classify
 
@@ -70,7 +72,7 @@ _PROFILED = {
 
 
 def source_value_profile(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
-    """Count null, blank, unreadable, sentinel and good values in the columns that extracts convert; one scan a table."""
+    """Count null, blank, unreadable, sentinel and good values in the columns that extracts must convert."""
     snapshot = open_snapshot(spark, source)
     profiles = []
     for table, columns in _PROFILED.items():
@@ -145,4 +147,6 @@ def approx_key_overlap(
             shared_values=F.least(shared, *sizes),
         )
 
-    return sketches.select(F.inline(F.array(*[overlap(reference, key) for reference in references for key in candidates])))
+    return sketches.select(
+        F.inline(F.array(*[overlap(reference, key) for reference in references for key in candidates]))
+    )

@@ -48,7 +48,9 @@ def coverage_reconciliation(spark: SparkSession, source: SnapshotOrFolder, outpu
 
 def _pairs(rows: DataFrame, fields: dict[str, tuple[ColumnOrName, Column]]) -> DataFrame:
     """One ``(field, ours, theirs)`` row per input row and field."""
-    entries = [json_object(field=F.lit(name), ours=as_json(ours), theirs=theirs) for name, (ours, theirs) in fields.items()]
+    entries = [
+        json_object(field=F.lit(name), ours=as_json(ours), theirs=theirs) for name, (ours, theirs) in fields.items()
+    ]
     return rows.select(F.inline(F.array(*entries)))
 
 
@@ -83,7 +85,9 @@ def patient_match_rates(spark: SparkSession, source: SnapshotOrFolder) -> DataFr
         enddate=or_empty("enddate"),
     )
     listed = (
-        captured.select("recordid", F.posexplode(elements(member("document", "$.insurances"))).alias("position", "entry"))
+        captured.select(
+            "recordid", F.posexplode(elements(member("document", "$.insurances"))).alias("position", "entry")
+        )
         .withColumn("policyid", value_if(member("entry", "$.ptInsId"), "integer"))
         .where("policyid IS NOT NULL")
     )
@@ -92,7 +96,9 @@ def patient_match_rates(spark: SparkSession, source: SnapshotOrFolder) -> DataFr
     patient_fields = {name: (ours, member("document", f"$.{name}")) for name, ours in own_fields.items()}
     policy_fields = {f"insurances[].{name}": (name, member("entry", f"$.{name}")) for name in ("seqNo", "endDate")}
     compared = described(_pairs(captured, patient_fields).union(_pairs(policies, policy_fields)))
-    every_field = spark.range(1, numPartitions=1).select(F.explode(F.lit([*patient_fields, *policy_fields])).alias("field"))
+    every_field = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit([*patient_fields, *policy_fields])).alias("field")
+    )
     return match_rates(with_outcome(compared).unionByName(every_field, allowMissingColumns=True), "field")
 
 

@@ -30,7 +30,9 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = schema.fieldNames()
         self._compact_every = compact_every
-        self._stored_schema = StructType([*schema, StructField("_batch", LongType()), StructField("_gone", BooleanType())])
+        self._stored_schema = StructType(
+            [*schema, StructField("_batch", LongType()), StructField("_gone", BooleanType())]
+        )
 
     def read(self, through_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after ``through_batch``. Later batches do not change it."""

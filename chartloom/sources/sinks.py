@@ -15,8 +15,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def write_lines(frame: DataFrame, line: Column, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_lines(frame: DataFrame, line: Column, path: str) -> DataFrame:
     """Store single-line JSON documents as JSON Lines and return them as the column ``line``."""
-    lines = frame.select(line.alias("line"), *partition_by)
-    lines.write.mode("overwrite").options(**_WHOLE_RESULT).partitionBy(*partition_by).text(path)
-    return frame.sparkSession.read.schema(lines.schema).text(path)
+    frame.select(line).write.mode("overwrite").text(path)
+    return frame.sparkSession.read.text(path).toDF("line")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from chartloom.session import SKEW_SETTINGS, set_defaults
 from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES, check_schema
@@ -45,6 +47,27 @@ class Snapshot:
         """Tables of a catalog database, whose partitioning and bucketing the jobs then benefit from."""
         return cls(spark, lambda name: spark.table(f"{database}.{name}"), database)
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, database: str, connections: int = 16, **options: str) -> Snapshot:
+        """Tables of a relational ``database``, each read over ``connections`` ranges of its first id column.
+
+        ``options`` go to Spark's JDBC reader. Columns that hold lists are expected as JSON text. Jobs read a
+        table more than once, so copy a database that is in use with ``source_load`` first.
+        """
+
+        def read(name: str) -> DataFrame:
+            declared, table = TABLES[name].schema, f"{database}.{name}"
+            key = next(column.name for column in declared if column.dataType == LongType())
+            fetch = partial(spark.read.load, format="jdbc", url=url, preferTimestampNTZ=True, **options)
+            low, high = fetch(dbtable=f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds").first()
+            rows = fetch(
+                dbtable=table, partitionColumn=key, lowerBound=low or 0, upperBound=high or 0, numPartitions=connections
+            )
+            lists = [column for column in declared if isinstance(column.dataType, ArrayType)]
+            return rows.withColumns({column.name: F.from_json(column.name, column.dataType) for column in lists})
+
+        return cls(spark, read, database)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Snapshot:
         """Tables that the caller has already read or derived."""

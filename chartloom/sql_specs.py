@@ -1,12 +1,23 @@
 """Plain SQL statements of what jobs return, kept in the ``sql`` folder beside each job's code.
 
-They are written for DuckDB in the most direct form, without regard to scale. No job runs them; the tests
-compare every job with its statement.
+They are written for DuckDB in the most direct form, without regard to scale, and use the default dates. No
+job runs them; the tests compare every job with its statement. A statement may read the results of others,
+which it names in a line ``-- uses: a, b``.
 """
 
+import re
 from pathlib import Path
 
 
 def sql_specs() -> dict[str, str]:
-    """Every statement, by the name of what it computes."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    """Every statement in self-contained form, by the name of what it computes."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+
+    def complete(name: str) -> str:
+        uses = re.search(r"^-- uses: (.+)$", texts[name], re.MULTILINE)
+        if not uses:
+            return texts[name]
+        views = ",\n".join(f"{used} AS (\n{complete(used)})" for used in uses.group(1).split(", "))
+        return f"WITH {views}\nSELECT * FROM (\n{texts[name]})\n"
+
+    return {name: complete(name) for name in texts}

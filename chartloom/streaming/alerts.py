@@ -19,7 +19,9 @@ def abnormal_results(values: DataFrame, snapshot: Snapshot) -> DataFrame:
 
     Orders are joined to their encounters once, not in every batch.
     """
-    orders = lookup_required(live(snapshot["labdata"]), live(snapshot["enc"]), "encounterid", "encounterid", "patientid doctorid")
+    orders = lookup_required(
+        live(snapshot["labdata"]), live(snapshot["enc"]), "encounterid", "encounterid", "patientid doctorid"
+    )
     addressees = stage(project(orders, "reportid patientid", doctorid=F.coalesce(first_set("ordphyid"), "doctorid")))
     return (
         project(values, "reportid", testid="propid", flag=as_code("flag"), valuetext=F.trim(or_empty("propvalue")))
@@ -40,6 +42,8 @@ def stream_abnormal_results(
 ) -> DataFrame:
     """Stream lab values into a log of alerts and return it. A repeat raises no second alert; a correction does."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_abnormal_results")
-    alerts = abnormal_results(replay(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches), snapshot)
+    alerts = abnormal_results(
+        replay(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches), snapshot
+    )
     catch_up(alert_log(alerts, folder))
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")

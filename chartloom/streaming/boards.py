@@ -27,7 +27,15 @@ from chartloom.streaming.runner import REPLAY_BATCHES, catch_up, replay, updatin
 def board(aggregate: DataFrame, keys: Sequence[str], folder: str) -> tuple[KeyedTable, DataStreamWriter]:
     """The stored table under ``folder``, and the writer that keeps it equal to a streaming ``aggregate``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/board", aggregate.schema, keys)
-    return table, updating(aggregate, folder, table.upsert)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if batch < table.next_batch():
+            # Stored just before a stop. Spark commits a batch's state only once all its rows have been computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch)
+
+    return table, updating(aggregate, folder, store)
 
 
 def _caught_up(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
@@ -72,7 +80,10 @@ def capture_health(payloads: DataFrame, period: str = "6 hours") -> DataFrame:
         size=or_zero(F.octet_length("payload")),
     ).dropDuplicates(["captureid"])
     counts = named(
-        captures=F.count("*"), sound=F.count_if("sound"), broken=F.count_if(~F.col("sound")), payload_bytes=F.sum("size")
+        captures=F.count("*"),
+        sound=F.count_if("sound"),
+        broken=F.count_if(~F.col("sound")),
+        payload_bytes=F.sum("size"),
     )
     return (
         captures.groupBy("resource", F.window("capturedat", period).alias("period"))
@@ -101,7 +112,9 @@ def stream_slot_occupancy(
 ) -> DataFrame:
     """Stream bookings into a board of how full each scheduled opening is, and return the board."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_slot_occupancy")
-    encounters = replay(snapshot, "enc", "encounterid doctorid encdate starttime visittype status deleteflag", folder, batches)
+    encounters = replay(
+        snapshot, "enc", "encounterid doctorid encdate starttime visittype status deleteflag", folder, batches
+    )
     loads = slot_occupancy(encounters, snapshot["schedule_rules"], start, end)
     return _caught_up(loads, ["doctorid", "slotdate", "starttime", "visittype"], folder)
 

@@ -69,7 +69,9 @@ def merge_tickets(sessions: KeyedTable, gap_minutes: int, tickets: DataFrame, ba
     sessions.upsert(changes, batch, delete_where="session_start <> begins")
 
 
-def call_sessions(tickets: DataFrame, folder: str, gap_minutes: int = GAP_MINUTES) -> tuple[KeyedTable, DataStreamWriter]:
+def call_sessions(
+    tickets: DataFrame, folder: str, gap_minutes: int = GAP_MINUTES
+) -> tuple[KeyedTable, DataStreamWriter]:
     """The stored sessions under ``folder``, and the writer that merges a stream of tickets into them."""
     schema = StructType.fromDDL(_COLUMNS)
     sessions = KeyedTable(tickets.sparkSession, f"{folder}/sessions", schema, ["userid", "session_start"])

@@ -28,7 +28,7 @@ _STATE_SETTINGS = {
 
 
 def arriving_rows(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the table or source ``name`` from the Parquet files that land in ``inbox``, in its declared schema."""
+    """A stream of the table or source ``name`` from Parquet files landing in ``inbox``, in its declared schema."""
     table = TABLE_OF_SOURCE.get(name, name)
     reader = spark.readStream.schema(TABLES[table].required).option("recursiveFileLookup", True)
     rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
