@@ -14,7 +14,7 @@ from chartloom.functions.dates import us_day
 from chartloom.functions.json_values import json_object
 from chartloom.functions.records import display_order, live
 from chartloom.functions.text import as_text, has_text, match_key, or_empty, piece
-from chartloom.operators.joins import Keys, lookup, lookup_required, restrict
+from chartloom.operators.joins import Keys, lookup, lookup_required, referenced, restrict
 from chartloom.operators.picks import latest_per_key
 from chartloom.operators.sequencing import with_ordinal
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder
@@ -23,6 +23,8 @@ from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder
 TEXT_ANSWER = 83
 FLAG_ANSWER = 91
 
+HISTORY_SOURCES = ("social", "familydata", "surgicalhistory", "hospitalization", "gynhistory", "obhistory")
+
 
 def with_patient(entries: DataFrame, encounters: DataFrame, patient: Keys = None) -> DataFrame:
     """Add the encounter's ``patientid`` and ``encdate``, dropping entries that lead to no patient."""
@@ -30,6 +32,13 @@ def with_patient(entries: DataFrame, encounters: DataFrame, patient: Keys = None
     return lookup_required(entries, owned, "encounterid", "encounterid", "patientid encdate")
 
 
+def with_history_encounters_only(snapshot: Snapshot) -> Snapshot:
+    """Cut the encounters down to those in which a history was taken, so that several lists share one large join."""
+    taken = snapshot["chart_entries"].where(F.col("src").isin(*HISTORY_SOURCES)).select("encounterid")
+    encounters = snapshot["enc"].select("encounterid", "patientid", "encdate", "deleteflag")
+    return snapshot.narrowed(enc=referenced(encounters, "encounterid", taken))
+
+
 def social_answers(snapshot: Snapshot, patient: Keys = None) -> DataFrame:
     """Non-blank answers given in live encounters, with their trimmed ``socialvalue`` and whether it is ``typed``."""
     answers = snapshot["social"].where(F.col("propid").isin(TEXT_ANSWER, FLAG_ANSWER) & has_text("notes"))

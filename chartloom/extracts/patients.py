@@ -16,7 +16,7 @@ from chartloom.functions.numbers import or_zero, text_number, whole_amount
 from chartloom.functions.records import first_set, is_patient, is_set, strictly_live
 from chartloom.functions.text import as_text, decode, empty_for_null, or_empty
 from chartloom.operators.joins import Keys, lookup, lookup_required, lookup_summary, referenced, restrict
-from chartloom.operators.nesting import nest
+from chartloom.operators.nesting import ENTRIES_PER_PAGE, nest, page_number
 from chartloom.operators.picks import first_per_key
 from chartloom.operators.sequencing import with_ordinal
 from chartloom.operators.sizing import broadcast_if_small
@@ -183,17 +183,26 @@ def _preferences_object() -> Column:
     )
 
 
-def patients(snapshot: Snapshot, patient: Keys = None, as_of: date = AS_OF) -> DataFrame:
-    """The whole patient record: demographics, providers, policies, preferences and the responsible party."""
-    policies = nest(
-        _policies(snapshot, patient, as_of), ["patientid"], _POLICY_ORDER, json_object(_POLICY_MEMBERS), "all"
-    )
+def patients(
+    snapshot: Snapshot, patient: Keys = None, as_of: date = AS_OF, page_size: int = ENTRIES_PER_PAGE
+) -> DataFrame:
+    """The whole patient record: demographics, providers, policies, preferences and the responsible party.
+
+    A row holds at most ``page_size`` policies. A house account that has more continues on further rows, whose
+    ``page`` counts from 2; it is null on each patient's first row.
+    """
+    held = _policies(snapshot, patient, as_of)
+    paged = with_ordinal(held, ["patientid"], _POLICY_ORDER).withColumn("page", page_number(page_size))
+    policies = nest(paged, ["patientid", "page"], ["ordinal"], json_object(_POLICY_MEMBERS), "insurances")
+    users = _patient_users(snapshot, patient)
+    # With an empty page for each uninsured patient the join is an inner one, whose hot side Spark can split.
+    uninsured = project(users, patientid="uid").join(held.select("patientid").distinct(), "patientid", "left_anti")
+    pages = policies.unionByName(uninsured, allowMissingColumns=True)
     people = (
-        _patient_users(snapshot, patient)
-        .transform(_with_reminder_settings)
+        users.transform(_with_reminder_settings)
         .transform(_with_provider_names, snapshot)
         .transform(lookup, snapshot["users"], "grid", "uid", guarantorname=strict_name(), guarantorphone="upphone")
-        .transform(lookup, policies, "uid", "patientid", insurances="all")
+        .transform(lookup_required, pages, "uid", "patientid", "page insurances")
     )
     record = project(
         people,
@@ -201,6 +210,7 @@ def patients(snapshot: Snapshot, patient: Keys = None, as_of: date = AS_OF) -> D
         *_PROVIDER_ROLES,
         patientid="uid",
         accountno="uid",
+        page=F.nullif("page", F.lit(1)),
         firstname="ufname",
         lastname="ulname",
         gender="sex",
@@ -274,9 +284,9 @@ PATIENTS = Resource(
         homephone string, createddate string, status string, deceased string, selfpay string,
         primaryservicelocation bigint, primarycareprovider string, referringprovider string,
         renderingprovider string, relationtoguarantor int,
-        responsibleparty struct<guarantorid:bigint, guarantorname:string, guarantorphone:string>,
-        insurances array<struct<ptinsid:bigint, seqno:int, name:string, active:string>>""",
-    documents=Document("patientid", lambda: json_object(_PATIENT_MEMBERS)),
+        responsibleparty struct<guarantorid:bigint, guarantorname:string, guarantorphone:string>""",
+    documents=Document("patientid", lambda: json_object(_PATIENT_MEMBERS, page="page")),
+    extract_rows="page IS NULL",
 )
 
 

@@ -37,10 +37,11 @@ def owned_line(**ids: str) -> Column:
 class Resource:
     """One resource of the API.
 
-    ``build`` computes its *table*, which has a column for every field of the API. The *extract* is the part
-    of that table that ``columns`` declares, and that every snapshot can fill. ``documents`` turns the table
-    into ``(recordid, payload)`` rows. ``unsourced`` lists API fields that no table holds; they stay null.
-    The documents of a ``per_patient`` list do not say whose they are, so each written line adds the id.
+    ``build`` computes its *table*, which has a column for every field of the API. The *extract* is the part of
+    that table that every snapshot can fill: the declared ``columns`` of the rows that meet ``extract_rows``.
+    ``documents`` turns the table into ``(recordid, payload)`` rows. ``unsourced`` lists API fields that no table
+    holds; they stay null. The documents of a ``per_patient`` list do not say whose they are, so each written
+    line adds the id.
     """
 
     name: str
@@ -49,6 +50,7 @@ class Resource:
     documents: Callable[[DataFrame], DataFrame]
     unsourced: str = ""
     per_patient: bool = False
+    extract_rows: str = "true"
 
     def table(self, snapshot: Snapshot, **options) -> DataFrame:
         """All fields of the resource; ``options`` are the keys and dates that ``build`` accepts."""
@@ -63,7 +65,7 @@ class Resource:
         """The extract alone, without delivering anything."""
         table = self.build(snapshot, **options)
         self.check(table)
-        return table.to(StructType.fromDDL(self.columns))
+        return self._extract_of(table)
 
     def write_documents(self, table: DataFrame, path: str) -> None:
         """Store the documents of ``table`` as JSON Lines."""
@@ -80,4 +82,7 @@ class Resource:
         stored = write_table(table, f"{folder}/table")
         if documents:
             self.write_documents(stored, f"{folder}/documents")
-        return stored.to(StructType.fromDDL(self.columns))
+        return self._extract_of(stored)
+
+    def _extract_of(self, table: DataFrame) -> DataFrame:
+        return table.where(self.extract_rows).to(StructType.fromDDL(self.columns))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, holds, project
 from chartloom.functions.dates import day_literal
+from chartloom.functions.json_values import json_object
 from chartloom.functions.numbers import or_zero
-from chartloom.operators.joins import lookup_summary
+from chartloom.operators.joins import lookup_summary, restrict
 
 # The day number of an open end: beyond every date, with room to add a gap.
 _OPEN = 2**30
@@ -54,6 +55,30 @@ def merge_intervals(
     )
 
 
+def overlap_depths(rows: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """Cut each key's covered days wherever the number of ranges that cover them changes. A null ``last`` is open.
+
+    Returns the keys with ``first_day``, ``last_day`` (null if open) and that number, ``intervals``.
+    """
+    edges = F.array(
+        json_object(day=F.unix_date(first), change=F.lit(1)), json_object(day=F.unix_date(last) + 1, change=F.lit(-1))
+    )
+    steps = (
+        rows.select(*keys, F.inline(edges))
+        .groupBy(*keys, "day")
+        .agg(F.sum("change").alias("change"))
+        .where("day IS NOT NULL AND change <> 0")
+    )
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    return project(
+        steps,
+        *keys,
+        first_day=F.date_from_unix_date("day"),
+        last_day=F.date_from_unix_date(F.lead("day").over(by_day) - 1),
+        intervals=F.sum("change").over(by_day),
+    ).where("intervals > 0")
+
+
 def _days_before(day: Column) -> Column:
     """How many of the sorted ``_days`` lie before ``day``, by binary search."""
 
@@ -88,7 +113,8 @@ def with_events_inside(
     is open. The count is a difference of running totals, so intervals and events are never paired.
     """
     daily = (
-        events.groupBy(*keys, "day")
+        restrict(events, keys, intervals.select(*keys))
+        .groupBy(*keys, "day")
         .agg(F.count("*").alias("events"), F.min(event_id).alias("lowest"))
         .withColumn("running", F.sum("events").over(Window.partitionBy(*keys).orderBy("day")))
     )

@@ -69,14 +69,16 @@ def unpartitioned(key: ColumnOrName) -> Column:
     return F.greatest(key, key)
 
 
-def restrict(rows: DataFrame, column: ColumnOrName, keys: Keys) -> DataFrame:
-    """Keep the rows whose ``column`` is among ``keys``. Repeated keys never repeat a row."""
+def restrict(rows: DataFrame, key: JoinKey, keys: Keys) -> DataFrame:
+    """Keep the rows whose ``key`` is among ``keys``; a key of several columns needs a table of as many.
+
+    Repeated keys never repeat a row.
+    """
     if keys is None:
         return rows
     if isinstance(keys, DataFrame):
-        wanted = keys.toDF("_wanted").distinct().select(unpartitioned("_wanted").alias("_wanted"))
-        return rows.join(wanted, col(column) == F.col("_wanted"), "left_semi")
-    return rows.where(col(column).isin([keys] if isinstance(keys, int | str) else list(keys)))
+        return _enrich("left_semi", rows, keys.distinct(), key, [unpartitioned(name) for name in keys.columns])
+    return rows.where(col(key).isin([keys] if isinstance(keys, int | str) else list(keys)))
 
 
 def referenced(table: DataFrame, key: str, *references: DataFrame) -> DataFrame:

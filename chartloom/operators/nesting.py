@@ -22,14 +22,18 @@ def nest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], en
     return rows.groupBy(*keys).agg(ordered_list(order, entry).alias(name))
 
 
+def page_number(page_size: int) -> Column:
+    """The page, counted from 1, on which a row's ``ordinal`` lies."""
+    return F.floor((F.col("ordinal") - 1) / page_size).cast("int") + 1
+
+
 def json_list_pages(rows: DataFrame, key: str, entry: Column, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
     """Serialise rows that carry an ``ordinal`` to ``(key, page, entries)``, the inside of a JSON array.
 
     Entries become text before they are grouped and no group exceeds ``page_size``, so a long list is
     serialised and sorted by many tasks.
     """
-    page = F.floor((F.col("ordinal") - 1) / page_size).cast("int") + 1
-    texts = rows.select(key, "ordinal", page.alias("page"), to_document(entry).alias("_text"))
+    texts = rows.select(key, "ordinal", page_number(page_size).alias("page"), to_document(entry).alias("_text"))
     return texts.groupBy(key, "page").agg(F.array_join(ordered_list(["ordinal"], "_text"), ",").alias("entries"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName
-from chartloom.operators.sizing import hot_groups, shuffle_partitions
+from chartloom.operators.sizing import hot_groups, is_small, shuffle_partitions
 from chartloom.sources.storage import stage
 
 
@@ -34,6 +34,10 @@ def with_ordinal(
         numbered = groups.withColumn("ordinal", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return _with_neighbours(numbered, keys, order, previous, following)
 
+    if is_small(rows):
+        return scan(rows)
+    # The rows are read up to three times from here on, so the joins that made them must run only once.
+    rows = stage(rows)
     hot = hot_groups(rows, keys)
     if not hot:
         return scan(rows)

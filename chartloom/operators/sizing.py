@@ -1,14 +1,16 @@
 """Size checks that let an operator choose between its plain plan and its plan for large or skewed input."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, with their defaults.
+# Session settings. Unless they are set, each is Spark's advisory partition size over the divisor given here,
+# which makes 16 MiB of stored input and 131,072 rows.
 SMALL_INPUT_BYTES = "spark.chartloom.smallInputBytes"
 HOT_GROUP_ROWS = "spark.chartloom.hotGroupRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 24 * 1024 * 1024, HOT_GROUP_ROWS: 200_000}
+_DIVISORS = {SMALL_INPUT_BYTES: 4, HOT_GROUP_ROWS: 512}
 
 # A group at the limit is expected to put this many rows into the sample that looks for hot groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -18,8 +20,15 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _SMALLEST_SHARE_BYTES = 64 * 1024
 
 
+def _size_setting(frame: DataFrame, name: str) -> int:
+    """One of Spark's own size settings, like ``64MB`` or ``-1``, in bytes."""
+    number, unit = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", frame.sparkSession.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def _setting(frame: DataFrame, name: str) -> int:
-    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+    default = _size_setting(frame, "spark.sql.adaptive.advisoryPartitionSizeInBytes") // _DIVISORS[name]
+    return int(frame.sparkSession.conf.get(name, str(max(default, 1))))
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -41,12 +50,13 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Broadcast a table derived from small inputs; otherwise leave the choice to adaptive execution.
+    """Broadcast a table whose inputs together are within the session's broadcast limit; else let Spark choose.
 
     Spark estimates a join's size as the product of its sides, so without the hint it would shuffle a
     large table to meet two joined dictionaries. Use it only for derivations that do not multiply rows.
     """
-    return F.broadcast(frame) if is_small(frame) else frame
+    fits = input_bytes(frame) <= _size_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
+    return F.broadcast(frame) if fits else frame
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -67,8 +77,6 @@ def hot_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     At most one value per shuffle partition comes back: a group outside that many largest ones is no larger
     than an average partition. The sample only steers where rows are processed, never which rows.
     """
-    if is_small(frame):
-        return []
     limit = _setting(frame, HOT_GROUP_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = frame.select(F.xxhash64(*keys).alias("group")).sample(fraction, seed=0).groupBy("group").count()

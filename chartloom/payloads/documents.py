@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.concurrency import run_together
 from chartloom.extracts import chart_lists, histories
 from chartloom.extracts.encounters import ENCOUNTERS
+from chartloom.extracts.patients import PATIENTS
 from chartloom.extracts.resource import Resource, owned_line
 from chartloom.functions.columns import project
 from chartloom.functions.json_values import json_object, to_document
@@ -45,7 +46,8 @@ def history_payloads(
     A line holds the patient's id and the envelope. With ``page_size``, a list is spread over as many lines as it
     needs, which is the way to deliver a patient whose list is larger than one value can be.
     """
-    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "history_payloads")
+    snapshot = histories.with_history_encounters_only(open_snapshot(spark, source))
+    folder = output_folder(spark, output, "history_payloads")
 
     def deliver(name: str, resource: Resource) -> DataFrame:
         entries = resource.table(snapshot, patient=patient)
@@ -82,3 +84,8 @@ def encounter_payloads(
     encounters = ENCOUNTERS.extract(open_snapshot(spark, source), **options)
     stored = write_lines(encounters, to_document(_call_summary()), output_folder(spark, output, "encounter_payloads"))
     return project(stored, encounterid=_leading_id(), payload="line")
+
+
+def patient_payloads(spark: SparkSession, source: SnapshotOrFolder, **options) -> DataFrame:
+    """Every patient's whole API document as JSON text, with policies, preferences and the responsible party."""
+    return PATIENTS.documents(PATIENTS.table(open_snapshot(spark, source), **options)).toDF("patientid", "payload")

@@ -1,18 +1,3 @@
--- Every value in a current capture, at any depth, with its path, its JSON type and its text.
--- uses: current_captures
-WITH RECURSIVE walk(resource, recordid, jsonpath, pattern, node) AS (
-    SELECT resource, recordid, '$', '$', document FROM current_captures
-    UNION ALL
-    SELECT resource, recordid, jsonpath || if(json_type(node) = 'ARRAY', '[' || child.key || ']', '.' || child.key),
-        pattern || if(json_type(node) = 'ARRAY', '[]', '.' || child.key), child.value
-    FROM walk, json_each(node) child
-    WHERE json_type(node) IN ('OBJECT', 'ARRAY')
-)
-SELECT resource, recordid, jsonpath, pattern,
-    CASE coalesce(json_type(node), 'NULL')
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'number'
-        ELSE lower(coalesce(json_type(node), 'NULL')) END AS jsontype,
-    jsontype NOT IN ('object', 'array') OR json(node)::VARCHAR IN ('{}', '[]') AS is_leaf,
-    CASE WHEN jsontype = 'number' THEN regexp_replace(node ->> '$', '\.0$', '')
-         WHEN jsontype IN ('string', 'integer', 'boolean') THEN node ->> '$' END AS leafvalue
-FROM walk
+-- Every value in a current capture.
+-- uses: sound_values, current_captures
+SELECT * FROM sound_values WHERE captureid IN (SELECT captureid FROM current_captures)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import project
 from chartloom.operators.joins import lookup_summary
 from chartloom.operators.json_tree import json_leaves, json_paths
-from chartloom.payloads.captures import current_payloads
+from chartloom.payloads.captures import current_payloads, with_verdict
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
 
@@ -37,3 +37,28 @@ def payload_field_catalog(spark: SparkSession, source: SnapshotOrFolder) -> Data
         share=F.col("captures") / F.col("total"),
         dominant=F.row_number().over(types_of_path) == 1,
     )
+
+
+def capture_drift(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
+    """Find the fields that change between the sound captures of one record, where a mismatch may only be staleness.
+
+    Considers records captured more than once. Per resource and path: the ``records`` that have it in any capture,
+    those in which it ``changed`` its value or type or came and went, and their ``share``.
+    """
+    record = ["resource", "recordid"]
+    judged = with_verdict(open_snapshot(spark, source)["api_payloads"]).where("reason IS NULL")
+    sound = stage(judged.select("captureid", *record, "payload").dropDuplicates(["captureid"]))
+    counts = sound.groupBy(*record).count()
+    repeated = lookup_summary(sound, counts, record, record, captures="count").where("captures > 1")
+    content = F.xxhash64("jsontype", "leafvalue")
+    differs = (F.count_distinct("captureid") < F.col("captures")) | (F.min(content) != F.max(content))
+    return (
+        json_leaves(repeated, [*record, "captureid", "captures"], "payload")
+        .groupBy(*record, "captures", "jsonpath")
+        .agg(differs.alias("differs"))
+        .groupBy(*record, F.regexp_replace("jsonpath", r"\[[0-9]+\]", "[]").alias("jsonpath"))
+        .agg(F.max("differs").alias("differs"))
+        .groupBy("resource", "jsonpath")
+        .agg(F.count("*").alias("records"), F.count_if("differs").alias("changed"))
+        .withColumn("share", F.col("changed") / F.col("records"))
+    )

@@ -14,52 +14,59 @@ from chartloom.functions.text import as_text, match_key, or_empty
 from chartloom.operators.joins import lookup
 from chartloom.operators.pivot import count_outcomes
 from chartloom.sources.sinks import write_table
-from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
+from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
 
 # Chart sources that reach their patient through an encounter, by whether they also refer to an item.
 _SOURCES_WITH_ITEM = ("social", "family", "gynhistory", "obhistory", "diagnosis")
 _SOURCES_WITHOUT_ITEM = ("familydata", "surgicalhistory", "hospitalization")
 
-_LINK_COUNTS = {state: f"{state}_rows" for state in ("unset", "missing", "deleted", "linked")}
 
+def with_broken_link(children: DataFrame, reference: str, parents: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name``: 'missing' or 'deleted' if ``reference`` is set and its parent is that, else null."""
+    found = lookup(children, parents, reference, key, **{name: is_live()})
+    reason = first_case([(F.isnull(name), "missing"), (~F.col(name), "deleted")])
+    return found.withColumn(name, F.when(is_set(reference), reason))
 
-def with_link_state(children: DataFrame, reference: str, parents: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the column ``name``: whether ``reference`` is 'unset', or its parent 'missing', 'deleted' or 'linked'."""
-    found = lookup(children, parents, reference, key, **{name: F.when(is_live(), "linked").otherwise("deleted")})
-    return found.withColumn(
-        name, first_case([(~holds(is_set(reference)), "unset"), (F.isnull(name), "missing")], F.col(name))
+
+def _children(snapshot: Snapshot) -> DataFrame:
+    """The rows of all audited tables, stacked so that each parent is joined once."""
+    entries = snapshot["chart_entries"].where(F.col("src").isin(*_SOURCES_WITH_ITEM, *_SOURCES_WITHOUT_ITEM))
+    links = "encounterid itemid"
+    return (
+        project(entries, links, child="src", childid="id", text=F.coalesce("name", "notes"))
+        .union(project(snapshot["labdata"], links, child=F.lit("labdata"), childid="reportid", text="reason"))
+        .union(project(snapshot["oldrxmain"], links, child=F.lit("oldrxmain"), childid="oldrxid", text="medicinename"))
     )
 
 
 def orphan_audit(spark: SparkSession, source: SnapshotOrFolder, output: str | None = None) -> DataFrame:
     """Count, per child table and parent, the rows whose encounter or item is unset, missing, deleted or fine.
 
-    All children are stacked as narrow rows, so each parent is joined once. Every row whose parent is missing or
-    deleted is written to ``orphans`` with its own id where it has one, its references, its text and the reason.
+    Every row whose parent is missing or deleted is written to ``orphans`` with its own id where it has one, its
+    references, its text and the reason. The counts come from that table and from a scan that joins nothing.
     """
     snapshot = open_snapshot(spark, source)
-    entries = snapshot["chart_entries"].where(F.col("src").isin(*_SOURCES_WITH_ITEM, *_SOURCES_WITHOUT_ITEM))
-    references = "encounterid itemid"
-    children = (
-        project(entries, references, child="src", childid="id", text=F.coalesce("name", "notes"))
-        .union(project(snapshot["labdata"], references, child=F.lit("labdata"), childid="reportid", text="reason"))
-        .union(
-            project(snapshot["oldrxmain"], references, child=F.lit("oldrxmain"), childid="oldrxid", text="medicinename")
-        )
-    )
-    links = (
-        children.transform(with_link_state, "encounterid", snapshot["enc"], "encounterid", "enc")
-        .transform(with_link_state, "itemid", snapshot["items"], "id", "items")
+    children, link = _children(snapshot), ["child", "parent"]
+    is_audited = (F.col("parent") == "enc") | ~F.col("child").isin(*_SOURCES_WITHOUT_ITEM)
+    orphans = write_table(
+        children.transform(with_broken_link, "encounterid", snapshot["enc"], "encounterid", "enc")
+        .transform(with_broken_link, "itemid", snapshot["items"], "id", "items")
         .unpivot(children.columns, ["enc", "items"], "parent", "reason")
-        .where((F.col("parent") == "enc") | ~F.col("child").isin(*_SOURCES_WITHOUT_ITEM))
+        .where(is_audited & F.isnotnull("reason")),
+        f"{output_folder(spark, output, 'orphan_audit')}/orphans",
     )
-    write_table(
-        links.where("reason IN ('missing', 'deleted')"), f"{output_folder(spark, output, 'orphan_audit')}/orphans"
+    broken = count_outcomes(orphans, link, "reason", {"missing": "missing_rows", "deleted": "deleted_rows"})
+    return (
+        project(children, "child", enc="encounterid", items="itemid")
+        .unpivot("child", ["enc", "items"], "parent", "reference")
+        .where(is_audited)
+        .groupBy(*link)
+        .agg(F.count("*").alias("total_rows"), F.count_if(~holds(is_set("reference"))).alias("unset_rows"))
+        .join(broken, link, "left")
+        .fillna(0)
+        .withColumn("linked_rows", F.expr("total_rows - unset_rows - missing_rows - deleted_rows"))
     )
-    total = sum(F.col(name) for name in _LINK_COUNTS.values())
-    counts = count_outcomes(links, ["child", "parent"], "reason", _LINK_COUNTS)
-    return counts.select("child", "parent", total.alias("total_rows"), *_LINK_COUNTS.values())
 
 
 def link_side(rows: DataFrame, link: str, key: Sequence[ColumnOrName], is_left: bool) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartloom.extracts.histories import HISTORY_SOURCES
 from chartloom.functions.columns import first_case, named, project
 from chartloom.functions.dates import is_sentinel, text_date
 from chartloom.functions.json_values import json_object
@@ -18,10 +19,9 @@ from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 _NULL, _BLANK, _UNREADABLE, _SENTINEL, _GOOD = range(5)
 _VALUE_COUNTS = ("null_rows", "blank_rows", "unreadable_rows", "sentinel_rows", "good_rows")
 
-# Kinds of record by how they reach their patient.
+# Kinds of record that name their patient; histories reach theirs through an encounter.
 _OWN_CHART_KINDS = ("allergies", "immunizations", "problemlist")
 _OWN_WORKFLOW_KINDS = ("referral", "document")
-_ENCOUNTER_KINDS = ("social", "familydata", "surgicalhistory", "hospitalization", "gynhistory", "obhistory")
 
 # Reference columns whose target is unverified, and the keys they might point to.
 REFERENCES = (
@@ -97,7 +97,7 @@ def record_census(spark: SparkSession, source: SnapshotOrFolder, top: int = 10)
     snapshot = open_snapshot(spark, source)
     kind = F.col("src")
     chart, workflow = live(snapshot["chart_entries"]), live(snapshot["workflow_records"])
-    per_encounter = chart.where(kind.isin(*_ENCOUNTER_KINDS)).groupBy("src", "encounterid").count()
+    per_encounter = chart.where(kind.isin(*HISTORY_SOURCES)).groupBy("src", "encounterid").count()
     owned = [
         lookup_required(per_encounter, snapshot["enc"], "encounterid", "encounterid", "patientid"),
         chart.where(kind.isin(*_OWN_CHART_KINDS)).withColumn("count", F.lit(1)),

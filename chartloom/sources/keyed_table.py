@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -34,10 +34,15 @@ class KeyedTable:
             [*schema, StructField("_batch", LongType()), StructField("_gone", BooleanType())]
         )
 
-    def read(self, through_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after ``through_batch``. Later batches do not change it."""
+    def read(self, through_batch: int | None = None, since: Column | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after ``through_batch``. Later batches do not change it.
+
+        ``since`` skips rows before versions are compared, so once it holds for a key it must go on holding.
+        """
         folders = self._in_use(through_batch)
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
+        if since is not None:
+            rows = rows.where(since)
         if len(folders) > 1:
             values = [name for name in self.columns if name not in self.keys]
             rows = latest_per_key(rows, self.keys, ["_batch"], [*values, "_gone"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from copy import copy
 from functools import partial
 from threading import Lock
 
@@ -32,7 +33,10 @@ class Snapshot:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Snapshot:
-        """Tables stored as ``<folder>/<table>.<file_format>``, each a file or a folder of files."""
+        """Tables stored as ``<folder>/<table>.<file_format>``, each a file or a folder of files.
+
+        JSON Lines carry no schema, so there a missing column reads as null and a mistyped value stops the job.
+        """
 
         def read(name: str) -> DataFrame:
             reader = spark.read.format(file_format)
@@ -73,6 +77,12 @@ class Snapshot:
         """Tables that the caller has already read or derived."""
         return cls(spark, frames.__getitem__, "frames")
 
+    def narrowed(self, **frames: DataFrame) -> Snapshot:
+        """This snapshot with some tables replaced by the part of them that a job is known to need."""
+        other = copy(self)
+        other._declared = self._declared | frames
+        return other
+
     def stored(self, name: str) -> DataFrame:
         """A table exactly as it is stored, once its schema has been checked."""
         with self._opening[name]:

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 from threading import Lock
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _choosing_root = Lock()
+_scratch_roots: dict[str, str] = {}
 
 
 def _located(spark: SparkSession, path: str):
@@ -76,6 +79,22 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{output}/{job}" if output else fresh_folder(spark, job)
 
 
+def _remove(store, located) -> None:
+    """Remove a scratch folder that this process made. Once the JVM is gone, it is left behind."""
+    with suppress(Py4JError, OSError):
+        store.delete(located, True)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    """An unused path in this process's own folder under the shared root, which is removed when it exits."""
+    root = shared_root(spark)
+    with _choosing_root:
+        if root not in _scratch_roots:
+            _scratch_roots[root] = f"{root}/chartloom/scratch-{uuid.uuid4().hex}"
+            atexit.register(_remove, *_located(spark, _scratch_roots[root]))
+    return f"{_scratch_roots[root]}/{uuid.uuid4().hex}"
+
+
 def _stored_at(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -83,7 +102,7 @@ def _stored_at(frame: DataFrame, path: str) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows under the shared root; the planner then also knows their true size."""
-    return _stored_at(frame, fresh_folder(frame.sparkSession, "stage"))
+    return _stored_at(frame, _scratch_folder(frame.sparkSession))
 
 
 class RollingStage:
@@ -95,9 +114,8 @@ class RollingStage:
     def advance(self, state: DataFrame) -> DataFrame:
         """Store ``state`` and return it; frames that earlier calls returned can no longer be read."""
         spark = state.sparkSession
-        outdated, self._current = self._current, fresh_folder(spark, "iteration")
+        outdated, self._current = self._current, _scratch_folder(spark)
         stored = _stored_at(state, self._current)
         if outdated:
-            store, located = _located(spark, outdated)
-            store.delete(located, True)
+            _remove(*_located(spark, outdated))
         return stored

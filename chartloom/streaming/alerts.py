@@ -11,7 +11,7 @@ from chartloom.functions.text import as_code, or_empty
 from chartloom.operators.joins import lookup_required
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, stage
-from chartloom.streaming.runner import REPLAY_BATCHES, catch_up, checkpointed, replay
+from chartloom.streaming.runner import BACKLOG_BATCHES, catch_up, checkpointed, table_stream
 
 
 def abnormal_results(values: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -38,12 +38,12 @@ def alert_log(alerts: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def stream_abnormal_results(
-    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """Stream lab values into a log of alerts and return it. A repeat raises no second alert; a correction does."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_abnormal_results")
     alerts = abnormal_results(
-        replay(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches), snapshot
+        table_stream(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches), snapshot
     )
     catch_up(alert_log(alerts, folder))
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")

@@ -21,7 +21,7 @@ from chartloom.payloads.captures import with_verdict
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, stage
-from chartloom.streaming.runner import REPLAY_BATCHES, catch_up, replay, updating
+from chartloom.streaming.runner import BACKLOG_BATCHES, catch_up, table_stream, updating
 
 
 def board(aggregate: DataFrame, keys: Sequence[str], folder: str) -> tuple[KeyedTable, DataStreamWriter]:
@@ -93,12 +93,12 @@ def capture_health(payloads: DataFrame, period: str = "6 hours") -> DataFrame:
 
 
 def stream_visit_status(
-    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """Stream the status log into a board of every visit's current status, and return the board."""
     folder = output_folder(spark, output, "stream_visit_status")
     columns = "id encounterid status logdate utclogdate"
-    log = replay(open_snapshot(spark, source), "encstatushistory", columns, folder, batches)
+    log = table_stream(open_snapshot(spark, source), "encstatushistory", columns, folder, batches)
     return _caught_up(visit_status(log), ["encounterid"], folder)
 
 
@@ -108,11 +108,11 @@ def stream_slot_occupancy(
     output: str | None = None,
     start: date = SCHEDULE_START,
     end: date = SCHEDULE_END,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
     """Stream bookings into a board of how full each scheduled opening is, and return the board."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_slot_occupancy")
-    encounters = replay(
+    encounters = table_stream(
         snapshot, "enc", "encounterid doctorid encdate starttime visittype status deleteflag", folder, batches
     )
     loads = slot_occupancy(encounters, snapshot["schedule_rules"], start, end)
@@ -120,10 +120,10 @@ def stream_slot_occupancy(
 
 
 def stream_capture_health(
-    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """Stream API captures into a board of sound and broken replies per six hours, and return the board."""
     folder = output_folder(spark, output, "stream_capture_health")
     columns = "captureid resource patientid policyid encounterid capturedat payload"
-    payloads = replay(open_snapshot(spark, source), "api_payloads", columns, folder, batches)
+    payloads = table_stream(open_snapshot(spark, source), "api_payloads", columns, folder, batches)
     return _caught_up(capture_health(payloads), ["resource", "period_start"], folder)

@@ -18,7 +18,7 @@ from chartloom.operators.joins import restrict
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
-from chartloom.streaming.runner import REPLAY_BATCHES, catch_up, replay, updating
+from chartloom.streaming.runner import BACKLOG_BATCHES, catch_up, table_stream, updating
 
 GAP_MINUTES = 30
 
@@ -43,13 +43,15 @@ def merge_tickets(sessions: KeyedTable, gap_minutes: int, tickets: DataFrame, ba
         )
         .drop("window")
     )
-    stored = restrict(sessions.read(), "userid", fragments.select("userid"))
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    within_reach = F.col("session_end") + gap >= tickets.agg(F.min("logdate")).scalar()
+    stored = restrict(sessions.read(since=within_reach), "userid", tickets.select("userid"))
     parts = fragments.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
 
     in_order = Window.partitionBy("userid").orderBy("session_start", "stored")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        parts.withColumn("opens", ~holds(F.col("session_start") <= reach + F.make_dt_interval(mins=F.lit(gap_minutes))))
+        parts.withColumn("opens", ~holds(F.col("session_start") <= reach + gap))
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy("userid", "session")
         .agg(
@@ -84,11 +86,13 @@ def stream_call_sessions(
     source: SnapshotOrFolder,
     output: str | None = None,
     gap_minutes: int = GAP_MINUTES,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
     """Stream tickets into each handler's sessions, which a pause of more than ``gap_minutes`` ends; return them."""
     folder = output_folder(spark, output, "stream_call_sessions")
-    tickets = replay(open_snapshot(spark, source), "telenc", "id userid logdate priority deleteflag", folder, batches)
+    tickets = table_stream(
+        open_snapshot(spark, source), "telenc", "id userid logdate priority deleteflag", folder, batches
+    )
     sessions, writer = call_sessions(tickets, folder, gap_minutes)
     catch_up(writer)
     return sessions.read()

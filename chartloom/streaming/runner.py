@@ -17,7 +17,7 @@ from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot
 from chartloom.sources.storage import exists, glob, write_text
 
-REPLAY_BATCHES = 3
+BACKLOG_BATCHES = 3
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,22 +35,25 @@ def arriving_rows(spark: SparkSession, inbox: str, name: str, files_per_batch: i
     return rows if name == table else rows.where(F.col("src") == name)
 
 
-def replay(snapshot: Snapshot, name: str, columns: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A snapshot's table or source as a stream of about ``batches`` batches, to backfill a streaming job.
+def table_stream(snapshot: Snapshot, name: str, columns: str, folder: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
+    """A snapshot's table or source as a stream, which takes the rows already there in about ``batches`` batches.
 
-    The ``columns`` that the job reads are copied to ``<folder>/inbox`` once. Files added there later are picked
-    up by the next run, which resumes from the job's checkpoint.
+    A table that is a folder of Parquet files is followed in place. Any other cannot be read file by file, so
+    the ``columns`` that the job reads are copied to ``<folder>/inbox`` once, and that is followed instead.
+    Either way, files added later are picked up by the next run, which resumes from the job's checkpoint.
     """
-    spark, inbox = snapshot.spark, f"{folder}/inbox"
-    backlog = f"{inbox}/backlog"
-    if not exists(spark, f"{backlog}/_COPIED"):
-        rows = snapshot[name].select(*columns.split())
-        share = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-        labelled = rows.withColumn("src", F.lit(name)) if name in TABLE_OF_SOURCE else rows
-        write_table(labelled.withColumn("share", share), backlog, partition_by=["share"])
-        write_text(spark, f"{backlog}/_COPIED", "")
-    files = len(glob(spark, f"{backlog}/*/*.parquet"))
-    return arriving_rows(spark, inbox, name, max(1, math.ceil(files / batches)))
+    spark, rows = snapshot.spark, snapshot[name].select(*columns.split())
+    followed = f"{snapshot.origin}/{TABLE_OF_SOURCE.get(name, name)}.parquet"
+    files = glob(spark, f"{followed}/*.parquet")
+    backlog = f"{folder}/inbox/backlog"
+    is_copied = exists(spark, f"{backlog}/_COPIED")
+    if is_copied or len(files) < batches:
+        if not is_copied:
+            shares = rows.withColumn("share", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
+            write_table(shares.withColumn("src", F.lit(name)), backlog, partition_by=["share"])
+            write_text(spark, f"{backlog}/_COPIED", "")
+        followed, files = f"{folder}/inbox", glob(spark, f"{backlog}/*/*.parquet")
+    return arriving_rows(spark, followed, name, math.ceil(len(files) / batches))
 
 
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartloom import Snapshot
 from chartloom.extracts.registry import RESOURCES
 from chartloom.jobs import JOBS
+from tests.awkward_data import awkward_rows
 from tests.support import assert_same_records, at, json_lines, physical_plan, records, values
 
 VISIT = {"encounterid": 1, "patientid": 7, "encdate": at("2026-06-01"), "deleteflag": 0}
@@ -151,6 +152,25 @@ def test_a_patient_document_omits_what_the_patient_lacks(documents):
     assert (preferences["voiceconfig"]["id"], preferences["voiceconfig"]["uid"]) == ("2", "7")
 
 
+def test_policies_beyond_one_page_continue_in_further_documents_of_the_same_patient(spark, snapshot_of):
+    policies = [{"id": n, "pid": 7, "insid": 1, "seqno": -n, "deleteflag": 0} for n in range(1, 6)]
+    folder = snapshot_of(users=[PATIENT], insurance=[{"id": 1}], insurancedetail=policies)
+    pages = [json.loads(row.payload) for row in JOBS["patient_payloads"](spark, folder, page_size=2).collect()]
+    listed = {page.get("page"): [policy["ptInsId"] for policy in page["insurances"]] for page in pages}
+    assert listed == {None: [5, 4], 2: [3, 2], 3: [1]}
+    assert values(JOBS["patient_extract"](spark, folder, page_size=2), "patientid") == [(7,)]
+
+
+def test_patient_documents_hold_exactly_the_patients_policies(spark, snapshot_of):
+    folder, members = snapshot_of(**awkward_rows(5)), "ptInsId name active copays guarantorName subscriberNumber"
+    listed = [
+        (patient, ordinal, *[policy.get(member) for member in members.split()])
+        for patient, payload in values(JOBS["patient_payloads"](spark, folder), "patientid payload")
+        for ordinal, policy in enumerate(json.loads(payload).get("insurances", []), start=1)
+    ]
+    assert listed and listed == values(JOBS["patient_insurances"](spark, folder), f"patientid ordinal {members}")
+
+
 def test_optional_columns_fill_their_fields_when_the_snapshot_has_them(documents):
     rows = {"enc": [{**VISIT, "dx": "Example rash"}], "users": [{**PATIENT, "employerphone": "010-555-0100"}]}
     (document,) = documents("appointment_extract", rows)

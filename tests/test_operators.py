@@ -18,7 +18,7 @@ from chartloom.operators.json_tree import json_leaves, json_paths
 from chartloom.operators.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, broadcast_if_small, hot_groups, spread
 from tests.support import physical_plan, settings, table_of, values
 
-LARGE = {SMALL_INPUT_BYTES: 0, HOT_GROUP_ROWS: 50}
+LARGE = {SMALL_INPUT_BYTES: 0, HOT_GROUP_ROWS: 50, "spark.sql.autoBroadcastJoinThreshold": -1}
 NEW_YEAR = date(2026, 1, 1)
 
 

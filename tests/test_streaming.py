@@ -7,6 +7,7 @@ from chartloom.jobs import JOBS
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sql_specs import sql_specs
 from chartloom.streaming.alerts import stream_abnormal_results
+from chartloom.streaming.boards import stream_visit_status
 from chartloom.streaming.call_sessions import stream_call_sessions
 from tests.support import assert_same_records, at, records, sql_records, values, write_rows
 
@@ -64,3 +65,21 @@ def test_a_repeat_in_a_later_run_raises_no_alert_but_a_correction_does(spark, sn
     write_rows(tmp_path / "stream_abnormal_results/inbox/late.parquet", "order_details", late)
     alerts = stream_abnormal_results(spark, folder, str(tmp_path))
     assert values(alerts, "valuetext doctorid critical") == [("12", 5, False), ("21", 5, True)]
+
+
+def test_a_table_of_several_files_is_followed_in_place_and_a_late_old_row_does_not_win(spark, tmp_path):
+    def arrive(number: int, status: str, time: str) -> None:
+        change = {"src": "encstatushistory", "id": number, "encounterid": 1, "status": status, "logdate": at(time)}
+        write_rows(tmp_path / f"workflow_records.parquet/{number}.parquet", "workflow_records", [change])
+
+    def board() -> list[tuple]:
+        return values(
+            stream_visit_status(spark, tmp_path, f"{tmp_path}/out", batches=2), "status changes first_logdate"
+        )
+
+    arrive(1, "ARR", "2026-06-01 09:00")
+    arrive(2, "CHK", "2026-06-01 10:00")
+    assert board() == [("CHK", 2, at("2026-06-01 09:00"))]
+    arrive(3, "PEN", "2026-05-01 08:00")
+    assert board() == [("CHK", 3, at("2026-05-01 08:00"))]
+    assert not (tmp_path / "out/stream_visit_status/inbox").exists()
