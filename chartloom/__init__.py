@@ -1,6 +1,7 @@
 """Extracts, API documents, audits and analytics over a whole health-record database, as Spark jobs."""
 
 from chartloom.session import build_session
+from chartloom.sources.sinks import current_version, read_table
 from chartloom.sources.snapshot import Snapshot
 
-__all__ = ["Snapshot", "build_session"]
+__all__ = ["Snapshot", "build_session", "current_version", "read_table"]

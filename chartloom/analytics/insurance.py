@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import first_case, holds, project
+from chartloom.functions.columns import computed_once, first_case, holds, project
 from chartloom.functions.dates import is_real, text_date
 from chartloom.functions.json_values import json_object
 from chartloom.functions.numbers import or_zero
 from chartloom.functions.records import UNRANKED, is_set, live, strictly_live, was_seen
 from chartloom.operators.intervals import merge_intervals, with_days_inside
 from chartloom.operators.joins import lookup_summary
+from chartloom.operators.sizing import spread
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 
 
 def policy_periods(snapshot: Snapshot) -> DataFrame:
     """Strictly live policies of a patient that cover at least one day, from ``starts`` to ``ends`` (null: open)."""
     policies = strictly_live(snapshot["insurancedetail"]).where(is_set("pid"))
-    periods = project(
-        policies, "id insid seqno", patientid="pid", starts=text_date("startdate"), ends=text_date("enddate")
-    )
+    period = computed_once(json_object(starts=text_date("startdate"), ends=text_date("enddate")))
+    periods = project(spread(policies, "id").withColumn("period", period), "id insid seqno period.*", patientid="pid")
     return periods.where("starts <= coalesce(ends, starts)")
 
 

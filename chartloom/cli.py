@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", help="catalog database that holds them")
     parser.add_argument("--format", default="parquet", help="file format of --input: parquet, orc or json")
     parser.add_argument("--output", help="folder under which the job stores its tables and documents")
-    parser.add_argument("--result", help="also store the rows that the job returns at this path")
+    parser.add_argument("--result", help="also store the rows that the job returns as Parquet at this new path")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows that the job returns")
     parser.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="job argument")
     return parser
@@ -63,6 +63,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if given.output:
             rows = write_table(rows, f"{given.output}/{given.job}")
     if given.result:
-        rows = write_table(rows, given.result)
+        rows.write.parquet(given.result)
     if given.show:
         rows.show(given.show)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from chartloom.concurrency import run_together
 from chartloom.functions.numbers import or_zero
 from chartloom.operators.joins import lookup
-from chartloom.sources.sinks import write_table
+from chartloom.sources.sinks import current_version, publish
 from chartloom.sources.storage import stage
 
 _HASH_BUCKETS = 512
@@ -60,18 +61,25 @@ class EffectsModel:
             .groupBy(self.group)
             .agg((F.sum(F.col("target") - fitted) / (F.sum(information) + self.shrinkage)).alias("effect"))
         )
-        run_together(
-            spark,
-            [
-                lambda: regression.write().overwrite().save(f"{folder}/regression"),
-                lambda: write_table(effects, f"{folder}/effects"),
-            ],
-        )
+
+        def write(version: str) -> None:
+            run_together(
+                spark,
+                [
+                    partial(regression.save, f"{version}/regression"),
+                    partial(effects.write.parquet, f"{version}/effects"),
+                ],
+            )
+
+        publish(spark, folder, write)
 
     def predict(self, cases: DataFrame, folder: str) -> DataFrame:
-        """Add ``linear``, the prediction on the link scale, by the model stored under ``folder``."""
-        regression = GeneralizedLinearRegressionModel.load(f"{folder}/regression")
-        effects = cases.sparkSession.read.schema(f"{self.group} bigint, effect double").parquet(f"{folder}/effects")
+        """Add ``linear``, the prediction on the link scale, by the model last stored under ``folder``."""
+        version = current_version(cases.sparkSession, folder)
+        if version is None:
+            raise FileNotFoundError(f"No complete model under {folder}.")
+        regression = GeneralizedLinearRegressionModel.load(f"{version}/regression")
+        effects = cases.sparkSession.read.schema(f"{self.group} bigint, effect double").parquet(f"{version}/effects")
         scored = regression.transform(self._hashed(lookup(cases, effects, self.group, self.group, "effect")))
         return scored.select(*cases.columns, (F.col("baseline") + or_zero("effect")).alias("linear"))
 

@@ -20,6 +20,7 @@ from chartloom.functions.records import is_set, strictly_live
 from chartloom.functions.text import as_text, present
 from chartloom.operators.joins import lookup, lookup_required, lookup_summary
 from chartloom.operators.sequencing import with_ordinal
+from chartloom.operators.sizing import spread
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
 
@@ -49,7 +50,7 @@ def _folded(text: str) -> Column:
 def _profiles(snapshot: Snapshot) -> DataFrame:
     born = text_date("dob")
     return project(
-        live_patients(snapshot),
+        spread(live_patients(snapshot), "uid"),
         "uid",
         first=_folded("ufname"),
         last=_folded("ulname"),

@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` that undirected edges ``(a, b)`` link to another to its ``component``, the lowest node.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-    each node merges into the neighbour that ranks first under a fresh hash. The graph shrinks by a constant
-    factor per step whatever its shape, so long chains take logarithmically many steps.
+    each node chooses the neighbour that ranks first under a fresh hash, and merges into that one's choice. The
+    graph shrinks by a constant factor per step whatever its shape, so long chains take logarithmically many steps.
     """
     graphs = RollingStage()
     merges = []
@@ -62,7 +62,8 @@ def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("target"))
 
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.target", "offer.rank").alias("target"))
+    choices = offers.groupBy("node").agg(F.min_by("offer.target", "offer.rank").alias("choice"))
+    return lookup_summary(choices, choices, "choice", "node", target="choice").drop("choice")
 
 
 def chain_origins(links: DataFrame) -> DataFrame:

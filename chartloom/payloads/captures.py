@@ -7,6 +7,7 @@ from chartloom.concurrency import run_together
 from chartloom.functions.columns import computed_once, first_case, project
 from chartloom.functions.json_values import member, with_strict_json
 from chartloom.functions.numbers import or_zero
+from chartloom.operators.sizing import spread
 from chartloom.sources.payload_files import RECORD_COLUMNS, read_payload_files
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
@@ -32,6 +33,11 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
     return inspected.withColumn("reason", reason).drop("_value", "_opening")
 
 
+def judged_captures(payloads: DataFrame) -> DataFrame:
+    """Each capture once, however often it was delivered, with its ``recordid`` and ``reason``."""
+    return with_verdict(spread(payloads, "captureid").dropDuplicates(["captureid"]))
+
+
 def _newest_sound(judged: DataFrame) -> DataFrame:
     """Per resource and record: the number of ``sound`` rows, and the id, time and payload of the newest."""
     newest = F.max_by(F.struct("captureid", "capturedat", "payload"), F.struct("capturedat", "captureid"))
@@ -47,7 +53,7 @@ def current_payloads(snapshot: Snapshot, *resources: str) -> DataFrame:
     """The newest sound capture of each record, of all resources unless some are named."""
     payloads = snapshot["api_payloads"]
     chosen = payloads.where(F.col("resource").isin(*resources)) if resources else payloads
-    return _newest_sound(with_verdict(chosen)).drop("sound")
+    return _newest_sound(with_verdict(spread(chosen, "captureid"))).drop("sound")
 
 
 def current_captures(snapshot: Snapshot, *resources: str) -> DataFrame:
@@ -60,15 +66,12 @@ def ingest(payloads: DataFrame, folder: str) -> DataFrame:
 
     Repeated deliveries of a capture count once, and a newer broken reply never displaces an older sound one.
     """
-    judged = with_verdict(payloads)
-    sound, unsound = (
-        judged.where(test).dropDuplicates(["captureid"]) for test in ("reason IS NULL", "reason IS NOT NULL")
-    )
+    judged = judged_captures(payloads)
     current, quarantine = run_together(
         payloads.sparkSession,
         [
-            lambda: write_table(_newest_sound(sound), f"{folder}/current"),
-            lambda: write_table(unsound, f"{folder}/quarantine"),
+            lambda: write_table(_newest_sound(judged), f"{folder}/current"),
+            lambda: write_table(judged.where("reason IS NOT NULL"), f"{folder}/quarantine"),
         ],
     )
     rejected = quarantine.where("recordid IS NOT NULL").groupBy("resource", "recordid").count()

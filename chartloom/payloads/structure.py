@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import project
 from chartloom.operators.joins import lookup_summary
 from chartloom.operators.json_tree import json_leaves, json_paths
-from chartloom.payloads.captures import current_payloads, with_verdict
+from chartloom.payloads.captures import current_payloads, judged_captures
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
 
@@ -46,8 +46,8 @@ def capture_drift(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
     those in which it ``changed`` its value or type or came and went, and their ``share``.
     """
     record = ["resource", "recordid"]
-    judged = with_verdict(open_snapshot(spark, source)["api_payloads"]).where("reason IS NULL")
-    sound = stage(judged.select("captureid", *record, "payload").dropDuplicates(["captureid"]))
+    judged = judged_captures(open_snapshot(spark, source)["api_payloads"]).where("reason IS NULL")
+    sound = stage(judged.select("captureid", *record, "payload"))
     counts = sound.groupBy(*record).count()
     repeated = lookup_summary(sound, counts, record, record, captures="count").where("captures > 1")
     content = F.xxhash64("jsontype", "leafvalue")

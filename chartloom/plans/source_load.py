@@ -10,7 +10,7 @@ from chartloom.concurrency import run_together
 from chartloom.functions.columns import first_case, holds, project
 from chartloom.functions.records import is_live, is_set
 from chartloom.sources.schemas import DATABASE_TABLES, TABLES, Table
-from chartloom.sources.sinks import write_table
+from chartloom.sources.sinks import read_table, write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
 
@@ -68,6 +68,7 @@ def source_load(spark: SparkSession, source: SnapshotOrFolder, output: str | Non
     """Store ``tables/<table>[/<source>]`` and ``quarantine/<table>``, and count what was written per source.
 
     Every schema is checked before anything is written. A row is quarantined if the id of its owner is not set.
+    A second run publishes every table anew, also those that now have no rows, and so replaces the whole output.
     """
     snapshot = open_snapshot(spark, source)
     run_together(spark, [partial(snapshot.stored, name) for name in DATABASE_TABLES])
@@ -90,12 +91,10 @@ def loaded_snapshot(spark: SparkSession, output: str) -> Snapshot:
     folder = f"{output_folder(spark, output, 'source_load')}/tables"
 
     def read(name: str) -> DataFrame:
-        reader = spark.read.schema(TABLES[name].schema)
-        if not TABLES[name].sources:
-            return reader.parquet(f"{folder}/{name}")
-        sources = [
-            reader.parquet(f"{folder}/{name}/{src}").withColumn("src", F.lit(src)) for src in TABLES[name].sources
-        ]
-        return reduce(DataFrame.unionByName, [*sources, reader.parquet(f"{folder}/{name}/{_UNDECLARED}")])
+        table, stored = TABLES[name], partial(read_table, spark, schema=TABLES[name].schema)
+        if not table.sources:
+            return stored(f"{folder}/{name}")
+        sources = [stored(f"{folder}/{name}/{src}").withColumn("src", F.lit(src)) for src in table.sources]
+        return reduce(DataFrame.unionByName, [*sources, stored(f"{folder}/{name}/{_UNDECLARED}")])
 
     return Snapshot(spark, read, folder)

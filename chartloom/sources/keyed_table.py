@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from chartloom.operators.picks import latest_per_key
-from chartloom.sources.sinks import write_table
-from chartloom.sources.storage import glob, write_text
-
-_COMMITTED = "_COMMITTED"
+from chartloom.sources.sinks import ANY_VERSION, COMPLETE_MARKER, write_table
+from chartloom.sources.storage import glob
 
 
 class KeyedTable:
@@ -68,16 +66,16 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         folder = f"{self.folder}/{batch:012d}-{kind}"
         write_table(rows.withColumn("_batch", F.lit(batch)).to(self._stored_schema), folder)
-        write_text(self.spark, f"{folder}/{_COMMITTED}", "")
 
     def _committed(self) -> list[tuple[int, str]]:
         """Batch numbers with their folders, in order; a batch's "whole" folder sorts after its "changes"."""
-        names = [marker.split("/")[-2] for marker in glob(self.spark, f"{self.folder}/*/{_COMMITTED}")]
-        return [(int(name.split("-")[0]), f"{self.folder}/{name}") for name in names]
+        markers = glob(self.spark, f"{self.folder}/*/{ANY_VERSION}/{COMPLETE_MARKER}")
+        parts = [marker.split("/")[-3:-1] for marker in markers]
+        return [(int(name.split("-")[0]), f"{self.folder}/{name}/{version}") for name, version in parts]
 
     def _in_use(self, through_batch: int | None = None) -> list[str]:
         folders: list[str] = []
         for batch, folder in self._committed():
             if through_batch is None or batch <= through_batch:
-                folders = [folder] if folder.endswith("-whole") else [*folders, folder]
+                folders = [folder] if folder.split("/")[-2].endswith("-whole") else [*folders, folder]
         return folders

@@ -1,21 +1,53 @@
-"""Writers for tables and JSON documents. Writing the same result again replaces it."""
+"""Writers for tables and JSON documents.
 
-from collections.abc import Sequence
+A result is never overwritten. Each write goes to the next numbered version under its path (``v000001``, ...)
+and replaces the one before it at the moment its marker file appears. Readers therefore never see half a
+result, and a failed run leaves the last good one in place. Removing old versions is left to a retention job.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
 
-# Replace the whole result even in a session that overwrites single partitions by default.
-_WHOLE_RESULT = {"partitionOverwriteMode": "static"}
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from chartloom.sources.storage import glob, read_text, write_text
+
+COMPLETE_MARKER = "_COMPLETE"
+ANY_VERSION = "v" + "[0-9]" * 6
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], object], note: str = "") -> str:
+    """Let ``write`` fill a new version folder under ``path``, mark it complete with ``note``, and return it."""
+    started = [int(folder[-6:]) for folder in glob(spark, f"{path}/{ANY_VERSION}")]
+    version = f"{path}/v{max(started, default=0) + 1:06d}"
+    write(version)
+    write_text(spark, f"{version}/{COMPLETE_MARKER}", note)
+    return version
+
+
+def current_version(spark: SparkSession, path: str, note: str | None = None) -> str | None:
+    """The folder of the newest complete version; None if there is none, or if it lacks the given ``note``."""
+    markers = glob(spark, f"{path}/{ANY_VERSION}/{COMPLETE_MARKER}")
+    if not markers or (note is not None and read_text(spark, markers[-1]) != note):
+        return None
+    return f"{path}/{markers[-1].split('/')[-2]}"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The current version of a table that a job wrote."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"No complete table under {path}.")
+    return spark.read.load(version, "parquet", schema)
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``frame`` as Parquet and return the stored rows."""
-    frame.write.mode("overwrite").options(**_WHOLE_RESULT).partitionBy(*partition_by).parquet(path)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Publish ``frame`` as Parquet and return the stored rows."""
+    version = publish(frame.sparkSession, path, frame.write.partitionBy(*partition_by).parquet)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(version)
     return stored.select(*frame.columns) if partition_by else stored
 
 
 def write_lines(frame: DataFrame, line: Column, path: str) -> DataFrame:
-    """Store single-line JSON documents as JSON Lines and return them as the column ``line``."""
-    frame.select(line).write.mode("overwrite").text(path)
-    return frame.sparkSession.read.text(path).toDF("line")
+    """Publish single-line JSON documents as JSON Lines and return them as the column ``line``."""
+    return frame.sparkSession.read.text(publish(frame.sparkSession, path, frame.select(line).write.text)).toDF("line")

@@ -20,23 +20,15 @@ def _located(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    store, located = _located(spark, path)
-    return store.exists(located)
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     store, located = _located(spark, pattern)
     return sorted(status.getPath().toString() for status in store.globStatus(located) or [])
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small control file, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small control file."""
     store, located = _located(spark, path)
-    if not store.exists(located):
-        return None
     stream = store.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -45,9 +37,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small control file."""
+    """Create a small control file."""
     store, located = _located(spark, path)
-    stream = store.create(located, True)
+    stream = store.create(located, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
@@ -69,14 +61,9 @@ def shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared root."""
-    return f"{shared_root(spark)}/chartloom/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job writes: ``<output>/<job>``, or a fresh shared folder if the caller named no output."""
-    return f"{output}/{job}" if output else fresh_folder(spark, job)
+    return f"{output}/{job}" if output else f"{shared_root(spark)}/chartloom/{job}-{uuid.uuid4().hex}"
 
 
 def _remove(store, located) -> None:

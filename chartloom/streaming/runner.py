@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartloom.session import set_defaults
 from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES
-from chartloom.sources.sinks import write_table
+from chartloom.sources.sinks import current_version, publish
 from chartloom.sources.snapshot import Snapshot
-from chartloom.sources.storage import exists, glob, write_text
+from chartloom.sources.storage import glob
 
 BACKLOG_BATCHES = 3
 
@@ -39,20 +39,17 @@ def table_stream(snapshot: Snapshot, name: str, columns: str, folder: str, batch
     """A snapshot's table or source as a stream, which takes the rows already there in about ``batches`` batches.
 
     A table that is a folder of Parquet files is followed in place. Any other cannot be read file by file, so
-    the ``columns`` that the job reads are copied to ``<folder>/inbox`` once, and that is followed instead.
+    the ``columns`` that the job reads are copied under ``<folder>/inbox`` once, and the copy is followed.
     Either way, files added later are picked up by the next run, which resumes from the job's checkpoint.
     """
     spark, rows = snapshot.spark, snapshot[name].select(*columns.split())
     followed = f"{snapshot.origin}/{TABLE_OF_SOURCE.get(name, name)}.parquet"
     files = glob(spark, f"{followed}/*.parquet")
-    backlog = f"{folder}/inbox/backlog"
-    is_copied = exists(spark, f"{backlog}/_COPIED")
-    if is_copied or len(files) < batches:
-        if not is_copied:
-            shares = rows.withColumn("share", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-            write_table(shares.withColumn("src", F.lit(name)), backlog, partition_by=["share"])
-            write_text(spark, f"{backlog}/_COPIED", "")
-        followed, files = f"{folder}/inbox", glob(spark, f"{backlog}/*/*.parquet")
+    copied = current_version(spark, f"{folder}/inbox")
+    if copied or len(files) < batches:
+        shares = rows.withColumns({"src": F.lit(name), "share": F.pmod(F.xxhash64(*rows.columns), F.lit(batches))})
+        followed = copied or publish(spark, f"{folder}/inbox", shares.write.partitionBy("share").parquet)
+        files = glob(spark, f"{followed}/*/*.parquet")
     return arriving_rows(spark, followed, name, math.ceil(len(files) / batches))
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom import Snapshot
+from chartloom import Snapshot, read_table
 from chartloom.extracts.registry import RESOURCES
 from chartloom.jobs import JOBS
 from tests.awkward_data import awkward_rows
@@ -228,7 +228,7 @@ def test_fields_without_a_source_are_stored_as_null_text(spark, snapshot_of, tmp
     folder = snapshot_of(enc=[VISIT], problemlist=[{"patientid": 7}])
     for name, column in (("office_visit_extract", "ptorders"), ("problem_extract", "itemcode")):
         JOBS[name](spark, folder, str(tmp_path))
-        stored = spark.read.parquet(f"{tmp_path}/{name}/table")
+        stored = read_table(spark, f"{tmp_path}/{name}/table")
         assert (dict(stored.dtypes)[column], values(stored, column)) == ("string", [(None,)])
 
 

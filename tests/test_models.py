@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom import Snapshot
+from chartloom import Snapshot, read_table
 from chartloom.analytics.identity import duplicate_patient_groups
 from chartloom.models.linkage import patient_record_linkage
 from chartloom.models.problem_coding import problem_coding_model
@@ -21,7 +21,7 @@ def test_no_show_scores_rank_later_cases_without_knowing_their_outcome(spark, da
     area = (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
     assert len(scores) >= 1000 and area >= 0.7
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.05)
-    assert spark.read.parquet(f"{tmp_path}/no_show_model/quality").first().roc_auc == pytest.approx(area, abs=0.005)
+    assert read_table(spark, f"{tmp_path}/no_show_model/quality").first().roc_auc == pytest.approx(area, abs=0.005)
 
     all_missed = F.expr("if(encdate >= '2026-01-01' AND lower(rtrim(status)) = 'chk', 'N/S', status)")
     altered = {"enc": snapshot["enc"].withColumn("status", all_missed), "users": snapshot["users"]}
@@ -32,7 +32,7 @@ def test_no_show_scores_rank_later_cases_without_knowing_their_outcome(spark, da
 def test_visit_lengths_beat_the_median(spark, data_dir, tmp_path):
     predictions = visit_length_model(spark, data_dir / "sf0.01", str(tmp_path))
     actual, predicted = np.array(values(predictions, "actual_minutes predicted_minutes")).T
-    quality = spark.read.parquet(f"{tmp_path}/visit_length_model/quality").first()
+    quality = read_table(spark, f"{tmp_path}/visit_length_model/quality").first()
     assert quality.cases == len(actual) >= 500
     assert quality.mean_absolute_error == pytest.approx(np.abs(actual - predicted).mean())
     assert quality.mean_absolute_error <= 0.7 * quality.median_baseline_error
@@ -52,7 +52,7 @@ def test_held_out_problems_are_coded_rightly(spark, data_dir, tmp_path):
     right = [row.itemid == row.predicted_itemid for row in predictions if row.itemid is not None]
     assert len(right) >= 1000 and np.mean(right) >= 0.9
     assert all(0 <= row.confidence <= 1 for row in predictions)
-    assert spark.read.parquet(f"{tmp_path}/problem_coding_model/quality").first().accuracy == np.mean(right)
+    assert read_table(spark, f"{tmp_path}/problem_coding_model/quality").first().accuracy == np.mean(right)
 
 
 def test_problem_names_survive_typos_and_the_unknown_gets_the_commonest_item(spark, snapshot_of):
@@ -72,7 +72,7 @@ def test_segments_are_tight_and_each_patient_is_nearest_to_their_own(spark, data
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert ((points - means[segments]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
-    stored = values(spark.read.parquet(f"{tmp_path}/patient_segments/segments"), "segment patients mean_log_visits")
+    stored = values(read_table(spark, f"{tmp_path}/patient_segments/segments"), "segment patients mean_log_visits")
     assert stored == [(n, (segments == n).sum(), pytest.approx(means[n, 0])) for n in range(6)]
 
 

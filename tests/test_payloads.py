@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from chartloom import Snapshot, read_table
 from chartloom.extracts.registry import RESOURCES
 from chartloom.payloads.captures import payload_file_ingest, payload_ingest
 from chartloom.payloads.documents import encounter_payloads, history_payloads
@@ -14,7 +15,6 @@ from chartloom.quality.field_checks import catalog_check_all_fields, catalog_vio
 from chartloom.quality.field_rules import ALL_RULES, rules_from_json
 from chartloom.quality.reconciliation import coverage_reconciliation
 from chartloom.sources.payload_files import RECORD_COLUMNS
-from chartloom.sources.snapshot import Snapshot
 from tests.awkward_data import awkward_rows
 from tests.support import at, json_lines, table_of, values
 
@@ -32,8 +32,8 @@ def test_broken_captures_are_quarantined_once_and_never_displace_a_sound_one(spa
     for _ in range(2):
         summary = payload_ingest(spark, folder, str(tmp_path))
     assert values(summary, "recordid captures rejected captureid payload") == [(7, 5, 4, 0, '{"a": 1}')]
-    assert values(spark.read.parquet(f"{tmp_path}/payload_ingest/current"), "captureid") == [(0,)]
-    quarantine = values(spark.read.parquet(f"{tmp_path}/payload_ingest/quarantine"), "captureid reason")
+    assert values(read_table(spark, f"{tmp_path}/payload_ingest/current"), "captureid") == [(0,)]
+    quarantine = values(read_table(spark, f"{tmp_path}/payload_ingest/quarantine"), "captureid reason")
     assert quarantine == [(1, "empty"), (2, "not_json"), (3, "wrong_shape"), (4, "error_reply"), (5, "no_record")]
 
 
@@ -70,7 +70,7 @@ def test_differences_are_written_with_both_values(spark, snapshot_of, tmp_path):
     policy = {"id": 4, "copays": "20.75", "copaytype": "$", "seqno": 1}
     folder = snapshot_of(insurancedetail=[policy], api_payloads=[capture(1, sent, "coverage", 4)])
     coverage_reconciliation(spark, folder, str(tmp_path))
-    differences = spark.read.parquet(f"{tmp_path}/coverage_reconciliation/differences")
+    differences = read_table(spark, f"{tmp_path}/coverage_reconciliation/differences")
     assert values(differences, "field outcome our_value their_value") == [
         ("cardScanned", "missing", None, "true"),
         ("coPay", "type_mismatch", "20", "20.75"),
@@ -109,7 +109,7 @@ def test_our_own_documents_sent_back_as_captures_reconcile_and_get_the_same_verd
     assert values(rates.select("resource", "match_rate").distinct(), "resource match_rate") == [
         (name, 1.0) for name in sorted(CAPTURED_RESOURCES)
     ]
-    assert spark.read.parquet(f"{tmp_path}/reconcile_all_resources/records").count() == len(exported)
+    assert read_table(spark, f"{tmp_path}/reconcile_all_resources/records").count() == len(exported)
 
     rules = [rule for rule in ALL_RULES if rule.resource in ("appointment", "coverage")]
     counts = "resource absent wrong_type blank bad_value sentinel valid"
@@ -144,7 +144,7 @@ def test_rules_are_data_and_violations_are_written_with_their_capture(spark, sna
     captures = [capture(number, {"a": {"b": sent}}, record=number) for number, sent in enumerate(["it's \\", "x", 5])]
     report = catalog_violations(spark, snapshot_of(api_payloads=captures), str(tmp_path), rules)
     assert values(report, "field wrong_type bad_value valid") == [("b", 1, 1, 1)]
-    violations = spark.read.parquet(f"{tmp_path}/catalog_violations/violations")
+    violations = read_table(spark, f"{tmp_path}/catalog_violations/violations")
     assert values(violations, "captureid value verdict") == [(1, "x", "bad_value"), (2, "5", "wrong_type")]
     with pytest.raises(ValueError, match="Unknown format"):
         rules_from_json('[{"resource": "patient", "parent": "$", "field": "a", "format": "roman"}]')
@@ -154,5 +154,5 @@ def test_orphans_are_written_with_their_reason(spark, snapshot_of, tmp_path):
     orders = [{"reportid": number, "encounterid": visit} for number, visit in enumerate([0, 1, 2, 404])]
     folder = snapshot_of(labdata=orders, enc=[{"encounterid": 1}, {"encounterid": 2, "deleteflag": 1}])
     orphan_audit(spark, folder, str(tmp_path))
-    orphans = spark.read.parquet(f"{tmp_path}/orphan_audit/orphans")
+    orphans = read_table(spark, f"{tmp_path}/orphan_audit/orphans")
     assert values(orphans, "childid parent reason") == [(2, "enc", "deleted"), (3, "enc", "missing")]

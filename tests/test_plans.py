@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from chartloom import Snapshot
+from chartloom import Snapshot, current_version, read_table
 from chartloom.extracts.chart_lists import ALLERGIES
 from chartloom.extracts.registry import RESOURCES
-from chartloom.plans.bulk_export import FINISHED_MARKER, bulk_export
+from chartloom.plans.bulk_export import bulk_export
 from chartloom.plans.cohort_export import export_charts
 from chartloom.plans.social_merge import answer_table, merge_answers
 from chartloom.plans.source_load import loaded_snapshot, source_load
@@ -25,9 +25,9 @@ def test_a_load_splits_sources_sets_ownerless_rows_aside_and_can_be_repeated(spa
         report = source_load(spark, folder, str(tmp_path))
     counts = "sourcename rows_read rows_loaded rows_quarantined rows_deleted"
     assert values(report, counts) == [("allergies", 3, 2, 1, 0), ("vitals", 1, 1, 0, 1)]
-    stored = spark.read.parquet(f"{tmp_path}/source_load/tables/chart_entries/allergies")
+    stored = read_table(spark, f"{tmp_path}/source_load/tables/chart_entries/allergies")
     assert "criticality" in stored.columns and "givendate" not in stored.columns
-    quarantine = spark.read.parquet(f"{tmp_path}/source_load/quarantine/chart_entries")
+    quarantine = read_table(spark, f"{tmp_path}/source_load/quarantine/chart_entries")
     assert values(quarantine, "name quarantine_reason") == [("Nobody's", "patientid is not set")]
 
     loaded = ALLERGIES.extract(loaded_snapshot(spark, str(tmp_path)))
@@ -51,7 +51,7 @@ def test_a_full_export_stores_every_resource_with_its_documents(spark, data_dir,
         expected = sql_records(folder, specs[name])
         assert row_count == len(expected)
         assert_same_records(records(spark.read.schema(RESOURCES[name].columns).parquet(stored)), expected)
-        assert json_lines(tmp_path / "bulk_export" / "documents" / name)
+        assert json_lines(Path(stored) / "_documents")
 
 
 def test_a_stopped_export_skips_finished_resources_and_redoes_the_rest(spark, data_dir, tmp_path, monkeypatch):
@@ -62,22 +62,22 @@ def test_a_stopped_export_skips_finished_resources_and_redoes_the_rest(spark, da
         manifest = bulk_export(spark, data_dir / "sf0.001", str(tmp_path), resources=names, **options)
         return values(manifest, "resource row_count")
 
-    def files(folder: Path) -> list[Path]:
-        return sorted(folder.glob("part-*"))
+    def version(path: Path) -> str | None:
+        return current_version(spark, str(path))
 
     with monkeypatch.context() as patch:
         patch.setitem(RESOURCES, names[1], replace(RESOURCES[names[1]], columns="doctorid string"))
         with pytest.raises(SchemaError, match="doctorid is bigint, expected string"):
             export()
-    assert (finished / FINISHED_MARKER).exists() and not (tmp_path / "bulk_export" / "manifest").exists()
-    stopped.mkdir()
-    (stopped / "part-half-written.parquet").write_text("made-up remains of an interrupted write")
+    (stopped / "v000001").mkdir(parents=True)
+    (stopped / "v000001" / "part-half-written.parquet").write_text("made-up remains of an interrupted write")
+    kept, specs = version(finished), sql_specs()
+    assert kept and not version(stopped) and not version(tmp_path / "bulk_export" / "manifest")
 
-    kept, specs = files(finished), sql_specs()
     assert export() == [(name, len(sql_records(data_dir / "sf0.001", specs[name]))) for name in names]
-    slots = files(stopped)
+    slots = version(stopped)
     export(end=date(2026, 5, 1))
-    assert files(finished) == kept and files(stopped) != slots
+    assert version(finished) == kept and version(stopped) != slots
 
 
 def test_an_export_refuses_unknown_resources(spark, data_dir):
@@ -90,7 +90,7 @@ def test_any_table_of_patients_is_a_cohort(spark, snapshot_of, tmp_path):
     snapshot = Snapshot.from_folder(spark, snapshot_of(allergies=entries, problemlist=entries))
     exported = export_charts(snapshot, table_of(spark, "patientid bigint", [(7,), (7,), (9,)]), str(tmp_path))
     assert values(exported, "section ordinal label") == [("allergy", 1, "Entry of 7"), ("history", 1, "Entry of 7")]
-    assert values(spark.read.parquet(f"{tmp_path}/cohort"), "patientid") == [(7,), (9,)]
+    assert values(read_table(spark, f"{tmp_path}/cohort"), "patientid") == [(7,), (9,)]
 
 
 def test_merged_answers_never_go_back_in_time_and_repeats_change_nothing(spark, tmp_path):

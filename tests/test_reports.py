@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from chartloom import read_table
 from chartloom.analytics.lab_results import lab_range_check
 from chartloom.analytics.prescribing import medication_episodes
 from chartloom.analytics.scheduling import provider_peak_load, slot_page
@@ -57,9 +58,9 @@ def test_a_renewal_within_the_grace_period_continues_the_episode(spark, snapshot
 def test_the_command_passes_arguments_to_a_job_and_stores_what_it_returns(spark, data_dir, tmp_path, capsys):
     where = ["--input", str(data_dir / "sf0.001"), "--output", str(tmp_path)]
     main(["slot_extract", *where, "--set", "start=2026-05-04", "--set", "end=2026-05-10"])
-    days = values(spark.read.parquet(f"{tmp_path}/slot_extract/table"), "slotdate")
+    days = values(read_table(spark, f"{tmp_path}/slot_extract/table"), "slotdate")
     assert days and all(date(2026, 5, 4) <= day <= date(2026, 5, 10) for (day,) in days)
     main(["record_census", *where, "--set", "top=1"])
-    assert set(values(spark.read.parquet(f"{tmp_path}/record_census"), "ordinal")) == {(1,)}
+    assert set(values(read_table(spark, f"{tmp_path}/record_census"), "ordinal")) == {(1,)}
     main([])
     assert "slot_extract" in capsys.readouterr().out

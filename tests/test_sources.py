@@ -14,6 +14,7 @@ from chartloom.extracts.coverage import COVERAGE
 from chartloom.extracts.patients import PREFERENCES
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.schemas import SchemaError
+from chartloom.sources.sinks import read_table, write_table
 from chartloom.sources.storage import RollingStage, shared_root, stage
 from tests.support import assert_same_records, physical_plan, records, table_of, values
 
@@ -96,6 +97,17 @@ def test_an_iteration_keeps_only_its_latest_state(spark):
     assert not first_file.exists()
 
 
+def test_a_new_version_replaces_a_table_only_when_complete_and_removes_nothing(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("made-up file that someone else put here")
+    write_table(spark.range(1), str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped"):
+        write_table(spark.range(8).selectExpr("if(id = 7, raise_error('stopped'), id) AS id"), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).count() == 1
+    write_table(spark.range(2), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).count() == 2
+    assert (tmp_path / "notes.txt").exists() and (tmp_path / "v000001").exists()
+
+
 @pytest.fixture
 def prices(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, price int"), ["key"], compact_every=2)
@@ -108,7 +120,8 @@ def test_batches_replace_and_delete_rows_and_count_only_once(spark, prices):
         prices.upsert(table_of(spark, "key int, price int", rows), number, delete_where="price IS NULL")
     assert values(prices.read(), "key price") == [(None, 6), (2, 21), (3, 30)]
     assert values(prices.read(through_batch=0), "key price") == [(None, 5), (1, 10), (2, 20)]
-    assert [Path(folder).name[-9:] for folder in prices.superseded()] == ["0-changes", "1-changes", "2-changes"]
+    superseded = [Path(folder).parent.name[-9:] for folder in prices.superseded()]
+    assert superseded == ["0-changes", "1-changes", "2-changes"]
 
 
 def test_a_batch_that_fails_half_way_leaves_the_table_as_it_was(spark, prices):

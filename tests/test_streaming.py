@@ -52,7 +52,9 @@ def test_a_late_ticket_joins_two_sessions_and_an_early_one_moves_a_start(spark,
 
     folder = snapshot_of(workflow_records=tickets("09:00", "10:00", "10:30:01"))
     assert [count for _, _, count in sessions()] == [1, 1, 1]
-    write_rows(tmp_path / "stream_call_sessions/inbox/late.parquet", "workflow_records", tickets("09:30", "08:45"))
+    write_rows(
+        tmp_path / "stream_call_sessions/inbox/v000001/late.parquet", "workflow_records", tickets("09:30", "08:45")
+    )
     assert sessions() == [("08:45:00", "10:00:00", 4), ("10:30:01", "10:30:01", 1)]
 
 
@@ -62,7 +64,7 @@ def test_a_repeat_in_a_later_run_raises_no_alert_but_a_correction_does(spark, sn
     folder = snapshot_of(enc=[visit], labdata=[order], order_details=[value])
     stream_abnormal_results(spark, folder, str(tmp_path))
     late = [{**value, "flag": " h", "propvalue": "12 "}, {**value, "flag": "HH", "propvalue": "21"}]
-    write_rows(tmp_path / "stream_abnormal_results/inbox/late.parquet", "order_details", late)
+    write_rows(tmp_path / "stream_abnormal_results/inbox/v000001/late.parquet", "order_details", late)
     alerts = stream_abnormal_results(spark, folder, str(tmp_path))
     assert values(alerts, "valuetext doctorid critical") == [("12", 5, False), ("21", 5, True)]
 
