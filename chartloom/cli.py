@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from chartloom.jobs import JOBS
 from chartloom.session import build_session
+from chartloom.sources.readers import catalog_reader, file_reader
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot
 
@@ -31,6 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--input", help="folder that holds the snapshot's tables")
     source.add_argument("--database", help="catalog database that holds them")
     parser.add_argument("--format", default="parquet", help="file format of --input: parquet, orc or json")
+    parser.add_argument(
+        "--native", action="store_true", help="the tables are the record system's own, not a snapshot's"
+    )
     parser.add_argument("--output", help="folder under which the job stores its tables and documents")
     parser.add_argument("--result", help="also store the rows that the job returns as Parquet at this new path")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows that the job returns")
@@ -38,6 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _snapshot(spark: SparkSession, given: argparse.Namespace) -> Snapshot:
+    if given.native:
+        read = file_reader(spark, given.input, given.format) if given.input else catalog_reader(spark, given.database)
+        return Snapshot.from_native(spark, read, given.input or given.database)
+    if given.input:
+        return Snapshot.from_folder(spark, given.input, given.format)
+    return Snapshot.from_catalog(spark, given.database)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """The ``chartloom`` command."""
     parser = _parser()
@@ -52,10 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("one of --output, --result and --show is required")
 
     spark, job, options = build_session(), JOBS[given.job], dict(given.set)
-    if given.input:
-        snapshot = Snapshot.from_folder(spark, given.input, given.format)
-    else:
-        snapshot = Snapshot.from_catalog(spark, given.database)
+    snapshot = _snapshot(spark, given)
     if "output" in inspect.signature(job).parameters:
         rows = job(spark, snapshot, output=given.output, **options)
     else:

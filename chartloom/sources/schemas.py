@@ -337,4 +337,4 @@ def check_schema(name: str, actual: T.StructType, required: T.StructType, option
     """Raise a ``SchemaError`` that lists every missing or mistyped column of the table called ``name``."""
     problems = [*_problems(actual, required, "", False), *_problems(actual, optional or T.StructType(), "", True)]
     if problems:
-        raise SchemaError(f"{name} does not fit its declared schema: {'; '.join(problems)}")
+        raise SchemaError(f"{name} does not fit its declared schema: {'; '.join(dict.fromkeys(problems))}")

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from copy import copy
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from chartloom.session import SKEW_SETTINGS, set_defaults
+from chartloom.sources.native import NativeTables
+from chartloom.sources.readers import TableReader, catalog_reader, file_reader
 from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES, check_schema
 
 
@@ -22,10 +22,11 @@ class Snapshot:
     ``snapshot["enc"]`` is a whole table and ``snapshot["allergies"]`` is one source of a stacked table.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], origin: str):
+    def __init__(self, spark: SparkSession, read: TableReader, origin: str, parquet_folder: str | None = None):
         set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.origin = origin
+        self.parquet_folder = parquet_folder
         self._read = read
         self._stored: dict[str, DataFrame] = {}
         self._declared: dict[str, DataFrame] = {}
@@ -37,40 +38,23 @@ class Snapshot:
 
         JSON Lines carry no schema, so there a missing column reads as null and a mistyped value stops the job.
         """
-
-        def read(name: str) -> DataFrame:
-            reader = spark.read.format(file_format)
-            if file_format == "json":
-                reader = reader.schema(TABLES[name].schema).option("mode", "FAILFAST")
-            return reader.load(f"{folder}/{name}.{file_format}")
-
-        return cls(spark, read, folder)
+        if file_format != "json":
+            return cls(
+                spark, file_reader(spark, folder, file_format), folder, folder if file_format == "parquet" else None
+            )
+        return cls(
+            spark, lambda name: spark.read.json(f"{folder}/{name}.json", TABLES[name].schema, mode="FAILFAST"), folder
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Snapshot:
-        """Tables of a catalog database, whose partitioning and bucketing the jobs then benefit from."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"), database)
+        """Tables of a catalog database."""
+        return cls(spark, catalog_reader(spark, database), database)
 
     @classmethod
-    def from_jdbc(cls, spark: SparkSession, url: str, database: str, connections: int = 16, **options: str) -> Snapshot:
-        """Tables of a relational ``database``, each read over ``connections`` ranges of its first id column.
-
-        ``options`` go to Spark's JDBC reader. Columns that hold lists are expected as JSON text. Jobs read a
-        table more than once, so copy a database that is in use with ``source_load`` first.
-        """
-
-        def read(name: str) -> DataFrame:
-            declared, table = TABLES[name].schema, f"{database}.{name}"
-            key = next(column.name for column in declared if column.dataType == LongType())
-            fetch = partial(spark.read.load, format="jdbc", url=url, preferTimestampNTZ=True, **options)
-            low, high = fetch(dbtable=f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds").first()
-            rows = fetch(
-                dbtable=table, partitionColumn=key, lowerBound=low or 0, upperBound=high or 0, numPartitions=connections
-            )
-            lists = [column for column in declared if isinstance(column.dataType, ArrayType)]
-            return rows.withColumns({column.name: F.from_json(column.name, column.dataType) for column in lists})
-
-        return cls(spark, read, database)
+    def from_native(cls, spark: SparkSession, read: TableReader, origin: str) -> Snapshot:
+        """The record system's own tables, as ``read`` finds them. ``origin`` tells this snapshot from others."""
+        return cls(spark, NativeTables(read), origin)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Snapshot:

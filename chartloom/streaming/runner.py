@@ -19,6 +19,9 @@ from chartloom.sources.storage import glob
 
 BACKLOG_BATCHES = 3
 
+# By default Spark ignores a new file that was written over a week before the newest one.
+_ANY_AGE = "36500d"
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +33,7 @@ _STATE_SETTINGS = {
 def arriving_rows(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the table or source ``name`` from Parquet files landing in ``inbox``, in its declared schema."""
     table = TABLE_OF_SOURCE.get(name, name)
-    reader = spark.readStream.schema(TABLES[table].required).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(TABLES[table].required).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
     return rows if name == table else rows.where(F.col("src") == name)
 
@@ -43,8 +46,8 @@ def table_stream(snapshot: Snapshot, name: str, columns: str, folder: str, batch
     Either way, files added later are picked up by the next run, which resumes from the job's checkpoint.
     """
     spark, rows = snapshot.spark, snapshot[name].select(*columns.split())
-    followed = f"{snapshot.origin}/{TABLE_OF_SOURCE.get(name, name)}.parquet"
-    files = glob(spark, f"{followed}/*.parquet")
+    followed = f"{snapshot.parquet_folder}/{TABLE_OF_SOURCE.get(name, name)}.parquet"
+    files = glob(spark, f"{followed}/*.parquet") if snapshot.parquet_folder else []
     copied = current_version(spark, f"{folder}/inbox")
     if copied or len(files) < batches:
         shares = rows.withColumns({"src": F.lit(name), "share": F.pmod(F.xxhash64(*rows.columns), F.lit(batches))})

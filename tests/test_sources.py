@@ -13,6 +13,7 @@ from chartloom import Snapshot
 from chartloom.extracts.coverage import COVERAGE
 from chartloom.extracts.patients import PREFERENCES
 from chartloom.sources.keyed_table import KeyedTable
+from chartloom.sources.readers import jdbc_reader
 from chartloom.sources.schemas import SchemaError
 from chartloom.sources.sinks import read_table, write_table
 from chartloom.sources.storage import RollingStage, shared_root, stage
@@ -54,22 +55,18 @@ def test_catalog_tables_give_the_same_rows(spark, given):
     assert_same_records(records(COVERAGE.extract(other)), records(COVERAGE.extract(given)))
 
 
-def test_a_relational_table_is_asked_for_in_key_ranges(spark, given, monkeypatch):
+def test_a_relational_table_is_asked_for_in_key_ranges(spark, monkeypatch):
     """No database is involved: Spark's reader is replaced by one that records what it is asked."""
-    expected, asked = records(PREFERENCES.extract(given)), []
-    as_text = given.stored("users").withColumns({name: F.to_json(name) for name in ("textconfig", "voiceconfig")})
+    asked = []
 
     def load(_reader, **options):
         asked.append(options)
-        return as_text if "partitionColumn" in options else spark.sql("SELECT 5, 90")
+        return spark.sql("SELECT 5, 90" if "MIN(uid)" in options["dbtable"] else "SELECT 'Example' AS name, 1 AS uid")
 
     monkeypatch.setattr(DataFrameReader, "load", load)
-    other = Snapshot.from_jdbc(spark, "jdbc:example:made-up", "clinic", connections=4, fetchsize="500")
-    assert_same_records(records(PREFERENCES.extract(other)), expected)
-    ranges = {
-        "dbtable": "clinic.users", "partitionColumn": "uid", "lowerBound": 5, "upperBound": 90, "numPartitions": 4
-    }
-    assert (ranges | {"format": "jdbc", "fetchsize": "500"}).items() <= asked[1].items()
+    jdbc_reader(spark, "jdbc:example:made-up", "clinic", connections=4, fetchsize="500")("users")
+    ranges = {"partitionColumn": "uid", "lowerBound": 5, "upperBound": 90, "numPartitions": 4}
+    assert (ranges | {"format": "jdbc", "dbtable": "clinic.users", "fetchsize": "500"}).items() <= asked[-1].items()
 
 
 def test_a_source_scans_only_its_own_rows_and_the_columns_in_use(given):
