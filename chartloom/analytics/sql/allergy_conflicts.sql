@@ -2,7 +2,8 @@
 -- uses: live_visits
 WITH prescribed AS (
     SELECT oldrxid, patientid, itemid, concat(trim(
-        if(trim(medicinename, ' ') <> '', medicinename, (SELECT name FROM lookups WHERE src = 'items' AND id = itemid)), ' '
+        if(trim(medicinename, ' ') <> '', medicinename,
+            (SELECT name FROM lookups WHERE src = 'items' AND id = itemid)), ' '
     )) AS drugname
     FROM oldrxmain JOIN live_visits USING (encounterid)
     WHERE patientid <> 0

@@ -9,6 +9,7 @@ WITH RECURSIVE placed AS (
 ), series(reportid, previousid, firstid, depth) AS (
     SELECT reportid, previousid, reportid, 0 FROM links WHERE previousid IS NULL
     UNION ALL
-    SELECT links.reportid, links.previousid, firstid, depth + 1 FROM series JOIN links ON links.previousid = series.reportid
+    SELECT links.reportid, links.previousid, firstid, depth + 1 FROM series JOIN links
+        ON links.previousid = series.reportid
 )
 SELECT *, count(*) OVER (PARTITION BY firstid) AS series_size FROM series

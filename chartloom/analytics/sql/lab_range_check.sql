@@ -18,7 +18,8 @@ WITH measured AS (
 )
 SELECT reportid, testid, valuetext, rangetext, CASE
     WHEN amount IS NULL THEN 'not_numeric'
-    WHEN shape = '#-#' AND bounds[1] <= bounds[2] THEN if(amount < bounds[1], 'low', if(amount > bounds[2], 'high', 'normal'))
+    WHEN shape = '#-#' AND bounds[1] <= bounds[2]
+        THEN if(amount < bounds[1], 'low', if(amount > bounds[2], 'high', 'normal'))
     WHEN shape = '<#' THEN if(amount < bounds[1], 'normal', 'high')
     WHEN shape = '>#' THEN if(amount > bounds[1], 'normal', 'low')
     ELSE 'no_range' END AS verdict, flagged

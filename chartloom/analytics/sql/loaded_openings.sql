@@ -2,7 +2,8 @@
 -- uses: offered_slots, booked_visits
 SELECT o.*, count(b.encounterid) AS booked, min(b.encounterid) AS first_encounterid
 FROM (
-    SELECT doctorid, slotdate, starttime, upper(visittype) AS visittype, max(if(totalvisits > 0, totalvisits, 0)) AS places
+    SELECT doctorid, slotdate, starttime, upper(visittype) AS visittype,
+        max(if(totalvisits > 0, totalvisits, 0)) AS places
     FROM offered_slots
     WHERE doctorid IS NOT NULL AND starttime IS NOT NULL
     GROUP BY 1, 2, 3, 4

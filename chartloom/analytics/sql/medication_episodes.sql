@@ -14,7 +14,8 @@ WITH courses AS (
             AND (o.stops IS NULL OR c.starts <= o.stops + 30)
     )
 )
-SELECT c.patientid, c.itemid, row_number() OVER (PARTITION BY c.patientid, c.itemid ORDER BY episode_start)::INT AS ordinal,
+SELECT c.patientid, c.itemid, row_number() OVER (PARTITION BY c.patientid, c.itemid ORDER BY episode_start)::INT
+    AS ordinal,
     episode_start, if(count(stops) = count(*), max(stops), NULL) AS episode_end, count(*) AS prescriptions,
     DATE '2026-07-01' BETWEEN episode_start AND coalesce(episode_end, DATE '2026-07-01') AS ongoing
 FROM courses c

@@ -183,6 +183,17 @@ def _preferences_object() -> Column:
     )
 
 
+def _policy_pages(users: DataFrame, policies: DataFrame, page_size: int) -> DataFrame:
+    """``(patientid, page, insurances)``, with an empty page for each of ``users`` who has no policy.
+
+    That makes the join to the patients an inner one, in which Spark can split the side with the many pages.
+    """
+    paged = with_ordinal(policies, ["patientid"], _POLICY_ORDER).withColumn("page", page_number(page_size))
+    pages = nest(paged, ["patientid", "page"], ["ordinal"], json_object(_POLICY_MEMBERS), "insurances")
+    uninsured = project(users, patientid="uid").join(policies.select("patientid").distinct(), "patientid", "left_anti")
+    return pages.unionByName(uninsured, allowMissingColumns=True)
+
+
 def patients(
     snapshot: Snapshot, patient: Keys = None, as_of: date = AS_OF, page_size: int = ENTRIES_PER_PAGE
 ) -> DataFrame:
@@ -191,13 +202,8 @@ def patients(
     A row holds at most ``page_size`` policies. A house account that has more continues on further rows, whose
     ``page`` counts from 2; it is null on each patient's first row.
     """
-    held = _policies(snapshot, patient, as_of)
-    paged = with_ordinal(held, ["patientid"], _POLICY_ORDER).withColumn("page", page_number(page_size))
-    policies = nest(paged, ["patientid", "page"], ["ordinal"], json_object(_POLICY_MEMBERS), "insurances")
     users = _patient_users(snapshot, patient)
-    # With an empty page for each uninsured patient the join is an inner one, whose hot side Spark can split.
-    uninsured = project(users, patientid="uid").join(held.select("patientid").distinct(), "patientid", "left_anti")
-    pages = policies.unionByName(uninsured, allowMissingColumns=True)
+    pages = _policy_pages(users, _policies(snapshot, patient, as_of), page_size)
     people = (
         users.transform(_with_reminder_settings)
         .transform(_with_provider_names, snapshot)

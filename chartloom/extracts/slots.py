@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.defaults import SCHEDULE_END, SCHEDULE_START
 from chartloom.extracts.people import birth_date, staff
 from chartloom.extracts.resource import Document, Resource
-from chartloom.functions.columns import ColumnOrName, col, first_case, project
+from chartloom.functions.columns import ColumnOrName, col, first_case, named, project
 from chartloom.functions.dates import clock_of_second, iso_day, second_of_day, within_days
 from chartloom.functions.json_values import json_object
 from chartloom.functions.names import schedule_name
@@ -25,6 +25,9 @@ _ENCOUNTER_MEMBERS = """
     status pStatus resources POS totalVisit dob email cellphoneNo upPhone generalNotes encType newPt deptId"""
 _WORK_HOUR_MEMBERS = "resourceId facilityId facilityName start end POS free nWeekDay size background userId"
 
+# What a booking must share with a slot.
+_PLACE = ["doctorid", "slotdate", "startsecond", "typekey"]
+
 
 def offered_slots(rules: DataFrame, start: date, end: date) -> DataFrame:
     """The distinct slots that strictly live rules offer from ``start`` to ``end``.
@@ -61,6 +64,15 @@ def occupancy(booked: ColumnOrName, capacity: ColumnOrName) -> Column:
     return first_case([(col(booked) == 0, "FREE"), (col(booked) < col(capacity), "PARTIAL")], "BOOKED")
 
 
+def _taken_places(booked: DataFrame, users: DataFrame) -> DataFrame:
+    """Reduce bookings to one row per place, with their number, the first ``booking`` and its ``patient``."""
+    shown = "encounterid patientid facilityid resourceid deptid enctype pos newpt status reason generalnotes"
+    first = F.min_by(F.struct(*shown.split()), "encounterid")
+    places = booked.withColumn("typekey", type_key()).groupBy(*_PLACE).agg(*named(booked=F.count("*"), booking=first))
+    patient = json_object("upphone", patname=schedule_name(), dob=birth_date(), email="uemail", cellphoneno="umobileno")
+    return lookup(places, users, "booking.patientid", "uid", patient=patient)
+
+
 def slots(
     snapshot: Snapshot,
     doctor: Keys = None,
@@ -70,24 +82,15 @@ def slots(
 ) -> DataFrame:
     """Every offered slot with its occupancy and its first booking.
 
-    A booking fills a slot only if doctor, day, start time and visit type all agree. Bookings are reduced to
-    one row per place before they meet the slots, and patients are looked up for those rows alone.
+    A booking fills a slot only if doctor, day, start time and visit type all agree.
     """
     rules = restrict(snapshot["schedule_rules"], "userid", doctor)
-    place = ["doctorid", "slotdate", "startsecond"]
-    shown = "encounterid patientid facilityid resourceid deptid enctype pos newpt status reason generalnotes"
-    taken = (
-        bookings(restrict(snapshot["enc"], "doctorid", doctor), start, end, cancelled_prefix)
-        .groupBy(*place, type_key().alias("typekey"))
-        .agg(F.count("*").alias("booked"), F.min_by(F.struct(*shown.split()), "encounterid").alias("booking"))
-    )
-    patient = json_object("upphone", patname=schedule_name(), dob=birth_date(), email="uemail", cellphoneno="umobileno")
-    taken = lookup(taken, snapshot["users"], "booking.patientid", "uid", patient=patient)
+    encounters = restrict(snapshot["enc"], "doctorid", doctor)
+    taken = _taken_places(bookings(encounters, start, end, cancelled_prefix), snapshot["users"])
     filled = (
         offered_slots(rules, start, end)
-        .transform(
-            lookup, taken, [*place, type_key()], [*place, "typekey"], booked="booked", booking="booking", who="patient"
-        )
+        .withColumn("typekey", type_key())
+        .transform(lookup, taken, _PLACE, _PLACE, "booked booking patient")
         .withColumns({"booked": or_zero("booked"), "facilityid": first_set("booking.facilityid", "rulefacilityid")})
         .transform(lookup, staff(snapshot, rules.select("userid")), "doctorid", "uid", doctorname="printname")
         .transform(lookup, strictly_live(snapshot["edi_facilities"]), "facilityid", "id", facilityname="name")
@@ -95,7 +98,7 @@ def slots(
     booked = F.col("booked")
     fields = project(
         filled,
-        "doctorid doctorname slotdate visittype totalvisits rulefacilityid facilityid facilityname who.*",
+        "doctorid doctorname slotdate visittype totalvisits rulefacilityid facilityid facilityname patient.*",
         "booking.encounterid booking.patientid booking.reason booking.status booking.generalnotes",
         "booking.pos booking.deptid",
         starttime=clock_of_second("startsecond"),

@@ -11,7 +11,8 @@ WITH names AS (
     QUALIFY id = max(id) OVER (PARTITION BY encounterid, itemid)
 )
 SELECT rx.oldrxid,
-    coalesce((SELECT signing FROM names WHERE uid = rx.documenteduserid), (SELECT signing FROM names WHERE uid = h.doctorid),
+    coalesce((SELECT signing FROM names WHERE uid = rx.documenteduserid),
+        (SELECT signing FROM names WHERE uid = h.doctorid),
              (SELECT signing FROM names WHERE uid = enc.doctorid), '') AS prescriber,
     concat('Zz' || if(trim(rx.preparedby, ' ') <> '', rx.preparedby,
                       (SELECT nullif(preparing, '') FROM names WHERE uid = rx.preparedbyid))) AS preparedby,

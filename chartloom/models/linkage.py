@@ -1,8 +1,8 @@
 """Probabilistic record linkage of patients (Fellegi and Sunter, "A theory for record linkage", 1969).
 
 Candidates come from *match keys*: combinations of details that few different people share, each chosen to
-survive some kind of error. A record is compared with the first record and with its neighbour under every key
-it shares. That connects all records under a key with two comparisons each, however many they are.
+survive some kind of error. Under every key, each record is compared with the oldest record and with the one
+that sorts next to it. So all records under a key are connected, however many they are, without pairing them all.
 """
 
 from functools import reduce
@@ -32,6 +32,9 @@ _TYPO_BITS = {"first": 5.0, "last": 5.0, "born": 3.0}
 _POLICY_BITS = 6.0
 _OTHER_SEX_BITS = -4.0
 
+# Details that tell the members of a household apart.
+_PERSONAL_DETAILS = ("first", "born")
+
 # People who live together share these, so together they count only as much as the strongest of them.
 _HOUSEHOLD_DETAILS = ("last", "mobile", "home", "email", "address", "policy")
 
@@ -80,31 +83,40 @@ def _less_one_character(text: ColumnOrName) -> Column:
     return F.transform(positions, lambda at: F.concat(F.left(text, at), F.substr(text, at + 2)))
 
 
-def _candidates(profiles: DataFrame, policies: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` with ``a`` below ``b`` that share a match key."""
-    either_order = [F.least("first", "last"), F.greatest("first", "last")]
-    keys = [
+def _match_keys() -> Column:
+    """The distinct match keys of a profile."""
+    contacts = {"mobile": "phone", "home": "phone", "email": "email", "address": "address"}
+    exact = F.array(
         _match_key("names", "first", "last"),
-        _match_key("swapped names", *either_order, "born"),
+        _match_key("swapped names", F.least("first", "last"), F.greatest("first", "last"), "born"),
         _match_key("surname", "last", "born"),
-        *[
-            _match_key(f"{personal} and {kind}", personal, contact)
-            for personal in ("first", "born")
-            for kind, contact in (("phone", "mobile"), ("phone", "home"), ("email", "email"), ("address", "address"))
-        ],
+        *[_match_key(f"{own} and {kind}", own, name) for own in _PERSONAL_DETAILS for name, kind in contacts.items()],
+    )
+    mistyped = [
+        F.transform(_less_one_character("first"), lambda variant: _match_key("first name", variant, "born")),
+        F.transform(_less_one_character("born"), lambda variant: _match_key("birth date", variant, "first", "last")),
     ]
-    misspelt = F.transform(_less_one_character("first"), lambda variant: _match_key("given name", variant, "born"))
-    by_policy = lookup_required(policies, profiles, "uid", "uid", "first born")
-    policy_keys = F.array(*[_match_key(f"{personal} and policy", personal, "policy") for personal in ("first", "born")])
+    return F.array_distinct(F.flatten(F.array_compact(F.array(exact, *mistyped))))
+
+
+def _candidates(profiles: DataFrame, policies: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` with ``a`` below ``b`` that share a match key."""
+    likeness = ["born", "last", "first", "uid"]
+    insured = lookup_required(policies, profiles, "uid", "uid", "born last first")
+    policy_keys = F.array(*[_match_key(f"{own} and policy", own, "policy") for own in _PERSONAL_DETAILS])
     keyed = stage(
-        project(profiles, "uid", key=F.explode(F.array_union(F.array(*keys), F.coalesce(misspelt, F.array()))))
-        .union(project(by_policy, "uid", key=F.explode(policy_keys)))
+        project(profiles, *likeness, key=F.explode(_match_keys()))
+        .union(project(insured, *likeness, key=F.explode(policy_keys)))
         .where("key IS NOT NULL")
     )
-    shared = keyed.groupBy("key").agg(F.min("uid").alias("hub"), F.count("*").alias("records")).where("records > 1")
-    blocks = lookup_summary(keyed, shared, "key", "key", "hub").where("hub IS NOT NULL")
-    linked = with_ordinal(blocks, ["key"], ["uid"], previous={"neighbour": "uid"})
-    return project(linked, a=F.explode(F.array("hub", "neighbour")), b="uid").where("a < b").distinct()
+    shared = keyed.groupBy("key").agg(F.min("uid").alias("oldest"), F.count("*").alias("records")).where("records > 1")
+    blocks = lookup_summary(keyed, shared, "key", "key", "oldest").where("oldest IS NOT NULL")
+    partners = project(
+        with_ordinal(blocks, ["key"], likeness, previous={"neighbour": "uid"}),
+        "uid",
+        other=F.explode(F.array("oldest", "neighbour")),
+    )
+    return project(partners.where("uid <> other"), a=F.least("uid", "other"), b=F.greatest("uid", "other")).distinct()
 
 
 def _with_rarity(profiles: DataFrame) -> DataFrame:
@@ -139,15 +151,9 @@ def _evidence() -> dict[str, Column]:
     return bits
 
 
-def patient_record_linkage(spark: SparkSession, source: SnapshotOrFolder, review_from: float = 0.5) -> DataFrame:
-    """Score pairs of live patient records that may be one person, despite typos, changed names and gaps.
-
-    Returns the pairs whose ``score``, the estimated chance of being one person, is at least ``review_from``, with
-    the summed evidence in bits and the details that spoke for and against the match.
-    """
-    snapshot = open_snapshot(spark, source)
-    profiles, policies = stage(_profiles(snapshot)), _policy_numbers(snapshot)
-    pairs, pair = stage(_candidates(profiles, policies)), ["a", "b"]
+def _scored(pairs: DataFrame, profiles: DataFrame, policies: DataFrame) -> DataFrame:
+    """Weigh the evidence on each pair ``(a, b)`` against the prior odds that two records are one person."""
+    pair = ["a", "b"]
     same_policy = (
         lookup_required(pairs, policies, "b", "uid", "policy")
         .transform(lookup_required, policies, ["a", "policy"], ["uid", "policy"])
@@ -177,4 +183,16 @@ def patient_record_linkage(spark: SparkSession, source: SnapshotOrFolder, review
         evidence_bits=weight,
         agreeing=details(lambda bits: bits > 0),
         differing=details(lambda bits: bits < 0),
-    ).where(F.col("score") >= review_from)
+    )
+
+
+def patient_record_linkage(spark: SparkSession, source: SnapshotOrFolder, review_from: float = 0.5) -> DataFrame:
+    """Score pairs of live patient records that may be one person, despite typos, changed names and gaps.
+
+    Returns the pairs whose ``score``, the estimated chance of being one person, is at least ``review_from``, with
+    the summed evidence in bits and the details that spoke for and against the match.
+    """
+    snapshot = open_snapshot(spark, source)
+    profiles, policies = stage(_profiles(snapshot)), _policy_numbers(snapshot)
+    candidates = stage(_candidates(profiles, policies))
+    return stage(_scored(candidates, profiles, policies)).where(F.col("score") >= review_from)

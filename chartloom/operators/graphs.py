@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import project
 from chartloom.functions.numbers import or_zero
-from chartloom.operators.joins import lookup, lookup_required, lookup_summary
+from chartloom.operators.joins import lookup, lookup_summary
 from chartloom.sources.storage import RollingStage, stage
 
 
@@ -72,27 +72,25 @@ def chain_origins(links: DataFrame) -> DataFrame:
     Every parent must itself be a node; a null parent starts a chain. Each step lets a node jump to where
     its current origin has got to, so a chain of n links takes log2(n) steps.
     """
-    states = RollingStage()
-    unfinished = F.count_if(~F.col("_done"))
-    jumps = links.withColumns(
-        {
-            "origin": F.coalesce("parent", "node"),
-            "depth": F.isnotnull("parent").cast("int"),
-            "_done": F.isnull("parent"),
-        }
+    links, states = stage(links), RollingStage()
+    starts = project(links.where("parent IS NULL"), "node parent", origin="node", depth=F.lit(0))
+    state = project(
+        links.where("parent IS NOT NULL"), "node parent", origin="parent", depth=F.lit(1), done=F.lit(False)
     )
-    state, remaining = _advance(states, jumps, unfinished)
-    while remaining:
-        moving = lookup_required(
-            state.where("NOT _done"), state, "origin", "node", _origin="origin", _depth="depth", _arrived="_done"
-        ).withColumns(
-            {"origin": F.col("_origin"), "depth": F.col("depth") + F.col("_depth"), "_done": F.col("_arrived")}
+    remaining = None
+    while remaining != 0:
+        moved = project(
+            lookup(state.where("NOT done"), state, "origin", "node", ahead=F.struct("origin", "depth", "done")),
+            "node parent",
+            origin=F.coalesce("ahead.origin", "origin"),
+            depth=F.col("depth") + or_zero("ahead.depth"),
+            done=F.coalesce("ahead.done", F.lit(True)),
         )
         before = remaining
-        state, remaining = _advance(states, state.where("_done").unionByName(moving.select(state.columns)), unfinished)
+        state, remaining = _advance(states, state.where("done").union(moved), F.count_if(~F.col("done")))
         if remaining == before:
             raise ValueError("The links contain a loop.")
-    return state.drop("_done")
+    return starts.union(state.drop("done"))
 
 
 def ancestor_paths(links: DataFrame) -> DataFrame:

@@ -56,13 +56,13 @@ def merge_intervals(
 
 
 def overlap_depths(rows: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
-    """Cut each key's covered days wherever the number of ranges that cover them changes. A null ``last`` is open.
+    """Cut each key's covered days wherever the number of ranges that cover them changes.
 
-    Returns the keys with ``first_day``, ``last_day`` (null if open) and that number, ``intervals``.
+    A ``last`` that is null, or the calendar's last day, is open. Returns the keys with ``first_day``, ``last_day``
+    (null if open) and that number, ``intervals``.
     """
-    edges = F.array(
-        json_object(day=F.unix_date(first), change=F.lit(1)), json_object(day=F.unix_date(last) + 1, change=F.lit(-1))
-    )
+    day_after = F.unix_date(F.nullif(last, day_literal(date.max))) + 1
+    edges = F.array(json_object(day=F.unix_date(first), change=F.lit(1)), json_object(day=day_after, change=F.lit(-1)))
     steps = (
         rows.select(*keys, F.inline(edges))
         .groupBy(*keys, "day")

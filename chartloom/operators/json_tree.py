@@ -1,6 +1,7 @@
 """Flatten JSON of any shape and depth to rows, inside the JVM."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from chartloom.sources.storage import stage
 # Gives the text between the brackets of a path, from an array's element and its position.
 ElementLabel = Callable[[Column, Column], Column]
 
-# Deeper documents are staged after this many levels, which keeps plans small.
+# After this many levels the leaves found so far are set aside, so one very deep document does not slow the rest.
 _LEVELS_PER_PLAN = 8
 
 
@@ -43,6 +44,7 @@ def json_leaves(documents: DataFrame, keys: Sequence[str], text: str, label: Ele
     """One row per scalar and empty container in a column of JSON text.
 
     Returns the ``keys`` with ``jsonpath``, ``jsontype`` and ``leafvalue``, the text of a scalar other than null.
+    Numbers are exact up to 38 digits; longer ones, and those written with an exponent, are read as doubles.
     """
     value = F.col("leafvalue")
     plain = F.when(F.col("jsontype") == "number", plain_digits(value)).otherwise(value)
@@ -82,9 +84,12 @@ def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLa
         .withColumn("leafvalue", F.lit(None).cast("string"))
         .withColumns(read)
     )
+    finished = []
     for level in range(1, nesting_depth(documents, text) + 1):
         children = documents.sparkSession.tvf.variant_explode_outer(F.col("_open").outer())
         nodes = nodes.drop("pos", "key", "value").lateralJoin(children).withColumns(located).withColumns(read)
         if level % _LEVELS_PER_PLAN == 0:
-            nodes = stage(nodes)
-    return nodes
+            stored = stage(nodes)
+            finished.append(stored.where("_open IS NULL"))
+            nodes = stored.where("_open IS NOT NULL")
+    return reduce(DataFrame.union, finished, nodes)

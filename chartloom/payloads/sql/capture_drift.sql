@@ -1,7 +1,8 @@
 -- Fields that differ between the sound captures of one record.
 -- uses: sound_values
 WITH leaves AS (
-    SELECT *, count(DISTINCT captureid) OVER (PARTITION BY resource, recordid) AS captures FROM sound_values WHERE is_leaf
+    SELECT *, count(DISTINCT captureid) OVER (PARTITION BY resource, recordid) AS captures FROM sound_values
+        WHERE is_leaf
 ), compared AS (
     SELECT resource, recordid, pattern,
         count(DISTINCT captureid) < captures OR count(DISTINCT [jsontype, leafvalue]) > 1 AS differs

@@ -11,7 +11,8 @@ WITH RECURSIVE walk(captureid, resource, recordid, jsonpath, pattern, node) AS (
 )
 SELECT captureid, resource, recordid, jsonpath, pattern,
     CASE coalesce(json_type(node), 'NULL')
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'number'
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE'
+            THEN 'number'
         ELSE lower(coalesce(json_type(node), 'NULL')) END AS jsontype,
     jsontype NOT IN ('object', 'array') OR json(node)::VARCHAR IN ('{}', '[]') AS is_leaf,
     CASE WHEN jsontype = 'number' THEN regexp_replace(node ->> '$', '\.0$', '')

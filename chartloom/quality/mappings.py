@@ -32,7 +32,7 @@ def compare_mappings(records: DataFrame, trials: Sequence[MappingTrial]) -> Data
     """Score all candidates in one pass over records that carry the API's ``document``.
 
     Among the records whose member has the expected type, a candidate ``fixes`` those where it matches and the
-    current mapping does not, and ``breaks`` those where it is the other way round.
+    current mapping does not, and ``breaks`` those where only the current mapping matches.
     """
     expected = {
         f"_api{index}": value_if(member("document", f"$.{trial.field}"), trial.jsontype)

@@ -29,7 +29,8 @@ WITH rules(resource, parent, field, expected, layout, allowed) AS (
         ELSE 'valid' END AS verdict
     FROM rules
     LEFT JOIN current_captures c USING (resource)
-    LEFT JOIN captured_values v ON v.resource = c.resource AND v.recordid = c.recordid AND jsonpath = parent || '.' || field
+    LEFT JOIN captured_values v ON v.resource = c.resource AND v.recordid = c.recordid
+        AND jsonpath = parent || '.' || field
 )
 SELECT resource, field, count(*) FILTER (verdict = 'absent') AS absent,
     count(*) FILTER (verdict = 'wrong_type') AS wrong_type, count(*) FILTER (verdict = 'blank') AS blank,

@@ -4,7 +4,8 @@ WITH candidates AS (
     SELECT uid, unnest([
         ['ethnicity', 'current', ethnicity],
         ['ethnicity', 'decoded', coalesce(
-            MAP {'asku': 'Declined to Specify', 'h': 'Hispanic or Latino', 'nh': 'Not Hispanic or Latino', 'unk': 'Unknown'}
+            MAP {'asku': 'Declined to Specify', 'h': 'Hispanic or Latino', 'nh': 'Not Hispanic or Latino',
+                'unk': 'Unknown'}
                 [lower(rtrim(ethnicity, ' '))],
             ethnicity)],
         ['address1', 'current', straddress],

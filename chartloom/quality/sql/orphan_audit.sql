@@ -17,6 +17,7 @@ WITH children AS (
 )
 SELECT child, parent, count(*) AS total_rows, count(*) FILTER (coalesce(target, 0) = 0) AS unset_rows,
     count(*) FILTER (target <> 0 AND flag IS NULL) AS missing_rows,
-    count(*) FILTER (target <> 0 AND flag <> 0) AS deleted_rows, count(*) FILTER (target <> 0 AND flag = 0) AS linked_rows
+    count(*) FILTER (target <> 0 AND flag <> 0) AS deleted_rows,
+        count(*) FILTER (target <> 0 AND flag = 0) AS linked_rows
 FROM links
 GROUP BY ALL

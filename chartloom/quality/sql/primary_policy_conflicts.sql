@@ -1,7 +1,7 @@
 -- Periods with several primary policies, from the number in force on and before each day on which it can change.
 -- uses: read_policies
 WITH primaries AS (
-    SELECT pid, first_day AS starts, final_day AS ends FROM read_policies
+    SELECT pid, first_day AS starts, nullif(final_day, DATE '9999-12-31') AS ends FROM read_policies
     WHERE deleteflag = 0 AND pid <> 0 AND seqno = 1 AND first_day <= coalesce(final_day, first_day)
 ), counted AS (
     SELECT pid, edge, count(*) FILTER (edge BETWEEN starts AND coalesce(ends, edge)) AS policies,

@@ -13,7 +13,8 @@ WITH profiled(tablename, columnname, kind) AS (
         unnest([startdate, enddate, groupno, subscriberno, copays])
     FROM insurancedetail
     UNION ALL
-    SELECT unnest(['encdate', 'arrivedtime', 'waittime']), unnest([encdate, arrivedtime, waittime])::DATE::VARCHAR FROM enc
+    SELECT unnest(['encdate', 'arrivedtime', 'waittime']), unnest([encdate, arrivedtime, waittime])::DATE::VARCHAR
+        FROM enc
     UNION ALL
     SELECT unnest(['transdate', 'colldate', 'resultdate']), unnest([transdate, colldate, resultdate])::DATE::VARCHAR
     FROM labdata

@@ -2,8 +2,10 @@
 -- uses: current_captures, visit_entries
 WITH theirs AS (
     SELECT DISTINCT recordid AS patientid,
-        if(json_type(entry.value, '$.surgicalReason') = 'VARCHAR', trim(entry.value ->> '$.surgicalReason', ' '), '') AS why,
-        if(json_type(entry.value, '$.surgicalDate') = 'VARCHAR', trim(entry.value ->> '$.surgicalDate', ' '), '') AS dated
+        if(json_type(entry.value, '$.surgicalReason') = 'VARCHAR', trim(entry.value ->> '$.surgicalReason', ' '), '')
+            AS why,
+        if(json_type(entry.value, '$.surgicalDate') = 'VARCHAR', trim(entry.value ->> '$.surgicalDate', ' '), '')
+            AS dated
     FROM current_captures, json_each(document) entry
     WHERE resource = 'surgical' AND entry.type = 'OBJECT'
 ), ours AS (

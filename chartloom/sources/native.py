@@ -136,7 +136,10 @@ class NativeTables:
         if TABLES[name].sources:
             return self._stacked(name)
         special = {
-            "users": self._people, "enc": self._encounters, "schedule_rules": self._rules, "oldrxmain": self._drugs
+            "users": self._people,
+            "enc": self._encounters,
+            "schedule_rules": self._rules,
+            "oldrxmain": self._prescriptions,
         }
         return special[name]() if name in special else self._native(name)
 
@@ -171,9 +174,8 @@ class NativeTables:
     def _people(self) -> DataFrame:
         people = self._native("users")
         for role, columns in (("patients", _PATIENT_COLUMNS), ("doctors", _DOCTOR_COLUMNS)):
-            people = _with_side(
-                people, self._native(role).withColumn(role, F.lit(True)), ["uid"], f"{role} {columns}", "full"
-            )
+            holders = self._native(role).withColumn(role, F.lit(True))
+            people = _with_side(people, holders, ["uid"], f"{role} {columns}", "full")
         for settings, table in (("textconfig", "txtenabledpatients"), ("voiceconfig", "voiceptmsgconfig")):
             # Only the entry with the highest id is ever in force, so the others are not gathered.
             entries = self._native(table).select("uid", "id", F.array(F.struct("*")).alias(settings))
@@ -192,7 +194,7 @@ class NativeTables:
         rules = self._native("visittyperules").select("hoursid", "visittypeid", "starttime", "endtime", "totalvisits")
         return sets.join(hours, "setid").join(rules, "hoursid").drop("hoursid")
 
-    def _drugs(self) -> DataFrame:
+    def _prescriptions(self) -> DataFrame:
         main, more = (
             self._native(name).withColumn("number", match_key("rxorderno"))
             for name in ("oldrxmain", "oldrxmain_addlinfo")

@@ -58,10 +58,6 @@ class Table:
         """The columns of a source: its own and those every source of the table has."""
         return f"{self.shared} {self.sources[source].columns}".split()
 
-    def owner_of(self, source: str) -> str | None:
-        """The column that names the owner of a source's rows."""
-        return self.sources[source].owner or self.owner
-
 
 _REMINDER = _columns(
     (_LONG, "id"), (_INT, "appointments labs rx"), (_TEXT, "contacttype timetocall"), (_TIME, "datemodified")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 from copy import copy
 from threading import Lock
@@ -20,6 +21,7 @@ class Snapshot:
     """Resolves table and source names to DataFrames that were checked against their declared schemas.
 
     ``snapshot["enc"]`` is a whole table and ``snapshot["allergies"]`` is one source of a stacked table.
+    ``origin`` names the snapshot, so that an export resumes only on the data it began with.
     """
 
     def __init__(self, spark: SparkSession, read: TableReader, origin: str, parquet_folder: str | None = None):
@@ -38,13 +40,12 @@ class Snapshot:
 
         JSON Lines carry no schema, so there a missing column reads as null and a mistyped value stops the job.
         """
-        if file_format != "json":
-            return cls(
-                spark, file_reader(spark, folder, file_format), folder, folder if file_format == "parquet" else None
-            )
-        return cls(
-            spark, lambda name: spark.read.json(f"{folder}/{name}.json", TABLES[name].schema, mode="FAILFAST"), folder
-        )
+
+        def read_json(name: str) -> DataFrame:
+            return spark.read.json(f"{folder}/{name}.json", TABLES[name].schema, mode="FAILFAST")
+
+        read = read_json if file_format == "json" else file_reader(spark, folder, file_format)
+        return cls(spark, read, origin=folder, parquet_folder=folder if file_format == "parquet" else None)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Snapshot:
@@ -53,13 +54,13 @@ class Snapshot:
 
     @classmethod
     def from_native(cls, spark: SparkSession, read: TableReader, origin: str) -> Snapshot:
-        """The record system's own tables, as ``read`` finds them. ``origin`` tells this snapshot from others."""
+        """The record system's own tables, as ``read`` finds them."""
         return cls(spark, NativeTables(read), origin)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Snapshot:
-        """Tables that the caller has already read or derived."""
-        return cls(spark, frames.__getitem__, "frames")
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], origin: str | None = None) -> Snapshot:
+        """Tables that the caller has already read or derived. Without an ``origin``, it is like no other snapshot."""
+        return cls(spark, frames.__getitem__, origin or uuid.uuid4().hex)
 
     def narrowed(self, **frames: DataFrame) -> Snapshot:
         """This snapshot with some tables replaced by the part of them that a job is known to need."""

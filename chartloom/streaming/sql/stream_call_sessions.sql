@@ -1,7 +1,8 @@
 -- Each handler's working sessions.
 WITH calls AS (
     SELECT userid, logdate, priority,
-        coalesce(logdate > lag(logdate) OVER (PARTITION BY userid ORDER BY logdate) + INTERVAL 30 MINUTES, true) AS opens
+        coalesce(logdate > lag(logdate) OVER (PARTITION BY userid ORDER BY logdate) + INTERVAL 30 MINUTES, true)
+            AS opens
     FROM workflow_records
     WHERE src = 'telenc' AND coalesce(deleteflag, 0) = 0 AND userid <> 0 AND year(logdate) >= 2000
 )

@@ -1,6 +1,7 @@
 """Models on held-out cases. The people and problems in the hand-built rows are made up."""
 
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from chartloom import Snapshot, read_table
 from chartloom.analytics.identity import duplicate_patient_groups
+from chartloom.models import linkage
 from chartloom.models.linkage import patient_record_linkage
 from chartloom.models.problem_coding import problem_coding_model
 from chartloom.models.segments import patient_segments
 from chartloom.models.visit_outcomes import no_show_model, visit_length_model
-from tests.support import at, values
+from tests.support import at, table_of, values
 
 
 def test_no_show_scores_rank_later_cases_without_knowing_their_outcome(spark, data_dir, tmp_path):
@@ -104,3 +106,24 @@ def test_linkage_reaches_every_record_that_the_exact_rules_group(spark, data_dir
     pairs = values(patient_record_linkage(spark, data_dir / "sf0.01"), "patientid duplicateid")
     grouped = {row.patientid for row in duplicate_patient_groups(spark, data_dir / "sf0.01").collect()}
     assert grouped and grouped <= {uid for pair in pairs for uid in pair}
+
+
+def test_match_keys_connect_the_same_records_as_scoring_every_pair(spark, data_dir):
+    snapshot = Snapshot.from_folder(spark, str(data_dir / "sf0.01"))
+    profiles = linkage._profiles(snapshot)
+    every_pair = table_of(
+        spark, "a bigint, b bigint", list(combinations([uid for (uid,) in values(profiles, "uid")], 2))
+    )
+    likely = linkage._scored(every_pair, profiles, linkage._policy_numbers(snapshot)).select(
+        "patientid", "duplicateid", "score"
+    )
+
+    def groups(pairs: list[tuple]) -> set[frozenset]:
+        found: set[frozenset] = set()
+        for pair in map(frozenset, pairs):
+            touched = {group for group in found if group & pair}
+            found = found - touched | {pair.union(*touched)}
+        return found
+
+    expected = groups([(a, b) for a, b, score in likely.collect() if score >= 0.5])
+    assert groups(values(patient_record_linkage(spark, snapshot), "patientid duplicateid")) == expected

@@ -9,6 +9,7 @@ from chartloom.analytics.lab_results import lab_range_check
 from chartloom.analytics.prescribing import medication_episodes
 from chartloom.analytics.scheduling import provider_peak_load, slot_page
 from chartloom.cli import main
+from chartloom.quality.consistency import primary_policy_conflicts
 from tests.support import assert_same_records, at, records, values
 
 
@@ -55,6 +56,16 @@ def test_a_renewal_within_the_grace_period_continues_the_episode(spark, snapshot
     assert values(medication_episodes(spark, folder, grace_days=grace_days), "prescriptions") == sizes
 
 
+def test_a_primary_policy_that_ends_on_the_last_day_of_the_calendar_never_ends(spark, snapshot_of):
+    ends = [None, None, "12/31/9999", "2026-01-31"]
+    primary = {"pid": 7, "seqno": 1, "deleteflag": 0, "startdate": "2026-01-01"}
+    folder = snapshot_of(insurancedetail=[{"id": n, "enddate": end, **primary} for n, end in enumerate(ends)])
+    assert values(primary_policy_conflicts(spark, folder), "first_day last_day policies") == [
+        (date(2026, 1, 1), date(2026, 1, 31), 4),
+        (date(2026, 2, 1), None, 3),
+    ]
+
+
 def test_the_command_passes_arguments_to_a_job_and_stores_what_it_returns(spark, data_dir, tmp_path, capsys):
     where = ["--input", str(data_dir / "sf0.001"), "--output", str(tmp_path)]
     main(["slot_extract", *where, "--set", "start=2026-05-04", "--set", "end=2026-05-10"])
