@@ -7,8 +7,8 @@ always within one patient.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.extracts.envelopes import Envelope
 from chartloom.extracts.resource import Resource
+from chartloom.extracts.shapes import Envelope
 from chartloom.functions.columns import project
 from chartloom.functions.dates import us_day
 from chartloom.functions.json_values import json_object
@@ -137,7 +137,6 @@ SOCIAL_HISTORY = Resource(
     build=social_history,
     columns="patientid bigint, ordinal int, itemid bigint, socialname string, socialvalue string",
     documents=Envelope('[{"socials":[ENTRIES]}]', lambda: json_object("socialName socialValue")),
-    per_patient=True,
 )
 
 FAMILY_HISTORY = Resource(
@@ -145,7 +144,6 @@ FAMILY_HISTORY = Resource(
     build=family_history,
     columns="patientid bigint, ordinal int, itemvalue string",
     documents=Envelope('{"familyHistories":[ENTRIES]}', lambda: json_object("itemValue")),
-    per_patient=True,
 )
 
 SURGICAL_HISTORY = Resource(
@@ -153,7 +151,6 @@ SURGICAL_HISTORY = Resource(
     build=surgical_history,
     columns="patientid bigint, ordinal int, surgicalreason string, surgicaldate string",
     documents=Envelope("[ENTRIES]", lambda: json_object("surgicalReason surgicalDate")),
-    per_patient=True,
 )
 
 HOSPITAL_HISTORY = Resource(
@@ -161,7 +158,6 @@ HOSPITAL_HISTORY = Resource(
     build=hospital_history,
     columns="patientid bigint, ordinal int, reason string, hospdate string",
     documents=Envelope('{"hospitalizations":[ENTRIES]}', lambda: json_object("reason hospDate")),
-    per_patient=True,
 )
 
 GYN_HISTORY = Resource(
@@ -174,7 +170,6 @@ GYN_HISTORY = Resource(
         '[{"patientId":"PATIENT","gynHistory":[ENTRIES]}]',
         lambda: json_object("date symptom notes hxFlag denyFlag", date="visitdate"),
     ),
-    per_patient=True,
 )
 
 OB_HISTORY = Resource(
@@ -184,7 +179,6 @@ OB_HISTORY = Resource(
     documents=Envelope(
         '[{"patientId":"PATIENT","obHistory":[ENTRIES]}]', lambda: json_object("date symptom notes", date="visitdate")
     ),
-    per_patient=True,
 )
 
 

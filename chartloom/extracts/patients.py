@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartloom.defaults import AS_OF
 from chartloom.extracts.people import birth_date
-from chartloom.extracts.resource import Document, Resource
+from chartloom.extracts.resource import Resource
+from chartloom.extracts.shapes import Document
 from chartloom.functions.columns import project
 from chartloom.functions.dates import day_literal, iso_moment, text_date
 from chartloom.functions.json_values import json_object

@@ -3,53 +3,30 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chartloom.functions.columns import project
-from chartloom.functions.json_values import to_document
-from chartloom.functions.text import as_text
+from chartloom.extracts.shapes import Document, Envelope
 from chartloom.sources.schemas import check_schema
 from chartloom.sources.sinks import write_lines, write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
 
 
-@dataclass(frozen=True)
-class Document:
-    """The JSON document that each row of a resource becomes, and the column that identifies its record."""
-
-    record: str
-    body: Callable[[], Column]
-
-    def __call__(self, table: DataFrame) -> DataFrame:
-        return project(table, recordid=self.record, payload=to_document(self.body()))
-
-
-def owned_line(**ids: str) -> Column:
-    """Wrap the ``payload`` column in an object that first says, by numeric columns, whose document it is."""
-    labels = [part for member, column in ids.items() for part in (F.lit(f'"{member}":'), as_text(column), F.lit(","))]
-    return F.concat(F.lit("{"), *labels, F.lit('"payload":'), "payload", F.lit("}"))
-
-
 @dataclass(frozen=True)
 class Resource:
     """One resource of the API.
 
     ``build`` computes its *table*, which has a column for every field of the API. The *extract* is the part of
     that table that every snapshot can fill: the declared ``columns`` of the rows that meet ``extract_rows``.
-    ``documents`` turns the table into ``(recordid, payload)`` rows. ``unsourced`` lists API fields that no table
-    holds; they stay null. The documents of a ``per_patient`` list do not say whose they are, so each written
-    line adds the id.
+    ``documents`` turns the table into JSON. ``unsourced`` lists API fields that no table holds; they stay null.
     """
 
     name: str
     build: Callable[..., DataFrame]
     columns: str
-    documents: Callable[[DataFrame], DataFrame]
+    documents: Document | Envelope
     unsourced: str = ""
-    per_patient: bool = False
     extract_rows: str = "true"
 
     def table(self, snapshot: Snapshot, **options) -> DataFrame:
@@ -67,21 +44,19 @@ class Resource:
         self.check(table)
         return self._extract_of(table)
 
-    def write_documents(self, table: DataFrame, path: str) -> None:
-        """Store the documents of ``table`` as JSON Lines."""
-        line = owned_line(patientId="recordid") if self.per_patient else F.col("payload")
-        write_lines(self.documents(table), line, path)
-
     def deliver(
         self, spark: SparkSession, source: SnapshotOrFolder, output: str | None, documents: bool = False, **options
     ) -> DataFrame:
-        """Write ``<output>/<name>/table``, and ``documents`` beside it if asked; return the stored extract."""
+        """Write ``<output>/<name>/table``, and ``documents`` beside it if asked; return the stored extract.
+
+        ``options`` are the keys and dates that ``build`` accepts.
+        """
         table = self.table(open_snapshot(spark, source), **options)
         self.check(table)
         folder = output_folder(spark, output, self.name)
         stored = write_table(table, f"{folder}/table")
         if documents:
-            self.write_documents(stored, f"{folder}/documents")
+            write_lines(self.documents.lines(stored), f"{folder}/documents")
         return self._extract_of(stored)
 
     def _extract_of(self, table: DataFrame) -> DataFrame:

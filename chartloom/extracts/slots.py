@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartloom.defaults import SCHEDULE_END, SCHEDULE_START
 from chartloom.extracts.people import birth_date, staff
-from chartloom.extracts.resource import Document, Resource
+from chartloom.extracts.resource import Resource
+from chartloom.extracts.shapes import Document
 from chartloom.functions.columns import ColumnOrName, col, first_case, named, project
 from chartloom.functions.dates import clock_of_second, iso_day, second_of_day, within_days
 from chartloom.functions.json_values import json_object

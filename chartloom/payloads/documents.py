@@ -9,7 +9,7 @@ from chartloom.concurrency import run_together
 from chartloom.extracts import chart_lists, histories
 from chartloom.extracts.encounters import ENCOUNTERS
 from chartloom.extracts.patients import PATIENTS
-from chartloom.extracts.resource import Resource, owned_line
+from chartloom.extracts.resource import Resource
 from chartloom.functions.columns import project
 from chartloom.functions.json_values import json_object, to_document
 from chartloom.functions.text import as_text
@@ -50,16 +50,11 @@ def history_payloads(
     folder = output_folder(spark, output, "history_payloads")
 
     def deliver(name: str, resource: Resource) -> DataFrame:
-        entries = resource.table(snapshot, patient=patient)
+        lines = resource.documents.lines(resource.table(snapshot, patient=patient), page_size)
+        stored = write_lines(lines, f"{folder}/{name}")
         columns = {"resource": F.lit(name), "patientid": _leading_id()}
         if page_size:
-            envelopes, line = resource.documents.pages(entries, page_size), owned_line(
-                patientId="recordid", page="page"
-            )
             columns["page"] = F.regexp_extract("line", r'"page":([0-9]+)', 1).cast("int")
-        else:
-            envelopes, line = resource.documents(entries), owned_line(patientId="recordid")
-        stored = write_lines(envelopes, line, f"{folder}/{name}")
         return project(stored, **columns, payload=F.regexp_extract("line", r'(?s)"payload":(.*)\}\z', 1))
 
     return reduce(DataFrame.union, run_together(spark, [partial(deliver, *pair) for pair in HISTORY_RESOURCES.items()]))
@@ -82,7 +77,8 @@ def encounter_payloads(
 ) -> DataFrame:
     """Regroup the encounter extract's columns into the API's six sections, write one line each and return them."""
     encounters = ENCOUNTERS.extract(open_snapshot(spark, source), **options)
-    stored = write_lines(encounters, to_document(_call_summary()), output_folder(spark, output, "encounter_payloads"))
+    lines = encounters.select(to_document(_call_summary()))
+    stored = write_lines(lines, output_folder(spark, output, "encounter_payloads"))
     return project(stored, encounterid=_leading_id(), payload="line")
 
 

@@ -13,6 +13,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # An export compiles far more than the hundred code fragments that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression dominates the planning time of wide extracts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

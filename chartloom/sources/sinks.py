@@ -7,7 +7,7 @@ result, and a failed run leaves the last good one in place. Removing old version
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartloom.sources.storage import glob, read_text, write_text
@@ -48,6 +48,6 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def write_lines(frame: DataFrame, line: Column, path: str) -> DataFrame:
-    """Publish single-line JSON documents as JSON Lines and return them as the column ``line``."""
-    return frame.sparkSession.read.text(publish(frame.sparkSession, path, frame.select(line).write.text)).toDF("line")
+def write_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Publish one column of single-line JSON documents as JSON Lines, and return them as the column ``line``."""
+    return lines.sparkSession.read.text(publish(lines.sparkSession, path, lines.write.text)).toDF("line")

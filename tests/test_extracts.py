@@ -4,7 +4,6 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from chartloom import Snapshot, read_table
 from chartloom.extracts.registry import RESOURCES
@@ -278,8 +277,17 @@ def test_a_long_list_can_be_delivered_in_pages_without_loss(given):
     table = resource.table(given)
     whole = {patient: json.loads(payload)[0]["histories"] for patient, payload in resource.documents(table).collect()}
     paged: dict[int, list] = {}
-    pages = resource.documents.pages(table, page_size=2).orderBy("page")
-    for _, patient, payload in pages.collect():
-        paged.setdefault(patient, []).extend(json.loads(payload)[0]["histories"])
+    lines = [json.loads(line) for (line,) in resource.documents.lines(table, page_size=2).collect()]
+    for line in sorted(lines, key=lambda line: line["page"]):
+        paged.setdefault(line["patientId"], []).extend(line["payload"][0]["histories"])
     assert paged == whole
-    assert pages.agg(F.max("page")).first()[0] > 1
+    assert len(lines) > len(whole)
+
+
+def test_the_lines_of_a_list_say_whose_entry_they_are_and_where_it_stands(documents):
+    rows = {
+        "allergies": [{"patientid": 7, "name": name, "displayindex": -len(name)} for name in ("Second", "The first")]
+    }
+    lines = documents("allergy_extract", rows)
+    shown = {(line["patientId"], line["ordinal"], line["payload"]["drug"]) for line in lines}
+    assert shown == {(7, 1, "The first"), (7, 2, "Second")}
