@@ -15,8 +15,9 @@ _DIVISORS = {SMALL_INPUT_BYTES: 4, HOT_GROUP_ROWS: 512}
 # A group at the limit is expected to put this many rows into the sample that looks for hot groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
-# A file can be split only between row groups, which are up to this large; a smaller share is not worth a task.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A file splits only between row groups. Above the first size there are enough of those; below the second, a
+# share is not worth a task.
+_SPREAD_UP_TO_BYTES = 256 * 1024 * 1024
 _SMALLEST_SHARE_BYTES = 64 * 1024
 
 
@@ -49,6 +50,12 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
 
 
+def partitions_worth_having(frame: DataFrame) -> int:
+    """The session's shuffle partitions, but no more than the cores or the size of ``frame``'s inputs call for."""
+    needed = input_bytes(frame) // max(_setting(frame, SMALL_INPUT_BYTES), 1)
+    return min(shuffle_partitions(frame), max(frame.sparkSession.sparkContext.defaultParallelism, needed))
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Broadcast a table whose inputs together are within the session's broadcast limit; else let Spark choose.
 
@@ -59,16 +66,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits else frame
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Distribute the rows by a unique ``key`` if their files are too few to give every core a share.
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Distribute a modest input over the cores if it lies in too few files to occupy them, before heavy work per row.
 
-    Meant for work that is heavy per row. Inputs with enough files or bytes to fill the cluster are not shuffled.
+    Large inputs are never shuffled for this. A ``unique_key`` spares the sort that dealing rows out in turn needs.
     """
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if tasks <= 2 * (size // _ROW_GROUP_BYTES) or tasks <= 2 * len(rows.inputFiles()):
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+    if size > _SPREAD_UP_TO_BYTES or tasks <= 2 * len(rows.inputFiles()):
         return rows
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks, *unique_key)
 
 
 def hot_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -35,7 +35,7 @@ def with_verdict(payloads: DataFrame) -> DataFrame:
 
 def judged_captures(payloads: DataFrame) -> DataFrame:
     """Each capture once, however often it was delivered, with its ``recordid`` and ``reason``."""
-    return with_verdict(spread(payloads, "captureid").dropDuplicates(["captureid"]))
+    return with_verdict(spread(payloads.dropDuplicates(["captureid"]), "captureid"))
 
 
 def _newest_sound(judged: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def current_payloads(snapshot: Snapshot, *resources: str) -> DataFrame:
     """The newest sound capture of each record, of all resources unless some are named."""
     payloads = snapshot["api_payloads"]
     chosen = payloads.where(F.col("resource").isin(*resources)) if resources else payloads
-    return _newest_sound(with_verdict(spread(chosen, "captureid"))).drop("sound")
+    return _newest_sound(with_verdict(spread(chosen))).drop("sound")
 
 
 def current_captures(snapshot: Snapshot, *resources: str) -> DataFrame:

@@ -26,6 +26,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(located) or [])
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern, without fetching their names."""
+    store, located = _located(spark, pattern)
+    return len(store.globStatus(located) or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small control file."""
     store, located = _located(spark, path)

@@ -45,5 +45,5 @@ def stream_abnormal_results(
     alerts = abnormal_results(
         table_stream(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches), snapshot
     )
-    catch_up(alert_log(alerts, folder))
+    catch_up(alert_log(alerts, folder), snapshot["labdatadetail"])
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")

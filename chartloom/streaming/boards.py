@@ -38,9 +38,9 @@ def board(aggregate: DataFrame, keys: Sequence[str], folder: str) -> tuple[Keyed
     return table, updating(aggregate, folder, store)
 
 
-def _caught_up(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+def _caught_up(aggregate: DataFrame, keys: Sequence[str], folder: str, backlog: DataFrame) -> DataFrame:
     table, writer = board(aggregate, keys, folder)
-    catch_up(writer)
+    catch_up(writer, backlog)
     return table.read()
 
 
@@ -96,10 +96,10 @@ def stream_visit_status(
     spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """Stream the status log into a board of every visit's current status, and return the board."""
-    folder = output_folder(spark, output, "stream_visit_status")
+    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_visit_status")
     columns = "id encounterid status logdate utclogdate"
-    log = table_stream(open_snapshot(spark, source), "encstatushistory", columns, folder, batches)
-    return _caught_up(visit_status(log), ["encounterid"], folder)
+    log = table_stream(snapshot, "encstatushistory", columns, folder, batches)
+    return _caught_up(visit_status(log), ["encounterid"], folder, snapshot["encstatushistory"])
 
 
 def stream_slot_occupancy(
@@ -116,14 +116,14 @@ def stream_slot_occupancy(
         snapshot, "enc", "encounterid doctorid encdate starttime visittype status deleteflag", folder, batches
     )
     loads = slot_occupancy(encounters, snapshot["schedule_rules"], start, end)
-    return _caught_up(loads, ["doctorid", "slotdate", "starttime", "visittype"], folder)
+    return _caught_up(loads, ["doctorid", "slotdate", "starttime", "visittype"], folder, snapshot["enc"])
 
 
 def stream_capture_health(
     spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """Stream API captures into a board of sound and broken replies per six hours, and return the board."""
-    folder = output_folder(spark, output, "stream_capture_health")
+    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_capture_health")
     columns = "captureid resource patientid policyid encounterid capturedat payload"
-    payloads = table_stream(open_snapshot(spark, source), "api_payloads", columns, folder, batches)
-    return _caught_up(capture_health(payloads), ["resource", "period_start"], folder)
+    payloads = table_stream(snapshot, "api_payloads", columns, folder, batches)
+    return _caught_up(capture_health(payloads), ["resource", "period_start"], folder, snapshot["api_payloads"])

@@ -89,10 +89,8 @@ def stream_call_sessions(
     batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
     """Stream tickets into each handler's sessions, which a pause of more than ``gap_minutes`` ends; return them."""
-    folder = output_folder(spark, output, "stream_call_sessions")
-    tickets = table_stream(
-        open_snapshot(spark, source), "telenc", "id userid logdate priority deleteflag", folder, batches
-    )
+    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_call_sessions")
+    tickets = table_stream(snapshot, "telenc", "id userid logdate priority deleteflag", folder, batches)
     sessions, writer = call_sessions(tickets, folder, gap_minutes)
-    catch_up(writer)
+    catch_up(writer, snapshot["telenc"])
     return sessions.read()

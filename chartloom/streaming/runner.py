@@ -6,19 +6,26 @@ therefore grows with the number of keys in the result; it is kept in RocksDB, of
 
 import math
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chartloom.operators.sizing import partitions_worth_having
 from chartloom.session import set_defaults
 from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES
 from chartloom.sources.sinks import current_version, publish
 from chartloom.sources.snapshot import Snapshot
-from chartloom.sources.storage import glob
+from chartloom.sources.storage import count_matches
 
 BACKLOG_BATCHES = 3
 
+# A session setting: the number of state partitions, which a stream keeps for the life of its checkpoint.
+STATE_PARTITIONS = "spark.chartloom.statePartitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 # By default Spark ignores a new file that was written over a week before the newest one.
 _ANY_AGE = "36500d"
 
@@ -47,13 +54,13 @@ def table_stream(snapshot: Snapshot, name: str, columns: str, folder: str, batch
     """
     spark, rows = snapshot.spark, snapshot[name].select(*columns.split())
     followed = f"{snapshot.parquet_folder}/{TABLE_OF_SOURCE.get(name, name)}.parquet"
-    files = glob(spark, f"{followed}/*.parquet") if snapshot.parquet_folder else []
+    files = count_matches(spark, f"{followed}/*.parquet") if snapshot.parquet_folder else 0
     copied = current_version(spark, f"{folder}/inbox")
-    if copied or len(files) < batches:
+    if copied or files < batches:
         shares = rows.withColumns({"src": F.lit(name), "share": F.pmod(F.xxhash64(*rows.columns), F.lit(batches))})
         followed = copied or publish(spark, f"{folder}/inbox", shares.write.partitionBy("share").parquet)
-        files = glob(spark, f"{followed}/*/*.parquet")
-    return arriving_rows(spark, followed, name, math.ceil(len(files) / batches))
+        files = count_matches(spark, f"{followed}/*/*.parquet")
+    return arriving_rows(spark, followed, name, math.ceil(files / batches))
 
 
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -67,6 +74,18 @@ def updating(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], N
     return checkpointed(stream, folder).outputMode("update").foreachBatch(apply)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(writer: DataStreamWriter, backlog: DataFrame) -> None:
+    """Process everything that has arrived, then stop.
+
+    Spark does not coalesce a stream's partitions, and each one is a state store to open and commit in every
+    batch. Unless ``STATE_PARTITIONS`` says otherwise, a new stream gets as many as its ``backlog`` calls for.
+    """
+    conf = backlog.sparkSession.conf
+    with _starting:
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, conf.get(STATE_PARTITIONS, str(partitions_worth_having(backlog))))
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()

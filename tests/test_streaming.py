@@ -9,7 +9,7 @@ from chartloom.sql_specs import sql_specs
 from chartloom.streaming.alerts import stream_abnormal_results
 from chartloom.streaming.boards import stream_visit_status
 from chartloom.streaming.call_sessions import stream_call_sessions
-from tests.support import assert_same_records, at, records, sql_records, values, write_rows
+from tests.support import assert_same_records, at, records, settings, sql_records, values, write_rows
 
 
 @pytest.mark.parametrize(
@@ -81,7 +81,11 @@ def test_a_table_of_several_files_is_followed_in_place_and_a_late_old_row_does_n
 
     arrive(1, "ARR", "2026-06-01 09:00")
     arrive(2, "CHK", "2026-06-01 10:00")
-    assert board() == [("CHK", 2, at("2026-06-01 09:00"))]
+    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        assert board() == [("CHK", 2, at("2026-06-01 09:00"))]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    stores = list((tmp_path / "out/stream_visit_status/checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
     arrive(3, "PEN", "2026-05-01 08:00")
     assert board() == [("CHK", 3, at("2026-05-01 08:00"))]
     assert not (tmp_path / "out/stream_visit_status/inbox").exists()
