@@ -1,6 +1,7 @@
 """Spark settings the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,15 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but only until the ``with`` block ends."""
+    unchosen = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    set_defaults(spark, unchosen)
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

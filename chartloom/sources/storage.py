@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from contextlib import suppress
 from threading import Lock
+from typing import Self
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +43,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small control file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     store, located = _located(spark, path)
     stream = store.create(located, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small control file."""
+    write_bytes(spark, path, text.encode())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may go without one."""
     context = spark.sparkContext
@@ -78,7 +84,7 @@ def _remove(store, located) -> None:
         store.delete(located, True)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """An unused path in this process's own folder under the shared root, which is removed when it exits."""
     root = shared_root(spark)
     with _choosing_root:
@@ -95,7 +101,7 @@ def _stored_at(frame: DataFrame, path: str) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows under the shared root; the planner then also knows their true size."""
-    return _stored_at(frame, _scratch_folder(frame.sparkSession))
+    return _stored_at(frame, scratch_folder(frame.sparkSession))
 
 
 class RollingStage:
@@ -107,8 +113,26 @@ class RollingStage:
     def advance(self, state: DataFrame) -> DataFrame:
         """Store ``state`` and return it; frames that earlier calls returned can no longer be read."""
         spark = state.sparkSession
-        outdated, self._current = self._current, _scratch_folder(spark)
+        outdated, self._current = self._current, scratch_folder(spark)
         stored = _stored_at(state, self._current)
         if outdated:
             _remove(*_located(spark, outdated))
         return stored
+
+
+class Scratch:
+    """Stages the intermediate tables of one computation, and removes them when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _remove(*_located(self._spark, self._folder))
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` and return it; it can be read until the block ends."""
+        return _stored_at(frame, f"{self._folder}/{uuid.uuid4().hex}")
