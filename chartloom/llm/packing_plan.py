@@ -3,6 +3,7 @@
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 # The lengths of the pieces of one sequence, in their order there.
 Pattern = tuple[int, ...]
@@ -41,12 +42,18 @@ class _Complements:
                 yield from ((longest, *pair) for pair in self._pairs_of(gap - longest)[::-1] if pair[0] <= longest)
 
 
-def _fill_exactly(histogram: Mapping[int, int], capacity: int) -> tuple[Counter[Pattern], Counter[int]]:
-    """Full sequences, each begun with the longest piece left, and the pieces for which there is no complement."""
+def _fill_gaps(histogram: Mapping[int, int], capacity: int) -> tuple[Counter[Pattern], Counter[int]]:
+    """Sequences that each begin with the longest piece left, and the pieces for which there is no complement.
+
+    A piece of over half the capacity needs a sequence of its own in any case. Without an exact complement it takes
+    the best-fitting piece at once, before shorter pieces have used up everything that fits.
+    """
     available, plan, residual = Counter(histogram), Counter(), Counter()
     complements = _Complements(available)
     for length in sorted(histogram, reverse=True):
-        for others in complements.filling(capacity - length):
+        gap = capacity - length
+        nearly = ((other,) for other in range(gap - 1, 0, -1) if length > gap and available[other])
+        for others in chain(complements.filling(gap), nearly):
             if not available[length]:
                 break
             if copies := complements.copies(pattern := (length, *others)):
@@ -57,7 +64,9 @@ def _fill_exactly(histogram: Mapping[int, int], capacity: int) -> tuple[Counter[
     return plan, +residual
 
 
-def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
+def best_fit_decreasing(
+    histogram: Mapping[int, int], capacity: int, begun: Mapping[Pattern, int] | None = None
+) -> Counter[Pattern]:
     """Put each piece, longest first, into the fullest sequence that has room. Equal sequences move together."""
     open_by_gap: dict[int, list[tuple[Pattern, int]]] = defaultdict(list)
     gaps: list[int] = []
@@ -67,7 +76,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Counter[
             open_by_gap[capacity - sum(pattern)].append((pattern, copies))
             insort(gaps, capacity - sum(pattern))
 
-    keep((), sum(histogram.values()))
+    for pattern, copies in {(): sum(histogram.values()), **(begun or {})}.items():
+        keep(pattern, copies)
     for length, left in sorted(histogram.items(), reverse=True):
         while left:
             gap = gaps.pop(bisect_left(gaps, length))
@@ -85,5 +95,5 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Counter[
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many sequences of each pattern hold all pieces: exact complements first, then best fit for the rest."""
-    plan, residual = _fill_exactly(histogram, capacity)
-    return plan + best_fit_decreasing(residual, capacity)
+    begun, residual = _fill_gaps(histogram, capacity)
+    return best_fit_decreasing(residual, capacity, begun)
