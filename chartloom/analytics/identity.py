@@ -8,8 +8,8 @@ from chartloom.functions.columns import ColumnOrName, named, project
 from chartloom.functions.dates import text_date
 from chartloom.functions.records import is_patient, is_set, strictly_live
 from chartloom.functions.text import present
-from chartloom.operators.graphs import connected_components
-from chartloom.operators.joins import lookup, lookup_required, lookup_summary
+from chartloom.operators.graphs import connected_components, sized_components
+from chartloom.operators.joins import lookup, lookup_unique, reused
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
 
@@ -39,11 +39,10 @@ def duplicate_patient_groups(spark: SparkSession, source: SnapshotOrFolder) -> D
         first=name_key("ufname"),
         clue=F.explode(clues),
     ).dropna()
-    shared = ["born", "first", "clue"]
+    details, shared = reused(details), ["born", "first", "clue"]
     hubs = details.groupBy(*shared).agg(F.min("uid").alias("hub"), F.count("*").alias("records")).where("records > 1")
-    links = project(lookup_summary(details, hubs, shared, shared, "hub"), a="uid", b="hub")
-    groups = connected_components(links).toDF("patientid", "groupid")
-    return lookup_summary(groups, groups.groupBy("groupid").count(), "groupid", "groupid", members="count")
+    links = project(lookup_unique(details, hubs, shared, shared, "hub"), a="uid", b="hub")
+    return sized_components(links).toDF("patientid", "groupid", "members")
 
 
 def guarantor_households(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
@@ -57,8 +56,9 @@ def guarantor_households(spark: SparkSession, source: SnapshotOrFolder) -> DataF
         project(users.where(is_patient()), a="uid", b="grid")
         .union(project(strictly_live(snapshot["insurancedetail"]), a="pid", b="grid"))
         .where(is_set("a") & is_set("b") & (F.col("a") != F.col("b")))
-        .transform(lookup_required, users, "a", "uid")
-        .transform(lookup_required, users, "b", "uid")
+        .transform(lookup_unique, users, "a", "uid", known_a=F.lit(True))
+        .transform(lookup_unique, users, "b", "uid", known_b=F.lit(True))
+        .where("known_a AND known_b")
     )
     people = stage(
         project(
@@ -69,6 +69,6 @@ def guarantor_households(spark: SparkSession, source: SnapshotOrFolder) -> DataF
         )
     )
     sizes = people.groupBy("householdid").agg(*named(members=F.count("*"), patients=F.count_if("ispatient")))
-    return lookup_summary(
+    return lookup_unique(
         people.where("ispatient").drop("ispatient"), sizes, "householdid", "householdid", "members patients"
     )

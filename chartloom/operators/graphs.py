@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import project
 from chartloom.functions.numbers import or_zero
-from chartloom.operators.joins import lookup, lookup_summary
+from chartloom.operators.joins import lookup, lookup_unique, reused
 from chartloom.sources.storage import RollingStage, stage
 
 
@@ -24,7 +24,12 @@ def _advance(states: RollingStage, state: DataFrame, figure: Column) -> tuple[Da
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map every ``node`` that undirected edges ``(a, b)`` link to another to its ``component``, the lowest node.
+    """Map every ``node`` that undirected edges ``(a, b)`` link to another to its ``component``, the lowest node."""
+    return sized_components(edges).drop("members")
+
+
+def sized_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` with each component's number of ``members``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
     each node chooses the neighbour that ranks first under a fresh hash, and merges into that one's choice. The
@@ -38,23 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if merges and not remaining:
             break
         merges.append(stage(_merge_targets(graph, step)))
-        edges = project(
-            graph.transform(lookup, merges[-1], "a", "node", new_a="target").transform(
-                lookup, merges[-1], "b", "node", new_b="target"
-            ),
-            a="new_a",
-            b="new_b",
-        )
+        halfway = lookup_unique(graph, merges[-1], "a", "node", new_a="target")
+        edges = project(lookup_unique(halfway, merges[-1], "b", "node", new_b="target"), a="new_a", b="new_b")
     # A target names a merged node only within its step, so a component's label is the step and its last target.
     labels = None
     for step, merged in reversed(list(enumerate(merges))):
         label = F.struct(F.lit(step).alias("step"), "target")
         if labels is not None:
-            merged, label = lookup(merged, labels, "target", "node", later="label"), F.coalesce("later", label)
+            merged = lookup_unique(merged, reused(labels), "target", "node", later="label")
+            label = F.coalesce("later", label)
         labels = project(merged, "node", label=label)
     labels = stage(labels)
-    lowest = labels.groupBy("label").agg(F.min("node").alias("lowest"))
-    return lookup_summary(labels, lowest, "label", "label", component="lowest").drop("label")
+    lowest = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("members"))
+    return lookup_unique(labels, lowest, "label", "label", "component members").drop("label")
 
 
 def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
@@ -62,8 +63,8 @@ def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("target"))
 
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
-    choices = offers.groupBy("node").agg(F.min_by("offer.target", "offer.rank").alias("choice"))
-    return lookup_summary(choices, choices, "choice", "node", target="choice").drop("choice")
+    choices = reused(offers.groupBy("node").agg(F.min_by("offer.target", "offer.rank").alias("choice")))
+    return lookup_unique(choices, choices, "choice", "node", target="choice").drop("choice")
 
 
 def chain_origins(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, col, project
-from chartloom.operators.sizing import is_small
+from chartloom.operators.sizing import hot_groups, is_small, may_hold_hot_group
 from chartloom.sources.storage import stage
 
 JoinKey = ColumnOrName | Sequence[ColumnOrName]
@@ -15,6 +15,8 @@ JoinKey = ColumnOrName | Sequence[ColumnOrName]
 # Which records a job should cover: one key, several, a one-column table of keys, or None for all.
 Keys = int | str | Iterable[int | str] | DataFrame | None
 
+_LISTED_KEYS = 200
+
 
 def _parts(key: JoinKey) -> list[ColumnOrName]:
     return [key] if isinstance(key, str | Column) else list(key)
@@ -60,6 +62,22 @@ def lookup_summary(
     return lookup(rows, summary, key, [unpartitioned(part) for part in _parts(summary_key)], *kept, **computed)
 
 
+def lookup_unique(
+    rows: DataFrame, table: DataFrame, key: JoinKey, table_key: JoinKey, /, *kept: str, **computed: ColumnOrName
+) -> DataFrame:
+    """Like ``lookup``, for a table with one row per key, of the same type, where a few keys hold most of ``rows``.
+
+    Adaptive execution cannot split what one task wrote, and overlooks narrow rows that compress well. Here the
+    rows of hot keys are not shuffled at all: their table rows, at most one per shuffle partition, are broadcast.
+    """
+    hot = hot_groups(rows, _parts(key)) if may_hold_hot_group(rows) else []
+    if not hot:
+        return lookup_summary(rows, table, key, table_key, *kept, **computed)
+    is_hot, few = F.xxhash64(*_parts(key)).isin(hot), table.where(F.xxhash64(*_parts(table_key)).isin(hot))
+    in_place = lookup(rows.where(is_hot), F.broadcast(few), key, table_key, *kept, **computed)
+    return lookup_summary(rows.where(~is_hot), table, key, table_key, *kept, **computed).unionByName(in_place)
+
+
 def unpartitioned(key: ColumnOrName) -> Column:
     """The same value as ``key``, in a form that Spark does not recognise as a table's partitioning.
 
@@ -81,6 +99,22 @@ def restrict(rows: DataFrame, key: JoinKey, keys: Keys) -> DataFrame:
     return rows.where(col(key).isin([keys] if isinstance(keys, int | str) else list(keys)))
 
 
+def _all_values(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [table.select(F.explode(F.array(*table.columns))) for table in tables])
+
+
+def keys_in(*references: DataFrame) -> Keys:
+    """The values in any column of ``references``. Few come as a list, by which ``restrict`` can filter scans."""
+    keys = _all_values(references).dropna().distinct()
+    found = keys.take(_LISTED_KEYS + 1)
+    return [key for (key,) in found] if len(found) <= _LISTED_KEYS else stage(keys)
+
+
+def reused(rows: DataFrame) -> DataFrame:
+    """Rows that several steps will read: staged, unless computing them again costs less than storing them."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def referenced(table: DataFrame, key: str, *references: DataFrame) -> DataFrame:
     """Shrink a large ``table`` to the rows whose ``key`` occurs in any column of ``references``.
 
@@ -89,5 +123,4 @@ def referenced(table: DataFrame, key: str, *references: DataFrame) -> DataFrame:
     """
     if is_small(table):
         return table
-    ids = [frame.select(F.explode(F.array(*frame.columns))) for frame in references]
-    return stage(restrict(table, key, reduce(DataFrame.union, ids)))
+    return stage(restrict(table, key, _all_values(references)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName
 from chartloom.operators.sizing import hot_groups, is_small, shuffle_partitions
-from chartloom.sources.storage import stage
+from chartloom.sources.storage import Scratch, stage
 
 
 def with_ordinal(
@@ -34,15 +34,13 @@ def with_ordinal(
         numbered = groups.withColumn("ordinal", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return _with_neighbours(numbered, keys, order, previous, following)
 
-    if is_small(rows):
-        return scan(rows)
-    # The rows are read up to three times from here on, so the joins that made them must run only once.
-    rows = stage(rows)
-    hot = hot_groups(rows, keys)
+    # Looking for hot groups reads only the key columns.
+    hot = [] if is_small(rows) else hot_groups(rows, keys)
     if not hot:
         return scan(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
-    blocks = _sorted_blocks(rows.where(is_hot), keys, order)
+    with Scratch(rows.sparkSession) as scratch:
+        blocks = _sorted_blocks(scratch.stage(rows.where(is_hot)), keys, order)
     return scan(rows.where(~is_hot)).unionByName(_scan_blocks(blocks, keys, previous, following))
 
 

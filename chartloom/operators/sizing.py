@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.columns import ColumnOrName
+
 # Session settings. Unless they are set, each is Spark's advisory partition size over the divisor given here,
 # which makes 16 MiB of stored input and 131,072 rows.
 SMALL_INPUT_BYTES = "spark.chartloom.smallInputBytes"
@@ -50,10 +52,9 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
 
 
-def partitions_worth_having(frame: DataFrame) -> int:
-    """The session's shuffle partitions, but no more than the cores or the size of ``frame``'s inputs call for."""
-    needed = input_bytes(frame) // max(_setting(frame, SMALL_INPUT_BYTES), 1)
-    return min(shuffle_partitions(frame), max(frame.sparkSession.sparkContext.defaultParallelism, needed))
+def may_hold_hot_group(frame: DataFrame) -> bool:
+    """Whether the inputs of ``frame`` have room for a group that is too large for one task, at two bytes a row."""
+    return input_bytes(frame) > 2 * _setting(frame, HOT_GROUP_ROWS)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks, *unique_key)
 
 
-def hot_groups(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_groups(frame: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
     """The ``xxhash64`` of each group that is too large for one task, estimated from a sample.
 
     At most one value per shuffle partition comes back: a group outside that many largest ones is no larger

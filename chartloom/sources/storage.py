@@ -27,10 +27,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(located) or [])
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern, without fetching their names."""
-    store, located = _located(spark, pattern)
-    return len(store.globStatus(located) or [])
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a single file."""
+    store, located = _located(spark, path)
+    return store.exists(located) and store.getFileStatus(located).isDirectory()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below a folder."""
+    store, located = _located(spark, path)
+    return store.getContentSummary(located).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,7 +71,7 @@ def shared_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if configured:
             return configured.rstrip("/")
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         own = tempfile.mkdtemp(prefix="chartloom-")
         atexit.register(shutil.rmtree, own, ignore_errors=True)
@@ -121,11 +127,14 @@ class RollingStage:
 
 
 class Scratch:
-    """Stages the intermediate tables of one computation, and removes them when its ``with`` block ends."""
+    """Stages the intermediate tables of one computation, and removes them when its ``with`` block ends.
+
+    They lie in a new folder under the shared root, or ``under`` the given one.
+    """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, under: str | None = None) -> None:
         self._spark = spark
-        self._folder = scratch_folder(spark)
+        self._folder = f"{under}/_scratch-{uuid.uuid4().hex}" if under else scratch_folder(spark)
 
     def __enter__(self) -> Self:
         return self
@@ -133,6 +142,18 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         _remove(*_located(self._spark, self._folder))
 
+    def new_path(self) -> str:
+        """An unused path, for a table that the caller writes."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def stage(self, frame: DataFrame) -> DataFrame:
         """Store ``frame`` and return it; it can be read until the block ends."""
-        return _stored_at(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        frame.write.parquet(path := self.new_path())
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def keep(self, path: str, destination: str) -> None:
+        """Turn a folder that was written here into a result, at a ``destination`` that does not exist yet."""
+        (store, located), (_, target) = _located(self._spark, path), _located(self._spark, destination)
+        store.mkdirs(target.getParent())
+        if store.exists(target) or not store.rename(located, target):
+            raise OSError(f"Could not move {path} to {destination}.")

@@ -13,7 +13,7 @@ from chartloom.operators import sequencing
 from chartloom.operators.cooccurrence import pair_counts
 from chartloom.operators.graphs import ancestor_paths, chain_origins, connected_components, page_rank
 from chartloom.operators.intervals import expand_weekly, merge_intervals, with_days_inside, with_events_inside
-from chartloom.operators.joins import lookup, lookup_summary, referenced, restrict
+from chartloom.operators.joins import lookup, lookup_summary, lookup_unique, referenced, restrict
 from chartloom.operators.json_tree import json_leaves, json_paths
 from chartloom.operators.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, broadcast_if_small, hot_groups, spread
 from tests.support import physical_plan, settings, table_of, values
@@ -52,6 +52,22 @@ def test_a_run_of_identical_rows_is_numbered_by_several_tasks(spark):
     assert sizes.agg(F.max("count")).first()[0] <= 1000
 
 
+def test_only_the_rows_of_hot_groups_are_staged(spark):
+    rows = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS key", "id")
+    with settings(spark, LARGE):
+        assert not sequencing.with_ordinal(rows, ["id"], ["key"]).inputFiles()
+        assert spark.read.parquet(*sequencing.with_ordinal(rows, ["key"], ["id"]).inputFiles()).count() == 1000
+
+
+def test_the_rows_of_a_hot_key_stay_in_their_tasks_for_a_unique_lookup(spark):
+    rows = spark.range(9000, numPartitions=9).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with settings(spark, LARGE):
+        joined = lookup_unique(rows, rows.groupBy("key").count(), "key", "key", size="count")
+        tasks = values(joined.groupBy("size", F.spark_partition_id()).count(), "size count")
+    assert [count for size, count in tasks if size == 3000] == [333] * 6 + [334] * 3
+    assert sum(count for size, count in tasks if size == 1) == 6000
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS text"
