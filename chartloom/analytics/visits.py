@@ -25,17 +25,16 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def visit_status_durations(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
     """How long each visit stayed in each state. Repeats of a status form one stay; the last stay has no end."""
-    log = open_snapshot(spark, source)["encstatushistory"]
+    snapshot = open_snapshot(spark, source)
+    snapshot.require("encstatushistory", "status")
+    log = snapshot["encstatushistory"]
     usable = log.where(is_set("encounterid") & is_real("logdate") & has_text("status"))
     changes = project(usable, "encounterid id", status=as_code("status"), started="logdate")
     visit, order = ["encounterid"], ["started", "id"]
     entered = with_ordinal(changes, visit, order, previous={"before": "status"}).where("status IS DISTINCT FROM before")
     stays = with_ordinal(entered.drop("ordinal", "before"), visit, order, following={"ended": "started"})
-    return project(
-        stays, "encounterid ordinal status started ended", duration_seconds=F.timestamp_diff(
-            "SECOND", "started", "ended"
-        )
-    )
+    seconds = F.timestamp_diff("SECOND", "started", "ended")
+    return project(stays, "encounterid ordinal status started ended", duration_seconds=seconds)
 
 
 def visit_volume_rollup(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:

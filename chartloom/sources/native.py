@@ -14,7 +14,7 @@ from chartloom.functions.columns import first_case
 from chartloom.functions.text import match_key
 from chartloom.operators.picks import latest_per_key
 from chartloom.sources.readers import TableReader
-from chartloom.sources.schemas import TABLES, check_schema
+from chartloom.sources.schemas import TABLES, SchemaError, check_schema
 
 # Per native table: the columns that have another name in a snapshot. Names are compared in lower case.
 _DELETE_FLAGS = {"delflag": "deleteflag", "teldeleteflag": "deleteflag"}
@@ -143,6 +143,11 @@ class NativeTables:
         }
         return special[name]() if name in special else self._native(name)
 
+    def require(self, source: str, column: str) -> None:
+        """Raise a ``SchemaError`` unless this installation keeps a column that most jobs can do without."""
+        if column not in self._native(source).columns:
+            raise SchemaError(f"This job needs the column {column}, which {source} lacks.")
+
     def _native(self, name: str) -> DataFrame:
         """A native table under the snapshot's column names, with its side tables. Bit columns become integers."""
         rows, renamed = self._read(name), _DELETE_FLAGS | _RENAMED.get(name, {})

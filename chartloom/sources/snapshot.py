@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from copy import copy
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.operators.joins import Keys, restrict
 from chartloom.session import SKEW_SETTINGS, set_defaults
 from chartloom.sources.native import NativeTables
 from chartloom.sources.readers import TableReader, catalog_reader, file_reader
-from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES, check_schema
+from chartloom.sources.schemas import DATABASE_TABLES, TABLE_OF_SOURCE, TABLES, check_schema
+from chartloom.sources.storage import shared_root
 
 
 class Snapshot:
@@ -25,6 +29,8 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, read: TableReader, origin: str, parquet_folder: str | None = None):
+        # Only large inputs are ever staged, but a cluster without a place for that should fail on small ones too.
+        shared_root(spark)
         set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.origin = origin
@@ -65,9 +71,29 @@ class Snapshot:
     def narrowed(self, **frames: DataFrame) -> Snapshot:
         """This snapshot with some tables replaced by the part of them that a job is known to need."""
         other = copy(self)
-        other._declared = self._declared | frames
+        unaffected = {name: rows for name, rows in self._declared.copy().items() if TABLE_OF_SOURCE.get(name) not in frames}
+        other._declared = unaffected | frames
         return other
 
+    def only(self, keys: Keys, /, **columns: str) -> Snapshot:
+        """This snapshot with each named table or source cut down to the rows that have one of ``keys`` in a column."""
+        return self.narrowed(**{name: restrict(self[name], column, keys) for name, column in columns.items()})
+
+    def require(self, source: str, column: str) -> None:
+        """Raise a ``SchemaError`` if ``source`` comes from a native table that does not keep ``column``."""
+        if isinstance(self._read, NativeTables):
+            self._read.require(source, column)
+
+    def fingerprint(self) -> str:
+        """Names the snapshot's state: it changes whenever a file of a database table comes, goes or is rewritten."""
+        paths = set()
+        for name in DATABASE_TABLES:
+            # A snapshot need only have the tables that its jobs read.
+            with suppress(KeyError, FileNotFoundError, AnalysisException):
+                paths.update(self._read(name).inputFiles())
+        files = self.spark.read.load(sorted(paths), "binaryFile")
+        return f"{self.origin} {files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+
     def stored(self, name: str) -> DataFrame:
         """A table exactly as it is stored, once its schema has been checked."""
         with self._opening[name]:
