@@ -29,7 +29,7 @@ class KeyedTable:
         self.columns = schema.fieldNames()
         self._compact_every = compact_every
         self._stored_schema = StructType(
-            [*schema, StructField("_batch", LongType()), StructField("_gone", BooleanType())]
+            [*schema.toNullable(), StructField("_batch", LongType()), StructField("_gone", BooleanType())]
         )
 
     def read(self, through_batch: int | None = None, since: Column | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from chartloom.analytics.lab_results import ABNORMAL_FLAGS, CRITICAL_FLAGS
 from chartloom.functions.columns import project
@@ -11,30 +10,25 @@ from chartloom.functions.text import as_code, or_empty
 from chartloom.operators.joins import lookup_required
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, stage
-from chartloom.streaming.runner import BACKLOG_BATCHES, catch_up, checkpointed, table_stream
+from chartloom.streaming.boards import caught_up
+from chartloom.streaming.runner import BACKLOG_BATCHES, table_stream
 
 
-def abnormal_results(values: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """One alert per distinct abnormal value of a live order, addressed to the ordering doctor, else the visit's.
-
-    Orders are joined to their encounters once, not in every batch.
-    """
-    orders = lookup_required(
-        live(snapshot["labdata"]), live(snapshot["enc"]), "encounterid", "encounterid", "patientid doctorid"
-    )
-    addressees = stage(project(orders, "reportid patientid", doctorid=F.coalesce(first_set("ordphyid"), "doctorid")))
+def abnormal_values(values: DataFrame) -> DataFrame:
+    """Each distinct abnormal value of an order's test, when it is first seen."""
     return (
         project(values, "reportid", testid="propid", flag=as_code("flag"), valuetext=F.trim(or_empty("propvalue")))
-        .where(F.isnotnull("testid") & F.col("flag").isin(*ABNORMAL_FLAGS))
+        .where(F.isnotnull("reportid") & F.isnotnull("testid") & F.col("flag").isin(*ABNORMAL_FLAGS))
         .dropDuplicates()
-        .join(addressees, "reportid")
-        .withColumn("critical", F.col("flag").isin(*CRITICAL_FLAGS))
     )
 
 
-def alert_log(alerts: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that appends to ``<folder>/alerts``. The file sink's commit log makes each append exactly-once."""
-    return checkpointed(alerts, folder).format("parquet").option("path", f"{folder}/alerts")
+def addressees(snapshot: Snapshot) -> DataFrame:
+    """The patient of each live order, and whom to alert: the ordering doctor, else the visit's."""
+    orders = lookup_required(
+        live(snapshot["labdata"]), live(snapshot["enc"]), "encounterid", "encounterid", "patientid doctorid"
+    )
+    return project(orders, "reportid patientid", doctorid=F.coalesce(first_set("ordphyid"), "doctorid"))
 
 
 def stream_abnormal_results(
@@ -42,8 +36,11 @@ def stream_abnormal_results(
 ) -> DataFrame:
     """Stream lab values into a log of alerts and return it. A repeat raises no second alert; a correction does."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_abnormal_results")
-    alerts = abnormal_results(
-        table_stream(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches), snapshot
-    )
-    catch_up(alert_log(alerts, folder), snapshot["labdatadetail"])
-    return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
+    found = abnormal_values(table_stream(snapshot, "labdatadetail", "reportid propid propvalue flag", folder, batches))
+    orders = stage(addressees(snapshot))
+
+    def address(new: DataFrame) -> DataFrame:
+        return new.join(orders, "reportid").withColumn("critical", F.col("flag").isin(*CRITICAL_FLAGS))
+
+    # No alert ever changes, so each batch's folder of the stored table holds exactly its new alerts.
+    return caught_up(found, found.columns, folder, address)

@@ -3,8 +3,9 @@
 The aggregates are order-free, so a board does not depend on how rows arrive or fall into batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +18,42 @@ from chartloom.functions.columns import named, project
 from chartloom.functions.dates import clock_of_second
 from chartloom.functions.numbers import or_zero
 from chartloom.functions.records import is_set
+from chartloom.operators.sizing import broadcast_if_small
 from chartloom.payloads.captures import with_verdict
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder, stage
+from chartloom.sources.storage import Scratch, output_folder, stage
 from chartloom.streaming.runner import BACKLOG_BATCHES, catch_up, table_stream, updating
 
+Enrichment = Callable[[DataFrame], DataFrame]
 
-def board(aggregate: DataFrame, keys: Sequence[str], folder: str) -> tuple[KeyedTable, DataStreamWriter]:
-    """The stored table under ``folder``, and the writer that keeps it equal to a streaming ``aggregate``."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/board", aggregate.schema, keys)
+
+def board(
+    aggregate: DataFrame, keys: Sequence[str], folder: str, enrich: Enrichment | None = None
+) -> tuple[KeyedTable, DataStreamWriter]:
+    """The stored table under ``folder``, and the writer that keeps it equal to a streaming ``aggregate``.
+
+    Joins with tables at rest belong in ``enrich``. It runs as a batch job on the rows that a batch changed, whose
+    size is known by then: they are broadcast if they are few, and otherwise hot keys are split.
+    """
+    spark = aggregate.sparkSession
+    table = KeyedTable(spark, f"{folder}/board", (enrich(aggregate) if enrich else aggregate).schema, keys)
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch < table.next_batch():
             # Stored just before a stop. Spark commits a batch's state only once all its rows have been computed.
             changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
+            return
+        with Scratch(spark) as scratch:
+            table.upsert(enrich(broadcast_if_small(scratch.stage(changed))) if enrich else changed, batch)
 
     return table, updating(aggregate, folder, store)
 
 
-def _caught_up(aggregate: DataFrame, keys: Sequence[str], folder: str, backlog: DataFrame) -> DataFrame:
-    table, writer = board(aggregate, keys, folder)
-    catch_up(writer, backlog)
+def caught_up(aggregate: DataFrame, keys: Sequence[str], folder: str, enrich: Enrichment | None = None) -> DataFrame:
+    """Bring a board up to date with everything that has arrived, and return it."""
+    table, writer = board(aggregate, keys, folder, enrich)
+    catch_up(writer)
     return table.read()
 
 
@@ -55,17 +68,16 @@ def visit_status(log: DataFrame) -> DataFrame:
     )
 
 
-def slot_occupancy(encounters: DataFrame, rules: DataFrame, start: date, end: date) -> DataFrame:
-    """The load of every opening that has a booking. The schedule is expanded once, not in every batch."""
-    loads = (
-        opening_bookings(encounters, start, end)
-        .join(stage(openings(rules, start, end)), OPENING)
-        .groupBy(*OPENING)
-        .agg(*named(capacity=F.max("capacity"), bookedcount=F.count("*"), first_encounterid=F.min("encounterid")))
-        .withColumn("starttime", clock_of_second("startsecond"))
-    )
+def booking_loads(encounters: DataFrame, start: date, end: date) -> DataFrame:
+    """The number of bookings and the first of them, per doctor, day, start time and visit type."""
+    loads = named(bookedcount=F.count("*"), first_encounterid=F.min("encounterid"))
+    return opening_bookings(encounters, start, end).groupBy(*OPENING).agg(*loads)
+
+
+def slot_occupancy(scheduled: DataFrame, loads: DataFrame) -> DataFrame:
+    """The loads that fall on a ``scheduled`` opening, with its capacity and state."""
     return project(
-        loads,
+        loads.join(scheduled, OPENING).withColumn("starttime", clock_of_second("startsecond")),
         "doctorid slotdate starttime visittype capacity bookedcount first_encounterid",
         slotstatus=occupancy("bookedcount", "capacity"),
     )
@@ -97,9 +109,9 @@ def stream_visit_status(
 ) -> DataFrame:
     """Stream the status log into a board of every visit's current status, and return the board."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_visit_status")
-    columns = "id encounterid status logdate utclogdate"
-    log = table_stream(snapshot, "encstatushistory", columns, folder, batches)
-    return _caught_up(visit_status(log), ["encounterid"], folder, snapshot["encstatushistory"])
+    snapshot.require("encstatushistory", "status")
+    log = table_stream(snapshot, "encstatushistory", "id encounterid status logdate utclogdate", folder, batches)
+    return caught_up(visit_status(log), ["encounterid"], folder)
 
 
 def stream_slot_occupancy(
@@ -115,8 +127,9 @@ def stream_slot_occupancy(
     encounters = table_stream(
         snapshot, "enc", "encounterid doctorid encdate starttime visittype status deleteflag", folder, batches
     )
-    loads = slot_occupancy(encounters, snapshot["schedule_rules"], start, end)
-    return _caught_up(loads, ["doctorid", "slotdate", "starttime", "visittype"], folder, snapshot["enc"])
+    enrich = partial(slot_occupancy, stage(openings(snapshot["schedule_rules"], start, end)))
+    keys = ["doctorid", "slotdate", "starttime", "visittype"]
+    return caught_up(booking_loads(encounters, start, end), keys, folder, enrich)
 
 
 def stream_capture_health(
@@ -124,6 +137,6 @@ def stream_capture_health(
 ) -> DataFrame:
     """Stream API captures into a board of sound and broken replies per six hours, and return the board."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_capture_health")
-    columns = "captureid resource patientid policyid encounterid capturedat payload"
+    columns = "captureid resource patientid policyid encounterid recordid capturedat payload"
     payloads = table_stream(snapshot, "api_payloads", columns, folder, batches)
-    return _caught_up(capture_health(payloads), ["resource", "period_start"], folder, snapshot["api_payloads"])
+    return caught_up(capture_health(payloads), ["resource", "period_start"], folder)

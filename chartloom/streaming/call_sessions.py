@@ -90,7 +90,8 @@ def stream_call_sessions(
 ) -> DataFrame:
     """Stream tickets into each handler's sessions, which a pause of more than ``gap_minutes`` ends; return them."""
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "stream_call_sessions")
+    snapshot.require("telenc", "logdate")
     tickets = table_stream(snapshot, "telenc", "id userid logdate priority deleteflag", folder, batches)
     sessions, writer = call_sessions(tickets, folder, gap_minutes)
-    catch_up(writer, snapshot["telenc"])
+    catch_up(writer)
     return sessions.read()

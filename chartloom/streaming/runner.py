@@ -4,27 +4,23 @@ Rows of the record system arrive days or weeks late and none may be lost, so no
 therefore grows with the number of keys in the result; it is kept in RocksDB, off the executors' heaps.
 """
 
-import math
-from collections.abc import Callable
-from threading import Lock
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartloom.operators.sizing import partitions_worth_having
 from chartloom.session import set_defaults
 from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES
 from chartloom.sources.sinks import current_version, publish
 from chartloom.sources.snapshot import Snapshot
-from chartloom.sources.storage import count_matches
+from chartloom.sources.storage import glob, is_folder, stored_bytes
 
 BACKLOG_BATCHES = 3
 
-# A session setting: the number of state partitions, which a stream keeps for the life of its checkpoint.
-STATE_PARTITIONS = "spark.chartloom.statePartitions"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
+# A session setting: how many bytes of files one batch takes at most, unless a single file is larger.
+BATCH_BYTES = "spark.chartloom.batchBytes"
+_DEFAULT_BATCH_BYTES = 16 << 30
 
 # By default Spark ignores a new file that was written over a week before the newest one.
 _ANY_AGE = "36500d"
@@ -37,55 +33,73 @@ _STATE_SETTINGS = {
 }
 
 
-def arriving_rows(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the table or source ``name`` from Parquet files landing in ``inbox``, in its declared schema."""
+def _partition_columns(spark: SparkSession, folder: str) -> Iterator[str]:
+    while partitions := glob(spark, f"{folder}/*=*"):
+        folder = partitions[0]
+        yield folder.rpartition("/")[2].partition("=")[0].lower()
+
+
+def arriving_rows(spark: SparkSession, inbox: str, name: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
+    """A stream of the table or source ``name`` from Parquet files landing in or below ``inbox``.
+
+    Batches are bounded so that the files already there make at least ``batches``, if there are that many.
+    """
     table = TABLE_OF_SOURCE.get(name, name)
-    reader = spark.readStream.schema(TABLES[table].required).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    schema, most = TABLES[table].schema, int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+    rows = spark.readStream.load(
+        inbox,
+        "parquet",
+        schema,
+        # A recursive lookup finds files in any layout, but does not read columns from the names of folders.
+        recursiveFileLookup=set(schema.names).isdisjoint(_partition_columns(spark, inbox)),
+        maxBytesPerTrigger=min(stored_bytes(spark, inbox) // batches + 1, most),
+        maxFileAge=_ANY_AGE,
+    )
     return rows if name == table else rows.where(F.col("src") == name)
 
 
+def _copy_in_shares(rows: DataFrame, name: str, inbox: str, shares: int) -> str:
+    """The folder with a copy of ``rows``, which the first run makes. A later run insists on the same rows."""
+    digest = F.xxhash64(F.to_json(F.struct("*")))
+    content = str(tuple(rows.agg(F.count("*"), F.sum(digest.cast("decimal(38)"))).first()))
+    if not current_version(rows.sparkSession, inbox):
+        divided = rows.withColumns({"src": F.lit(name), "share": F.pmod(digest, shares)})
+        return publish(rows.sparkSession, inbox, divided.write.partitionBy("share").parquet, content)
+    if copied := current_version(rows.sparkSession, inbox, content):
+        return copied
+    raise ValueError(
+        f"{name} has changed since this stream began on a copy of it. Only a folder of Parquet files can be"
+        " followed as it grows; store the table as one, and start the stream with a new output."
+    )
+
+
 def table_stream(snapshot: Snapshot, name: str, columns: str, folder: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
     """A snapshot's table or source as a stream, which takes the rows already there in about ``batches`` batches.
 
-    A table that is a folder of Parquet files is followed in place. Any other cannot be read file by file, so
-    the ``columns`` that the job reads are copied under ``<folder>/inbox`` once, and the copy is followed.
-    Either way, files added later are picked up by the next run, which resumes from the job's checkpoint.
+    A folder of Parquet files is followed in place, however many it holds and however they are nested, and the
+    next run picks up those that were added. Any other table cannot tell new rows from old. Its ``columns`` are
+    copied under ``<folder>/inbox`` once, and the stream refuses to resume if they have changed since.
     """
-    spark, rows = snapshot.spark, snapshot[name].select(*columns.split())
-    followed = f"{snapshot.parquet_folder}/{TABLE_OF_SOURCE.get(name, name)}.parquet"
-    files = count_matches(spark, f"{followed}/*.parquet") if snapshot.parquet_folder else 0
-    copied = current_version(spark, f"{folder}/inbox")
-    if copied or files < batches:
-        shares = rows.withColumns({"src": F.lit(name), "share": F.pmod(F.xxhash64(*rows.columns), F.lit(batches))})
-        followed = copied or publish(spark, f"{folder}/inbox", shares.write.partitionBy("share").parquet)
-        files = count_matches(spark, f"{followed}/*/*.parquet")
-    return arriving_rows(spark, followed, name, math.ceil(files / batches))
-
-
-def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that records its progress and state under ``folder``, and resumes from there."""
-    set_defaults(stream.sparkSession, _STATE_SETTINGS)
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    spark, table, inbox = snapshot.spark, TABLE_OF_SOURCE.get(name, name), f"{folder}/inbox"
+    followed = f"{snapshot.parquet_folder}/{table}.parquet"
+    if current_version(spark, inbox) or not (snapshot.parquet_folder and is_folder(spark, followed)):
+        followed = _copy_in_shares(snapshot[name].select(*columns.split()), name, inbox, batches)
+    elif stored_bytes(spark, followed):
+        snapshot.stored(table)
+    return arriving_rows(spark, followed, name, batches)
 
 
 def updating(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A checkpointed writer that hands each batch's changed rows, with the batch's number, to ``apply``."""
-    return checkpointed(stream, folder).outputMode("update").foreachBatch(apply)
+    """A writer that hands each batch's changed rows, with the batch's number, to ``apply``.
 
+    It records its progress and state under ``folder`` and resumes from there. The state keeps the number of
+    partitions that ``spark.sql.shuffle.partitions`` gave it at the first start.
+    """
+    set_defaults(stream.sparkSession, _STATE_SETTINGS)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.outputMode("update").foreachBatch(apply)
 
-def catch_up(writer: DataStreamWriter, backlog: DataFrame) -> None:
-    """Process everything that has arrived, then stop.
 
-    Spark does not coalesce a stream's partitions, and each one is a state store to open and commit in every
-    batch. Unless ``STATE_PARTITIONS`` says otherwise, a new stream gets as many as its ``backlog`` calls for.
-    """
-    conf = backlog.sparkSession.conf
-    with _starting:
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, conf.get(STATE_PARTITIONS, str(partitions_worth_having(backlog))))
-        try:
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived, then stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()

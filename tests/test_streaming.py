@@ -1,14 +1,17 @@
 """Streaming jobs across stops and late arrivals. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartloom.jobs import JOBS
 from chartloom.sources.keyed_table import KeyedTable
+from chartloom.sources.schemas import TABLES
 from chartloom.sql_specs import sql_specs
 from chartloom.streaming.alerts import stream_abnormal_results
 from chartloom.streaming.boards import stream_visit_status
 from chartloom.streaming.call_sessions import stream_call_sessions
+from chartloom.streaming.runner import BATCH_BYTES
 from tests.support import assert_same_records, at, records, settings, sql_records, values, write_rows
 
 
@@ -18,6 +21,7 @@ from tests.support import assert_same_records, at, records, settings, sql_record
         ("stream_visit_status", True),
         ("stream_slot_occupancy", False),
         ("stream_capture_health", True),
+        ("stream_abnormal_results", True),
         ("stream_call_sessions", True),
     ],
 )
@@ -40,52 +44,78 @@ def test_a_job_that_stops_within_a_batch_resumes_without_losing_or_doubling_rows
     assert len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]"))) == 3
 
 
-def test_a_late_ticket_joins_two_sessions_and_an_early_one_moves_a_start(spark, snapshot_of, tmp_path):
-    def tickets(*times: str) -> list[dict]:
-        return [{"src": "telenc", "userid": 5, "logdate": at(f"2026-06-01 {time}"), "priority": 1} for time in times]
-
-    def sessions() -> list[tuple]:
-        found = values(
-            stream_call_sessions(spark, folder, str(tmp_path), batches=1), "session_start session_end tickets"
-        )
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_visit_status", "workflow_records"),
+        ("stream_slot_occupancy", "enc"),
+        ("stream_capture_health", "api_payloads"),
+        ("stream_abnormal_results", "order_details"),
+        ("stream_call_sessions", "workflow_records"),
+    ],
+)
+def test_files_added_to_a_folder_of_one_file_appear_in_the_next_run(spark, data_dir, tmp_path, name, table):
+    given, growing = data_dir / "sf0.001", tmp_path / f"{table}.parquet"
+    for other in TABLES.keys() - {table}:
+        (tmp_path / f"{other}.parquet").symlink_to(given / f"{other}.parquet")
+    rows = pq.read_table(given / f"{table}.parquet")
+    (growing / "later" / "still").mkdir(parents=True)
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        pq.write_table(rows[::2], growing / "first.parquet")
+        JOBS[name](spark, tmp_path, f"{tmp_path}/out")
+        pq.write_table(rows[1::2], growing / "later" / "still" / "second.parquet")
+        found = records(JOBS[name](spark, tmp_path, f"{tmp_path}/out"))
+    assert_same_records(found, sql_records(given, sql_specs()[name]))
+
+
+def test_a_late_ticket_joins_two_sessions_and_an_early_one_moves_a_start(spark, tmp_path):
+    def sessions_after(*times: str) -> list[tuple]:
+        tickets = [{"src": "telenc", "userid": 5, "logdate": at(f"2026-06-01 {time}")} for time in times]
+        write_rows(tmp_path / f"workflow_records.parquet/{len(times)}.parquet", "workflow_records", tickets)
+        found = values(stream_call_sessions(spark, tmp_path, f"{tmp_path}/out"), "session_start session_end tickets")
         return [(f"{start:%H:%M:%S}", f"{end:%H:%M:%S}", count) for start, end, count in found]
 
-    folder = snapshot_of(workflow_records=tickets("09:00", "10:00", "10:30:01"))
-    assert [count for _, _, count in sessions()] == [1, 1, 1]
-    write_rows(
-        tmp_path / "stream_call_sessions/inbox/v000001/late.parquet", "workflow_records", tickets("09:30", "08:45")
-    )
-    assert sessions() == [("08:45:00", "10:00:00", 4), ("10:30:01", "10:30:01", 1)]
+    assert [count for _, _, count in sessions_after("09:00", "10:00", "10:30:01")] == [1, 1, 1]
+    assert sessions_after("09:30", "08:45") == [("08:45:00", "10:00:00", 4), ("10:30:01", "10:30:01", 1)]
 
 
-def test_a_repeat_in_a_later_run_raises_no_alert_but_a_correction_does(spark, snapshot_of, tmp_path):
+def test_a_repeat_in_a_later_run_raises_no_alert_but_a_correction_does(spark, tmp_path):
     value = {"src": "labdatadetail", "reportid": 9, "propid": 11, "propvalue": "12", "flag": "H"}
-    visit, order = {"encounterid": 1, "doctorid": 5}, {"reportid": 9, "encounterid": 1, "ordphyid": 0}
-    folder = snapshot_of(enc=[visit], labdata=[order], order_details=[value])
-    stream_abnormal_results(spark, folder, str(tmp_path))
+    write_rows(tmp_path / "enc.parquet", "enc", [{"encounterid": 1, "doctorid": 5}])
+    write_rows(tmp_path / "labdata.parquet", "labdata", [{"reportid": 9, "encounterid": 1, "ordphyid": 0}])
     late = [{**value, "flag": " h", "propvalue": "12 "}, {**value, "flag": "HH", "propvalue": "21"}]
-    write_rows(tmp_path / "stream_abnormal_results/inbox/v000001/late.parquet", "order_details", late)
-    alerts = stream_abnormal_results(spark, folder, str(tmp_path))
+    for number, rows in enumerate([[value], late]):
+        write_rows(tmp_path / f"order_details.parquet/{number}.parquet", "order_details", rows)
+        alerts = stream_abnormal_results(spark, tmp_path, f"{tmp_path}/out")
     assert values(alerts, "valuetext doctorid critical") == [("12", 5, False), ("21", 5, True)]
 
 
-def test_a_table_of_several_files_is_followed_in_place_and_a_late_old_row_does_not_win(spark, tmp_path):
+@pytest.mark.parametrize("layout", ["{}.parquet", "day=2026-06-0{}/rows.parquet", "src=encstatushistory/{}.parquet"])
+def test_any_folder_is_followed_in_place_and_a_late_old_row_does_not_win(spark, tmp_path, layout):
     def arrive(number: int, status: str, time: str) -> None:
         change = {"src": "encstatushistory", "id": number, "encounterid": 1, "status": status, "logdate": at(time)}
-        write_rows(tmp_path / f"workflow_records.parquet/{number}.parquet", "workflow_records", [change])
+        write_rows(path := tmp_path / "workflow_records.parquet" / layout.format(number), "workflow_records", [change])
+        if layout.startswith("src="):
+            pq.write_table(pq.ParquetFile(path).read().drop_columns("src"), path)
 
     def board() -> list[tuple]:
-        return values(
-            stream_visit_status(spark, tmp_path, f"{tmp_path}/out", batches=2), "status changes first_logdate"
-        )
+        return values(stream_visit_status(spark, tmp_path, f"{tmp_path}/out", 1), "status changes first_logdate")
 
     arrive(1, "ARR", "2026-06-01 09:00")
     arrive(2, "CHK", "2026-06-01 10:00")
-    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, BATCH_BYTES: 1}):
         assert board() == [("CHK", 2, at("2026-06-01 09:00"))]
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
-    stores = list((tmp_path / "out/stream_visit_status/checkpoint/state/0").glob("[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
+    stored = tmp_path / "out" / "stream_visit_status"
+    assert [len(list(stored.glob(f"checkpoint/{part}/[0-9]"))) for part in ("state/0", "commits")] == [3, 2]
     arrive(3, "PEN", "2026-05-01 08:00")
     assert board() == [("CHK", 3, at("2026-05-01 08:00"))]
-    assert not (tmp_path / "out/stream_visit_status/inbox").exists()
+    assert not (stored / "inbox").exists()
+
+
+def test_a_stream_that_began_on_a_single_file_refuses_to_resume_once_that_has_changed(spark, tmp_path):
+    changes = [{"src": "encstatushistory", "id": number, "encounterid": 1} for number in (1, 2)]
+    write_rows(tmp_path / "workflow_records.parquet", "workflow_records", changes[:1])
+    stream_visit_status(spark, tmp_path, f"{tmp_path}/out")
+    write_rows(tmp_path / "workflow_records.parquet", "workflow_records", changes)
+    with pytest.raises(ValueError, match="encstatushistory has changed"):
+        stream_visit_status(spark, tmp_path, f"{tmp_path}/out")
