@@ -1,5 +1,7 @@
 """Build JSON objects from columns, and inspect JSON of unknown shape as VARIANT values."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,19 @@ from chartloom.functions.columns import ColumnOrName, col, computed_once, first_
 
 CONTAINER_TYPES = ("object", "array")
 
+# What Spark's JSON parser refuses: so many levels, characters of a number, of a member name or of a string.
+PARSER_LIMITS = {"depth": 1000, "number": 1000, "name": 50_000, "string": 20_000_000}
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A VARIANT holds such a number exactly. Any other is parsed as a string behind a mark that no input can know.
+_SHORT_NUMBER = r"-?[0-9]{1,18}+(?:\.[0-9]{1,18}+)?+(?![0-9.eE])"
+_NEXT_OTHER_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_NUMBER})*+)(-?[0-9][-+.0-9eE]*+)'
+_NUMBER_MARK = f"{uuid.uuid4().hex}#"
+
+# A number with a larger exponent is left as it is written.
+_LARGEST_EXPONENT = 1_000_000
+
 
 def json_object(members: str = "", /, **sources: ColumnOrName) -> Column:
     """A struct with the space-separated ``members`` in order, followed by any further keywords.
@@ -35,6 +50,37 @@ def with_strict_json(rows: DataFrame, name: str, text: str) -> DataFrame:
     return rows.withColumn(name, computed_once(sealed)).withColumn(name, F.when(is_intact, member(name, "$[0]")))
 
 
+def brackets(text: ColumnOrName) -> Column:
+    """The brackets of a JSON text that lie outside its strings."""
+    return F.regexp_replace(text, rf'(?:{_STRING}|[^"\[\]{{}}]++)++', "")
+
+
+def bracket_levels(outline: ColumnOrName) -> Column:
+    """For a text of ``brackets``, the ``level`` at its end and the ``deepest`` one."""
+
+    def after(state: Column, bracket: Column) -> Column:
+        level = state["level"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return json_object(level=level, deepest=F.greatest(state["deepest"], level))
+
+    return F.aggregate(F.split(outline, ""), json_object(level=F.lit(0), deepest=F.lit(0)), after)
+
+
+def may_exceed_parser(text: ColumnOrName) -> Column:
+    """Whether a text that the parser refused may yet be JSON: its brackets close, and it is beyond some limit."""
+    levels = bracket_levels(brackets(text))
+    return (levels["level"] == 0) & (
+        (levels["deepest"] >= PARSER_LIMITS["depth"])
+        | (F.octet_length(text) > PARSER_LIMITS["string"])
+        | F.regexp_replace(text, _STRING, "").rlike(f"[-+.0-9eE]{{{PARSER_LIMITS['number']}}}")
+        | F.regexp_replace(text, r"\\.", "_").rlike(rf'"[^"]{{{PARSER_LIMITS["name"] // 2},}}+"\s*:')
+    )
+
+
+def parse_exactly(text: ColumnOrName) -> Column:
+    """Valid JSON as a VARIANT whose numbers ``json_type`` and ``value_text`` give back as they were written."""
+    return F.parse_json(F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+
+
 def member(value: ColumnOrName, path: Column | str) -> Column:
     """The value at a JSON path: SQL null if it is missing, a VARIANT null if it is JSON null."""
     return F.try_variant_get(value, path, "variant")
@@ -53,34 +99,42 @@ def elements(value: ColumnOrName) -> Column:
 def json_type(value: ColumnOrName) -> Column:
     """string, integer, number, boolean, null, object or array; SQL null for a missing value.
 
-    An integer is written without a point or exponent. Spark stores one beyond 64 bits as a decimal.
+    An integer is written without a point or exponent.
     """
-    stored = F.schema_of_variant(value)
-    common = F.expr("map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')")
-    huge_integer = stored.endswith(",0)") & col(value).try_cast("bigint").isNull()
-    scalar = F.coalesce(F.try_element_at(common, stored), F.when(huge_integer, "integer").otherwise("number"))
+    stored, text = F.schema_of_variant(value), col(value).try_cast("string")
+    plain = F.expr("map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')")
     return first_case(
-        [(F.isnull(value), None), (members(value).isNotNull(), "object"), (elements(value).isNotNull(), "array")],
-        scalar,
+        [
+            (F.isnull(value), None),
+            (members(value).isNotNull(), "object"),
+            (elements(value).isNotNull(), "array"),
+            (text.startswith(_NUMBER_MARK), F.when(text.rlike(r"#-?[0-9]+\z"), "integer").otherwise("number")),
+        ],
+        F.coalesce(F.try_element_at(plain, stored), F.lit("number")),
     )
 
 
+def value_text(value: ColumnOrName) -> Column:
+    """A string's content, or the JSON text of any other value; SQL null for JSON null."""
+    text = col(value).try_cast("string")
+    unmarked = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]+)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+
+
 def value_if(value: ColumnOrName, expected_type: str) -> Column:
     """The value as text if it has the expected JSON type, else null."""
-    return F.when(json_type(value) == expected_type, col(value).try_cast("string"))
+    return F.when(json_type(value) == expected_type, value_text(value))
 
 
 def plain_digits(number: Column) -> Column:
-    """Rewrite a number's text without an exponent and without trailing zeros after the point."""
-    sign = F.when(number.startswith("-"), "-").otherwise("")
-    digits = F.translate(F.substring_index(number, "E", 1), "-.", "")
-    whole_digits = F.substring_index(number, "E", -1).try_cast("int") + 1
-    padded = F.concat(digits, F.repeat(F.lit("0"), whole_digits))
-    expanded = first_case(
-        [
-            (~number.contains("E"), number),
-            (whole_digits <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)),
-        ],
-        F.concat(sign, F.left(padded, whole_digits), F.lit("."), F.substr(padded, whole_digits + 1)),
+    """Rewrite a number's text without an exponent, and without leading zeros or trailing ones after the point."""
+    whole, fraction, exponent = (
+        F.regexp_extract(number, r"([0-9]+)\.?([0-9]*)[eE]?(.*)", group) for group in (1, 2, 3)
     )
-    return F.regexp_replace(expanded, r"\A-(?=0\.0\z)|\.0*\z|(\.[0-9]*[1-9])0+\z", "$1")
+    shift = exponent.try_cast("int")
+    point = F.length(whole) + shift
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), whole, fraction, F.repeat(F.lit("0"), shift))
+    moved = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+    signed = F.concat(F.when(number.startswith("-"), "-").otherwise(""), F.regexp_replace(moved, r"\A0+(?=[0-9])", ""))
+    expanded = first_case([(exponent == "", number), (shift.between(-_LARGEST_EXPONENT, _LARGEST_EXPONENT), signed)])
+    return F.coalesce(F.regexp_replace(expanded, r"\A-(?=[0.]*\z)|\.0*\z|(\.[0-9]*[1-9])0+\z", "$1"), number)

@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import computed_once, first_case, project
-from chartloom.functions.json_values import CONTAINER_TYPES, json_object, json_type, plain_digits
+from chartloom.functions.json_values import (
+    CONTAINER_TYPES,
+    bracket_levels,
+    brackets,
+    json_type,
+    parse_exactly,
+    plain_digits,
+    value_text,
+)
 from chartloom.sources.storage import stage
 
 # Gives the text between the brackets of a path, from an array's element and its position.
@@ -29,22 +37,15 @@ def any_position(_element: Column, _position: Column) -> Column:
 
 def nesting_depth(documents: DataFrame, text: str) -> int:
     """How deeply the most nested JSON text nests, found by counting the brackets outside strings."""
-    unescaped = F.regexp_replace(text, r"\\.", "")
-    brackets = F.regexp_replace(unescaped, r'(?:"[^"]*+"|[^"\[\]{}]++)++', "")
-
-    def after(state: Column, bracket: Column) -> Column:
-        level = state["level"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
-        return json_object(level=level, deepest=F.greatest(state["deepest"], level))
-
-    depth = F.aggregate(F.split("outline", ""), json_object(level=F.lit(0), deepest=F.lit(0)), after)["deepest"]
-    return project(documents, outline=brackets).distinct().agg(F.max(depth)).first()[0] or 0
+    outlines = project(documents, outline=brackets(text)).distinct()
+    return outlines.agg(F.max(bracket_levels("outline")["deepest"])).first()[0] or 0
 
 
 def json_leaves(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLabel = by_position) -> DataFrame:
     """One row per scalar and empty container in a column of JSON text.
 
     Returns the ``keys`` with ``jsonpath``, ``jsontype`` and ``leafvalue``, the text of a scalar other than null.
-    Numbers are exact up to 38 digits; longer ones, and those written with an exponent, are read as doubles.
+    Numbers keep all their digits. Where ``label`` is null, so is the path of everything in that element.
     """
     value = F.col("leafvalue")
     plain = F.when(F.col("jsontype") == "number", plain_digits(value)).otherwise(value)
@@ -75,11 +76,11 @@ def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLa
         "_above": first_case([(~is_child, F.col("_above")), (F.col("pos") == 0, _with_itself())], nothing_above),
     }
     read = {
-        "leafvalue": F.coalesce("leafvalue", F.when(~is_container, value.try_cast("string"))),
+        "leafvalue": F.coalesce("leafvalue", F.when(~is_container, value_text(value))),
         "_open": F.when(is_container, value),
     }
     nodes = (
-        project(documents, *keys, value=computed_once(F.parse_json(text)))
+        project(documents, *keys, value=computed_once(parse_exactly(text)))
         .withColumns({"jsonpath": F.lit("$"), "jsontype": json_type(value), "_above": nothing_above})
         .withColumn("leafvalue", F.lit(None).cast("string"))
         .withColumns(read)

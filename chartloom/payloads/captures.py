@@ -1,32 +1,48 @@
 """Captured API replies: which are sound, and which one is current for each record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.concurrency import run_together
 from chartloom.functions.columns import computed_once, first_case, project
-from chartloom.functions.json_values import member, with_strict_json
+from chartloom.functions.json_values import PARSER_LIMITS, may_exceed_parser, member, parse_exactly, with_strict_json
 from chartloom.functions.numbers import or_zero
 from chartloom.operators.sizing import spread
-from chartloom.sources.payload_files import RECORD_COLUMNS, read_payload_files
+from chartloom.sources.payload_files import ARRAY_RESOURCES, RECORD_COLUMNS, read_payload_files
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder
+from chartloom.sources.storage import Scratch, output_folder
+
+# A session setting: whether a capture that is too large or too deep to be judged is set aside. If not, it stops the job.
+QUARANTINE_OVERSIZED = "spark.chartloom.quarantineOversizedJson"
+
+
+def _oversized(spark: SparkSession) -> Column:
+    if spark.conf.get(QUARANTINE_OVERSIZED, "false").lower() == "true":
+        return F.lit("oversized")
+    advice = f"may be valid JSON, but is beyond the parser's limits {PARSER_LIMITS}. See {QUARANTINE_OVERSIZED}."
+    return F.raise_error(F.concat_ws(" ", F.lit("Capture"), "captureid", F.lit(advice)))
+
+
+def record_id() -> Column:
+    """The key of the record that a capture is about."""
+    holders = [(F.col("resource") == name, F.col(column)) for name, column in RECORD_COLUMNS.items()]
+    return first_case(holders, F.col("patientid"))
 
 
 def with_verdict(payloads: DataFrame) -> DataFrame:
     """Add ``recordid``, and ``reason``: why the capture is not sound, or null if it is. Works on streams too."""
     resource = F.col("resource")
-    record = first_case([(resource == name, F.col(id_)) for name, id_ in RECORD_COLUMNS.items()], F.col("patientid"))
     inspected = with_strict_json(payloads, "_value", "payload").withColumns(
-        {"recordid": record, "_opening": F.regexp_substr("payload", F.lit(r"\S"))}
+        {"recordid": record_id(), "_opening": F.regexp_substr("payload", F.lit(r"\S"))}
     )
+    unparsed = F.when(may_exceed_parser("payload"), _oversized(payloads.sparkSession)).otherwise("not_json")
     reason = first_case(
         [
             (F.isnull("recordid"), "no_record"),
             (F.isnull("_opening"), "empty"),
-            (F.isnull("_value"), "not_json"),
-            (F.col("_opening") != F.when(resource == "surgical", "[").otherwise("{"), "wrong_shape"),
+            (F.isnull("_value"), unparsed),
+            (F.col("_opening") != F.when(resource.isin(ARRAY_RESOURCES), "[").otherwise("{"), "wrong_shape"),
             (member("_value", "$.error").isNotNull(), "error_reply"),
         ]
     )
@@ -58,7 +74,7 @@ def current_payloads(snapshot: Snapshot, *resources: str) -> DataFrame:
 
 def current_captures(snapshot: Snapshot, *resources: str) -> DataFrame:
     """``current_payloads`` with each payload parsed into the VARIANT ``document``."""
-    return current_payloads(snapshot, *resources).withColumn("document", computed_once(F.parse_json("payload")))
+    return current_payloads(snapshot, *resources).withColumn("document", computed_once(parse_exactly("payload")))
 
 
 def ingest(payloads: DataFrame, folder: str) -> DataFrame:
@@ -66,14 +82,15 @@ def ingest(payloads: DataFrame, folder: str) -> DataFrame:
 
     Repeated deliveries of a capture count once, and a newer broken reply never displaces an older sound one.
     """
-    judged = judged_captures(payloads)
-    current, quarantine = run_together(
-        payloads.sparkSession,
-        [
-            lambda: write_table(_newest_sound(judged), f"{folder}/current"),
-            lambda: write_table(judged.where("reason IS NOT NULL"), f"{folder}/quarantine"),
-        ],
-    )
+    with Scratch(payloads.sparkSession, under=folder) as scratch:
+        judged = scratch.stage(judged_captures(payloads))
+        current, quarantine = run_together(
+            payloads.sparkSession,
+            [
+                lambda: write_table(_newest_sound(judged), f"{folder}/current"),
+                lambda: write_table(judged.where("reason IS NOT NULL"), f"{folder}/quarantine"),
+            ],
+        )
     rejected = quarantine.where("recordid IS NOT NULL").groupBy("resource", "recordid").count()
     return project(
         current.join(rejected, ["resource", "recordid"], "full"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, col, first_case
-from chartloom.functions.json_values import json_type
+from chartloom.functions.json_values import json_type, value_text
 from chartloom.operators.pivot import count_outcomes
 
 # Every outcome, with the name of its count in reports.
@@ -27,7 +27,7 @@ def described(pairs: DataFrame) -> DataFrame:
     columns = {}
     for side, prefix in (("ours", "our"), ("theirs", "their")):
         columns[f"{prefix}_type"] = F.when(~F.is_variant_null(side), json_type(side))
-        columns[f"{prefix}_value"] = F.col(side).try_cast("string")
+        columns[f"{prefix}_value"] = value_text(side)
     return pairs.withColumns(columns).drop("ours", "theirs")
 
 

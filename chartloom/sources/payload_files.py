@@ -1,29 +1,49 @@
 """Captured API replies that were saved one per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import project
+from chartloom.functions.columns import first_case, project
 
 # The column that names a capture's record, for resources that are not about a patient as a whole.
-RECORD_COLUMNS = {"coverage": "policyid", "appointment": "encounterid"}
+RECORD_COLUMNS = {
+    "coverage": "policyid",
+    **dict.fromkeys(["appointment", "encounter", "office_visit"], "encounterid"),
+    **dict.fromkeys(["medication", "lab_order", "lab_report", "referral", "transcription"], "recordid"),
+    **dict.fromkeys(["slot", "practitioner", "pharmacy", "location"], "recordid"),
+}
+
+# The resources whose reply is a JSON array; that of any other is an object.
+ARRAY_RESOURCES = "surgical medical social gyn ob immunization allergy problem document slot".split()
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<resource>/<record id>[anything].json`` in the shape of the ``api_payloads`` table.
 
     A file holds one payload, which may span lines. Its path identifies the capture, and its modification
-    time is the time of capture. Spark does not list files of zero bytes.
+    time is the time of capture. A file of zero bytes is an empty payload without a time.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    captures = project(
-        files,
-        captureid=F.xxhash64("_metadata.file_path"),
-        resource=F.element_at(F.split("_metadata.file_path", "/"), -2),
-        record=F.regexp_extract("_metadata.file_name", r"\A[0-9]+", 0).try_cast("bigint"),
-        capturedat=F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-        payload="value",
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    filled = project(
+        listed,
+        path=_plain_uri("_metadata.file_path"),
+        capturedat=F.col("modificationTime").cast("timestamp_ntz"),
+        payload=F.col("content").cast("string"),
+    )
+    # Spark's scans skip empty files, but its listing has them.
+    paths = spark.createDataFrame([(path,) for path in listed.inputFiles()], "path string")
+    empty = project(paths, path=_plain_uri("path"), payload=F.lit("")).join(filled, "path", "left_anti")
+    resource, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
+    record = F.regexp_extract(name, r"\A[0-9]+", 0).try_cast("bigint")
+    holder = first_case([(resource == kind, column) for kind, column in RECORD_COLUMNS.items()], "patientid")
+    return project(
+        filled.unionByName(empty, allowMissingColumns=True),
+        "capturedat payload",
+        captureid=F.xxhash64("path"),
+        resource=resource,
+        **{column: F.when(holder == column, record) for column in ("patientid", *RECORD_COLUMNS.values())},
     )
-    resource, record = F.col("resource"), F.col("record")
-    ids = {column: F.when(resource == name, record) for name, column in RECORD_COLUMNS.items()}
-    return captures.withColumns({"patientid": F.when(~resource.isin(*RECORD_COLUMNS), record), **ids}).drop("record")
+
+
+def _plain_uri(path: str) -> Column:
+    return F.regexp_replace(path, ":///", ":/")

@@ -297,7 +297,8 @@ TABLES: Mapping[str, Table] = {
     "api_payloads": Table(
         required=_columns(
             (_LONG, "captureid patientid policyid encounterid"), (_TEXT, "resource payload"), (_TIME, "capturedat")
-        )
+        ),
+        optional=_columns((_LONG, "recordid")),
     ),
 }
 

@@ -94,13 +94,13 @@ def test_name_styles(spark, style, expected):
 def test_json_types_follow_how_a_number_is_written(spark):
     expected = {"7": "integer", "-0": "integer", "12345678901234567890": "integer", '"7"': "string", None: None}
     expected |= {"20.0": "number", "1e2": "number", "null": "null", "true": "boolean", "[]": "array", "{}": "object"}
-    assert results(spark, "t string", json_values.json_type(F.parse_json("t")), expected) == expected
+    assert results(spark, "t string", json_values.json_type(json_values.parse_exactly("t")), expected) == expected
 
 
 def test_numbers_are_rewritten_in_plain_digits(spark):
     expected = {"20.50": "20.5", "100.0": "100", "1e2": "100", "-1.5E-7": "-0.00000015", "1.25e10": "12500000000"}
     expected |= {"1.23456789125e9": "1234567891.25", "-0e0": "0"}
-    shown = json_values.plain_digits(F.parse_json("t").cast("string"))
+    shown = json_values.plain_digits(F.col("t"))
     assert results(spark, "t string", shown, expected) == expected
 
 
