@@ -1,11 +1,13 @@
 """Probabilistic record linkage of patients (Fellegi and Sunter, "A theory for record linkage", 1969).
 
-Candidates come from *match keys*: combinations of details that few different people share, each chosen to
-survive some kind of error. Under every key, each record is compared with the oldest record and with the one
-that sorts next to it. So all records under a key are connected, however many they are, without pairing them all.
+Two records can reach the score for review only by agreeing exactly on details that are rare enough. Each record
+therefore gets a *match key* for every combination of its details that would suffice if all others came out as well
+as they can without agreeing, and all records under a key are compared. No pair that could qualify is missed, and a
+value that very many records share is worth too little to be a key.
 """
 
 from functools import reduce
+from itertools import product
 from math import log2
 from operator import add
 
@@ -18,8 +20,8 @@ from chartloom.functions.columns import ColumnOrName, col, first_case, project
 from chartloom.functions.dates import is_sentinel, text_date
 from chartloom.functions.records import is_set, strictly_live
 from chartloom.functions.text import as_text, present
-from chartloom.operators.joins import lookup, lookup_required, lookup_summary
-from chartloom.operators.sequencing import with_ordinal
+from chartloom.operators.cooccurrence import pair_counts
+from chartloom.operators.joins import lookup, lookup_required, lookup_summary, lookup_unique
 from chartloom.operators.sizing import spread
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
@@ -37,6 +39,7 @@ _PERSONAL_DETAILS = ("first", "born")
 
 # People who live together share these, so together they count only as much as the strongest of them.
 _HOUSEHOLD_DETAILS = ("last", "mobile", "home", "email", "address", "policy")
+_BEST_HOUSEHOLD_OTHERWISE = max(_TYPO_BITS["last"], _POLICY_BITS)
 
 # The assumed share of records that have a duplicate.
 _DUPLICATE_RATE = 0.02
@@ -72,51 +75,43 @@ def _policy_numbers(snapshot: Snapshot) -> DataFrame:
     return project(policies, uid="pid", policy=number).distinct()
 
 
-def _match_key(kind: str, *parts: ColumnOrName) -> Column:
-    """A hash of the parts; null if one is missing."""
-    return F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts))
-
-
 def _less_one_character(text: ColumnOrName) -> Column:
     """The text and all its one-character deletions. Two texts one typing error apart have one of these in common."""
     positions = F.sequence(F.lit(0), F.length(text))
     return F.transform(positions, lambda at: F.concat(F.left(text, at), F.substr(text, at + 2)))
 
 
-def _match_keys() -> Column:
-    """The distinct match keys of a profile."""
-    contacts = {"mobile": "phone", "home": "phone", "email": "email", "address": "address"}
-    exact = F.array(
-        _match_key("names", "first", "last"),
-        _match_key("swapped names", F.least("first", "last"), F.greatest("first", "last"), "born"),
-        _match_key("surname", "last", "born"),
-        *[_match_key(f"{own} and {kind}", own, name) for own in _PERSONAL_DETAILS for name, kind in contacts.items()],
-    )
-    mistyped = [
-        F.transform(_less_one_character("first"), lambda variant: _match_key("first name", variant, "born")),
-        F.transform(_less_one_character("born"), lambda variant: _match_key("birth date", variant, "first", "last")),
-    ]
-    return F.array_distinct(F.flatten(F.array_compact(F.array(exact, *mistyped))))
-
-
-def _candidates(profiles: DataFrame, policies: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` with ``a`` below ``b`` that share a match key."""
-    likeness = ["born", "last", "first", "uid"]
-    insured = lookup_required(policies, profiles, "uid", "uid", "born last first")
-    policy_keys = F.array(*[_match_key(f"{own} and policy", own, "policy") for own in _PERSONAL_DETAILS])
-    keyed = stage(
-        project(profiles, *likeness, key=F.explode(_match_keys()))
-        .union(project(insured, *likeness, key=F.explode(policy_keys)))
-        .where("key IS NOT NULL")
-    )
-    shared = keyed.groupBy("key").agg(F.min("uid").alias("oldest"), F.count("*").alias("records")).where("records > 1")
-    blocks = lookup_summary(keyed, shared, "key", "key", "oldest").where("oldest IS NOT NULL")
-    partners = project(
-        with_ordinal(blocks, ["key"], likeness, previous={"neighbour": "uid"}),
-        "uid",
-        other=F.explode(F.array("oldest", "neighbour")),
-    )
-    return project(partners.where("uid <> other"), a=F.least("uid", "other"), b=F.greatest("uid", "other")).distinct()
+def _agreement_bits(sharers: str, detail: str, population: int) -> Column:
+    """What agreeing on a record's detail is worth: the more, the fewer other records share the value."""
+    others = F.coalesce(F.try_element_at(sharers, F.lit(detail)) - 1, F.lit(1))
+    return F.greatest(F.log2(_AGREEMENT[detail] * population / others), F.lit(0.0))
+
+
+def _match_keys(population: int, needed_bits: float) -> Column:
+    """A record's key for each way of agreeing that may give ``needed_bits``, and null for the other ways."""
+
+    def outcomes(details: list[str], at_best_otherwise: float) -> list[tuple[list[str], Column]]:
+        shared = {detail: F.map_contains_key("sharers", detail) for detail in details}
+        agreeing = [([name], F.when(shared[name], _agreement_bits("sharers", name, population))) for name in details]
+        return [*agreeing, ([], F.lit(at_best_otherwise))]
+
+    household = outcomes([name for name in _HOUSEHOLD_DETAILS if name in _AGREEMENT], _BEST_HOUSEHOLD_OTHERWISE)
+    keys = []
+    for way in product(*[outcomes([detail], _TYPO_BITS[detail]) for detail in _PERSONAL_DETAILS], household):
+        values = [detail for details, _ in way for detail in details]
+        keys.append(F.when(sum(bits for _, bits in way) >= needed_bits, F.xxhash64(F.lit(len(keys)), *values)))
+    return F.array(*keys)
+
+
+def _candidates(records: DataFrame, policies: DataFrame, population: int, needed_bits: float) -> DataFrame:
+    """Pairs ``(a, b)``, lower id first: all different profiles that share a key, and each copy with its oldest."""
+    held = policies.groupBy("uid").agg(F.bit_xor(F.xxhash64("policy")).alias("policies"))
+    records = lookup(records, held, "uid", "uid", "policies").withColumn("all", F.struct(*_AGREEMENT, "sex", "policies"))
+    oldest = records.groupBy("all").agg(F.min("uid").alias("oldest"))
+    records = stage(lookup_unique(records, oldest, "all", "all", "oldest").drop("all"))
+    keyed = project(records.where("uid = oldest"), "uid", key=F.explode(_match_keys(population, needed_bits)))
+    different = project(pair_counts(keyed.dropna(), "key", "uid"), a="item_a", b="item_b")
+    return different.union(project(records.where("uid <> oldest"), a="oldest", b="uid"))
 
 
 def _with_rarity(profiles: DataFrame) -> DataFrame:
@@ -130,28 +125,29 @@ def _with_rarity(profiles: DataFrame) -> DataFrame:
     return lookup(profiles, sharers, "uid", "uid", "sharers")
 
 
-def _evidence() -> dict[str, Column]:
+def _evidence(population: int) -> dict[str, Column]:
     """The bits for or against a match that each detail of the records ``x`` and ``y`` gives; 0 if one lacks it.
 
-    Agreement counts the more, the fewer records share the value, so dummy phones and common names count little.
+    Dummy phones and common names count little, and a typing error never counts more than agreement would.
     """
     swapped = (F.col("x.first") == F.col("y.last")) & (F.col("x.last") == F.col("y.first"))
     day_for_month = F.col("x.born") == F.regexp_replace("y.born", r"(..)(..)\z", "$2$1")
     bits = {}
     for detail, chance in _AGREEMENT.items():
         ours, theirs = F.col(f"x.{detail}"), F.col(f"y.{detail}")
-        others = F.try_element_at("x.sharers", F.lit(detail)) - 1
-        cases = [(ours == theirs, F.log2(chance * F.col("population") / others))]
+        worth = [_agreement_bits(f"{record}.sharers", detail, population) for record in "xy"]
+        cases = [(ours == theirs, worth[0])]
         if detail in _TYPO_BITS:
             one_error = F.arrays_overlap(_less_one_character(ours), _less_one_character(theirs))
-            cases.append((one_error | (day_for_month if detail == "born" else swapped), _TYPO_BITS[detail]))
+            mistyped = one_error | (day_for_month if detail == "born" else swapped)
+            cases.append((mistyped, F.least(F.lit(_TYPO_BITS[detail]), *worth)))
         bits[detail] = first_case([*cases, (ours != theirs, log2(1 - chance))], 0.0)
     bits["policy"] = F.when(F.col("samepolicy"), _POLICY_BITS).otherwise(0.0)
     bits["sex"] = F.when(F.col("x.sex") != F.col("y.sex"), _OTHER_SEX_BITS).otherwise(0.0)
     return bits
 
 
-def _scored(pairs: DataFrame, profiles: DataFrame, policies: DataFrame) -> DataFrame:
+def _scored(pairs: DataFrame, records: DataFrame, policies: DataFrame, population: int) -> DataFrame:
     """Weigh the evidence on each pair ``(a, b)`` against the prior odds that two records are one person."""
     pair = ["a", "b"]
     same_policy = (
@@ -160,13 +156,11 @@ def _scored(pairs: DataFrame, profiles: DataFrame, policies: DataFrame) -> DataF
         .select(*pair)
         .distinct()
     )
-    records = stage(_with_rarity(profiles))
-    evidence = _evidence()
+    evidence = _evidence(population)
     weighed = (
         pairs.transform(lookup, same_policy, pair, pair, samepolicy=F.lit(True))
         .transform(lookup, records, "a", "uid", x=F.struct("*"))
         .transform(lookup, records, "b", "uid", y=F.struct("*"))
-        .withColumn("population", profiles.agg(F.count("*")).scalar())
         .withColumns(evidence)
     )
     personal = [F.col(detail) for detail in evidence if detail not in _HOUSEHOLD_DETAILS]
@@ -179,7 +173,7 @@ def _scored(pairs: DataFrame, profiles: DataFrame, policies: DataFrame) -> DataF
         weighed,
         patientid="a",
         duplicateid="b",
-        score=1 / (1 + F.col("population") / _DUPLICATE_RATE / F.pow(2.0, weight)),
+        score=1 / (1 + population / _DUPLICATE_RATE / F.pow(2.0, weight)),
         evidence_bits=weight,
         agreeing=details(lambda bits: bits > 0),
         differing=details(lambda bits: bits < 0),
@@ -190,9 +184,14 @@ def patient_record_linkage(spark: SparkSession, source: SnapshotOrFolder, review
     """Score pairs of live patient records that may be one person, despite typos, changed names and gaps.
 
     Returns the pairs whose ``score``, the estimated chance of being one person, is at least ``review_from``, with
-    the summed evidence in bits and the details that spoke for and against the match.
+    the summed evidence in bits and the details that spoke for and against the match. Records that are alike in
+    every detail are paired only with the oldest of them, which stands for them in all other pairs.
     """
+    if not 0 < review_from < 1:
+        raise ValueError(f"review_from must lie between 0 and 1, not at {review_from}.")
     snapshot = open_snapshot(spark, source)
-    profiles, policies = stage(_profiles(snapshot)), _policy_numbers(snapshot)
-    candidates = stage(_candidates(profiles, policies))
-    return stage(_scored(candidates, profiles, policies)).where(F.col("score") >= review_from)
+    records, policies = stage(_with_rarity(stage(_profiles(snapshot)))), _policy_numbers(snapshot)
+    population = max(records.count(), 1)
+    needed_bits = log2(population / _DUPLICATE_RATE * review_from / (1 - review_from)) - 1e-9
+    candidates = stage(_candidates(records, policies, population, needed_bits))
+    return stage(_scored(candidates, records, policies, population)).where(F.col("score") >= review_from)

@@ -1,7 +1,8 @@
 """Models on held-out cases. The people and problems in the hand-built rows are made up."""
 
 from datetime import date
-from itertools import combinations
+import random
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from chartloom.models.linkage import patient_record_linkage
 from chartloom.models.problem_coding import problem_coding_model
 from chartloom.models.segments import patient_segments
 from chartloom.models.visit_outcomes import no_show_model, visit_length_model
+from chartloom.sources.storage import stage
 from tests.support import at, table_of, values
 
 
@@ -108,22 +110,29 @@ def test_linkage_reaches_every_record_that_the_exact_rules_group(spark, data_dir
     assert grouped and grouped <= {uid for pair in pairs for uid in pair}
 
 
-def test_match_keys_connect_the_same_records_as_scoring_every_pair(spark, data_dir):
-    snapshot = Snapshot.from_folder(spark, str(data_dir / "sf0.01"))
-    profiles = linkage._profiles(snapshot)
-    every_pair = table_of(
-        spark, "a bigint, b bigint", list(combinations([uid for (uid,) in values(profiles, "uid")], 2))
-    )
-    likely = linkage._scored(every_pair, profiles, linkage._policy_numbers(snapshot)).select(
-        "patientid", "duplicateid", "score"
-    )
-
-    def groups(pairs: list[tuple]) -> set[frozenset]:
-        found: set[frozenset] = set()
-        for pair in map(frozenset, pairs):
-            touched = {group for group in found if group & pair}
-            found = found - touched | {pair.union(*touched)}
-        return found
-
-    expected = groups([(a, b) for a, b, score in likely.collect() if score >= 0.5])
-    assert groups(values(patient_record_linkage(spark, snapshot), "patientid duplicateid")) == expected
+@pytest.mark.parametrize("review_from", [0.5, 0.1])
+def test_match_keys_find_every_pair_that_scoring_all_pairs_does(spark, snapshot_of, review_from):
+    pick = random.Random(0).choice
+    names = ["".join(letters) for letters in product("bdkmrs", "aeio", "lnt", "aeiy")]
+    people = [
+        {
+            "ufname": pick([None, *names]),
+            "ulname": pick(names[:60]),
+            "dob": pick([None, *[f"{pick(range(1, 13))}/{pick(range(1, 13))}/19{pick(range(80, 83))}"] * 4]),
+            "umobileno": pick([None, "010-555-9999", f"010-555-{pick(range(300)):04}"]),
+            "upaddress": f"{number} Example Way",
+        }
+        for number in range(500)
+    ]
+    births = ["1/2/1950", "3/4/1961", None, "5/6/1972"]
+    namesakes = [{"ufname": "Quillon", "ulname": "Vexley", "dob": born} for born in births]
+    users = [{"uid": uid, "usertype": "patient", **row} for uid, row in enumerate([*people, *namesakes, *[people[0]] * 5])]
+    snapshot = Snapshot.from_folder(spark, snapshot_of(users=users))
+    every_pair = table_of(spark, "a bigint, b bigint", list(combinations(range(len(users)), 2)))
+    profiles = linkage._with_rarity(linkage._profiles(snapshot))
+    scored = stage(linkage._scored(every_pair, profiles, linkage._policy_numbers(snapshot), len(users)))
+    likely = values(scored.where(f"score >= {review_from}"), "patientid duplicateid")
+    found = values(patient_record_linkage(spark, snapshot, review_from), "patientid duplicateid")
+    assert found == [(a, b) for a, b in likely if b < 504 or a == 0]
+    assert {uid for pair in found for uid in pair} == {uid for pair in likely for uid in pair}
+    assert review_from > 0.1 or {(500, 502), (501, 502), (502, 503)} < set(found)
