@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.defaults import AS_OF
 from chartloom.extracts.people import birth_date
 from chartloom.extracts.resource import Resource
-from chartloom.extracts.shapes import Document
+from chartloom.extracts.shapes import Document, PagedDocument
 from chartloom.functions.columns import project
 from chartloom.functions.dates import day_literal, iso_moment, text_date
 from chartloom.functions.json_values import json_object
@@ -43,7 +43,7 @@ _POLICY_MEMBERS = """
     seqNo stDate state subscriberNumber"""
 _PROVIDER_MEMBERS = "patientId primaryCareProvider referringProvider renderingProvider"
 
-_PROVIDER_ROLES = {
+PROVIDER_ROLES = {
     "primarycareprovider": "attendingdoctorid",
     "referringprovider": "refprid",
     "renderingprovider": "rendprid",
@@ -71,16 +71,21 @@ def valid_settings(settings: str) -> Column:
     return F.get(F.filter(settings, lambda entry: entry.isNotNull() & entry["id"].eqNullSafe(highest)), 0)
 
 
-def _with_provider_names(people: DataFrame, snapshot: Snapshot) -> DataFrame:
+def with_providers(people: DataFrame, snapshot: Snapshot, print_name: Column, built_name: Column) -> DataFrame:
     """Name the three providers from one directory, in which a print name beats a name found through ``updid``."""
-    users = snapshot["users"]
-    printed = project(users.where("printname IS NOT NULL"), "uid", provider="uid", built=F.lit(False), name="printname")
-    built = project(users, "uid", provider="updid", built=F.lit(True), name=credentialed_name())
+    users, has_print_name = snapshot["users"], F.isnotnull("printname")
+    printed = project(users.where(has_print_name), "uid", provider="uid", built=F.lit(False), name=print_name)
+    built = project(users, "uid", provider="updid", built=F.lit(True), name=built_name)
     names = first_per_key(printed.union(built).where(is_set("provider")), ["provider"], ["built", "uid"], ["name"])
-    directory = referenced(names, "provider", people.select(*_PROVIDER_ROLES.values()))
-    for role, reference in _PROVIDER_ROLES.items():
+    directory = referenced(names, "provider", people.select(*PROVIDER_ROLES.values()))
+    for role, reference in PROVIDER_ROLES.items():
         people = lookup_summary(people, directory, reference, "provider", **{role: "name"})
-    return people.fillna("", ["referringprovider", "renderingprovider"])
+    return people
+
+
+def _with_provider_names(people: DataFrame, snapshot: Snapshot) -> DataFrame:
+    found = with_providers(people, snapshot, F.col("printname"), credentialed_name())
+    return found.fillna("", ["referringprovider", "renderingprovider"])
 
 
 def _with_reminder_settings(people: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def _policies(snapshot: Snapshot, patient: Keys, as_of: date) -> DataFrame:
 def provider_names(snapshot: Snapshot, patient: Keys = None) -> DataFrame:
     """Each patient's primary, referring and rendering provider."""
     people = _with_provider_names(_patient_users(snapshot, patient), snapshot)
-    return project(people, *_PROVIDER_ROLES, patientid="uid")
+    return project(people, *PROVIDER_ROLES, patientid="uid")
 
 
 def insurances(snapshot: Snapshot, patient: Keys = None, as_of: date = AS_OF) -> DataFrame:
@@ -192,7 +197,7 @@ def _policy_pages(users: DataFrame, policies: DataFrame, page_size: int) -> Data
     paged = with_ordinal(policies, ["patientid"], _POLICY_ORDER).withColumn("page", page_number(page_size))
     pages = nest(paged, ["patientid", "page"], ["ordinal"], json_object(_POLICY_MEMBERS), "insurances")
     uninsured = project(users, patientid="uid").join(policies.select("patientid").distinct(), "patientid", "left_anti")
-    return pages.unionByName(uninsured, allowMissingColumns=True)
+    return pages.unionByName(uninsured.withColumn("page", F.lit(1)), allowMissingColumns=True)
 
 
 def patients(
@@ -200,8 +205,7 @@ def patients(
 ) -> DataFrame:
     """The whole patient record: demographics, providers, policies, preferences and the responsible party.
 
-    A row holds at most ``page_size`` policies. A house account that has more continues on further rows, whose
-    ``page`` counts from 2; it is null on each patient's first row.
+    The key is ``patientid`` and ``page``, which counts from 1. A page holds at most ``page_size`` policies.
     """
     users = _patient_users(snapshot, patient)
     pages = _policy_pages(users, _policies(snapshot, patient, as_of), page_size)
@@ -214,10 +218,10 @@ def patients(
     record = project(
         people,
         "city state race transgender insurances",
-        *_PROVIDER_ROLES,
+        *PROVIDER_ROLES,
         patientid="uid",
         accountno="uid",
-        page=F.nullif("page", F.lit(1)),
+        page="page",
         firstname="ufname",
         lastname="ulname",
         gender="sex",
@@ -292,8 +296,8 @@ PATIENTS = Resource(
         primaryservicelocation bigint, primarycareprovider string, referringprovider string,
         renderingprovider string, relationtoguarantor int,
         responsibleparty struct<guarantorid:bigint, guarantorname:string, guarantorphone:string>""",
-    documents=Document("patientid", lambda: json_object(_PATIENT_MEMBERS, page="page")),
-    extract_rows="page IS NULL",
+    documents=PagedDocument("patientid", lambda: json_object(_PATIENT_MEMBERS), "$.insurances"),
+    extract_rows="page = 1",
 )
 
 

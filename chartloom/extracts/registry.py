@@ -1,5 +1,7 @@
 """The resources that make up a full export, the most expensive first."""
 
+from collections.abc import Iterable
+
 from chartloom.extracts.appointments import APPOINTMENTS
 from chartloom.extracts.chart_lists import ALLERGIES, IMMUNIZATIONS, MEDICAL_HISTORY, PROBLEMS
 from chartloom.extracts.coverage import COVERAGE
@@ -18,6 +20,7 @@ from chartloom.extracts.medications import MEDICATIONS
 from chartloom.extracts.office_visits import OFFICE_VISITS
 from chartloom.extracts.paperwork import REFERRALS, SCANNED_DOCUMENTS, TRANSCRIPTIONS
 from chartloom.extracts.patients import PATIENTS
+from chartloom.extracts.resource import Resource
 from chartloom.extracts.slots import SLOTS
 
 RESOURCES = {
@@ -50,3 +53,11 @@ RESOURCES = {
         LOCATIONS,
     )
 }
+
+
+def resources_named(names: Iterable[str]) -> list[Resource]:
+    """The resources with these names, each once."""
+    names = list(dict.fromkeys(names))
+    if unknown := [str(name) for name in names if name not in RESOURCES]:
+        raise ValueError(f"Unknown resources: {', '.join(unknown)}. Known are {', '.join(sorted(RESOURCES))}.")
+    return [RESOURCES[name] for name in names]

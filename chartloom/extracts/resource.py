@@ -1,5 +1,6 @@
 """What all resources share: a declared extract schema, a JSON shape and one way of delivering them."""
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,11 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartloom.extracts.shapes import Document, Envelope
+from chartloom.operators.joins import Keys
 from chartloom.sources.schemas import check_schema
 from chartloom.sources.sinks import write_lines, write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
 
+# The argument by which a resource's ``build`` is told to cover only some values of a column.
+_KEY_ARGUMENTS = {
+    "patientid": "patient",
+    "encounterid": "encounter",
+    "doctorid": "doctor",
+    "oldrxid": "prescription",
+    "reportid": "report",
+    "referralid": "referral",
+    "transid": "transcription",
+    "docid": "document",
+    "id": "policy doctor pharmacy",
+}
+
 
 @dataclass(frozen=True)
 class Resource:
@@ -29,6 +44,19 @@ class Resource:
     unsourced: str = ""
     extract_rows: str = "true"
 
+    @property
+    def key(self) -> str:
+        """The extract's first column, by which the API is asked for it."""
+        return self.columns.split()[0]
+
+    def accepted(self, **options) -> dict:
+        """Those of ``options`` that ``build`` takes."""
+        return {name: value for name, value in options.items() if name in inspect.signature(self.build).parameters}
+
+    def choosing(self, column: str, keys: Keys) -> dict:
+        """The options that spare ``build`` the work for other values of ``column``; none for a small directory."""
+        return self.accepted(**dict.fromkeys(_KEY_ARGUMENTS[column].split(), keys))
+
     def table(self, snapshot: Snapshot, **options) -> DataFrame:
         """All fields of the resource; ``options`` are the keys and dates that ``build`` accepts."""
         missing = [f"CAST(NULL AS string) AS {name.lower()}" for name in self.unsourced.split()]

@@ -1,25 +1,27 @@
 """The ways in which a resource's rows become JSON documents.
 
-Calling a shape gives ``(recordid, payload)`` rows. Its ``lines`` are what gets written: the documents, wrapped
-with the patient and their place in the list where they do not say that themselves.
+Calling a shape gives one ``payload`` per ``recordid`` and ``page``. Pages count from 1; a record has further ones
+if the list at the shape's ``list_path`` is longer than a page. A shape's ``lines`` are what gets written: the
+documents, wrapped with the patient and their place in the list where they do not say that themselves.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import project
-from chartloom.functions.json_values import to_document
+from chartloom.functions.columns import ColumnOrName, project
+from chartloom.functions.json_values import json_object, to_document
 from chartloom.functions.text import as_text
-from chartloom.operators.nesting import ENTRIES_PER_PAGE, joined_pages, json_list_pages
+from chartloom.operators.nesting import ENTRIES_PER_PAGE, json_array, json_list_pages
 
 
-def _with_owner(document: Column, *place: str) -> Column:
-    """``{"patientId": ..., <place>: ..., "payload": document}``."""
-    ids = [part for name in ("patientId", *place) for part in (F.lit(f'"{name}":'), as_text(name), F.lit(","))]
-    return F.concat(F.lit("{"), *ids, F.lit('"payload":'), document, F.lit("}"))
+def labelled_line(labels: str, payload: ColumnOrName) -> Column:
+    """A JSON object with the space-separated ``labels``, each from its column, and the JSON text ``payload``."""
+    opening = F.btrim(to_document(json_object(labels)), F.lit("}"))
+    return F.concat(opening, F.lit(',"payload":'), payload, F.lit("}"))
 
 
 @dataclass(frozen=True)
@@ -28,43 +30,68 @@ class Document:
 
     record: str
     body: Callable[[], Column]
+    list_path: str = "$"
 
-    def __call__(self, table: DataFrame) -> DataFrame:
-        return project(table, recordid=self.record, payload=to_document(self.body()))
+    def __call__(self, table: DataFrame, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
+        return project(table, recordid=self.record, page=F.lit(1), payload=to_document(self.body()))
 
     def lines(self, table: DataFrame) -> DataFrame:
         """One column of JSON lines."""
         return table.select(to_document(self.body()))
 
 
+class PagedDocument(Document):
+    """One document per row of a table that has already divided a patient's list by ``page``."""
+
+    def __call__(self, table: DataFrame, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
+        return project(table, recordid=self.record, page="page", payload=to_document(self.body()))
+
+    def lines(self, table: DataFrame) -> DataFrame:
+        """One column of JSON lines, each with the patient and the page."""
+        return table.select(labelled_line("patientId page", to_document(self.body())))
+
+
 class ListEntry(Document):
-    """One document per row of a patient's ordered list."""
+    """One entry per row of a record's ordered list. The API sends them as an array; they are written one by one."""
+
+    def __call__(self, table: DataFrame, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
+        pages = json_list_pages(table, self.record, self.body(), page_size)
+        return project(pages, recordid=self.record, page="page", payload=json_array("entries"))
 
     def lines(self, table: DataFrame) -> DataFrame:
         """One column of JSON lines, each with the patient and the entry's ordinal."""
-        return table.select(_with_owner(to_document(self.body()), "ordinal"))
+        return table.select(labelled_line("patientId ordinal", to_document(self.body())))
 
 
 @dataclass(frozen=True)
 class Envelope:
-    """A patient's ordered list as one document, or as several if it is longer than a page.
-
-    In ``template``, ENTRIES stands for the list's objects and PATIENT for the patient's id.
-    """
+    """A patient's ordered list, wrapped. In ``template``, ENTRIES stands for its objects and PATIENT for the id."""
 
     template: str
     entry: Callable[[], Column]
+    record = "patientid"
+
+    def __call__(self, table: DataFrame, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
+        return project(self.pages(table, page_size), recordid=self.record, page="page", payload=self.filled())
 
-    def __call__(self, table: DataFrame) -> DataFrame:
-        return project(json_list_pages(table, "patientid", self.entry()), recordid="patientid", payload=self._filled())
+    def lines(self, table: DataFrame, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
+        """One column of JSON lines, each with the patient and the page."""
+        return self.pages(table, page_size).select(labelled_line("patientId page", self.filled()))
 
-    def lines(self, table: DataFrame, page_size: int | None = ENTRIES_PER_PAGE) -> DataFrame:
-        """One column of JSON lines, each with the patient and the page. Without a ``page_size``, lists stay whole."""
-        pages = json_list_pages(table, "patientid", self.entry(), page_size or ENTRIES_PER_PAGE)
-        if page_size:
-            return pages.select(_with_owner(self._filled(), "page"))
-        return joined_pages(pages, "patientid").select(_with_owner(self._filled()))
+    def pages(self, table: DataFrame, page_size: int) -> DataFrame:
+        """The serialised ``entries`` of each patient and page."""
+        return json_list_pages(table, self.record, self.entry(), page_size)
 
-    def _filled(self) -> Column:
+    def filled(self) -> Column:
+        """The document for a row's ``entries``."""
         opening, closing = self.template.split("ENTRIES")
-        return F.concat(F.replace(F.lit(opening), F.lit("PATIENT"), as_text("patientid")), "entries", F.lit(closing))
+        return F.concat(F.replace(F.lit(opening), F.lit("PATIENT"), as_text(self.record)), "entries", F.lit(closing))
+
+    @property
+    def list_path(self) -> str:
+        """The JSON path of the entries, which come last at every level of the template."""
+        path, value = "$", json.loads(self.template.replace("ENTRIES", ""))
+        while value:
+            name, value = value.popitem() if isinstance(value, dict) else (None, value[0])
+            path += f".{name}" if name else "[0]"
+        return path

@@ -1,5 +1,6 @@
 """Providers' schedules: weekly rules expanded to dated slots, and the bookings that fill them."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from chartloom.defaults import SCHEDULE_END, SCHEDULE_START
 from chartloom.extracts.people import birth_date, staff
 from chartloom.extracts.resource import Resource
-from chartloom.extracts.shapes import Document
+from chartloom.extracts.shapes import Document, ListEntry, labelled_line
 from chartloom.functions.columns import ColumnOrName, col, first_case, named, project
 from chartloom.functions.dates import clock_of_second, iso_day, second_of_day, within_days
 from chartloom.functions.json_values import json_object
@@ -18,7 +19,10 @@ from chartloom.functions.records import CANCELLED_PREFIX, first_set, is_booking,
 from chartloom.functions.text import as_text, empty_for_null, or_empty, zero_text_for_null
 from chartloom.operators.intervals import expand_weekly
 from chartloom.operators.joins import Keys, lookup, restrict
-from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder
+from chartloom.operators.sequencing import with_ordinal
+from chartloom.sources.sinks import write_lines
+from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
+from chartloom.sources.storage import output_folder, stage
 
 # The API's member names.
 _ENCOUNTER_MEMBERS = """
@@ -117,35 +121,55 @@ def slots(
     return empty_for_null(zero_text_for_null(fields, "pos deptid"), keep=("starttime", "endtime", "resources"))
 
 
-def _slot_document() -> Column:
-    both = {
+def calendars(snapshot: Snapshot, doctor: Keys = None, offset: int = 0, limit: int | None = None, **options) -> DataFrame:
+    """Each provider's ``slots`` with their ``ordinal`` on the scheduling screen, or a stretch of them."""
+    known = slots(snapshot, doctor, **options).where("doctorid IS NOT NULL")
+    order = ["slotdate", "starttime", "visittype", "endtime", "totalvisits", "rulefacilityid"]
+    onward = with_ordinal(known, ["doctorid"], order).where(F.col("ordinal") > offset)
+    return onward if limit is None else onward.where(F.col("ordinal") <= offset + limit)
+
+
+def _place_members() -> dict[str, Column]:
+    return {
         "facilityId": as_text("facilityid"),
         "start": F.concat(iso_day("slotdate"), F.lit(" "), "starttime"),
         "end": F.concat(iso_day("slotdate"), F.lit(" "), "endtime"),
     }
-    encounter = json_object(
-        _ENCOUNTER_MEMBERS,
-        **both,
-        encounterId=or_empty(F.concat(F.lit("ENC-"), as_text("encounterid"))),
-        id=as_text("encounterid", ""),
-        patId=as_text("patientid", ""),
-        doctorId=as_text("doctorid"),
-        visitId="visittype",
-        visitTypeId="visittype",
-        pStatus="status",
-        totalVisit="remaining",
-    )
+
+
+def _booking_members() -> dict[str, ColumnOrName]:
+    return {
+        **_place_members(),
+        "encounterId": or_empty(F.concat(F.lit("ENC-"), as_text("encounterid"))),
+        "id": as_text("encounterid", ""),
+        "patId": as_text("patientid", ""),
+        "doctorId": as_text("doctorid"),
+        "visitId": "visittype",
+        "visitTypeId": "visittype",
+        "pStatus": "status",
+        "totalVisit": "remaining",
+    }
+
+
+def _slot_document() -> Column:
     work_hour = json_object(
         _WORK_HOUR_MEMBERS,
-        **both,
+        **_place_members(),
         resourceId=as_text("doctorid"),
         userId="doctorid",
         POS=F.col("pos").cast("int"),
         free=F.col("free").cast("boolean"),
     )
+    encounter = json_object(_ENCOUNTER_MEMBERS, **_booking_members())
     return json_object("TotalVisits bookedCount slotStatus", Encounter=encounter, WorkHour=work_hour)
 
 
+def _page_entry() -> Column:
+    """Both sections of a slot's document as one flat object."""
+    members = f"{_ENCOUNTER_MEMBERS} resourceId free nWeekDay size userId TotalVisits bookedCount slotStatus"
+    return json_object(members, **_booking_members(), resourceId=as_text("doctorid"), userId="doctorid")
+
+
 SLOTS = Resource(
     name="slot_extract",
     build=slots,
@@ -158,7 +182,31 @@ SLOTS = Resource(
     unsourced="background",
 )
 
+# The slots as the API serves them: one ordered list per provider.
+CALENDARS = replace(SLOTS, name="slot_payloads", build=calendars, documents=ListEntry("doctorid", _page_entry))
+
 
 def slot_extract(spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, **options) -> DataFrame:
     """Deliver all providers' dated slots with their bookings, remaining capacity and state."""
     return SLOTS.deliver(spark, source, output, **options)
+
+
+def slot_payloads(
+    spark: SparkSession,
+    source: SnapshotOrFolder,
+    output: str | None = None,
+    page: int | None = None,
+    page_size: int = 100,
+    **options,
+) -> DataFrame:
+    """Write every provider's calendar as the API's JSON pages, one line each, and return them.
+
+    One row per ``doctorid`` and ``page``, from 1. ``options`` are the ``doctor``, ``start`` and ``end`` of ``slots``.
+    """
+    if page_size < 1 or (page is not None and page < 1):
+        raise ValueError("The page and the page size must be positive.")
+    stretch = {} if page is None else {"offset": (page - 1) * page_size, "limit": page_size}
+    table = calendars(open_snapshot(spark, source), **stretch, **options)
+    pages = stage(CALENDARS.documents(table, page_size).withColumnRenamed("recordid", "doctorid"))
+    write_lines(pages.select(labelled_line("doctorId page", "payload")), output_folder(spark, output, CALENDARS.name))
+    return pages

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import ColumnOrName, col
+from chartloom.functions.columns import ColumnOrName, col, named
 from chartloom.functions.json_values import to_document
+from chartloom.operators.sequencing import with_ordinal
 
 ENTRIES_PER_PAGE = 10_000
 
@@ -17,7 +18,9 @@ def ordered_list(order: Sequence[ColumnOrName], entry: ColumnOrName) -> Column:
     return F.sort_array(F.collect_list(F.struct(*sort_keys, col(entry).alias("_entry"))))["_entry"]
 
 
-def nest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], entry: Column, name: str) -> DataFrame:
+def nest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], entry: ColumnOrName, name: str
+) -> DataFrame:
     """One row per group of ``keys``, holding its ordered entries in the array ``name``."""
     return rows.groupBy(*keys).agg(ordered_list(order, entry).alias(name))
 
@@ -27,16 +30,30 @@ def page_number(page_size: int) -> Column:
     return F.floor((F.col("ordinal") - 1) / page_size).cast("int") + 1
 
 
+def nest_long(rows: DataFrame, key: str, order: Sequence[str], entry: Column, name: str) -> DataFrame:
+    """Like ``nest``, for lists of any length: many tasks sort and gather their pages, and one only concatenates."""
+    numbered = with_ordinal(rows.select(key, *order, entry.alias(name)), [key], [*order, name])
+    pages = nest(numbered.withColumn("page", page_number(ENTRIES_PER_PAGE)), [key, "page"], ["ordinal"], name, name)
+    return pages.groupBy(key).agg(F.flatten(ordered_list(["page"], name)).alias(name))
+
+
 def json_list_pages(rows: DataFrame, key: str, entry: Column, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
-    """Serialise rows that carry an ``ordinal`` to ``(key, page, entries)``, the inside of a JSON array.
+    """Serialise rows that carry an ``ordinal`` to ``(key, page, size, entries)``, the inside of a JSON array.
 
     Entries become text before they are grouped and no group exceeds ``page_size``, so a long list is
     serialised and sorted by many tasks.
     """
     texts = rows.select(key, "ordinal", page_number(page_size).alias("page"), to_document(entry).alias("_text"))
-    return texts.groupBy(key, "page").agg(F.array_join(ordered_list(["ordinal"], "_text"), ",").alias("entries"))
+    entries = F.array_join(ordered_list(["ordinal"], "_text"), ",")
+    return texts.groupBy(key, "page").agg(*named(size=F.count("*"), entries=entries))
 
 
 def joined_pages(pages: DataFrame, key: str) -> DataFrame:
-    """Concatenate the pages of each list to ``(key, entries)``, for consumers that need it as one value."""
-    return pages.groupBy(key).agg(F.array_join(ordered_list(["page"], "entries"), ",").alias("entries"))
+    """Concatenate the pages of each list to ``(key, size, entries)``, for consumers that need it as one value."""
+    entries = F.array_join(ordered_list(["page"], "entries"), ",")
+    return pages.groupBy(key).agg(*named(size=F.sum("size"), entries=entries))
+
+
+def json_array(entries: ColumnOrName) -> Column:
+    """The JSON array with these serialised entries; null gives an empty one."""
+    return F.concat_ws("", F.lit("["), entries, F.lit("]"))

@@ -10,13 +10,15 @@ from chartloom.extracts import chart_lists, histories
 from chartloom.extracts.encounters import ENCOUNTERS
 from chartloom.extracts.patients import PATIENTS
 from chartloom.extracts.resource import Resource
+from chartloom.extracts.shapes import labelled_line
 from chartloom.functions.columns import project
 from chartloom.functions.json_values import json_object, to_document
 from chartloom.functions.text import as_text
 from chartloom.operators.joins import Keys
+from chartloom.operators.nesting import ENTRIES_PER_PAGE, joined_pages
 from chartloom.sources.sinks import write_lines
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder
+from chartloom.sources.storage import output_folder, stage
 
 HISTORY_RESOURCES = {
     "medical": chart_lists.MEDICAL_HISTORY,
@@ -50,12 +52,12 @@ def history_payloads(
     folder = output_folder(spark, output, "history_payloads")
 
     def deliver(name: str, resource: Resource) -> DataFrame:
-        lines = resource.documents.lines(resource.table(snapshot, patient=patient), page_size)
-        stored = write_lines(lines, f"{folder}/{name}")
-        columns = {"resource": F.lit(name), "patientid": _leading_id()}
-        if page_size:
-            columns["page"] = F.regexp_extract("line", r'"page":([0-9]+)', 1).cast("int")
-        return project(stored, **columns, payload=F.regexp_extract("line", r'(?s)"payload":(.*)\}\z', 1))
+        envelope, table = resource.documents, resource.table(snapshot, patient=patient)
+        # Only pages are stored in between, so no step but the last concatenation ever holds a whole list.
+        pages = stage(envelope.pages(table, page_size or ENTRIES_PER_PAGE))
+        lists, labels = (pages, "patientId page") if page_size else (joined_pages(pages, "patientid"), "patientId")
+        write_lines(lists.select(labelled_line(labels, envelope.filled())), f"{folder}/{name}")
+        return project(lists.withColumn("resource", F.lit(name)), "resource", labels.lower(), payload=envelope.filled())
 
     return reduce(DataFrame.union, run_together(spark, [partial(deliver, *pair) for pair in HISTORY_RESOURCES.items()]))
 
@@ -83,5 +85,9 @@ def encounter_payloads(
 
 
 def patient_payloads(spark: SparkSession, source: SnapshotOrFolder, **options) -> DataFrame:
-    """Every patient's whole API document as JSON text, with policies, preferences and the responsible party."""
-    return PATIENTS.documents(PATIENTS.table(open_snapshot(spark, source), **options)).toDF("patientid", "payload")
+    """Every patient's API document as JSON text, with policies, preferences and the responsible party.
+
+    One row per ``patientid`` and ``page``, from 1. Further pages repeat the document with the next policies.
+    """
+    table = PATIENTS.table(open_snapshot(spark, source), **options)
+    return PATIENTS.documents(table).withColumnRenamed("recordid", "patientid")

@@ -1,15 +1,18 @@
 """Hand-computed cases for the resources, their keys and their documents. All people and findings are made up."""
 
 import json
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 
 from chartloom import Snapshot, read_table
 from chartloom.extracts.registry import RESOURCES
 from chartloom.jobs import JOBS
+from chartloom.operators.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES
 from tests.awkward_data import awkward_rows
-from tests.support import assert_same_records, at, json_lines, physical_plan, records, values
+from tests.support import assert_same_records, at, json_lines, physical_plan, records, settings, values
 
 VISIT = {"encounterid": 1, "patientid": 7, "encdate": at("2026-06-01"), "deleteflag": 0}
 PATIENT = {"uid": 7, "usertype": "patient", "ulname": "Example", "ufname": "Pat", "dob": "7/2/1990", "sex": "Female"}
@@ -141,8 +144,10 @@ def test_a_facility_without_a_delete_flag_counts_only_where_null_is_live(extract
 
 
 def test_a_patient_document_omits_what_the_patient_lacks(documents):
-    settings = [{"id": 1, "appointments": 0}, None, {"id": 2, "appointments": 1}]
-    (document,) = documents("patient_extract", {"users": [{**PATIENT, "zip": "01234", "voiceconfig": settings}]})
+    entries = [{"id": 1, "appointments": 0}, None, {"id": 2, "appointments": 1}]
+    (line,) = documents("patient_extract", {"users": [{**PATIENT, "zip": "01234", "voiceconfig": entries}]})
+    document = line.pop("payload")
+    assert line == {"patientId": 7, "page": 1}
     assert (document["patientId"], document["birthDate"], document["zip"]) == (7, "07/02/1990", 1234)
     assert "insurances" not in document
     preferences = document["preferences"]
@@ -154,9 +159,10 @@ def test_a_patient_document_omits_what_the_patient_lacks(documents):
 def test_policies_beyond_one_page_continue_in_further_documents_of_the_same_patient(spark, snapshot_of):
     policies = [{"id": n, "pid": 7, "insid": 1, "seqno": -n, "deleteflag": 0} for n in range(1, 6)]
     folder = snapshot_of(users=[PATIENT], insurance=[{"id": 1}], insurancedetail=policies)
-    pages = [json.loads(row.payload) for row in JOBS["patient_payloads"](spark, folder, page_size=2).collect()]
-    listed = {page.get("page"): [policy["ptInsId"] for policy in page["insurances"]] for page in pages}
-    assert listed == {None: [5, 4], 2: [3, 2], 3: [1]}
+    pages = {row.page: json.loads(row.payload) for row in JOBS["patient_payloads"](spark, folder, page_size=2).collect()}
+    listed = {page: [policy["ptInsId"] for policy in document.pop("insurances")] for page, document in pages.items()}
+    assert listed == {1: [5, 4], 2: [3, 2], 3: [1]}
+    assert pages[1] == pages[2] == pages[3]
     assert values(JOBS["patient_extract"](spark, folder, page_size=2), "patientid") == [(7,)]
 
 
@@ -272,10 +278,40 @@ def test_a_key_reaches_the_scans_of_the_record_and_of_its_children(given):
         assert all("EqualTo(encounterid,42)" in scan for scan in scans if table in scan)
 
 
+@pytest.mark.parametrize("name", ["medication_extract", "lab_report_extract", "encounter_extract"])
+def test_a_single_key_filters_every_scan_of_a_large_table(given, name):
+    resource = RESOURCES[name]
+    (key,) = values(resource.extract(given), resource.key)[40]
+    plan = physical_plan(resource.extract(given, **resource.choosing(resource.key, key)))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "lookups.parquet" not in line]
+    assert scans and all(re.search(r"(EqualTo|In)\(\w*id,|rtrim\(rxorderno\S+ None\)\) = ", scan) for scan in scans)
+
+
+def test_a_hot_order_keeps_every_combination_in_order(spark, extract):
+    texts = [f"{number:03}" for number in range(120)]
+    rows = LAB | dict.fromkeys(
+        ["labdatadetail", "labdatadetailrefrange"], [{"reportid": 9, "propid": 11, "propvalue": text} for text in texts]
+    )
+    with settings(spark, {SMALL_INPUT_BYTES: 0, HOT_GROUP_ROWS: 1000}):
+        (report,) = extract("lab_report_extract", rows).collect()
+    assert [(entry.testvalue, entry.refrange) for entry in report.details] == [("", ""), *product(texts, texts)]
+
+
+def test_slot_pages_are_the_same_alone_and_among_all(spark, snapshot_of, tmp_path):
+    folder = snapshot_of(schedule_rules=[rule(), rule(userid=6), rule(userid=None)], enc=[booking(8, 24)])
+    pages = values(JOBS["slot_payloads"](spark, folder, page_size=3, **MAY), "doctorid page payload")
+    assert [(*page[:2], len(json.loads(page[2]))) for page in pages] == [(5, 1, 3), (5, 2, 1), (6, 1, 3), (6, 2, 1)]
+    JOBS["slot_payloads"](spark, folder, str(tmp_path), page=2, page_size=3, doctor=5, **MAY)
+    (slot,) = json.loads(pages[1][2])
+    assert json_lines(tmp_path / "slot_payloads") == [{"doctorId": 5, "page": 2, "payload": [slot]}]
+    shown = [slot[member] for member in "start encounterId totalVisit free newPt patId slotStatus".split()]
+    assert shown == ["2026-05-24 09:00:00", "ENC-8", 1, 0, "N", "", "PARTIAL"] and "facilityId" not in slot
+
+
 def test_a_long_list_can_be_delivered_in_pages_without_loss(given):
     resource = RESOURCES["medical_history_extract"]
     table = resource.table(given)
-    whole = {patient: json.loads(payload)[0]["histories"] for patient, payload in resource.documents(table).collect()}
+    whole = {row.recordid: json.loads(row.payload)[0]["histories"] for row in resource.documents(table).collect()}
     paged: dict[int, list] = {}
     lines = [json.loads(line) for (line,) in resource.documents.lines(table, page_size=2).collect()]
     for line in sorted(lines, key=lambda line: line["page"]):
