@@ -7,50 +7,72 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.concurrency import run_together
-from chartloom.extracts.appointments import APPOINTMENTS
-from chartloom.extracts.coverage import COVERAGE
-from chartloom.extracts.histories import SURGICAL_HISTORY
-from chartloom.extracts.patients import PATIENTS
+from chartloom.extracts.registry import RESOURCES
 from chartloom.extracts.resource import Resource
-from chartloom.operators.json_tree import by_position, json_leaves
+from chartloom.extracts.slots import CALENDARS
+from chartloom.functions.columns import named, project
+from chartloom.functions.json_values import member, value_text
+from chartloom.operators.joins import restrict
+from chartloom.operators.json_tree import json_leaves
+from chartloom.operators.nesting import ENTRIES_PER_PAGE
+from chartloom.operators.sequencing import with_ordinal
 from chartloom.payloads.captures import current_payloads
 from chartloom.quality.comparison import match_rates, with_outcome
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, stage
 
-# For each kind of capture: the resource that exports it, and that resource's argument for choosing records.
-CAPTURED_RESOURCES: Mapping[str, tuple[Resource, str]] = {
-    "patient": (PATIENTS, "patient"),
-    "coverage": (COVERAGE, "policy"),
-    "appointment": (APPOINTMENTS, "encounter"),
-    "surgical": (SURGICAL_HISTORY, "patient"),
+# For each kind of capture, like "lab_report" or "surgical", the resource that exports it.
+CAPTURED_RESOURCES: Mapping[str, Resource] = {
+    **{name.removesuffix("_extract").removesuffix("_history"): resource for name, resource in RESOURCES.items()},
+    "slot": CALENDARS,
 }
 
 # Members that identify an element of a list, whose order the API does not fix.
-_IDENTIFYING_MEMBERS = ("ptInsId", "surgicalDate", "surgicalReason")
+_IDENTIFYING_MEMBERS = "ptInsId surgicalDate surgicalReason drug socialName itemValue AsmtId parentIdItemId".split()
+
+_LEAF = ["resource", "recordid", "jsonpath"]
+_SIDES = ("our", "their")
 
 
 def _by_identity(element: Column, position: Column) -> Column:
-    """Label a list element by a hash of its identifying members, or by its position if it has none."""
-    parts = [F.try_variant_get(element, f"$.{name}", "string") for name in _IDENTIFYING_MEMBERS]
-    return F.when(F.coalesce(*parts).isNotNull(), F.hex(F.xxhash64(*parts))).otherwise(by_position(element, position))
+    """Label a list element by a hash of its identifying members, or else by its position in the whole list."""
+    parts = [value_text(member(element, f"$.{name}")) for name in _IDENTIFYING_MEMBERS]
+    position += F.when(F.col("jsonpath") == F.col("listpath"), F.col("skipped")).otherwise(0)
+    return F.when(F.coalesce(*parts).isNotNull(), F.hex(F.xxhash64(*parts))).otherwise(position.cast("string"))
+
+
+def _leaves(documents: DataFrame, side: str) -> DataFrame:
+    """The non-null leaves of one side. A later page contributes only its part of the list."""
+    if "skipped" not in documents.columns:
+        documents = documents.withColumns({"listpath": F.lit("$"), "skipped": F.lit(0)})
+    found = json_leaves(documents, ["resource", "recordid", "listpath", "skipped"], "payload", _by_identity)
+    counted = found.where("jsontype <> 'null' AND (skipped = 0 OR startswith(jsonpath, listpath || '['))")
+    return project(counted, *_LEAF, "jsontype leafvalue", side=F.lit(side))
 
 
 def reconcile(exported: DataFrame, captured: DataFrame) -> DataFrame:
     """Compare two sets of ``(resource, recordid, payload)`` documents leaf by leaf.
 
-    Returns one row per record and leaf on either side, with its ``jsonpath`` (``[]`` for any list element),
-    both types and values, and the ``outcome``. List elements are paired by their identifying members where
-    they have some, else by position.
+    Returns one row per pair of leaves and per leaf without a partner, with its ``jsonpath`` (``[]`` for any list
+    element), both types and values, and the ``outcome``. List elements are paired by their identifying members where
+    they have some, else by position. Where a path repeats, equal leaves pair off first, and no leaf counts twice.
+
+    A document that is one page of several also has ``listpath``, and how many entries there it ``skipped``.
     """
-    record = ["resource", "recordid"]
+    counts = named(**{side: F.count_if(F.col("side") == side).cast("int") for side in _SIDES})
+    leaves = _leaves(exported, "our").union(_leaves(captured, "their"))
+    values = stage(leaves.groupBy(*_LEAF, "jsontype", "leafvalue").agg(*counts))
 
-    def leaves(documents: DataFrame, side: str) -> DataFrame:
-        found = json_leaves(documents, record, "payload", _by_identity).where("jsontype <> 'null'")
-        return found.withColumnsRenamed({"jsontype": f"{side}_type", "leafvalue": f"{side}_value"})
+    def repeated(times: Column, *sides: str) -> DataFrame:
+        shown = {f"{side}_type": "jsontype" for side in sides} | {f"{side}_value": "leafvalue" for side in sides}
+        return project(values.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))), *_LEAF, **shown)
 
-    pairs = leaves(exported, "our").join(leaves(captured, "their"), [*record, "jsonpath"], "full")
+    paired = F.least(*_SIDES)
+    ours, theirs = (
+        with_ordinal(repeated(F.col(side) - paired, side), _LEAF, [f"{side}_type", f"{side}_value"]) for side in _SIDES
+    )
+    pairs = repeated(paired, *_SIDES).unionByName(ours.join(theirs, [*_LEAF, "ordinal"], "full").drop("ordinal"))
     return with_outcome(pairs.withColumn("jsonpath", F.regexp_replace("jsonpath", r"\[[0-9A-F]+\]", "[]")))
 
 
@@ -58,21 +80,28 @@ def reconcile_all_resources(
     spark: SparkSession,
     source: SnapshotOrFolder,
     output: str | None = None,
-    resources: Mapping[str, tuple[Resource, str]] = CAPTURED_RESOURCES,
+    resources: Mapping[str, Resource] = CAPTURED_RESOURCES,
+    page_size: int = ENTRIES_PER_PAGE,
 ) -> DataFrame:
     """Export the document of every captured record, compare it with the capture and return match rates per path.
 
-    Writes ``leaves`` (each comparison, with both values), ``records`` (outcomes per record) and ``paths``.
+    Writes ``leaves`` (each comparison, with both values), ``records`` (outcomes per record) and ``paths``. Long
+    lists are exported in pages of ``page_size``, which does not affect the result.
     """
     snapshot = open_snapshot(spark, source)
     captured = stage(current_payloads(snapshot, *resources).select("resource", "recordid", "payload"))
 
     def export(name: str) -> DataFrame:
-        resource, key = resources[name]
-        table = resource.table(snapshot, **{key: captured.where(F.col("resource") == name).select("recordid")})
-        return stage(resource.documents(table).withColumn("resource", F.lit(name)))
-
-    exported = reduce(DataFrame.union, run_together(spark, [partial(export, name) for name in resources]))
+        resource, records = resources[name], captured.where(F.col("resource") == name).select("recordid")
+        shape = resource.documents
+        options = resource.choosing(shape.record, records) | resource.accepted(page_size=page_size)
+        pages = restrict(shape(resource.table(snapshot, **options), page_size), "recordid", records)
+        place = {"listpath": F.lit(shape.list_path), "skipped": (F.col("page") - 1) * page_size}
+        return stage(project(pages, "recordid payload", resource=F.lit(name), **place))
+
+    kinds = [name for (name,) in captured.select("resource").distinct().collect()]
+    exports = run_together(spark, [partial(export, name) for name in kinds])
+    exported = reduce(DataFrame.union, exports) if exports else captured
     folder = output_folder(spark, output, "reconcile_all_resources")
     leaves = write_table(reconcile(exported, captured), f"{folder}/leaves")
     _, paths = run_together(

@@ -15,7 +15,7 @@ from chartloom.extracts.patients import PATIENTS
 from chartloom.extracts.slots import SLOTS
 from chartloom.functions.columns import project
 from chartloom.functions.dates import NOT_RECORDED, NOT_YET
-from chartloom.functions.json_values import json_object, json_type, member
+from chartloom.functions.json_values import json_object, json_type, member, value_text
 from chartloom.payloads.captures import current_captures
 from chartloom.quality.field_rules import ALL_RULES, DATE_FORMATS, FORMATS, US_DATE, WATCHED_RULES, FieldRule
 from chartloom.sources.sinks import write_table
@@ -67,9 +67,8 @@ def _report(tallies: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Sum ``(rule, verdict, count)`` rows. Every rule gets a line, with its ``resource``, ``field`` and ``path``."""
     every_rule = tallies.sparkSession.range(len(rules), numPartitions=1).selectExpr("int(id) AS rule")
     sums = [F.expr(f"sum(if(verdict = {code}, count, 0)) AS {name}") for code, name in enumerate(_VERDICTS)]
-    labels = {
-        name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("resource", "field", "path")
-    }
+    names = ("resource", "field", "path", "required")
+    labels = {name: F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in names}
     return tallies.unionByName(every_rule, allowMissingColumns=True).groupBy("rule").agg(*sums).withColumns(labels)
 
 
@@ -91,9 +90,7 @@ def catalog_violations(
     ]
     capture = "resource recordid captureid capturedat"
     values = captures.withColumn("field", F.explode(F.array(*fields))).where("field IS NOT NULL")
-    read = project(
-        values, capture, "field.rule", found=json_type("field.value"), text=F.col("field.value").try_cast("string")
-    )
+    read = project(values, capture, "field.rule", found=json_type("field.value"), text=value_text("field.value"))
 
     def verdict(rule: FieldRule) -> str:
         accepted = ", ".join(map(_quoted, rule.accepted_types))
@@ -130,8 +127,11 @@ def _member_of(holder: str, kind: T.DataType, path: str) -> tuple[str, T.DataTyp
 
 def _member_verdict(rule: FieldRule, holder: str, kind: T.DataType, path: str) -> str:
     value, value_kind = _member_of(holder, kind, path)
-    is_mistyped = _json_type_of(value_kind) not in rule.accepted_types
-    return _verdict_sql(rule, f"string({value})", f"{value} IS NULL", str(is_mistyped))
+    found = _quoted(_json_type_of(value_kind))
+    if isinstance(value_kind, T.VariantType):
+        found = f"if(schema_of_variant({value}) = 'BIGINT', 'integer', 'string')"
+    is_mistyped = f"{found} NOT IN ({', '.join(map(_quoted, rule.accepted_types))})"
+    return _verdict_sql(rule, f"string({value})", f"{value} IS NULL", is_mistyped)
 
 
 def document_verdicts(documents: DataFrame, resource: str, rules: Sequence[FieldRule]) -> DataFrame:
@@ -170,7 +170,7 @@ def catalog_check_all_fields(
 ) -> DataFrame:
     """Validate the documents of the six catalogued resources against their whole catalogs, before delivery.
 
-    One row per resource and ``path``; a field ``passes`` if no value is mistyped or bad.
+    One row per resource and ``path``; a field ``passes`` if no value is mistyped or bad, nor absent if ``required``.
     """
     snapshot = open_snapshot(spark, source)
 
@@ -181,4 +181,5 @@ def catalog_check_all_fields(
 
     checks = [partial(check, name) for name in dict.fromkeys(rule.resource for rule in rules)]
     report = _report(reduce(DataFrame.union, run_together(spark, checks)), rules)
-    return project(report, "resource path", *_VERDICTS, passes=F.expr("wrong_type + bad_value = 0"))
+    passes = F.expr("wrong_type + bad_value + if(required, absent, 0) = 0")
+    return project(report, "resource path required", *_VERDICTS, passes=passes)

@@ -38,6 +38,7 @@ class FieldRule:
     codes: Sequence[str] | None = None
     low: int | None = None
     high: int | None = None
+    required: bool = False
 
     def __post_init__(self) -> None:
         if self.format is not None and self.format not in FORMATS:
@@ -59,8 +60,24 @@ def rules_from_json(text: str) -> list[FieldRule]:
     return [FieldRule(**entry) for entry in json.loads(text)]
 
 
+# Per object, the fields without which a consumer can neither identify nor place a record.
+_REQUIRED = {
+    ("patient", "$"): "accountNo patientId firstName lastName birthDate",
+    ("patient", "$.insurances[]"): "id ptInsId active",
+    ("appointment", "$"): "encId encdata",
+    ("appointment", "$.encdata"): "encounterId patientId date",
+    ("coverage", "$.InsuranceDetail"): "id patientId insuranceId",
+    ("location", "$"): "id name",
+    ("practitioner", "$"): "id fullname",
+    ("slot", "$.Encounter"): "doctorId start end",
+    ("slot", "$.WorkHour"): "resourceId start end free",
+}
+
+
 def _section(resource: str, parent: str, *groups: tuple[dict, str]) -> list[FieldRule]:
-    return [FieldRule(resource, parent, field, **kind) for kind, fields in groups for field in fields.split()]
+    required = _REQUIRED.get((resource, parent), "").split()
+    fields = ((field, kind) for kind, names in groups for field in names.split())
+    return [FieldRule(resource, parent, field, required=field in required, **kind) for field, kind in fields]
 
 
 def _one_of(*codes: str) -> dict:

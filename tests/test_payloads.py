@@ -4,11 +4,14 @@ import json
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from chartloom import Snapshot, read_table
 from chartloom.extracts.registry import RESOURCES
-from chartloom.payloads.captures import payload_file_ingest, payload_ingest
+from chartloom.payloads.captures import QUARANTINE_OVERSIZED, payload_file_ingest, payload_ingest
 from chartloom.payloads.documents import encounter_payloads, history_payloads
+from chartloom.payloads.replies import request_replies
+from chartloom.payloads.structure import payload_flatten
 from chartloom.quality.audits import orphan_audit
 from chartloom.quality.document_diff import CAPTURED_RESOURCES, reconcile, reconcile_all_resources
 from chartloom.quality.field_checks import catalog_check_all_fields, catalog_violations
@@ -16,7 +19,7 @@ from chartloom.quality.field_rules import ALL_RULES, rules_from_json
 from chartloom.quality.reconciliation import coverage_reconciliation
 from chartloom.sources.payload_files import RECORD_COLUMNS
 from tests.awkward_data import awkward_rows
-from tests.support import at, json_lines, table_of, values
+from tests.support import at, json_lines, settings, table_of, values
 
 
 def capture(number: int, payload: object, resource: str = "patient", record: int | None = 7) -> dict:
@@ -39,6 +42,7 @@ def test_broken_captures_are_quarantined_once_and_never_displace_a_sound_one(spa
 
 def test_a_folder_of_files_is_ingested_like_the_table(spark, tmp_path):
     files = {"patient/7-a.json": '{\n  "v": 1\n}', "patient/7-b.json": '{\n  "v": 2\n}\n', "coverage/4.json": "<html>"}
+    files["medication/5 copy.json"] = ""
     for age, (name, text) in enumerate(files.items()):
         path = tmp_path / "saved" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -47,6 +51,7 @@ def test_a_folder_of_files_is_ingested_like_the_table(spark, tmp_path):
     summary = payload_file_ingest(spark, str(tmp_path / "saved"), str(tmp_path / "out"))
     assert values(summary, "resource recordid captures rejected payload") == [
         ("coverage", 4, 1, 1, None),
+        ("medication", 5, 1, 1, None),
         ("patient", 7, 2, 0, files["patient/7-b.json"]),
     ]
 
@@ -96,16 +101,111 @@ def test_list_elements_are_paired_by_their_identity(spark):
     ]
 
 
+def test_a_repeated_element_matches_only_as_often_as_we_have_it(spark):
+    def operations(*sides: str):
+        entries = [{"surgicalReason": "Example repair", "side": side} for side in sides]
+        return table_of(spark, "resource string, recordid bigint, payload string", [("surgical", 7, json.dumps(entries))])
+
+    assert values(reconcile(operations("right", "upper"), operations("left", "right", "right")), "jsonpath outcome") == [
+        ("$[].side", "match"),
+        ("$[].side", "missing"),
+        ("$[].side", "value_mismatch"),
+        ("$[].surgicalReason", "match"),
+        ("$[].surgicalReason", "match"),
+        ("$[].surgicalReason", "missing"),
+    ]
+
+
+def test_paged_patients_and_further_resources_reconcile(spark, snapshot_of):
+    captures = [
+        capture(1, {"firstName": "Pat", "insurances": [{"ptInsId": 3}, {"ptInsId": 1}, {"ptInsId": 9}]}),
+        capture(2, {"encounterId": "1"}, "encounter", 1),
+        capture(3, {"medName": "Otherol"}, "medication", 20),
+        capture(4, {"LabDataJSON": {"encounterId": 1}}, "lab_report", 30),
+        capture(5, [{"drug": "B"}, {"drug": "A"}], "allergy"),
+    ]
+    folder = snapshot_of(
+        users=[{"uid": 7, "usertype": "patient", "ufname": "Pat"}],
+        insurance=[{"id": 1}],
+        insurancedetail=[{"id": number, "pid": 7, "insid": 1, "deleteflag": 0} for number in (1, 2, 3)],
+        enc=[{"encounterid": 1, "patientid": 7}],
+        oldrxmain=[{"oldrxid": 20, "medicinename": "Examplol"}],
+        labdata=[{"reportid": 30, "encounterid": 1}],
+        allergies=[{"patientid": 7, "name": name} for name in "AB"],
+        api_payloads=captures,
+    )
+    rates = reconcile_all_resources(spark, folder, page_size=1)
+    sent = rates.where("matches + value_mismatches + type_mismatches + missing > 0 OR jsonpath = '$.page'")
+    assert values(sent, "resource jsonpath matches value_mismatches type_mismatches missing extra") == [
+        ("allergy", "$[].drug", 2, 0, 0, 0, 0),
+        ("encounter", "$.encounterId", 1, 0, 0, 0, 0),
+        ("lab_report", "$.LabDataJSON.encounterId", 0, 0, 1, 0, 0),
+        ("medication", "$.medName", 0, 1, 0, 0, 0),
+        ("patient", "$.firstName", 1, 0, 0, 0, 0),
+        ("patient", "$.insurances[].ptInsId", 2, 0, 0, 1, 1),
+    ]
+
+
+def test_numbers_keep_their_type_and_every_digit(spark, snapshot_of):
+    expected = {
+        "1e400": ("number", "1" + "0" * 400),
+        "1e-400": ("number", "0." + "0" * 399 + "1"),
+        "9007199254740993e0": ("number", "9007199254740993"),
+        "-" + "1234567890" * 4: ("integer", "-" + "1234567890" * 4),
+        "12345678901234567890123.0": ("number", "12345678901234567890123"),
+        "-0.0250E+2": ("number", "-2.5"),
+        '"a \\" 1e5"': ("string", 'a " 1e5'),
+        "20": ("integer", "20"),
+    }
+    leaves = payload_flatten(spark, snapshot_of(api_payloads=[capture(1, f"[{', '.join(expected)}]", "surgical")]))
+    assert [leaf[1:] for leaf in values(leaves, "jsonpath jsontype leafvalue")] == list(expected.values())
+
+
+def test_json_beyond_the_parser_is_never_called_broken(spark, snapshot_of, tmp_path):
+    valid = [{"a": "x" * 21_000_000}, '{"a":' * 1001 + "1" + "}" * 1001, {"n" * 60_000: 1}, f'{{"a": {"7" * 1500}}}']
+    folder = snapshot_of(api_payloads=[capture(*numbered) for numbered in enumerate([*valid, '{"a":' * 1001])])
+    with pytest.raises(PySparkException, match="Capture . may be valid JSON"):
+        payload_ingest(spark, folder)
+    with settings(spark, {QUARANTINE_OVERSIZED: True}):
+        payload_ingest(spark, folder, str(tmp_path))
+    quarantine = read_table(spark, f"{tmp_path}/payload_ingest/quarantine")
+    assert values(quarantine, "captureid reason") == [*enumerate(["oversized"] * 4 + ["not_json"])]
+
+
+def test_any_table_of_requests_is_answered(spark, snapshot_of, tmp_path):
+    folder = snapshot_of(
+        enc=[{"encounterid": 1, "patientid": 7}],
+        surgicalhistory=[{"encounterid": 1, "name": name} for name in "BA"],
+        edi_facilities=[{"id": 3, "name": "Annex", "deleteflag": 0}, {"id": 4, "name": "Main", "deleteflag": 0}],
+    )
+    asked = [("surgical_history_extract", 7)] * 2 + [("surgical_history_extract", 404), ("location_extract", 4)]
+    replies = request_replies(spark, folder, str(tmp_path), table_of(spark, "resource string, recordid int", asked))
+    assert values(replies, "recordid requests row_count") == [(4, 1, 1), (7, 2, 2), (404, 1, 0)]
+    written = {line["recordId"]: line["payload"] for line in json_lines(tmp_path / "request_replies")}
+    assert (written[4][0]["ordinal"], [row["surgicalreason"] for row in written[7]], written[404]) == (2, ["A", "B"], [])
+
+
+def test_chart_numbers_are_integers_and_required_fields_must_be_there(spark, snapshot_of):
+    users = [{"uid": uid, "usertype": "patient", "controlno": text} for uid, text in enumerate(["12", "012", "A7", None])]
+    folder = snapshot_of(users=users, enc=[{"encounterid": uid, "patientid": uid} for uid in range(4)])
+    rules = [rule for rule in ALL_RULES if rule.path in ("$.encdata.ControlNo", "$.encdata.date", "$.encdata.Dx")]
+    assert values(catalog_check_all_fields(spark, folder, rules), "path absent wrong_type valid passes") == [
+        ("$.encdata.ControlNo", 1, 2, 1, False),
+        ("$.encdata.Dx", 4, 0, 0, True),
+        ("$.encdata.date", 4, 0, 0, False),
+    ]
+
+
 def test_our_own_documents_sent_back_as_captures_reconcile_and_get_the_same_verdicts(spark, snapshot_of, tmp_path):
     rows = awkward_rows(3)
     snapshot = Snapshot.from_folder(spark, snapshot_of(**rows))
     exported = [
         (payload, name, record)
-        for name, (resource, _) in CAPTURED_RESOURCES.items()
-        for record, payload in resource.documents(resource.table(snapshot)).collect()
+        for name, resource in CAPTURED_RESOURCES.items()
+        for record, _, payload in resource.documents(resource.table(snapshot)).collect()
     ]
     folder = snapshot_of(**rows | {"api_payloads": [capture(number, *sent) for number, sent in enumerate(exported)]})
-    rates = reconcile_all_resources(spark, folder, str(tmp_path))
+    rates = reconcile_all_resources(spark, folder, str(tmp_path), page_size=3)
     assert values(rates.select("resource", "match_rate").distinct(), "resource match_rate") == [
         (name, 1.0) for name in sorted(CAPTURED_RESOURCES)
     ]
