@@ -10,7 +10,7 @@ from chartloom.defaults import HISTORY_CUTOFF
 from chartloom.extracts.histories import social_answers
 from chartloom.functions.columns import first_case, holds, project
 from chartloom.functions.dates import before_day
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import lookup, reused
 from chartloom.operators.picks import latest_per_key
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
@@ -29,24 +29,31 @@ def answer_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, StructType.fromDDL(_COLUMNS), _KEY)
 
 
-def merge_answers(table: KeyedTable, answers: DataFrame, batch: int | None = None) -> None:
+def _newest(answers: DataFrame) -> DataFrame:
+    return latest_per_key(answers.where("itemid IS NOT NULL"), _KEY, _RECENCY, _RECENCY)
+
+
+def merge_answers(table: KeyedTable, answers: DataFrame) -> None:
     """Store those of ``answers`` that are newer than the stored one, so batches may repeat or come out of order."""
-    newest = latest_per_key(answers.where("itemid IS NOT NULL"), _KEY, _RECENCY, _RECENCY)
-    compared = lookup(newest, table.read(), _KEY, _KEY, stored=F.struct(*_RECENCY))
-    newer = compared.where(~holds(F.struct(*_RECENCY) <= F.col("stored")))
-    table.upsert(newer, table.next_batch() if batch is None else batch)
+    compared = lookup(_newest(answers), table.read(), _KEY, _KEY, stored=F.struct(*_RECENCY))
+    table.upsert(compared.where(~holds(F.struct(*_RECENCY) <= F.col("stored"))), table.next_batch())
 
 
 def social_history_merge(
     spark: SparkSession, source: SnapshotOrFolder, output: str | None = None, cutoff: date = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Load the answers given before ``cutoff``, merge in the later ones, and report what that did to each row."""
+    """Merge the answers given before ``cutoff`` into the stored table, then the later ones, and return the table.
+
+    Each row is set beside the newest answer from before ``cutoff``. A later run with the same ``output`` merges
+    whatever is newer than what is stored.
+    """
     answers = social_answers(open_snapshot(spark, source))
     table = answer_table(spark, output_folder(spark, output, "social_history_merge"))
     is_recent = holds(~before_day("encdate", cutoff))
-    merge_answers(table, answers.where(~is_recent), batch=0)
-    merge_answers(table, answers.where(is_recent), batch=1)
-    changes = lookup(table.read(through_batch=1), table.read(through_batch=0), _KEY, _KEY, previousvalue="socialvalue")
+    earlier = reused(_newest(answers.where(~is_recent)))
+    merge_answers(table, earlier)
+    merge_answers(table, answers.where(is_recent))
+    changes = lookup(table.read(), earlier, _KEY, _KEY, previousvalue="socialvalue")
     previous = F.col("previousvalue")
     outcome = first_case([(previous.isNull(), "insert"), (previous != F.col("socialvalue"), "update")], "unchanged")
     return project(changes, "patientid itemid encounterid socialvalue previousvalue", outcome=outcome)

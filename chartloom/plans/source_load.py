@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from chartloom.concurrency import run_together
 from chartloom.functions.columns import first_case, holds, project
 from chartloom.functions.records import is_live, is_set
 from chartloom.sources.schemas import DATABASE_TABLES, TABLES, Table
-from chartloom.sources.sinks import read_table, write_table
+from chartloom.sources.sinks import publish, read_table, write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder
+from chartloom.sources.storage import Scratch, is_folder, output_folder
 
-_UNDECLARED = "undeclared"
+_UNDECLARED, _QUARANTINE = "undeclared", "quarantine"
 
 
 def _quarantine_reason(table: Table) -> Column:
@@ -29,9 +30,8 @@ def _quarantine_reason(table: Table) -> Column:
     return first_case(own_rules, unless_set(table.owner)) if own_rules else unless_set(table.owner)
 
 
-def _store(rows: DataFrame, path: str, table: str, source: str | None, loaded: bool) -> DataFrame:
-    """Write rows and return what the report counts of each stored one. Without a ``source``, ``src`` names it."""
-    stored = write_table(rows, path, partition_by=["src"] if loaded and source is None else [])
+def _counted(stored: DataFrame, table: str, source: str | None, loaded: bool) -> DataFrame:
+    """What the report counts of each stored row. Without a ``source``, ``src`` names it."""
     return project(
         stored,
         tablename=F.lit(table),
@@ -41,27 +41,38 @@ def _store(rows: DataFrame, path: str, table: str, source: str | None, loaded: b
     )
 
 
-def _writes(snapshot: Snapshot, name: str, folder: str) -> list[Callable[[], DataFrame]]:
-    """The writes that one input table needs. Each reads only its own source's columns."""
-    table = TABLES[name]
-    present = {column.lower() for column in snapshot.stored(name).columns}
-    rows = snapshot.stored(name).withColumn("quarantine_reason", _quarantine_reason(table))
-    accepted = rows.where("quarantine_reason IS NULL").drop("quarantine_reason")
-    tables = f"{folder}/tables/{name}"
-    writes = []
-    if table.owner:
-        rejected = rows.where("quarantine_reason IS NOT NULL")
-        writes.append(
-            partial(_store, rejected, f"{folder}/quarantine/{name}", name, None if table.sources else name, False)
-        )
-    if not table.sources:
-        return [partial(_store, accepted, tables, name, name, True), *writes]
-    for source in table.sources:
-        own = accepted.where(F.col("src") == source).selectExpr(*[c for c in table.columns_of(source) if c in present])
-        writes.append(partial(_store, own, f"{tables}/{source}", name, source, True))
-    # A source that the schemas do not know yet keeps all columns, so nothing is lost.
-    unknown = accepted.where(~holds(F.col("src").isin(*table.sources)))
-    return [*writes, partial(_store, unknown, f"{tables}/{_UNDECLARED}", name, None, True)]
+def _divide(snapshot: Snapshot, name: str, folder: str, scratch: Scratch) -> list[Callable[[], DataFrame]]:
+    """Read one input table once, into a part per destination, and return the steps that publish these parts."""
+    spark, table, raw, parts = snapshot.spark, TABLES[name], snapshot.stored(name), scratch.new_path()
+    src = F.when(F.col("src").isin(*table.sources), F.col("src")).otherwise(_UNDECLARED) if table.sources else name
+    destination = F.when(_quarantine_reason(table).isNotNull(), _QUARANTINE).otherwise(src)
+    raw.withColumn("destination", destination).write.partitionBy("destination").parquet(parts)
+    tables, present = f"{folder}/tables/{name}", {column.lower() for column in raw.columns}
+
+    def part(which: str) -> DataFrame:
+        path = f"{parts}/destination={which}"
+        return spark.read.schema(raw.schema).parquet(*[path] * is_folder(spark, path))
+
+    def quarantine() -> DataFrame:
+        rejected = part(_QUARANTINE).withColumn("quarantine_reason", _quarantine_reason(table))
+        stored = write_table(rejected, f"{folder}/quarantine/{name}")
+        return _counted(stored, name, None if table.sources else name, False)
+
+    def whole() -> DataFrame:
+        path = f"{parts}/destination={name}"
+        publish(spark, tables, partial(scratch.keep, path) if is_folder(spark, path) else part(name).write.parquet)
+        return _counted(read_table(spark, tables, raw.schema), name, name, True)
+
+    def narrowed(source: str) -> DataFrame:
+        own = part(source).select(*[column for column in table.columns_of(source) if column in present])
+        return _counted(write_table(own, f"{tables}/{source}"), name, source, True)
+
+    def undeclared() -> DataFrame:
+        # A source that the schemas do not know yet keeps all columns, so nothing is lost.
+        return _counted(write_table(part(_UNDECLARED), f"{tables}/{_UNDECLARED}", ["src"]), name, None, True)
+
+    steps = [*(partial(narrowed, source) for source in table.sources), undeclared] if table.sources else [whole]
+    return [*steps, quarantine] if table.owner else steps
 
 
 def source_load(spark: SparkSession, source: SnapshotOrFolder, output: str | None = None) -> DataFrame:
@@ -73,7 +84,9 @@ def source_load(spark: SparkSession, source: SnapshotOrFolder, output: str | Non
     snapshot = open_snapshot(spark, source)
     run_together(spark, [partial(snapshot.stored, name) for name in DATABASE_TABLES])
     folder = output_folder(spark, output, "source_load")
-    stored = run_together(spark, (write for name in DATABASE_TABLES for write in _writes(snapshot, name, folder)))
+    with Scratch(spark, under=folder) as scratch:
+        steps = run_together(spark, [partial(_divide, snapshot, name, folder, scratch) for name in DATABASE_TABLES])
+        stored = run_together(spark, chain.from_iterable(steps))
     return (
         reduce(DataFrame.union, stored)
         .groupBy("tablename", "sourcename")

@@ -5,17 +5,31 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartloom import Snapshot, current_version, read_table
 from chartloom.extracts.chart_lists import ALLERGIES
 from chartloom.extracts.registry import RESOURCES
+from chartloom.payloads.captures import payload_ingest
 from chartloom.plans.bulk_export import bulk_export
+from chartloom.plans.change_feed import FEED_RESOURCES, apply_changes, change_feed
 from chartloom.plans.cohort_export import export_charts
-from chartloom.plans.social_merge import answer_table, merge_answers
+from chartloom.plans.social_merge import answer_table, merge_answers, social_history_merge
 from chartloom.plans.source_load import loaded_snapshot, source_load
 from chartloom.sources.schemas import DATABASE_TABLES, SchemaError
 from chartloom.sql_specs import sql_specs
-from tests.support import assert_same_records, at, json_lines, physical_plan, records, sql_records, table_of, values
+from tests.awkward_data import awkward_rows
+from tests.support import (
+    assert_same_records,
+    at,
+    json_lines,
+    physical_plan,
+    records,
+    sql_records,
+    table_of,
+    values,
+    write_snapshot,
+)
 
 
 def test_a_load_splits_sources_sets_ownerless_rows_aside_and_can_be_repeated(spark, snapshot_of, tmp_path):
@@ -75,9 +89,36 @@ def test_a_stopped_export_skips_finished_resources_and_redoes_the_rest(spark, da
     assert kept and not version(stopped) and not version(tmp_path / "bulk_export" / "manifest")
 
     assert export() == [(name, len(sql_records(data_dir / "sf0.001", specs[name]))) for name in names]
-    slots = version(stopped)
+    assert version(finished) == kept
     export(end=date(2026, 5, 1))
-    assert version(finished) == kept and version(stopped) != slots
+    assert version(finished) != kept
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_an_export_of_changed_files_starts_anew(spark, tmp_path, monkeypatch, stopped):
+    def export(policies: int) -> list[tuple]:
+        folder = write_snapshot(tmp_path / "in", {"insurancedetail": [{"id": number} for number in range(policies)]})
+        return values(bulk_export(spark, folder, f"{tmp_path}/out", resources=["coverage_extract"]), "row_count")
+
+    with monkeypatch.context() as patch:
+        if stopped:
+            patch.setattr("chartloom.plans.bulk_export.write_table", lambda unwritten_manifest, _: unwritten_manifest)
+        assert export(1) == [(1,)]
+    assert export(3) == [(3,)]
+
+
+@pytest.mark.parametrize(("job", "tables"), [(source_load, DATABASE_TABLES), (payload_ingest, ["api_payloads"])])
+def test_loads_read_each_raw_table_once(spark, data_dir, tmp_path, monkeypatch, job, tables):
+    read, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        read.extend(writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    read += job(spark, data_dir / "sf0.001", str(tmp_path)).inputFiles()
+    assert sorted(Path(file).stem for file in read if "sf0.001" in file) == sorted(tables)
+    assert not list(tmp_path.rglob("_scratch*"))
 
 
 def test_an_export_refuses_unknown_resources(spark, data_dir):
@@ -101,3 +142,37 @@ def test_merged_answers_never_go_back_in_time_and_repeats_change_nothing(spark,
     for batch in (newer, older, older):
         merge_answers(table, batch)
     assert values(table.read(), "itemid socialvalue") == [(1, "No"), (2, "Walks")]
+
+
+def test_a_second_merge_takes_newer_answers(spark, tmp_path):
+    def merged(*answers: str) -> list[tuple]:
+        visits = [{"encounterid": n, "patientid": 7, "encdate": at(f"{2025 + n}-06-01")} for n in range(len(answers))]
+        given = [{"encounterid": n, "itemid": 4, "propid": 83, "notes": text} for n, text in enumerate(answers)]
+        folder = write_snapshot(tmp_path / "in", {"enc": visits, "social": given})
+        return values(social_history_merge(spark, folder, f"{tmp_path}/out"), "socialvalue previousvalue outcome")
+
+    assert merged("Daily") == [("Daily", "Daily", "unchanged")]
+    assert merged("Daily", "Never") == [("Never", "Daily", "update")]
+
+
+def test_a_feed_names_only_delivered_changes(spark, snapshot_of):
+    visits = [{"encounterid": number, "generalnotes": "a", "roomno": "1"} for number in range(1, 6)]
+    changes = [{"deleteflag": 1}, {"generalnotes": "A ", "patientid": 7}, {"roomno": "2"}, {}, {}]
+    earlier, later = snapshot_of(enc=visits[:4]), snapshot_of(enc=[a | b for a, b in zip(visits, changes)])
+    assert values(change_feed(spark, later, earlier, resources=["encounter_extract"]), "recordid operation changed_columns") == [
+        (1, "delete", []),
+        (2, "update", ["notes", "patientid"]),
+        (5, "insert", []),
+    ]
+    with pytest.raises(ValueError, match="lists: allergy_extract"):
+        change_feed(spark, later, earlier, resources=["allergy_extract"])
+
+
+def test_applying_a_feed_gives_the_later_extract(spark, snapshot_of, tmp_path):
+    rows = awkward_rows(6)
+    earlier, later = (snapshot_of(**{name: some[cut] for name, some in rows.items()}) for cut in (slice(9, None), slice(-9)))
+    change_feed(spark, later, earlier, str(tmp_path))
+    for name in FEED_RESOURCES:
+        extract = RESOURCES[name].extract(Snapshot.from_folder(spark, earlier))
+        updated = apply_changes(extract, read_table(spark, f"{tmp_path}/change_feed/{name}"))
+        assert_same_records(records(updated), sql_records(later, sql_specs()[name]))
