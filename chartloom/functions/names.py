@@ -29,6 +29,11 @@ def appointment_name() -> Column:
     return F.concat_ws(", ", surname, or_empty("ufname"), or_empty("uminitial"))
 
 
+def suffixed_name() -> Column:
+    """``L[ S], F[, M]`` with a missing part left empty."""
+    return F.concat(or_empty("ulname"), piece(" ", "suffix"), F.lit(", "), or_empty("ufname"), piece(", ", "uminitial"))
+
+
 def schedule_name() -> Column:
     """``L[ S], F[, M]`` with every part trimmed."""
     last, first, middle, suffix = (F.trim(or_empty(part)) for part in NAME_COLUMNS)

@@ -3,19 +3,25 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.extracts.patients import ETHNICITY_LABELS, service_location, street_address
-from chartloom.functions.columns import ColumnOrName, holds, named
-from chartloom.functions.json_values import member, value_if
+from chartloom.extracts.patients import ETHNICITY_LABELS, insurances, service_location, street_address, with_providers
+from chartloom.functions.columns import ColumnOrName, first_case, holds, named, project
+from chartloom.functions.json_values import elements, json_object, member, value_if
+from chartloom.functions.names import credentialed_name, suffixed_name
 from chartloom.functions.numbers import or_zero
 from chartloom.functions.records import is_patient
-from chartloom.functions.text import as_text, decode
-from chartloom.operators.joins import lookup_required
-from chartloom.operators.pivot import total_rows
+from chartloom.functions.text import as_text, decode, or_empty
+from chartloom.operators.joins import lookup, lookup_required, reused
+from chartloom.operators.picks import first_per_key
+from chartloom.operators.pivot import count_outcomes, total_rows
 from chartloom.payloads.captures import current_captures
-from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
+from chartloom.sources.sinks import write_table
+from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
+from chartloom.sources.storage import output_folder
+
+_TRIAL_OUTCOMES = ("both", "fixed", "broken", "neither", "unverified")
 
 
 @dataclass(frozen=True)
@@ -73,3 +79,71 @@ def mapping_comparison(spark: SparkSession, source: SnapshotOrFolder) -> DataFra
     ]
     captured = lookup_required(current_captures(snapshot, "patient"), patients, "recordid", "uid", stored)
     return compare_mappings(captured, trials)
+
+
+def _side_by_side(field: str, jsontype: str, current: ColumnOrName, proposed: ColumnOrName, sent: str) -> Column:
+    """Both mappings of a field, beside its value in the API's object ``sent``."""
+    return json_object(
+        field=F.lit(field),
+        currentvalue=as_text(current),
+        proposedvalue=as_text(proposed),
+        apivalue=value_if(member(sent, f"$.{field}"), jsontype),
+    )
+
+
+def _patient_trials(snapshot: Snapshot, captured: DataFrame) -> DataFrame:
+    people = with_providers(
+        snapshot["users"].where(is_patient()),
+        snapshot,
+        json_object(current="printname", proposed="printname"),
+        json_object(current=suffixed_name(), proposed=credentialed_name()),
+    )
+    trials = [
+        ("ethnicity", "string", "ethnicity", decode("ethnicity", ETHNICITY_LABELS)),
+        ("primaryServiceLocation", "integer", or_zero("pmcid"), "primaryservicelocation"),
+        ("needsTranslator", "integer", or_zero("btranslator"), "btranslator"),
+        ("primaryCareProvider", "string", as_text("primarycareprovider.current", ", "), "primarycareprovider.proposed"),
+        *[
+            (role, "string", as_text(f"{role}.current", ", "), or_empty(f"{role}.proposed"))
+            for role in ("referringProvider", "renderingProvider")
+        ],
+    ]
+    compared = F.inline(F.array(*[_side_by_side(*trial, "document") for trial in trials]))
+    return lookup(people, captured, "uid", "recordid", "document").select(F.col("uid").alias("recordid"), compared)
+
+
+def _policy_trials(snapshot: Snapshot, captured: DataFrame) -> DataFrame:
+    listed = captured.select("recordid", F.posexplode(elements(member("document", "$.insurances"))).alias("at", "entry"))
+    listed = listed.withColumn("policyid", value_if(member("entry", "$.ptInsId"), "integer").try_cast("bigint"))
+    policy = ["recordid", "policyid"]
+    primaries = lookup(
+        insurances(snapshot).where("seqno = 1"),
+        first_per_key(listed, policy, ["at"], ["entry"]),
+        ["patientid", "ptinsid"],
+        policy,
+        "entry",
+    )
+    compared = _side_by_side("feeScheduleName", "string", "feeschedulename", "name", "entry")
+    return project(primaries, recordid="ptinsid", compared=compared).select("recordid", "compared.*")
+
+
+def patient_mapping_trial(spark: SparkSession, source: SnapshotOrFolder, output: str | None = None) -> DataFrame:
+    """Set the current and the proposed value of seven disputed fields beside the API's, for every patient.
+
+    One row per ``field`` and patient, or primary policy for the fee schedule's name. The ``outcome`` says which of
+    the two values the API sent: both, neither, only the proposed one ("fixed") or only the current one ("broken").
+    It is "unverified" without a captured value of the right type. Writes the ``trials`` and a ``report`` of counts.
+    """
+    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "patient_mapping_trial")
+    captured = reused(current_captures(snapshot, "patient").select("recordid", "document"))
+    was_right, is_right = (holds(F.col(value) == F.col("apivalue")) for value in ("currentvalue", "proposedvalue"))
+    cases = (was_right & is_right, is_right, was_right, F.isnotnull("apivalue"), F.lit(True))
+    trials = project(
+        _patient_trials(snapshot, captured).union(_policy_trials(snapshot, captured)),
+        "field recordid currentvalue proposedvalue apivalue",
+        outcome=first_case(zip(cases, _TRIAL_OUTCOMES, strict=True)),
+    )
+    trials = write_table(trials, f"{folder}/trials")
+    report = count_outcomes(trials, ["field"], "outcome", {outcome: outcome for outcome in _TRIAL_OUTCOMES})
+    write_table(report, f"{folder}/report")
+    return trials
