@@ -80,7 +80,8 @@ def _place_in_blocks(entries: DataFrame, followers: DataFrame) -> DataFrame:
 
 def _candidate_blocks(placed: DataFrame) -> DataFrame:
     """The pairs of blocks, ``light`` and ``heavy``, that share enough keys and are not yet known to be connected."""
-    postings = placed.select("block", "size", "matches", F.inline(F.arrays_zip("keys", "reaches")).alias("key", "reach"))
+    posting = F.inline(F.arrays_zip("keys", "reaches")).alias("key", "reach")
+    postings = placed.select("block", "size", "matches", posting)
     group = F.struct("block.weight", "block.leader")
     lists = postings.groupBy("key").agg(
         F.min("size").alias("smallest"),

@@ -74,7 +74,8 @@ def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
 
     tasks = shuffle_partitions(files)
     paths = files.select("path").dropna().distinct().repartition(tasks, "path")
-    return map_partitions(paths, divide, "path string, first long, file_tokens long").repartition(tasks, "path", "first")
+    blocks = map_partitions(paths, divide, "path string, first long, file_tokens long")
+    return blocks.repartition(tasks, "path", "first")
 
 
 def count_tokens(

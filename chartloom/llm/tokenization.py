@@ -47,8 +47,9 @@ class Encoder:
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         reserved = "".join(token["content"] for token in added).encode()
         self._by_words = (
-            (splitter.get("type"), splitter.get("add_prefix_space"), settings["normalizer"]) == ("ByteLevel", False, None)
+            splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
+            and not (splitter["add_prefix_space"] or settings["normalizer"])
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
             and b" " not in reserved
         )

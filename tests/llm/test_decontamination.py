@@ -32,7 +32,10 @@ def findings(text, items, window):
 def test_the_automaton_tracks_the_longest_match(items, text, longest):
     found = [length for _, length in SuffixAutomaton(map(str.encode, items)).matches(text.encode(), longest)]
     expected = [
-        max(size for size in range(min(end, longest or end) + 1) if any(text[end - size : end] in i for i in [*items, ""]))
+        max(
+            size
+            for size in range(min(end, longest or end) + 1) if any(text[end - size : end] in i for i in [*items, ""])
+        )
         for end in range(1, len(text) + 1)
     ]
     assert found == expected

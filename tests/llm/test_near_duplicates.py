@@ -51,7 +51,9 @@ def test_prefixes_grow_only_while_further_lists_are_cheap():
 def test_components_equal_brute_force(spark, texts, small_blocks, percent):
     result = similarity_components(documents(spark, texts, odd_rows=True), percent=percent)
     lowest = lowest_reachable(texts, links(texts, percent))
-    assert by_id(result, "n_shingles", "component_id") == {key: (len(shingles(texts[key])), lowest[key]) for key in texts}
+    assert by_id(result, "n_shingles", "component_id") == {
+        key: (len(shingles(texts[key])), lowest[key]) for key in texts
+    }
 
 
 def test_pairs_hold_every_link_between_different_sets(spark, texts, small_blocks):
@@ -92,7 +94,9 @@ def test_bands_find_the_true_components(spark, texts, small_blocks):
 def test_likeness_estimates_the_similarity(spark):
     pairs = [(prose(1, 300), edited(prose(1, 300), edits, edits)) for edits in range(0, 100, 5)]
     pairs += [(prose(1, 50_000), edited(prose(1, 50_000), 1, 2000)), (prose(1, 9), prose(2, 9)), ("a", None)]
-    rows = spark.createDataFrame([(None, *pair) for pair in [*pairs, (None, " ")]], "count int, text string, other string")
+    rows = spark.createDataFrame(
+        [(None, *pair) for pair in [*pairs, (None, " ")]], "count int, text string, other string"
+    )
     *found, both_empty = fingerprint(rows, "text", "other").select(likeness("text", "other")).collect()
     true = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     assert [row[0] for row in found] == pytest.approx(true, abs=0.15)

@@ -15,7 +15,9 @@ def test_unseen_good_documents_stay_and_junk_goes(spark, data_dir):
 
 
 def test_top_k_is_exact_and_proportional_to_the_weights(spark):
-    weighted = spark.range(60_000).select(F.col("id").alias("doc_id"), F.log(F.col("id") % 2 * 3 + 1).alias("log_weight"))
+    weighted = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.log(F.col("id") % 2 * 3 + 1).alias("log_weight")
+    )
     drawn = gumbel_top_k(weighted, 2000)
     chosen = {row.doc_id for row in drawn.where("selected").collect()}
     assert chosen == {row.doc_id for row in drawn.orderBy(F.desc("key")).take(2000)}

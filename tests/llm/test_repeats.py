@@ -10,7 +10,8 @@ from chartloom.llm.repeats import remove_repeats, sample_splitters
 from chartloom.llm.suffixes import LEAD_BYTES, multikey_quicksort, repeated_windows
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, repeated_spans
 
-STRETCHES = st.lists(st.sampled_from([b"\0" * 17, b"ab" * 9, b"\xff", b" ", bytes(range(40))]), max_size=12).map(b"".join)
+PARTS = st.sampled_from([b"\0" * 17, b"ab" * 9, b"\xff", b" ", bytes(range(40))])
+STRETCHES = st.lists(PARTS, max_size=12).map(b"".join)
 
 
 @settings(deadline=None, database=None)
