@@ -121,7 +121,9 @@ def slots(
     return empty_for_null(zero_text_for_null(fields, "pos deptid"), keep=("starttime", "endtime", "resources"))
 
 
-def calendars(snapshot: Snapshot, doctor: Keys = None, offset: int = 0, limit: int | None = None, **options) -> DataFrame:
+def calendars(
+    snapshot: Snapshot, doctor: Keys = None, offset: int = 0, limit: int | None = None, **options
+) -> DataFrame:
     """Each provider's ``slots`` with their ``ordinal`` on the scheduling screen, or a stretch of them."""
     known = slots(snapshot, doctor, **options).where("doctorid IS NOT NULL")
     order = ["slotdate", "starttime", "visittype", "endtime", "totalvisits", "rulefacilityid"]

@@ -106,7 +106,8 @@ def _match_keys(population: int, needed_bits: float) -> Column:
 def _candidates(records: DataFrame, policies: DataFrame, population: int, needed_bits: float) -> DataFrame:
     """Pairs ``(a, b)``, lower id first: all different profiles that share a key, and each copy with its oldest."""
     held = policies.groupBy("uid").agg(F.bit_xor(F.xxhash64("policy")).alias("policies"))
-    records = lookup(records, held, "uid", "uid", "policies").withColumn("all", F.struct(*_AGREEMENT, "sex", "policies"))
+    records = lookup(records, held, "uid", "uid", "policies")
+    records = records.withColumn("all", F.struct(*_AGREEMENT, "sex", "policies"))
     oldest = records.groupBy("all").agg(F.min("uid").alias("oldest"))
     records = stage(lookup_unique(records, oldest, "all", "all", "oldest").drop("all"))
     keyed = project(records.where("uid = oldest"), "uid", key=F.explode(_match_keys(population, needed_bits)))

@@ -13,7 +13,7 @@ from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import Scratch, output_folder
 
-# A session setting: whether a capture that is too large or too deep to be judged is set aside. If not, it stops the job.
+# A session setting: whether a capture too large or too deep to be judged is set aside. If not, it stops the job.
 QUARANTINE_OVERSIZED = "spark.chartloom.quarantineOversizedJson"
 
 

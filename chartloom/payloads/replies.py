@@ -76,7 +76,9 @@ def request_replies(
     answers = run_together(spark, [partial(_replies, resource, snapshot, asked, as_of) for resource in resources])
     nothing = asked.limit(0).selectExpr("*", "0L AS size", "'' AS entries")
     replies = project(
-        reduce(DataFrame.union, answers, nothing), *asked.columns, row_count=or_zero("size"), reply=json_array("entries")
+        reduce(
+            DataFrame.union, answers, nothing
+        ), *asked.columns, row_count=or_zero("size"), reply=json_array("entries")
     )
     lines = replies.select(labelled_line("resource recordId", "reply"))
     write_lines(lines, output_folder(spark, output, "request_replies"))

@@ -113,7 +113,8 @@ def _patient_trials(snapshot: Snapshot, captured: DataFrame) -> DataFrame:
 
 
 def _policy_trials(snapshot: Snapshot, captured: DataFrame) -> DataFrame:
-    listed = captured.select("recordid", F.posexplode(elements(member("document", "$.insurances"))).alias("at", "entry"))
+    entries = elements(member("document", "$.insurances"))
+    listed = captured.select("recordid", F.posexplode(entries).alias("at", "entry"))
     listed = listed.withColumn("policyid", value_if(member("entry", "$.ptInsId"), "integer").try_cast("bigint"))
     policy = ["recordid", "policyid"]
     primaries = lookup(

@@ -71,8 +71,8 @@ class Snapshot:
     def narrowed(self, **frames: DataFrame) -> Snapshot:
         """This snapshot with some tables replaced by the part of them that a job is known to need."""
         other = copy(self)
-        unaffected = {name: rows for name, rows in self._declared.copy().items() if TABLE_OF_SOURCE.get(name) not in frames}
-        other._declared = unaffected | frames
+        known = list(self._declared.items())
+        other._declared = {name: rows for name, rows in known if TABLE_OF_SOURCE.get(name) not in frames} | frames
         return other
 
     def only(self, keys: Keys, /, **columns: str) -> Snapshot:

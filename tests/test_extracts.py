@@ -159,7 +159,9 @@ def test_a_patient_document_omits_what_the_patient_lacks(documents):
 def test_policies_beyond_one_page_continue_in_further_documents_of_the_same_patient(spark, snapshot_of):
     policies = [{"id": n, "pid": 7, "insid": 1, "seqno": -n, "deleteflag": 0} for n in range(1, 6)]
     folder = snapshot_of(users=[PATIENT], insurance=[{"id": 1}], insurancedetail=policies)
-    pages = {row.page: json.loads(row.payload) for row in JOBS["patient_payloads"](spark, folder, page_size=2).collect()}
+    pages = {
+        row.page: json.loads(row.payload) for row in JOBS["patient_payloads"](spark, folder, page_size=2).collect()
+    }
     listed = {page: [policy["ptInsId"] for policy in document.pop("insurances")] for page, document in pages.items()}
     assert listed == {1: [5, 4], 2: [3, 2], 3: [1]}
     assert pages[1] == pages[2] == pages[3]

@@ -126,7 +126,9 @@ def test_match_keys_find_every_pair_that_scoring_all_pairs_does(spark, snapshot_
     ]
     births = ["1/2/1950", "3/4/1961", None, "5/6/1972"]
     namesakes = [{"ufname": "Quillon", "ulname": "Vexley", "dob": born} for born in births]
-    users = [{"uid": uid, "usertype": "patient", **row} for uid, row in enumerate([*people, *namesakes, *[people[0]] * 5])]
+    users = [
+        {"uid": uid, "usertype": "patient", **row} for uid, row in enumerate([*people, *namesakes, *[people[0]] * 5])
+    ]
     snapshot = Snapshot.from_folder(spark, snapshot_of(users=users))
     every_pair = table_of(spark, "a bigint, b bigint", list(combinations(range(len(users)), 2)))
     profiles = linkage._with_rarity(linkage._profiles(snapshot))

@@ -104,9 +104,12 @@ def test_list_elements_are_paired_by_their_identity(spark):
 def test_a_repeated_element_matches_only_as_often_as_we_have_it(spark):
     def operations(*sides: str):
         entries = [{"surgicalReason": "Example repair", "side": side} for side in sides]
-        return table_of(spark, "resource string, recordid bigint, payload string", [("surgical", 7, json.dumps(entries))])
+        return table_of(
+            spark, "resource string, recordid bigint, payload string", [("surgical", 7, json.dumps(entries))]
+        )
 
-    assert values(reconcile(operations("right", "upper"), operations("left", "right", "right")), "jsonpath outcome") == [
+    compared = reconcile(operations("right", "upper"), operations("left", "right", "right"))
+    assert values(compared, "jsonpath outcome") == [
         ("$[].side", "match"),
         ("$[].side", "missing"),
         ("$[].side", "value_mismatch"),
@@ -182,11 +185,14 @@ def test_any_table_of_requests_is_answered(spark, snapshot_of, tmp_path):
     replies = request_replies(spark, folder, str(tmp_path), table_of(spark, "resource string, recordid int", asked))
     assert values(replies, "recordid requests row_count") == [(4, 1, 1), (7, 2, 2), (404, 1, 0)]
     written = {line["recordId"]: line["payload"] for line in json_lines(tmp_path / "request_replies")}
-    assert (written[4][0]["ordinal"], [row["surgicalreason"] for row in written[7]], written[404]) == (2, ["A", "B"], [])
+    assert [row["surgicalreason"] for row in written[7]] == ["A", "B"]
+    assert (written[4][0]["ordinal"], written[404]) == (2, [])
 
 
 def test_chart_numbers_are_integers_and_required_fields_must_be_there(spark, snapshot_of):
-    users = [{"uid": uid, "usertype": "patient", "controlno": text} for uid, text in enumerate(["12", "012", "A7", None])]
+    users = [
+        {"uid": uid, "usertype": "patient", "controlno": text} for uid, text in enumerate(["12", "012", "A7", None])
+    ]
     folder = snapshot_of(users=users, enc=[{"encounterid": uid, "patientid": uid} for uid in range(4)])
     rules = [rule for rule in ALL_RULES if rule.path in ("$.encdata.ControlNo", "$.encdata.date", "$.encdata.Dx")]
     assert values(catalog_check_all_fields(spark, folder, rules), "path absent wrong_type valid passes") == [

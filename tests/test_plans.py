@@ -159,7 +159,8 @@ def test_a_feed_names_only_delivered_changes(spark, snapshot_of):
     visits = [{"encounterid": number, "generalnotes": "a", "roomno": "1"} for number in range(1, 6)]
     changes = [{"deleteflag": 1}, {"generalnotes": "A ", "patientid": 7}, {"roomno": "2"}, {}, {}]
     earlier, later = snapshot_of(enc=visits[:4]), snapshot_of(enc=[a | b for a, b in zip(visits, changes)])
-    assert values(change_feed(spark, later, earlier, resources=["encounter_extract"]), "recordid operation changed_columns") == [
+    feed = change_feed(spark, later, earlier, resources=["encounter_extract"])
+    assert values(feed, "recordid operation changed_columns") == [
         (1, "delete", []),
         (2, "update", ["notes", "patientid"]),
         (5, "insert", []),
@@ -170,7 +171,9 @@ def test_a_feed_names_only_delivered_changes(spark, snapshot_of):
 
 def test_applying_a_feed_gives_the_later_extract(spark, snapshot_of, tmp_path):
     rows = awkward_rows(6)
-    earlier, later = (snapshot_of(**{name: some[cut] for name, some in rows.items()}) for cut in (slice(9, None), slice(-9)))
+    earlier, later = (
+        snapshot_of(**{name: some[cut] for name, some in rows.items()}) for cut in (slice(9, None), slice(-9))
+    )
     change_feed(spark, later, earlier, str(tmp_path))
     for name in FEED_RESOURCES:
         extract = RESOURCES[name].extract(Snapshot.from_folder(spark, earlier))
