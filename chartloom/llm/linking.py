@@ -187,7 +187,10 @@ def with_components(
     """Add to ``members`` the ``component_id`` that ``all_links`` would give their representatives."""
     followers = scratch.stage(_compare_with_leaders(_choose_leaders(entries), sets, percent))
     to_leaders = project(followers.where("linked AND doc_id <> leader"), a="doc_id", b="leader")
-    others = _links_between_blocks(scratch, entries, followers, sets, percent, spanning=True)
+    # A large group may have several leaders. Where these are connected, their followers count as one group too.
+    rooted = lookup(followers, scratch.stage(components(to_leaders)), "doc_id", "node", "component")
+    joined = F.when(F.col("linked"), F.coalesce("component", "leader")).otherwise(F.col("leader"))
+    others = _links_between_blocks(scratch, entries, rooted.withColumn("leader", joined), sets, percent, spanning=True)
     lowest = stage(components(scratch.stage(to_leaders.union(others))))
     found = lookup(members, lowest, "representative", "node", "component")
     return found.withColumn("component_id", F.coalesce("component", "representative")).drop("component")
