@@ -201,8 +201,9 @@ def _sort_bucket(rows: pa.Table, splitters: np.ndarray, length: int) -> pa.Table
 def _repeated_spans(docs: DataFrame, length: int, spacing: int | None) -> DataFrame:
     """Byte spans, possibly overlapping, that together cover every repeated window."""
     shared = docs.sparkSession.sparkContext.broadcast(sample_splitters(docs, length, spacing))
+    # Which copies are merged depends on the order of the rows, so a task that runs again must see the same order.
     runs = map_partitions(
-        docs.join(_lone_anchors(docs, length), "doc_id", "left"),
+        docs.join(_lone_anchors(docs, length), "doc_id", "left").sortWithinPartitions("doc_id"),
         lambda chunks: _distribute(chunks, shared.value, length),
         f"bucket int, {_SPANS}, text binary",
         chunk_bytes=4 << 20,
