@@ -1,5 +1,4 @@
 import random
-import re
 
 import pytest
 from hypothesis import given, settings
@@ -7,26 +6,11 @@ from hypothesis import strategies as st
 
 from chartloom.llm.automaton import SuffixAutomaton
 from chartloom.llm.decontamination import decontaminate
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, findings, prose
 
 ITEMS = "item_id long, text string"
 
 
-def words_of(text):
-    return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
-
-
-def findings(text, items, window):
-    words, hit, found = words_of(text), set(), set()
-    for item_id, item in ((item_id, words_of(item)) for item_id, item in items if words_of(item)):
-        size = min(window, len(item))
-        windows = {item[at : at + size] for at in range(len(item) - size + 1)}
-        for at in (at for at in range(len(words)) if words[at : at + size] in windows):
-            hit.update(range(at, at + size))
-            found.add("" if item_id is None else str(item_id))
-    return len(words), len(hit), sorted(found)
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=30), st.none() | st.integers(1, 4))
 def test_the_automaton_tracks_the_longest_match(items, text, longest):

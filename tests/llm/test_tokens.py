@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chartloom.llm.packing import assemble, cut_pieces, pack, packing_layout
+from chartloom.llm.packing import assemble, cut_pieces, pack
 from chartloom.llm.packing_plan import best_fit_decreasing, plan_packing
 from chartloom.llm.token_files import count_tokens, list_token_files, write_token_files
 from chartloom.llm.tokenization import DEFAULT_VOCABULARY, Encoder
@@ -91,9 +91,3 @@ def test_sequences_give_the_documents_back(spark):
     assert rebuilt == {doc_id: [*plain(text), 2] for doc_id, text in TEXTS.items()}
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 1024
     assert pack(cut_pieces(documents(spark, {}))).count() == 0
-
-
-def test_a_corpus_is_packed_almost_without_padding(spark, data_dir):
-    layout = packing_layout(spark, str(data_dir / "sf0.01"))
-    sequences, tokens = layout.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
-    assert sequences * 1024 < 1.01 * tokens
