@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from chartloom.llm.runtime import Columns, map_partitions
 from chartloom.operators.graphs import connected_components
 
-# So many links take 16 MB, and are joined up faster than one round of distributed contraction starts.
+# So many links take 16 MB, and one task joins them up in less time than a step of distributed contraction needs.
 LINKS_PER_TASK = 1 << 20
 
 
