@@ -83,7 +83,7 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_a_cluster_must_name_one(
 
     assert shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster({}))
+        Snapshot.from_frames(cluster({}), {})
 
 
 def test_an_iteration_keeps_only_its_latest_state(spark):
