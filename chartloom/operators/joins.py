@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, col, project
-from chartloom.operators.sizing import hot_groups, is_small, may_hold_hot_group
+from chartloom.operators.sizing import hot_groups, is_small, may_hold_hot_group, shuffle_partitions
 from chartloom.sources.storage import stage
 
 JoinKey = ColumnOrName | Sequence[ColumnOrName]
@@ -78,6 +78,25 @@ def lookup_unique(
     return lookup_summary(rows.where(~is_hot), table, key, table_key, *kept, **computed).unionByName(in_place)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: Sequence[int], hot_right: Sequence[int] = ()
+) -> DataFrame:
+    """An inner join in which the rows of each side's ``hot_groups`` are dealt out over all shuffle partitions.
+
+    The other side's rows with such a key go to every one of those tiles.
+    """
+    sides, tiles, count = [left, right], [], shuffle_partitions(left)
+    for own, hot in enumerate((hot_left, hot_right)):
+        if hot:
+            tiles.append(f"_tile{own}")
+            spread_over = F.when(F.xxhash64(*keys).isin(list(hot)), count).otherwise(1)
+            # The partition that a row is in tells repeated rows apart, and is the same when a task runs again.
+            draw = F.xxhash64(F.spark_partition_id(), *sides[own].columns)
+            sides[own] = sides[own].withColumn(tiles[-1], F.pmod(draw, spread_over).cast("int"))
+            sides[1 - own] = sides[1 - own].withColumn(tiles[-1], F.explode(F.sequence(F.lit(0), spread_over - 1)))
+    return sides[0].join(sides[1], [*keys, *tiles]).drop(*tiles)
+
+
 def unpartitioned(key: ColumnOrName) -> Column:
     """The same value as ``key``, in a form that Spark does not recognise as a table's partitioning.
 

@@ -7,7 +7,8 @@ from chartloom.analytics.lab_results import ABNORMAL_FLAGS, CRITICAL_FLAGS
 from chartloom.functions.columns import project
 from chartloom.functions.records import first_set, live
 from chartloom.functions.text import as_code, or_empty
-from chartloom.operators.joins import lookup_required
+from chartloom.operators.joins import lookup_required, lookup_unique
+from chartloom.operators.sizing import broadcast_if_small
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, stage
 from chartloom.streaming.boards import caught_up
@@ -40,7 +41,9 @@ def stream_abnormal_results(
     orders = stage(addressees(snapshot))
 
     def address(new: DataFrame) -> DataFrame:
-        return new.join(orders, "reportid").withColumn("critical", F.col("flag").isin(*CRITICAL_FLAGS))
+        needed = orders.join(broadcast_if_small(new.select("reportid").distinct()), "reportid", "left_semi")
+        alerts = lookup_unique(new, needed, "reportid", "reportid", "patientid doctorid", known=F.lit(True))
+        return alerts.where("known").drop("known").withColumn("critical", F.col("flag").isin(*CRITICAL_FLAGS))
 
     # No alert ever changes, so each batch's folder of the stored table holds exactly its new alerts.
     return caught_up(found, found.columns, folder, address)

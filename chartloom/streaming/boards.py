@@ -33,11 +33,12 @@ def board(
 ) -> tuple[KeyedTable, DataStreamWriter]:
     """The stored table under ``folder``, and the writer that keeps it equal to a streaming ``aggregate``.
 
-    Joins with tables at rest belong in ``enrich``. It runs as a batch job on the rows that a batch changed, whose
-    size is known by then: they are broadcast if they are few, and otherwise hot keys are split.
+    Joins with tables at rest belong in ``enrich``. It runs as a batch job on the stored rows that a batch changed, so
+    it can check their size and look for hot keys.
     """
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{folder}/board", (enrich(aggregate) if enrich else aggregate).schema, keys)
+    no_rows = spark.read.schema(aggregate.schema).parquet()
+    table = KeyedTable(spark, f"{folder}/board", (enrich(no_rows) if enrich else no_rows).schema, keys)
 
     def store(changed: DataFrame, batch: int) -> None:
         if batch < table.next_batch():
@@ -45,7 +46,7 @@ def board(
             changed.write.format("noop").mode("append").save()
             return
         with Scratch(spark) as scratch:
-            table.upsert(enrich(broadcast_if_small(scratch.stage(changed))) if enrich else changed, batch)
+            table.upsert(enrich(scratch.stage(changed)) if enrich else changed, batch)
 
     return table, updating(aggregate, folder, store)
 
@@ -77,7 +78,7 @@ def booking_loads(encounters: DataFrame, start: date, end: date) -> DataFrame:
 def slot_occupancy(scheduled: DataFrame, loads: DataFrame) -> DataFrame:
     """The loads that fall on a ``scheduled`` opening, with its capacity and state."""
     return project(
-        loads.join(scheduled, OPENING).withColumn("starttime", clock_of_second("startsecond")),
+        broadcast_if_small(loads).join(scheduled, OPENING).withColumn("starttime", clock_of_second("startsecond")),
         "doctorid slotdate starttime visittype capacity bookedcount first_encounterid",
         slotstatus=occupancy("bookedcount", "capacity"),
     )

@@ -13,7 +13,7 @@ from chartloom.operators import sequencing
 from chartloom.operators.cooccurrence import pair_counts
 from chartloom.operators.graphs import ancestor_paths, chain_origins, connected_components, page_rank
 from chartloom.operators.intervals import expand_weekly, merge_intervals, with_days_inside, with_events_inside
-from chartloom.operators.joins import lookup, lookup_summary, lookup_unique, referenced, restrict
+from chartloom.operators.joins import lookup, lookup_summary, lookup_unique, referenced, restrict, tiled_join
 from chartloom.operators.json_tree import json_leaves, json_paths
 from chartloom.operators.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, broadcast_if_small, hot_groups, spread
 from tests.support import physical_plan, settings, table_of, values
@@ -68,6 +68,16 @@ def test_the_rows_of_a_hot_key_stay_in_their_tasks_for_a_unique_lookup(spark):
     assert sum(count for size, count in tasks if size == 1) == 6000
 
 
+def test_a_tiled_join_keeps_every_pair_and_spreads_those_of_a_hot_key(spark):
+    left = spark.range(600, numPartitions=4).selectExpr("if(id < 300, 0, id) AS key", "id % 100 AS a")
+    right = spark.range(600, numPartitions=4).selectExpr("if(id < 200, 300 * (id % 2), id) AS key", "id AS b")
+    with settings(spark, LARGE | {"spark.sql.adaptive.enabled": False}):
+        joined = tiled_join(left, right, ["key"], hot_groups(left, ["key"]), hot_groups(right, ["key"]))
+        found = values(joined.withColumn("task", F.spark_partition_id()), "key a b task")
+    assert [row[:3] for row in found] == values(left.join(right, "key"), "key a b")
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 3
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS text"
