@@ -88,8 +88,10 @@ def _candidate_blocks(placed: DataFrame) -> DataFrame:
         F.max(F.when(F.col("block.linked"), group))["leader"].alias("dominant"),
         (F.bool_and("block.linked") & (F.min("block.leader") == F.max("block.leader"))).alias("settled"),
     )
+    # Were the aggregate to reuse the join's partitioning, a hot key would have to stay in one task.
+    key = unpartitioned("key")
     index = (
-        lookup_required(postings, lists.where("NOT settled"), "key", unpartitioned("key"), "smallest dominant")
+        lookup_required(postings, lists.where("NOT settled"), key, key, "smallest dominant")
         .where("reach >= smallest")
         .groupBy("key", "block", F.expr("block.linked AND block.leader = dominant").alias("dominates"))
         .agg(*[F.expr(each) for each in ("min(size) size", "max(reach) reach", "min(matches) matches", "count(*) n")])
