@@ -16,6 +16,7 @@ from chartloom.functions.json_values import (
     plain_digits,
     value_text,
 )
+from chartloom.operators.sizing import spread
 from chartloom.sources.storage import stage
 
 # Gives the text between the brackets of a path, from an array's element and its position.
@@ -62,7 +63,7 @@ def _with_itself() -> Column:
 
 
 def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLabel) -> DataFrame:
-    """Replace containers by their children until only leaves remain: one explode per level, and no shuffle.
+    """Replace containers by their children until only leaves remain: one explode per level, all in one stage.
 
     A container's first child carries it on in ``_above``, so every container is remembered exactly once.
     """
@@ -80,7 +81,7 @@ def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLa
         "_open": F.when(is_container, value),
     }
     nodes = (
-        project(documents, *keys, value=computed_once(parse_exactly(text)))
+        project(spread(documents), *keys, value=computed_once(parse_exactly(text)))
         .withColumns({"jsonpath": F.lit("$"), "jsontype": json_type(value), "_above": nothing_above})
         .withColumn("leafvalue", F.lit(None).cast("string"))
         .withColumns(read)
