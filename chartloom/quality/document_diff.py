@@ -1,31 +1,44 @@
 """Reconcile whole exported documents with captured payloads, on every path and for any resource."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.concurrency import run_together
+from chartloom.extracts.paperwork import REFERRALS
 from chartloom.extracts.registry import RESOURCES
 from chartloom.extracts.resource import Resource
 from chartloom.extracts.slots import CALENDARS
 from chartloom.functions.columns import named, project
 from chartloom.functions.json_values import member, value_text
-from chartloom.operators.joins import restrict
+from chartloom.functions.text import match_key
+from chartloom.operators.joins import Keys, restrict
 from chartloom.operators.json_tree import json_leaves
 from chartloom.operators.nesting import ENTRIES_PER_PAGE
+from chartloom.operators.picks import first_per_key
 from chartloom.operators.sequencing import with_ordinal
 from chartloom.payloads.captures import current_payloads
 from chartloom.quality.comparison import match_rates, with_outcome
 from chartloom.sources.sinks import write_table
-from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
+from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, stage
 
+
+def _referrals_once(snapshot: Snapshot, referral: Keys = None) -> DataFrame:
+    """One row per referral, as the API has one reply: of several statuses with one name, the lowest id counts."""
+    statuses = snapshot["referralstatus"].withColumn("name", match_key("name"))
+    unique = first_per_key(statuses, ["name"], ["id"], ["id"])
+    return REFERRALS.build(snapshot.narrowed(referralstatus=unique), referral)
+
+
 # For each kind of capture, like "lab_report" or "surgical", the resource that exports it.
 CAPTURED_RESOURCES: Mapping[str, Resource] = {
     **{name.removesuffix("_extract").removesuffix("_history"): resource for name, resource in RESOURCES.items()},
     "slot": CALENDARS,
+    "referral": replace(REFERRALS, build=_referrals_once),
 }
 
 # Members that identify an element of a list, whose order the API does not fix.
