@@ -32,8 +32,9 @@ def sized_components(edges: DataFrame) -> DataFrame:
     """``connected_components`` with each component's number of ``members``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-    each node chooses the neighbour that ranks first under a fresh hash, and merges into that one's choice. The
-    graph shrinks by a constant factor per step whatever its shape, so long chains take logarithmically many steps.
+    each node chooses the neighbour that ranks first under a hash, and merges into that one's choice. The graph
+    shrinks by a constant factor per fresh hash whatever its shape, so long chains take logarithmically many steps.
+    Each hash serves two steps, which finish any star: its hub takes the first rank, and then all leaves choose it.
     """
     graphs = RollingStage()
     merges = []
@@ -42,7 +43,7 @@ def sized_components(edges: DataFrame) -> DataFrame:
         graph, remaining = _advance(graphs, simple, F.count("*"))
         if merges and not remaining:
             break
-        merges.append(stage(_merge_targets(graph, step)))
+        merges.append(stage(_merge_targets(graph, step // 2)))
         halfway = lookup_unique(graph, merges[-1], "a", "node", new_a="target")
         edges = project(lookup_unique(halfway, merges[-1], "b", "node", new_b="target"), a="new_a", b="new_b")
     # A target names a merged node only within its step, so a component's label is the step and its last target.
@@ -58,9 +59,9 @@ def sized_components(edges: DataFrame) -> DataFrame:
     return lookup_unique(labels, lowest, "label", "label", "component members").drop("label")
 
 
-def _merge_targets(graph: DataFrame, step: int) -> DataFrame:
+def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("target"))
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("target"))
 
     offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))
     choices = reused(offers.groupBy("node").agg(F.min_by("offer.target", "offer.rank").alias("choice")))
