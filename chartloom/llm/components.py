@@ -1,17 +1,12 @@
 """Connected components of the links between documents."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartloom.llm.runtime import Columns, map_partitions
+from chartloom.llm.runtime import Columns, map_chunks
 from chartloom.operators.graphs import connected_components
 
-# So many links take 16 MB, and one task joins them up in less time than a step of distributed contraction needs.
-LINKS_PER_TASK = 1 << 20
-
 
 def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of the edges ``(a, b)``, and the lowest node that each is connected to."""
@@ -26,15 +21,13 @@ def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
             parent = parent[parent]
 
 
-def _join_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if batches := list(chunks):
-        links = pa.Table.from_batches(batches)
-        node, component = lowest_connected(links["a"].to_numpy(), links["b"].to_numpy())
-        yield {"node": node, "component": component}
+def _stars(links: pa.RecordBatch) -> Columns:
+    return dict(zip("ab", lowest_connected(links["a"].to_numpy(), links["b"].to_numpy()), strict=True))
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Map each ``node`` of stored links ``(a, b)`` to its ``component``, the lowest node that it can reach."""
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links)
-    return map_partitions(links.coalesce(1), _join_up, "node long, component long")
+    """Map each ``node`` that stored links ``(a, b)`` join to another to its ``component``, the lowest it reaches.
+
+    Each batch of links is first reduced to stars where it lies, which saves steps of the distributed contraction.
+    """
+    return connected_components(map_chunks(links, _stars, "a long, b long"))

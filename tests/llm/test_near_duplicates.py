@@ -77,13 +77,13 @@ def test_a_group_of_near_copies_is_connected_without_pairing_blocks(spark, small
     assert counts == [0]
 
 
-@pytest.mark.parametrize("links_per_task", [10, 1000])
-def test_components_do_not_depend_on_the_number_of_links(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr("chartloom.llm.components.LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_components_do_not_depend_on_where_the_links_lie(spark, partitions):
     chance = random.Random(1)
     edges = [tuple(chance.sample(range(-40, 80), 2)) for _ in range(70)]
     expected = lowest_reachable({node for edge in edges for node in edge}, edges)
-    assert dict(components(spark.createDataFrame(edges, "a long, b long")).collect()) == expected
+    spread_out = spark.createDataFrame(edges, "a long, b long").repartition(partitions, "a")
+    assert dict(components(spread_out).collect()) == expected
 
 
 def test_bands_find_the_true_components(spark, texts, small_blocks):
