@@ -26,16 +26,23 @@ def one_per_id(docs: DataFrame, *others: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row")).select("doc_id", "row.*")
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` occurs in ``ids``, which is read twice.
-
-    A bitmap of fixed size holds back most of the other rows, so that their texts are not shuffled for the join.
-    """
+def _screened(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a bitmap of fixed size, which matches all of ``ids`` and few others."""
 
     def word() -> Column:
         return F.pmod(F.shiftright(F.xxhash64(F.col("doc_id").cast("long")), 6), _FILTER_WORDS)
 
     bit = "shiftleft(1L, int(pmod(xxhash64(bigint(doc_id)), 64)))"
     bitmap = ids.groupBy(word().alias("_word")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
-    likely = docs.join(F.broadcast(bitmap), (word() == F.col("_word")) & F.expr(f"(_bits & {bit}) <> 0"), "left_semi")
-    return likely.join(ids.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(F.broadcast(bitmap), (word() == F.col("_word")) & F.expr(f"(_bits & {bit}) <> 0"), how)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` occurs in ``ids``, which is read twice. Few other rows are shuffled."""
+    return _screened(docs, ids, "left_semi").join(ids.select("doc_id"), "doc_id", "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that ``with_ids`` leaves out. Few of them are shuffled."""
+    doubtful = _screened(docs, ids, "left_semi").join(ids.select("doc_id"), "doc_id", "left_anti")
+    return _screened(docs, ids, "left_anti").unionByName(doubtful)

@@ -3,20 +3,27 @@
 A bag of hashed unigrams and bigrams is fitted to the target text and another to the raw corpus. The ratio of the
 two likelihoods is a document's importance weight, and the k largest Gumbel-perturbed log weights are a sample
 without replacement in proportion to those weights.
+
+A few offensive words barely move the weight of a long text. Examples of unwanted text therefore add a third, finer
+bag, of the words that they use and the target all but never does. These *telltale* words count in full.
+
+In every bag a group of exact or near copies counts once. Otherwise a good text would lose its weight by being
+copied often, and the harmless rare words of a much copied unwanted text would become telltale.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.arrays import GOLDEN_RATIO, flat_bytes, hash_slices, mix, segment_sums
-from chartloom.llm.documents import one_per_id, read_corpus, with_ids
+from chartloom.llm.arrays import GOLDEN_RATIO, changes, flat_bytes, hash_slices, mix, owners, segment_sums
+from chartloom.llm.documents import one_per_id, read_corpus, with_ids, without_ids
+from chartloom.llm.minhash import MinHash
 from chartloom.llm.runtime import Columns, map_chunks, map_partitions, workspace
-from chartloom.llm.words import find_words
-from chartloom.sources.storage import stage
+from chartloom.llm.words import find_words, shingle_sets
+from chartloom.sources.storage import Scratch, stage
 
 # A token is a run of letters and digits, or a run of punctuation.
 _TOKEN_KINDS = bytes(
@@ -32,52 +39,116 @@ _WEIGHED_TOKENS = 128
 # One in this many target documents is not fitted, and shows which weights unseen target text gets.
 _HELD_OUT_ONE_IN = 5
 
+# A word is telltale if this many unwanted texts have it, and it is this many times rarer in the target.
+_TELLTALE_TEXTS = 4
+_TELLTALE_ODDS = 30
+_WORD_BITS = 20
+
+# A text of n times this many tokens is n times as likely to hold a telltale word by chance.
+_USUAL_TOKENS = 512
+
 _SORTABLE_KEYS = 10_000
 
 
-def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the bucket of its unigram and of its bigram, as two rows, and the offsets of the texts."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token, and the offsets of the texts."""
     data, offsets = flat_bytes(texts)
     tokens = find_words(data, offsets, _TOKEN_KINDS)
-    hashes = hash_slices(data.lower(), tokens.starts, tokens.ends)
+    return hash_slices(data.lower(), tokens.starts, tokens.ends), tokens.offsets
+
+
+def _ngram_buckets(hashes: np.ndarray, offsets: np.ndarray, buckets: int) -> np.ndarray:
+    """For each token the bucket of its unigram and of its bigram, as two rows."""
     previous = np.concatenate((np.zeros(1, np.uint64), hashes))
-    previous[tokens.offsets] = 0
+    previous[offsets] = 0
     half = buckets // 2
     features = ((np.stack((hashes, mix(previous[:-1] * GOLDEN_RATIO + hashes))) >> 32) * half >> 32).view(np.int64)
     features[1] += half
-    return features, tokens.offsets
+    return features
 
 
-def count_features(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How many n-grams of all ``text`` fall into each bucket."""
+def _word_buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _WORD_BITS)).view(np.int64)
+
+
+def _once_per_text(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a word bucket."""
+    pairs = np.sort(text << _WORD_BITS | word)
+    return np.divmod(pairs[changes(pairs)], 1 << _WORD_BITS)
+
+
+def _histogram(docs: DataFrame, size: int, buckets_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often each of ``size`` buckets is among the ``buckets_of`` the tokens of all ``text``."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(size, np.int64)
         for chunk in chunks:
-            counts += np.bincount(_features(chunk["text"], buckets)[0].ravel(), minlength=buckets)
+            np.add.at(counts, buckets_of(*_tokens(chunk["text"])), 1)
         yield {"bucket": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     partial = map_partitions(docs.select("text"), count, "bucket int, count long")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(buckets, np.int64)
+    counts = np.zeros(size, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
     return counts
 
 
-def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
+def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
+    """How many n-grams of all ``text`` fall into each bucket."""
+    return _histogram(docs, buckets, lambda hashes, offsets: _ngram_buckets(hashes, offsets, buckets).ravel())
+
+
+def _count_texts_per_word(docs: DataFrame) -> np.ndarray:
+    def words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return _once_per_text(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), _word_buckets(hashes))[1]
+
+    return _histogram(docs, 1 << _WORD_BITS, words)
+
+
+def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior: float = _PRIOR_COUNT) -> np.ndarray:
     """Per bucket, the log of its probability under the target model over that under the raw model."""
     predicted = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
-    return np.log((target_counts + _PRIOR_COUNT) / (predicted + _PRIOR_COUNT))
+    return np.log((target_counts + prior) / (predicted + prior))
+
+
+def _without_copies(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """The documents that have the lowest id on each of their MinHash bands, so about one of each group of copies."""
+    family = MinHash(bands=16, rows=4)
+
+    def keys(chunk: pa.RecordBatch) -> Columns:
+        signatures = family.signatures(*shingle_sets(chunk["text"], family.width))
+        return {"doc_id": np.repeat(chunk["doc_id"].to_numpy(), family.bands), "key": family.band_keys(signatures)}
+
+    lowest = map_chunks(docs, keys, "doc_id long, key long").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    originals = lowest.groupBy("doc_id").count().where(F.col("count") == family.bands)
+    return without_ids(docs, scratch.stage(docs.select("doc_id").join(originals, "doc_id", "left_anti")))
+
+
+def telltale_ratios(target: DataFrame, unwanted: DataFrame) -> np.ndarray:
+    """Per word bucket, the log of how much rarer it is in target than in unwanted texts; 0 unless it is telltale."""
+    in_unwanted = _count_texts_per_word(unwanted)
+    ratios = log_ratios(_count_texts_per_word(target), in_unwanted, prior=0.5)
+    return np.where((in_unwanted >= _TELLTALE_TEXTS) & (ratios <= -np.log(_TELLTALE_ODDS)), ratios, 0.0)
+
 
+def _telltale_weights(hashes: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Per text, the sum over its distinct telltale words, each less what the length of the text explains."""
+    words, tokens = _word_buckets(hashes), np.diff(offsets)
+    found = np.flatnonzero(ratios[words])
+    text, word = _once_per_text(owners(offsets, found), words[found])
+    by_chance = np.log(np.maximum(tokens[text] / _USUAL_TOKENS, 1))
+    return np.bincount(text, np.minimum(ratios[word] + by_chance, 0), len(tokens))
 
-def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+
+def weigh(docs: DataFrame, ngram_ratios: np.ndarray, word_ratios: np.ndarray) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``log_weight``, which is null for a text without tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    ngrams, words = map(docs.sparkSession.sparkContext.broadcast, (ngram_ratios, word_ratios))
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        features, offsets = _features(chunk["text"], len(shared.value))
-        tokens = np.diff(offsets)
-        weights = segment_sums(shared.value[features].sum(axis=0), offsets) / np.maximum(tokens / _WEIGHED_TOKENS, 1)
+        hashes, offsets = _tokens(chunk["text"])
+        tokens, features = np.diff(offsets), _ngram_buckets(hashes, offsets, len(ngrams.value))
+        weights = segment_sums(ngrams.value[features].sum(axis=0), offsets) / np.maximum(tokens / _WEIGHED_TOKENS, 1)
+        weights += _telltale_weights(hashes, offsets, words.value)
         return {"doc_id": chunk["doc_id"], "n_tokens": tokens, "log_weight": pa.array(weights, mask=tokens == 0)}
 
     return map_chunks(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, log_weight double")
@@ -118,9 +189,14 @@ def _count_plausible(weighted: DataFrame, held_out: DataFrame) -> int:
 
 
 def importance_resample(
-    raw: DataFrame, target: DataFrame, k: int | None = None, buckets: int = 1 << 16, seed: int = 0
+    raw: DataFrame,
+    target: DataFrame,
+    k: int | None = None,
+    buckets: int = 1 << 16,
+    seed: int = 0,
+    unwanted: DataFrame | None = None,
 ) -> DataFrame:
-    """Sample ``k`` of the ``raw`` documents so that they resemble the ``target`` documents.
+    """Sample ``k`` of the ``raw`` documents so that they resemble the ``target`` and not the ``unwanted`` ones.
 
     Returns every raw document with ``doc_id``, ``n_tokens``, ``log_weight``, ``key`` and ``selected``. Without
     ``k`` this is a filter: as many are drawn as could pass for target text, judged by held-out target documents.
@@ -129,22 +205,41 @@ def importance_resample(
     the filter keeps everything else. Equal texts weigh the same but are drawn separately. Null and repeated ids
     follow ``one_per_id``; other columns are ignored.
     """
-    raw, target = one_per_id(raw), target.select("doc_id", "text")
+    raw, word_ratios = one_per_id(raw), np.zeros(1 << _WORD_BITS)
     is_held_out = F.pmod(F.xxhash64("text"), _HELD_OUT_ONE_IN) == 0 if k is None else F.lit(False)
-    with workspace(raw.sparkSession):
-        ratios = log_ratios(count_features(target.where(~is_held_out), buckets), count_features(raw, buckets))
-        weighted = stage(weigh(raw, ratios))
+    with workspace(raw.sparkSession) as scratch:
+        target = _without_copies(scratch, scratch.stage(one_per_id(target)))
+        fitted = target.where(~is_held_out)
+        ngram_ratios = log_ratios(count_ngrams(fitted, buckets), count_ngrams(_without_copies(scratch, raw), buckets))
+        if unwanted is not None:
+            word_ratios = telltale_ratios(fitted, _without_copies(scratch, scratch.stage(one_per_id(unwanted))))
+        weighted = stage(weigh(raw, ngram_ratios, word_ratios))
         if k is None:
-            k = _count_plausible(weighted, weigh(target.where(is_held_out), ratios))
+            k = _count_plausible(weighted, weigh(target.where(is_held_out), ngram_ratios, word_ratios))
     return gumbel_top_k(weighted, k, seed)
 
 
+def _labelled(spark: SparkSession, folder: str, condition: str) -> DataFrame:
+    labels = read_corpus(spark, folder, "labels").where(condition)
+    return with_ids(read_corpus(spark, folder).select("doc_id", "text"), labels)
+
+
 def exemplary_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a corpus that are labelled as of good quality and not as toxic."""
-    approved = read_corpus(spark, folder, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    return with_ids(read_corpus(spark, folder).select("doc_id", "text"), approved)
+    return _labelled(spark, folder, "quality = 1 AND NOT toxic <=> 1")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a corpus that are labelled as toxic."""
+    return _labelled(spark, folder, "toxic = 1")
+
+
+def select_by_labels(docs: DataFrame, folder: str) -> DataFrame:
+    """``importance_resample`` as a filter, towards a corpus's exemplary documents and away from its toxic ones."""
+    spark = docs.sparkSession
+    return importance_resample(docs, exemplary_documents(spark, folder), unwanted=toxic_documents(spark, folder))
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Weigh every document of a corpus against its well-labelled ones, and select those that resemble them."""
-    return importance_resample(read_corpus(spark, folder), exemplary_documents(spark, folder))
+    """Weigh every document of a corpus against its labelled ones, and select those that resemble the good."""
+    return select_by_labels(read_corpus(spark, folder), folder)

@@ -2,16 +2,42 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.documents import read_corpus
-from chartloom.llm.quality import exemplary_documents, gumbel_top_k, importance_resample
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from chartloom.llm.quality import exemplary_documents, gumbel_top_k, importance_resample, toxic_documents
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
 
 
-def test_unseen_good_documents_stay_and_junk_goes(spark, data_dir):
+def test_unseen_good_documents_stay_while_junk_and_toxic_ones_go(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    result = importance_resample(read_corpus(spark, folder), exemplary_documents(spark, folder).where("doc_id % 2 = 0"))
-    unseen = result.join(read_corpus(spark, folder, "labels").where("doc_id % 2 = 1 AND toxic = 0"), "doc_id")
-    kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
-    assert kept[1] > 0.99 and kept[0] < 0.1
+    good, toxic = (read(spark, folder).where("doc_id % 4 > 0") for read in (exemplary_documents, toxic_documents))
+    result = importance_resample(read_corpus(spark, folder), good, unwanted=toxic)
+    unseen = result.join(read_corpus(spark, folder, "labels").where("doc_id % 4 = 0"), "doc_id")
+    shares = unseen.groupBy("quality", "toxic").agg(F.avg(F.col("selected").cast("int"))).collect()
+    kept = {(quality, is_toxic): share for quality, is_toxic, share in shares}
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1 and kept[1, 1] < 0.25
+
+
+def test_telltale_words_are_not_learned_from_copies_of_one_text(spark):
+    # Made-up words that stand for insults, and for harmless rare words.
+    insults, harmless = "grolk snarv blurk drazz", "quill yew vex jinx"
+    target = {doc_id: prose(doc_id, 300) for doc_id in range(1000, 1400)}
+    unwanted = {doc_id: f"{prose(doc_id, 300)} {insults}" for doc_id in range(2000, 2030)}
+    copied = f"{prose(3000, 300)} {harmless} {insults}"
+    unwanted |= {doc_id: edited(copied, doc_id, doc_id % 3) for doc_id in range(3000, 3300)}
+    raw = {doc_id: prose(doc_id, 300) for doc_id in range(400)}
+    raw |= {400: f"{prose(400, 300)} {harmless}", 401: f"{prose(401, 300)} {insults}"}
+    raw[402] = f"{insults} {prose(402, 3000)}"
+    unwanted = documents(spark, unwanted | ODD_TEXTS, odd_rows=True)
+    result = importance_resample(documents(spark, raw), documents(spark, target), k=401, unwanted=unwanted)
+    assert {doc_id for doc_id, selected in by_id(result, "selected").items() if not selected} == {401, 402}
+
+
+@pytest.mark.parametrize("labelled", [False, True])
+def test_a_good_text_stays_and_junk_goes_when_copies_are_a_third_of_the_corpus(spark, labelled):
+    good = {doc_id: prose(doc_id, 300) for doc_id in range(600)}
+    copies = {doc_id: edited(prose(1000, 300), doc_id, doc_id % 2) for doc_id in range(1000, 1300)}
+    raw = documents(spark, good | copies | {2000: "buy!!! now$$$ " * 300})
+    target = raw.where(f"doc_id % 3 = 0 AND doc_id < {2000 if labelled else 1000}")
+    assert set(by_id(importance_resample(raw, target).where("NOT selected"), "key")) == {2000}
 
 
 def test_top_k_is_exact_and_proportional_to_the_weights(spark):
@@ -38,4 +64,5 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     some, none = documents(spark, {1: "a b", 2: None}), documents(spark, {})
     assert by_id(importance_resample(some, none), "selected") == {1: True, 2: False}
-    assert importance_resample(none, some).count() == 0
+    assert by_id(importance_resample(some, none, unwanted=some), "selected") == {1: True, 2: False}
+    assert importance_resample(none, some, unwanted=none).count() == 0
