@@ -12,7 +12,7 @@ from chartloom.llm.decontamination import decontaminate
 from chartloom.llm.documents import one_per_id, read_corpus
 from chartloom.llm.jaccard import similarity_components
 from chartloom.llm.packing import cut_pieces, pack
-from chartloom.llm.quality import exemplary_documents, importance_resample
+from chartloom.llm.quality import select_by_labels
 from chartloom.llm.repeats import remove_repeats
 from chartloom.sources.storage import RollingStage
 
@@ -32,8 +32,8 @@ def _after_cuts(docs: DataFrame, removed: str) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble the corpus's well-labelled ones. Null and blank texts go."""
-    return _only(docs, importance_resample(docs, exemplary_documents(spark, sf_dir)).where("selected"))
+    """Keep the documents that resemble the corpus's good ones and not its toxic ones. Null and blank texts go."""
+    return _only(docs, select_by_labels(docs, sf_dir).where("selected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
