@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.sizing import spread
+from chartloom.sources.storage import stage
 
 # The id filter has this many 64-bit words, which bounds its broadcast.
 _FILTER_WORDS = 1 << 19
@@ -46,3 +47,9 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that ``with_ids`` leaves out. Few of them are shuffled."""
     doubtful = _screened(docs, ids, "left_semi").join(ids.select("doc_id"), "doc_id", "left_anti")
     return _screened(docs, ids, "left_anti").unionByName(doubtful)
+
+
+def with_many_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``with_ids``, of which few are shuffled: a second bitmap finds the first one's false matches."""
+    likely = _screened(docs.where("doc_id IS NOT NULL"), ids, "left_semi")
+    return without_ids(likely, stage(likely.select("doc_id").join(ids.select("doc_id"), "doc_id", "left_anti")))

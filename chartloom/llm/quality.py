@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.arrays import GOLDEN_RATIO, changes, flat_bytes, hash_slices, mix, owners, segment_sums
-from chartloom.llm.documents import one_per_id, read_corpus, with_ids, without_ids
+from chartloom.llm.documents import one_per_id, read_corpus, with_many_ids, without_ids
 from chartloom.llm.minhash import MinHash
 from chartloom.llm.runtime import Columns, map_chunks, map_partitions, workspace
 from chartloom.llm.words import find_words, shingle_sets
@@ -221,7 +221,7 @@ def importance_resample(
 
 def _labelled(spark: SparkSession, folder: str, condition: str) -> DataFrame:
     labels = read_corpus(spark, folder, "labels").where(condition)
-    return with_ids(read_corpus(spark, folder).select("doc_id", "text"), labels)
+    return with_many_ids(read_corpus(spark, folder).select("doc_id", "text"), labels)
 
 
 def exemplary_documents(spark: SparkSession, folder: str) -> DataFrame:
