@@ -4,8 +4,9 @@ A bag of hashed unigrams and bigrams is fitted to the target text and another to
 two likelihoods is a document's importance weight, and the k largest Gumbel-perturbed log weights are a sample
 without replacement in proportion to those weights.
 
-A few offensive words barely move the weight of a long text. Examples of unwanted text therefore add a third, finer
-bag, of the words that they use and the target all but never does. These *telltale* words count in full.
+A few offensive words move the weight of a text less than its language or topic does. Examples of unwanted text
+therefore add a third, finer bag, of the words and stems that they use and the target all but never does. A text
+with enough of these *telltale* words takes no part in the draw.
 
 In every bag a group of exact or near copies counts once. Otherwise a good text would lose its weight by being
 copied often, and the harmless rare words of a much copied unwanted text would become telltale.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.arrays import GOLDEN_RATIO, changes, flat_bytes, hash_slices, mix, owners, segment_sums
+from chartloom.llm.arrays import GOLDEN_RATIO, flat_bytes, hash_slices, mix, owners, segment_sums
 from chartloom.llm.documents import one_per_id, read_corpus, with_many_ids, without_ids
 from chartloom.llm.minhash import MinHash
 from chartloom.llm.runtime import Columns, map_chunks, map_partitions, workspace
@@ -36,54 +37,68 @@ _PRIOR_COUNT = 10
 # A longer document weighs what an average stretch of this many tokens does; length alone should not decide.
 _WEIGHED_TOKENS = 128
 
-# One in this many target documents is not fitted, and shows which weights unseen target text gets.
-_HELD_OUT_ONE_IN = 5
+# A few targets say little of how light a good text can be: n of them lower the bar by this much over n.
+_SLACK = 256
 
 # A word is telltale if this many unwanted texts have it, and it is this many times rarer in the target.
 _TELLTALE_TEXTS = 4
 _TELLTALE_ODDS = 30
 _WORD_BITS = 20
 
+# A word's first bytes stand for its stem, so that rare inflections and compounds pool their evidence.
+_STEM_BYTES = 5
+
+# A text is unwanted if its telltale words together are this many times likelier in unwanted than in target text.
+_UNWANTED_ODDS = 1000
+
 # A text of n times this many tokens is n times as likely to hold a telltale word by chance.
 _USUAL_TOKENS = 512
 
 _SORTABLE_KEYS = 10_000
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each token, and the offsets of the texts."""
-    data, offsets = flat_bytes(texts)
-    tokens = find_words(data, offsets, _TOKEN_KINDS)
-    return hash_slices(data.lower(), tokens.starts, tokens.ends), tokens.offsets
-
+class _Tokens:
+    """The tokens of a batch of texts, with the ``offsets`` and ``counts`` of each text's."""
 
-def _ngram_buckets(hashes: np.ndarray, offsets: np.ndarray, buckets: int) -> np.ndarray:
-    """For each token the bucket of its unigram and of its bigram, as two rows."""
-    previous = np.concatenate((np.zeros(1, np.uint64), hashes))
-    previous[offsets] = 0
-    half = buckets // 2
-    features = ((np.stack((hashes, mix(previous[:-1] * GOLDEN_RATIO + hashes))) >> 32) * half >> 32).view(np.int64)
-    features[1] += half
-    return features
+    def __init__(self, texts: pa.Array) -> None:
+        data, offsets = flat_bytes(texts)
+        self._data = data.lower()
+        self._starts, self._ends, self.offsets = find_words(data, offsets, _TOKEN_KINDS)
+        self._hashes = hash_slices(self._data, self._starts, self._ends)
+        self.counts = np.diff(self.offsets)
 
+    def ngram_buckets(self, buckets: int) -> np.ndarray:
+        """For each token the bucket of its unigram and of its bigram, as two rows."""
+        previous = np.concatenate((np.zeros(1, np.uint64), self._hashes))
+        previous[self.offsets] = 0
+        bigrams, half = mix(previous[:-1] * GOLDEN_RATIO + self._hashes), buckets // 2
+        features = ((np.stack((self._hashes, bigrams)) >> 32) * half >> 32).view(np.int64)
+        features[1] += half
+        return features
 
-def _word_buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _WORD_BITS)).view(np.int64)
+    def word_buckets(self) -> np.ndarray:
+        """For each token the bucket of the whole word and of its stem, as two rows."""
+        stems = mix(hash_slices(self._data, self._starts, np.minimum(self._ends, self._starts + _STEM_BYTES)))
+        return (np.stack((self._hashes, stems)) >> (64 - _WORD_BITS)).view(np.int64)
 
+    def tally(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and one of its tokens' ``buckets``, and how often each occurs."""
+        text = np.repeat(np.arange(len(self.counts)), self.counts)
+        pairs, times = np.unique(text << 32 | buckets, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, times
 
-def _once_per_text(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a word bucket."""
-    pairs = np.sort(text << _WORD_BITS | word)
-    return np.divmod(pairs[changes(pairs)], 1 << _WORD_BITS)
+    def log_weights(self, totals: np.ndarray) -> pa.Array:
+        """Each text's weight from the sum of its n-grams' log ratios; null for a text without tokens."""
+        return pa.array(totals / np.maximum(self.counts / _WEIGHED_TOKENS, 1), mask=self.counts == 0)
 
 
-def _histogram(docs: DataFrame, size: int, buckets_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def _histogram(docs: DataFrame, size: int, buckets_of: Callable[[_Tokens], np.ndarray]) -> np.ndarray:
     """How often each of ``size`` buckets is among the ``buckets_of`` the tokens of all ``text``."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(size, np.int64)
         for chunk in chunks:
-            np.add.at(counts, buckets_of(*_tokens(chunk["text"])), 1)
+            np.add.at(counts, buckets_of(_Tokens(chunk["text"])), 1)
         yield {"bucket": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     partial = map_partitions(docs.select("text"), count, "bucket int, count long")
@@ -95,14 +110,11 @@ def _histogram(docs: DataFrame, size: int, buckets_of: Callable[[np.ndarray, np.
 
 def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
     """How many n-grams of all ``text`` fall into each bucket."""
-    return _histogram(docs, buckets, lambda hashes, offsets: _ngram_buckets(hashes, offsets, buckets).ravel())
+    return _histogram(docs, buckets, lambda tokens: tokens.ngram_buckets(buckets).ravel())
 
 
 def _count_texts_per_word(docs: DataFrame) -> np.ndarray:
-    def words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return _once_per_text(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), _word_buckets(hashes))[1]
-
-    return _histogram(docs, 1 << _WORD_BITS, words)
+    return _histogram(docs, 1 << _WORD_BITS, lambda tokens: tokens.tally(tokens.word_buckets())[1])
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior: float = _PRIOR_COUNT) -> np.ndarray:
@@ -131,27 +143,50 @@ def telltale_ratios(target: DataFrame, unwanted: DataFrame) -> np.ndarray:
     return np.where((in_unwanted >= _TELLTALE_TEXTS) & (ratios <= -np.log(_TELLTALE_ODDS)), ratios, 0.0)
 
 
-def _telltale_weights(hashes: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Per text, the sum over its distinct telltale words, each less what the length of the text explains."""
-    words, tokens = _word_buckets(hashes), np.diff(offsets)
-    found = np.flatnonzero(ratios[words])
-    text, word = _once_per_text(owners(offsets, found), words[found])
-    by_chance = np.log(np.maximum(tokens[text] / _USUAL_TOKENS, 1))
-    return np.bincount(text, np.minimum(ratios[word] + by_chance, 0), len(tokens))
+def _is_unwanted(tokens: _Tokens, ratios: np.ndarray) -> np.ndarray:
+    """Per text, whether its distinct telltale words give it away, each less what the text's length explains."""
+    buckets = tokens.word_buckets()
+    strongest = ratios[buckets].min(axis=0)
+    found = np.flatnonzero(strongest)
+    found = found[np.unique(owners(tokens.offsets, found) << _WORD_BITS | buckets[0, found], return_index=True)[1]]
+    text = owners(tokens.offsets, found)
+    by_chance = np.log(np.maximum(tokens.counts[text] / _USUAL_TOKENS, 1))
+    evidence = np.bincount(text, np.minimum(strongest[found] + by_chance, 0), len(tokens.counts))
+    return evidence <= -np.log(_UNWANTED_ODDS)
 
 
 def weigh(docs: DataFrame, ngram_ratios: np.ndarray, word_ratios: np.ndarray) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``log_weight``, which is null for a text without tokens."""
+    """Each row's ``doc_id``, ``n_tokens``, ``log_weight`` (null without tokens) and whether it is ``unwanted``."""
     ngrams, words = map(docs.sparkSession.sparkContext.broadcast, (ngram_ratios, word_ratios))
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        hashes, offsets = _tokens(chunk["text"])
-        tokens, features = np.diff(offsets), _ngram_buckets(hashes, offsets, len(ngrams.value))
-        weights = segment_sums(ngrams.value[features].sum(axis=0), offsets) / np.maximum(tokens / _WEIGHED_TOKENS, 1)
-        weights += _telltale_weights(hashes, offsets, words.value)
-        return {"doc_id": chunk["doc_id"], "n_tokens": tokens, "log_weight": pa.array(weights, mask=tokens == 0)}
+        tokens = _Tokens(chunk["text"])
+        totals = segment_sums(ngrams.value[tokens.ngram_buckets(len(ngrams.value))].sum(axis=0), tokens.offsets)
+        return {
+            "doc_id": chunk["doc_id"],
+            "n_tokens": tokens.counts,
+            "log_weight": tokens.log_weights(totals),
+            "unwanted": _is_unwanted(tokens, words.value),
+        }
+
+    schema = "doc_id long, n_tokens long, log_weight double, unwanted boolean"
+    return map_chunks(docs.select("doc_id", "text"), score, schema)
 
-    return map_chunks(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, log_weight double")
+
+def weigh_left_out(target: DataFrame, target_counts: np.ndarray, raw_counts: np.ndarray) -> DataFrame:
+    """The ``log_weight`` that each ``doc_id`` of the target would get had it not been counted as target text."""
+    shared = target.sparkSession.sparkContext.broadcast((target_counts, raw_counts / max(raw_counts.sum(), 1)))
+    ngrams_in_all = target_counts.sum()
+
+    def score(chunk: pa.RecordBatch) -> Columns:
+        tokens, (in_target, raw_shares) = _Tokens(chunk["text"]), shared.value
+        text, bucket, own = tokens.tally(tokens.ngram_buckets(len(in_target)))
+        predicted = raw_shares[bucket] * (ngrams_in_all - 2 * tokens.counts[text])
+        ratios = np.log((in_target[bucket] - own + _PRIOR_COUNT) / (predicted + _PRIOR_COUNT))
+        totals = np.bincount(text, own * ratios, len(chunk))
+        return {"doc_id": chunk["doc_id"], "log_weight": tokens.log_weights(totals)}
+
+    return map_chunks(target.select("doc_id", "text"), score, "doc_id long, log_weight double")
 
 
 def _kth_largest(keys: DataFrame, k: int, count: int) -> float:
@@ -167,25 +202,29 @@ def _kth_largest(keys: DataFrame, k: int, count: int) -> float:
     return keys.orderBy(F.desc("key")).limit(k).agg(F.min("key")).first()[0]
 
 
-def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0, among: str = "true") -> DataFrame:
     """Add each row's ``key``, its ``log_weight`` plus Gumbel noise, and mark the k largest as ``selected``.
 
-    The noise is a hash of ``doc_id`` and ``seed``, so a task that runs again draws the same. A null weight is
-    never selected.
+    The noise is a hash of ``doc_id`` and ``seed``, so a task that runs again draws the same. A row with a null
+    weight, or one that fails the condition ``among``, is never selected.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
     keyed = weighted.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
-    keys = keyed.select("key").where("key IS NOT NULL")
+    keys = keyed.where(among).select("key").where("key IS NOT NULL")
     count = keys.count()
     threshold = _kth_largest(keys, min(k, count), count) if min(k, count) > 0 else float("inf")
-    return keyed.withColumn("selected", F.coalesce(F.col("key") >= threshold, F.lit(False)))
+    return keyed.withColumn("selected", F.coalesce(F.expr(among) & (F.col("key") >= threshold), F.lit(False)))
 
 
-def _count_plausible(weighted: DataFrame, held_out: DataFrame) -> int:
-    """How many documents weigh as much as the lightest held-out targets, less the targets' interquartile range."""
-    quantiles = held_out.approxQuantile("log_weight", [0.002, 0.25, 0.75], 0.0001)
-    lowest = quantiles[0] - (quantiles[2] - quantiles[1]) if quantiles else float("-inf")
-    return weighted.where(F.col("log_weight") >= lowest).count()
+def _count_plausible(weighted: DataFrame, left_out: DataFrame) -> int:
+    """How many wanted documents weigh nearly as much as the lightest targets do when left out of their model.
+
+    The margin is the targets' interquartile range, and more if they are few.
+    """
+    quantiles = F.percentile_approx("log_weight", [0.002, 0.25, 0.75], 10_000)
+    margin = quantiles[2] - quantiles[1] + F.try_divide(F.lit(_SLACK), F.count("log_weight"))
+    lowest = left_out.agg(F.coalesce(quantiles[0] - margin, F.lit(float("-inf")))).first()[0]
+    return weighted.where(~F.col("unwanted") & (F.col("log_weight") >= lowest)).count()
 
 
 def importance_resample(
@@ -198,25 +237,24 @@ def importance_resample(
 ) -> DataFrame:
     """Sample ``k`` of the ``raw`` documents so that they resemble the ``target`` and not the ``unwanted`` ones.
 
-    Returns every raw document with ``doc_id``, ``n_tokens``, ``log_weight``, ``key`` and ``selected``. Without
-    ``k`` this is a filter: as many are drawn as could pass for target text, judged by held-out target documents.
+    Returns every raw document with ``doc_id``, ``n_tokens``, ``log_weight``, ``unwanted``, ``key`` and
+    ``selected``. Without ``k`` this is a filter: as many are drawn as could pass for unseen target text. A document
+    that is found ``unwanted`` is never selected, even if fewer than ``k`` are left.
 
     Null and blank texts have no weight and are never selected. Without target text all weights are equal, and
     the filter keeps everything else. Equal texts weigh the same but are drawn separately. Null and repeated ids
     follow ``one_per_id``; other columns are ignored.
     """
     raw, word_ratios = one_per_id(raw), np.zeros(1 << _WORD_BITS)
-    is_held_out = F.pmod(F.xxhash64("text"), _HELD_OUT_ONE_IN) == 0 if k is None else F.lit(False)
     with workspace(raw.sparkSession) as scratch:
         target = _without_copies(scratch, scratch.stage(one_per_id(target)))
-        fitted = target.where(~is_held_out)
-        ngram_ratios = log_ratios(count_ngrams(fitted, buckets), count_ngrams(_without_copies(scratch, raw), buckets))
+        counts = count_ngrams(target, buckets), count_ngrams(_without_copies(scratch, raw), buckets)
         if unwanted is not None:
-            word_ratios = telltale_ratios(fitted, _without_copies(scratch, scratch.stage(one_per_id(unwanted))))
-        weighted = stage(weigh(raw, ngram_ratios, word_ratios))
+            word_ratios = telltale_ratios(target, _without_copies(scratch, scratch.stage(one_per_id(unwanted))))
+        weighted = stage(weigh(raw, log_ratios(*counts), word_ratios))
         if k is None:
-            k = _count_plausible(weighted, weigh(target.where(is_held_out), ngram_ratios, word_ratios))
-    return gumbel_top_k(weighted, k, seed)
+            k = _count_plausible(weighted, weigh_left_out(target, *counts))
+    return gumbel_top_k(weighted, k, seed, among="NOT unwanted")
 
 
 def _labelled(spark: SparkSession, folder: str, condition: str) -> DataFrame:

@@ -1,19 +1,30 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.documents import read_corpus
-from chartloom.llm.quality import exemplary_documents, gumbel_top_k, importance_resample, toxic_documents
+from chartloom.llm.quality import (
+    count_ngrams,
+    exemplary_documents,
+    gumbel_top_k,
+    importance_resample,
+    log_ratios,
+    toxic_documents,
+    weigh,
+    weigh_left_out,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
 
 
-def test_unseen_good_documents_stay_while_junk_and_toxic_ones_go(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize(("scale", "toxic_kept"), [("sf0.1", 0.1), ("sf0.01", 0.5)])
+def test_unseen_good_documents_stay_while_junk_and_toxic_ones_go(spark, data_dir, scale, toxic_kept):
+    folder = str(data_dir / scale)
     good, toxic = (read(spark, folder).where("doc_id % 4 > 0") for read in (exemplary_documents, toxic_documents))
     result = importance_resample(read_corpus(spark, folder), good, unwanted=toxic)
     unseen = result.join(read_corpus(spark, folder, "labels").where("doc_id % 4 = 0"), "doc_id")
     shares = unseen.groupBy("quality", "toxic").agg(F.avg(F.col("selected").cast("int"))).collect()
     kept = {(quality, is_toxic): share for quality, is_toxic, share in shares}
-    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1 and kept[1, 1] < 0.25
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1 and kept[1, 1] < toxic_kept
 
 
 def test_telltale_words_are_not_learned_from_copies_of_one_text(spark):
@@ -31,6 +42,24 @@ def test_telltale_words_are_not_learned_from_copies_of_one_text(spark):
     assert {doc_id for doc_id, selected in by_id(result, "selected").items() if not selected} == {401, 402}
 
 
+def test_unseen_forms_of_telltale_words_keep_a_text_out_whatever_k_is(spark):
+    # Made-up stems that stand for insults. No two texts give them the same ending.
+    insulting = {doc_id: f"{prose(doc_id, 300)} grolk{doc_id} snarv{doc_id}" for doc_id in range(2000, 2031)}
+    raw = {1: prose(1, 300), 2: f"{prose(2, 300)} grolks grolks", 3: insulting.pop(2030)}
+    target = documents(spark, {doc_id: prose(doc_id, 300) for doc_id in range(1000, 1100)})
+    result = importance_resample(documents(spark, raw), target, k=3, unwanted=documents(spark, insulting))
+    assert by_id(result, "unwanted", "selected") == {1: (False, True), 2: (False, True), 3: (True, False)}
+
+
+def test_few_labels_do_not_cost_good_documents(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    good = exemplary_documents(spark, folder)
+    result = importance_resample(read_corpus(spark, folder), good.where("doc_id % 4 > 0"))
+    labelled = result.join(read_corpus(spark, folder, "labels").where("toxic = 0"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
+    assert kept[1] > 0.97 and kept[0] < 0.25
+
+
 @pytest.mark.parametrize("labelled", [False, True])
 def test_a_good_text_stays_and_junk_goes_when_copies_are_a_third_of_the_corpus(spark, labelled):
     good = {doc_id: prose(doc_id, 300) for doc_id in range(600)}
@@ -40,6 +69,15 @@ def test_a_good_text_stays_and_junk_goes_when_copies_are_a_third_of_the_corpus(s
     assert set(by_id(importance_resample(raw, target).where("NOT selected"), "key")) == {2000}
 
 
+def test_a_left_out_weight_equals_that_of_a_model_fitted_without_the_text(spark):
+    target = documents(spark, {doc_id: prose(doc_id, 200) for doc_id in range(10)} | ODD_TEXTS)
+    raw_counts = np.random.default_rng(0).integers(0, 50, 256)
+    found = by_id(weigh_left_out(target, count_ngrams(target, 256), raw_counts), "log_weight")
+    refitted = log_ratios(count_ngrams(target.where("doc_id <> 3"), 256), raw_counts)
+    assert found[3] == pytest.approx(by_id(weigh(target, refitted, np.zeros(1 << 20)), "log_weight")[3])
+    assert found[-7] is found[-6] is found[-5] is None
+
+
 def test_top_k_is_exact_and_proportional_to_the_weights(spark):
     weighted = spark.range(60_000).select(
         F.col("id").alias("doc_id"), F.log(F.col("id") % 2 * 3 + 1).alias("log_weight")
