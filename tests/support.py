@@ -53,10 +53,10 @@ def json_lines(folder: Path) -> list:
 
 
 def sql_records(folder: str | Path, sql: str) -> list[dict]:
-    """Run DuckDB over a snapshot folder."""
+    """Run DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         cursor = connection.execute(sql)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row, strict=True)) for row in cursor.fetchall()]
