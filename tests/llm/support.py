@@ -89,3 +89,26 @@ def findings(text, items, window):
             hit.update(range(at, at + size))
             found.add("" if item_id is None else str(item_id))
     return len(words), len(hit), sorted(found)
+
+
+def one_edit(a: str, b: str) -> bool:
+    a, b = sorted((a, b), key=len)
+    if a == b or len(b) - len(a) > 1:
+        return False
+    at = next((at for at in range(len(a)) if a[at] != b[at]), len(a))
+    return a[at + (len(a) == len(b)) :] == b[at + 1 :]
+
+
+def variant_groups(counts: dict[str, int]) -> list[tuple]:
+    counts = {word: n for word, n in sorted(counts.items()) if len(word) >= 5 and n >= 3}
+    near = {word: [other for other in counts if one_edit(word, other)] for word in counts}
+    likeliest = {word: max(others, key=counts.get) for word, others in near.items() if others}
+    forms = {word: form for word, form in likeliest.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
