@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, col, computed_once, first_case
+from chartloom.functions.json_tokens import abridged
 
 CONTAINER_TYPES = ("object", "array")
 
-# What Spark's JSON parser refuses: so many levels, characters of a number, of a member name or of a string.
-PARSER_LIMITS = {"depth": 1000, "number": 1000, "name": 50_000, "string": 20_000_000}
-
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A VARIANT holds such a number exactly. Any other is parsed as a string behind a mark that no input can know.
@@ -43,6 +41,7 @@ def with_strict_json(rows: DataFrame, name: str, text: str) -> DataFrame:
 
     Spark's parser stops after the first value and overlooks what follows it. The text is therefore parsed
     as the first element of an array that must end with the text's own hash, which no stray tail supplies.
+    Valid JSON beyond that parser's limits is null too; ``json_tokens`` can tell it from broken text.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
@@ -55,30 +54,27 @@ def brackets(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf'(?:{_STRING}|[^"\[\]{{}}]++)++', "")
 
 
-def bracket_levels(outline: ColumnOrName) -> Column:
-    """For a text of ``brackets``, the ``level`` at its end and the ``deepest`` one."""
+def deepest_level(outline: ColumnOrName) -> Column:
+    """How deeply a text of ``brackets`` nests."""
 
     def after(state: Column, bracket: Column) -> Column:
         level = state["level"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
         return json_object(level=level, deepest=F.greatest(state["deepest"], level))
 
-    return F.aggregate(F.split(outline, ""), json_object(level=F.lit(0), deepest=F.lit(0)), after)
+    return F.aggregate(F.split(outline, ""), json_object(level=F.lit(0), deepest=F.lit(0)), after)["deepest"]
 
 
-def may_exceed_parser(text: ColumnOrName) -> Column:
-    """Whether a text that the parser refused may yet be JSON: its brackets close, and it is beyond some limit."""
-    levels = bracket_levels(brackets(text))
-    return (levels["level"] == 0) & (
-        (levels["deepest"] >= PARSER_LIMITS["depth"])
-        | (F.octet_length(text) > PARSER_LIMITS["string"])
-        | F.regexp_replace(text, _STRING, "").rlike(f"[-+.0-9eE]{{{PARSER_LIMITS['number']}}}")
-        | F.regexp_replace(text, r"\\.", "_").rlike(rf'"[^"]{{{PARSER_LIMITS["name"] // 2},}}+"\s*:')
-    )
+def parse_exactly(text: ColumnOrName) -> Column:
+    """Valid JSON as a VARIANT whose numbers ``json_type`` and ``value_text`` give back as they were written.
 
+    It is null for a text beyond the limits of Spark's parser.
+    """
+    return F.try_parse_json(F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
 
-def parse_exactly(text: ColumnOrName) -> Column:
-    """Valid JSON as a VARIANT whose numbers ``json_type`` and ``value_text`` give back as they were written."""
-    return F.parse_json(F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+
+def parse_for_lookup(text: str) -> Column:
+    """Like ``parse_exactly``, but a text beyond the parser is ``abridged``, so that its other members can be read."""
+    return F.coalesce(parse_exactly(text), parse_exactly(abridged(text)))
 
 
 def member(value: ColumnOrName, path: Column | str) -> Column:

@@ -1,16 +1,20 @@
-"""Flatten JSON of any shape and depth to rows, inside the JVM."""
+"""Flatten JSON of any shape, depth and size to rows, inside the JVM.
+
+An ordinary document is parsed and exploded once per level, without a shuffle. One that is too deep for that, or too
+large for Spark's parser, is taken apart into rows of tokens. Both routes give the same rows.
+"""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import computed_once, first_case, project
+from chartloom.functions.json_tokens import json_tokens, string_content
 from chartloom.functions.json_values import (
     CONTAINER_TYPES,
-    bracket_levels,
     brackets,
+    deepest_level,
     json_type,
     parse_exactly,
     plain_digits,
@@ -19,58 +23,81 @@ from chartloom.functions.json_values import (
 from chartloom.operators.sizing import spread
 from chartloom.sources.storage import stage
 
-# Gives the text between the brackets of a path, from an array's element and its position.
-ElementLabel = Callable[[Column, Column], Column]
+# Gives the text between the brackets of a path, from an element's position.
+PositionLabel = Callable[[Column], Column]
+
+# Every level adds a step to the plan for all documents, so deeper ones go by their tokens.
+_EXPLODED_LEVELS = 8
 
-# After this many levels the leaves found so far are set aside, so one very deep document does not slow the rest.
-_LEVELS_PER_PLAN = 8
+# Within those levels, no shorter text is beyond ``parse_exactly``.
+_ALWAYS_PARSED_BYTES = 50_000
 
 
-def by_position(_element: Column, position: Column) -> Column:
+def by_position(position: Column) -> Column:
     """Paths like ``$.insurances[1].seqNo``."""
     return position.cast("string")
 
 
-def any_position(_element: Column, _position: Column) -> Column:
+def any_position(_position: Column) -> Column:
     """Paths like ``$.insurances[].seqNo``."""
     return F.lit("")
 
 
-def nesting_depth(documents: DataFrame, text: str) -> int:
-    """How deeply the most nested JSON text nests, found by counting the brackets outside strings."""
-    outlines = project(documents, outline=brackets(text)).distinct()
-    return outlines.agg(F.max(bracket_levels("outline")["deepest"])).first()[0] or 0
+def no_position(_position: Column) -> Column:
+    """Null as the path of everything inside a list."""
+    return F.lit(None).cast("string")
 
 
-def json_leaves(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLabel = by_position) -> DataFrame:
-    """One row per scalar and empty container in a column of JSON text.
+def json_leaves(documents: DataFrame, keys: Sequence[str], text: str, label: PositionLabel = by_position) -> DataFrame:
+    """One row per scalar and empty container in a column of valid JSON text.
 
     Returns the ``keys`` with ``jsonpath``, ``jsontype`` and ``leafvalue``, the text of a scalar other than null.
-    Numbers keep all their digits. Where ``label`` is null, so is the path of everything in that element.
+    Numbers keep all their digits.
     """
+    ordinary, levels, unusual = _by_route(documents, text)
+    leaves = _walk(ordinary, keys, text, label, levels).select(*keys, "jsonpath", "jsontype", "leafvalue")
+    if unusual is not None:
+        leaves = leaves.union(values_by_tokens(unusual, keys, text, label))
     value = F.col("leafvalue")
-    plain = F.when(F.col("jsontype") == "number", plain_digits(value)).otherwise(value)
-    return project(_walk(documents, keys, text, label), *keys, "jsonpath jsontype", leafvalue=plain)
+    return leaves.withColumn("leafvalue", F.when(F.col("jsontype") == "number", plain_digits(value)).otherwise(value))
 
 
 def json_paths(documents: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """The ``keys``, ``jsonpath`` and ``jsontype`` of every value in a column of JSON text, containers included."""
-    return _walk(documents, keys, text, any_position).select(*keys, F.inline(_with_itself()))
+    ordinary, levels, unusual = _by_route(documents, text)
+    paths = _walk(ordinary, keys, text, any_position, levels).select(*keys, F.inline(_with_itself()))
+    if unusual is None:
+        return paths
+    return paths.union(values_by_tokens(unusual, keys, text, any_position, containers=True).drop("leafvalue"))
+
+
+def _by_route(documents: DataFrame, text: str) -> tuple[DataFrame, int, DataFrame | None]:
+    """The ordinary documents, how many levels they have at most, and the others if there are any."""
+    too_large = (F.octet_length(text) > _ALWAYS_PARSED_BYTES) & parse_exactly(text).isNull()
+    outlines = project(documents, outline=brackets(text), too_large=too_large).distinct()
+    levels, any_too_large = outlines.agg(F.max(deepest_level("outline")), F.max("too_large")).first()
+    if (levels or 0) <= _EXPLODED_LEVELS and not any_too_large:
+        return documents, levels or 0, None
+    is_unusual = too_large | (deepest_level(brackets(text)) > _EXPLODED_LEVELS)
+    return documents.where(~is_unusual), min(levels, _EXPLODED_LEVELS), documents.where(is_unusual)
 
 
 def _with_itself() -> Column:
     return F.array_append("_above", F.struct("jsonpath", "jsontype"))
 
 
-def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLabel) -> DataFrame:
+def _step(name: Column, position: Column, label: PositionLabel) -> Column:
+    return F.coalesce(F.concat(F.lit("."), name), F.concat(F.lit("["), label(position), F.lit("]")))
+
+
+def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: PositionLabel, levels: int) -> DataFrame:
     """Replace containers by their children until only leaves remain: one explode per level, all in one stage.
 
     A container's first child carries it on in ``_above``, so every container is remembered exactly once.
     """
     nothing_above = F.array().cast("array<struct<jsonpath:string,jsontype:string>>")
     is_container = F.col("jsontype").isin(*CONTAINER_TYPES)
-    is_child, value = F.isnotnull("pos"), F.col("value")
-    step = F.coalesce(F.concat(F.lit("."), "key"), F.concat(F.lit("["), label(value, F.col("pos")), F.lit("]")))
+    is_child, value, step = F.isnotnull("pos"), F.col("value"), _step(F.col("key"), F.col("pos"), label)
     located = {
         "jsonpath": F.when(is_child, F.concat("jsonpath", step)).otherwise(F.col("jsonpath")),
         "jsontype": F.coalesce(json_type(value), "jsontype"),
@@ -86,12 +113,61 @@ def _walk(documents: DataFrame, keys: Sequence[str], text: str, label: ElementLa
         .withColumn("leafvalue", F.lit(None).cast("string"))
         .withColumns(read)
     )
-    finished = []
-    for level in range(1, nesting_depth(documents, text) + 1):
+    for _ in range(levels):
         children = documents.sparkSession.tvf.variant_explode_outer(F.col("_open").outer())
         nodes = nodes.drop("pos", "key", "value").lateralJoin(children).withColumns(located).withColumns(read)
-        if level % _LEVELS_PER_PLAN == 0:
-            stored = stage(nodes)
-            finished.append(stored.where("_open IS NULL"))
-            nodes = stored.where("_open IS NOT NULL")
-    return reduce(DataFrame.union, finished, nodes)
+    return nodes
+
+
+def values_by_tokens(
+    documents: DataFrame, keys: Sequence[str], text: str, label: PositionLabel, containers: bool = False
+) -> DataFrame:
+    """The leaves of valid JSON, with numbers as written, and all ``containers`` if asked. No parser is involved.
+
+    Tokens become rows with a running depth, and the wanted values are numbered as they come. A container encloses
+    a range of those numbers and sends its step of the path to each, so the work follows the size of the result.
+    """
+    numbered = stage(project(documents, keys=F.struct(*keys), text=text, document=F.monotonically_increasing_id()))
+    token, in_text = F.col("token"), Window.partitionBy("document").orderBy("place")
+    opens, closes, is_name = token.isin("[", "{"), token.isin("]", "}"), token.endswith(":")
+    is_wanted = ~closes & ~is_name & (F.lit(containers) | ~opens | F.lead(closes).over(in_text))
+    tokens = (
+        numbered.select("document", F.posexplode(json_tokens("text")).alias("place", "token"))
+        .where(token != ",")
+        .withColumn("wanted", is_wanted.cast("int"))
+        .withColumns(
+            {
+                "depth": F.sum(opens.cast("int") - closes.cast("int")).over(in_text) - opens.cast("int"),
+                "after": F.lag(F.when(is_name | opens, token)).over(in_text),
+                "number": F.sum("wanted").over(in_text),
+            }
+        )
+        .where(~is_name)
+    )
+
+    # At one depth, a closing bracket directly follows its opening one, and an element the one before it.
+    at_depth = Window.partitionBy("document", "depth").orderBy("place")
+    position = F.col("nth") - F.max(F.when(F.col("after") == "[", F.col("nth"))).over(at_depth)
+    name = F.when(F.col("after").endswith(":"), string_content("after"))
+    literals = F.expr("map('[', 'array', '{', 'object', 'true', 'boolean', 'false', 'boolean', 'null', 'null')")
+    others = first_case([(token.startswith('"'), "string"), (token.rlike("[.eE]"), "number")], "integer")
+    content = first_case([(token.startswith('"'), string_content("token")), (~opens & (token != "null"), token)])
+    values = project(
+        tokens.withColumn("last", F.when(opens, F.lead("number").over(at_depth)).otherwise(F.col("number")))
+        .where(~closes)
+        .withColumn("nth", F.row_number().over(at_depth)),
+        "document depth wanted number last",
+        step=F.when(F.col("depth") == 0, "$").otherwise(_step(name, position, label)),
+        jsontype=F.coalesce(F.try_element_at(literals, token), others),
+        leafvalue=content,
+    )
+    values = stage(values)
+    enclosed = F.explode(F.sequence(F.col("number") + 1 - F.col("wanted"), "last"))
+    steps = F.array_join(F.sort_array(F.collect_list(F.struct("depth", "step")))["step"], "")
+    paths = (
+        project(values, "document depth step", number=enclosed)
+        .groupBy("document", "number")
+        .agg(F.when(F.every(F.isnotnull("step")), steps).alias("jsonpath"))
+    )
+    located = values.where("wanted = 1").join(paths, ["document", "number"]).join(numbered.drop("text"), "document")
+    return located.select("keys.*", "jsonpath", "jsontype", "leafvalue")

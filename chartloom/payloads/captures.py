@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from chartloom.concurrency import run_together
 from chartloom.functions.columns import computed_once, first_case, project
-from chartloom.functions.json_values import PARSER_LIMITS, may_exceed_parser, member, parse_exactly, with_strict_json
+from chartloom.functions.json_tokens import SHORTEST_BEYOND_PARSER, top_level_names
+from chartloom.functions.json_values import member, parse_for_lookup, with_strict_json
 from chartloom.functions.numbers import or_zero
 from chartloom.operators.sizing import spread
 from chartloom.sources.payload_files import ARRAY_RESOURCES, RECORD_COLUMNS, read_payload_files
@@ -13,16 +14,6 @@ from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import Scratch, output_folder
 
-# A session setting: whether a capture too large or too deep to be judged is set aside. If not, it stops the job.
-QUARANTINE_OVERSIZED = "spark.chartloom.quarantineOversizedJson"
-
-
-def _oversized(spark: SparkSession) -> Column:
-    if spark.conf.get(QUARANTINE_OVERSIZED, "false").lower() == "true":
-        return F.lit("oversized")
-    advice = f"may be valid JSON, but is beyond the parser's limits {PARSER_LIMITS}. See {QUARANTINE_OVERSIZED}."
-    return F.raise_error(F.concat_ws(" ", F.lit("Capture"), "captureid", F.lit(advice)))
-
 
 def record_id() -> Column:
     """The key of the record that a capture is about."""
@@ -31,22 +22,30 @@ def record_id() -> Column:
 
 
 def with_verdict(payloads: DataFrame) -> DataFrame:
-    """Add ``recordid``, and ``reason``: why the capture is not sound, or null if it is. Works on streams too."""
-    resource = F.col("resource")
-    inspected = with_strict_json(payloads, "_value", "payload").withColumns(
-        {"recordid": record_id(), "_opening": F.regexp_substr("payload", F.lit(r"\S"))}
+    """Add ``recordid``, and ``reason``: why the capture is not sound, or null if it is. Works on streams too.
+
+    A long text that Spark's parser refuses is judged again by its tokens. So valid JSON of any size and depth is
+    sound, everything else is ``not_json``, and no payload can stop a job.
+    """
+    may_be_valid = F.octet_length("payload") >= SHORTEST_BEYOND_PARSER
+    is_error = F.when(F.isnotnull("_value"), member("_value", "$.error").isNotNull()).when(
+        may_be_valid, F.array_contains(top_level_names("payload"), "error")
+    )
+    inspected = (
+        with_strict_json(payloads, "_value", "payload")
+        .withColumn("_is_error", computed_once(is_error))
+        .withColumns({"recordid": record_id(), "_opening": F.regexp_substr("payload", F.lit(r"\S"))})
     )
-    unparsed = F.when(may_exceed_parser("payload"), _oversized(payloads.sparkSession)).otherwise("not_json")
     reason = first_case(
         [
             (F.isnull("recordid"), "no_record"),
             (F.isnull("_opening"), "empty"),
-            (F.isnull("_value"), unparsed),
-            (F.col("_opening") != F.when(resource.isin(ARRAY_RESOURCES), "[").otherwise("{"), "wrong_shape"),
-            (member("_value", "$.error").isNotNull(), "error_reply"),
+            (F.isnull("_is_error"), "not_json"),
+            (F.col("_opening") != F.when(F.col("resource").isin(ARRAY_RESOURCES), "[").otherwise("{"), "wrong_shape"),
+            (F.col("_is_error"), "error_reply"),
         ]
     )
-    return inspected.withColumn("reason", reason).drop("_value", "_opening")
+    return inspected.withColumn("reason", reason).drop("_value", "_is_error", "_opening")
 
 
 def judged_captures(payloads: DataFrame) -> DataFrame:
@@ -73,8 +72,8 @@ def current_payloads(snapshot: Snapshot, *resources: str) -> DataFrame:
 
 
 def current_captures(snapshot: Snapshot, *resources: str) -> DataFrame:
-    """``current_payloads`` with each payload parsed into the VARIANT ``document``."""
-    return current_payloads(snapshot, *resources).withColumn("document", computed_once(parse_exactly("payload")))
+    """``current_payloads`` with each payload parsed into the VARIANT ``document``, to look up known members."""
+    return current_payloads(snapshot, *resources).withColumn("document", computed_once(parse_for_lookup("payload")))
 
 
 def ingest(payloads: DataFrame, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ from chartloom.extracts.registry import RESOURCES
 from chartloom.extracts.resource import Resource
 from chartloom.extracts.slots import CALENDARS
 from chartloom.functions.columns import named, project
-from chartloom.functions.json_values import member, value_text
-from chartloom.functions.text import match_key
+from chartloom.functions.json_values import json_object
+from chartloom.functions.text import as_text, match_key, or_empty
+from chartloom.operators.alignment import align
 from chartloom.operators.joins import Keys, restrict
 from chartloom.operators.json_tree import json_leaves
 from chartloom.operators.nesting import ENTRIES_PER_PAGE
@@ -45,36 +46,62 @@ CAPTURED_RESOURCES: Mapping[str, Resource] = {
 _IDENTIFYING_MEMBERS = "ptInsId surgicalDate surgicalReason drug socialName itemValue AsmtId parentIdItemId".split()
 
 _LEAF = ["resource", "recordid", "jsonpath"]
+_LIST = ["resource", "recordid", "list"]
 _SIDES = ("our", "their")
 
-
-def _by_identity(element: Column, position: Column) -> Column:
-    """Label a list element by a hash of its identifying members, or else by its position in the whole list."""
-    parts = [value_text(member(element, f"$.{name}")) for name in _IDENTIFYING_MEMBERS]
-    position += F.when(F.col("jsonpath") == F.col("listpath"), F.col("skipped")).otherwise(0)
-    return F.when(F.coalesce(*parts).isNotNull(), F.hex(F.xxhash64(*parts))).otherwise(position.cast("string"))
+# A path in three parts: its innermost list, the position there, and the rest.
+_IN_LIST = r"(?s)\A(.*)\[([0-9]{1,10})\](.*)\z"
 
 
 def _leaves(documents: DataFrame, side: str) -> DataFrame:
-    """The non-null leaves of one side. A later page contributes only its part of the list."""
+    """The non-null leaves of one side. A later page contributes only its part of the list.
+
+    A leaf inside a list also has that ``list``, its element's ``place`` in the whole of it, and its ``name`` there.
+    """
     if "skipped" not in documents.columns:
         documents = documents.withColumns({"listpath": F.lit("$"), "skipped": F.lit(0)})
-    found = json_leaves(documents, ["resource", "recordid", "listpath", "skipped"], "payload", _by_identity)
+    found = json_leaves(documents, ["resource", "recordid", "listpath", "skipped"], "payload")
     counted = found.where("jsontype <> 'null' AND (skipped = 0 OR startswith(jsonpath, listpath || '['))")
-    return project(counted, *_LEAF, "jsontype leafvalue", side=F.lit(side))
+    start = F.length("listpath") + 2
+    on_page = F.substring_index(F.substr("jsonpath", start), "]", 1)
+    moved = F.overlay("jsonpath", as_text(on_page.try_cast("long") + F.col("skipped")), start, F.length(on_page))
+    whole = counted.withColumn("jsonpath", F.when(F.col("skipped") > 0, moved).otherwise(F.col("jsonpath")))
+    owner, place, name = (F.regexp_extract("jsonpath", _IN_LIST, group) for group in (1, 2, 3))
+    located = {"list": owner, "place": place.try_cast("long"), "name": name}
+    return project(whole, *_LEAF, "jsontype leafvalue", side=F.lit(side), **located)
+
+
+def _with_paired_paths(leaves: DataFrame) -> DataFrame:
+    """Replace the place in each path by a label that the element shares with its partner on the other side."""
+    members = F.sort_array(F.collect_list(json_object("name", value=F.trim(or_empty("leafvalue")))))
+    is_identifying = F.col("name").isin([f".{name}" for name in _IDENTIFYING_MEMBERS])
+    identity = F.bit_xor(F.when(is_identifying, F.xxhash64("name", "leafvalue")))
+    element = [*_LIST, "side", "place"]
+    listed = leaves.where("place IS NOT NULL").groupBy(*element)
+    elements = stage(listed.agg(members.alias("members"), identity.alias("identity")))
+
+    theirs, ours = (elements.where(F.isnull("identity") & (F.col("side") == side)) for side in ("their", "our"))
+    pairs = align(theirs, ours, _LIST).where("element IS NOT NULL AND row IS NOT NULL")
+    places = F.explode(F.create_map(F.lit("their"), "element.place", F.lit("our"), "row.place")).alias("side", "place")
+    by_content = pairs.select(*_LIST, places, F.concat(F.lit("C"), as_text("element.place")).alias("label"))
+    by_identity = elements.where("identity IS NOT NULL").select(*element, F.concat(F.lit("D"), F.hex("identity")))
+    labelled = leaves.join(by_content.union(by_identity), element, "left")
+    relabelled = F.concat("list", F.lit("["), "label", F.lit("]"), "name")
+    return labelled.withColumn("jsonpath", F.coalesce(relabelled, "jsonpath"))
 
 
 def reconcile(exported: DataFrame, captured: DataFrame) -> DataFrame:
     """Compare two sets of ``(resource, recordid, payload)`` documents leaf by leaf.
 
     Returns one row per pair of leaves and per leaf without a partner, with its ``jsonpath`` (``[]`` for any list
-    element), both types and values, and the ``outcome``. List elements are paired by their identifying members where
-    they have some, else by position. Where a path repeats, equal leaves pair off first, and no leaf counts twice.
+    element), both types and values, and the ``outcome``. The elements of innermost lists are paired by their
+    identifying members where they have some, else by their content (see ``align``), and what that leaves by position.
+    So an inserted element disturbs no other. Where a path repeats, equal leaves pair off first, and none counts twice.
 
     A document that is one page of several also has ``listpath``, and how many entries there it ``skipped``.
     """
     counts = named(**{side: F.count_if(F.col("side") == side).cast("int") for side in _SIDES})
-    leaves = _leaves(exported, "our").union(_leaves(captured, "their"))
+    leaves = _with_paired_paths(stage(_leaves(exported, "our").union(_leaves(captured, "their"))))
     values = stage(leaves.groupBy(*_LEAF, "jsontype", "leafvalue").agg(*counts))
 
     def repeated(times: Column, *sides: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Find the column behind each field of the API by trying them all.
+"""Find the column behind each field of the API by trying them all, and the code table where it is translated.
 
 Every value is rewritten into the *readings* under which it may agree with another. Fields and columns of one
 record then meet in an equi-join on these, instead of each field being compared with each column.
@@ -8,24 +8,25 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampNTZType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, TimestampNTZType
 
 from chartloom.functions.columns import project
 from chartloom.functions.dates import clock, iso_day, iso_moment, text_date, us_day
 from chartloom.functions.json_values import json_object
 from chartloom.functions.numbers import or_zero, text_decimal, text_number
 from chartloom.functions.text import as_text, match_key
+from chartloom.operators.code_tables import Thresholds, exceptions_to, mine_code_tables
 from chartloom.operators.joins import restrict
-from chartloom.operators.json_tree import json_leaves
+from chartloom.operators.json_tree import json_leaves, no_position
 from chartloom.payloads.captures import current_payloads
-from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import stage
+from chartloom.sources.sinks import write_table
+from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
+from chartloom.sources.storage import output_folder, stage
 
 # For each kind of capture, the table and key of its record.
 _RECORDS = {"patient": ("users", "uid"), "coverage": ("insurancedetail", "id"), "appointment": ("enc", "encounterid")}
 
-# Values that say nothing, because any empty field would agree with them.
-_UNINFORMATIVE = ("", "0")
+_CODE_TYPES = IntegralType | StringType
 
 
 def _tagged(kind: str, value: Column) -> Column:
@@ -38,7 +39,7 @@ def _text_readings() -> list[Column]:
 
 
 def _column_values(rows: DataFrame, resource: str, key: str) -> DataFrame:
-    """One row per informative value, lists aside: its ``columnname``, and the trimmed ``text`` or the ``time``."""
+    """One row per value that is not blank, lists aside: its ``columnname``, and the trimmed ``text`` or the ``time``."""
     cells = [
         json_object(
             columnname=F.lit(column.name),
@@ -49,7 +50,23 @@ def _column_values(rows: DataFrame, resource: str, key: str) -> DataFrame:
         if not isinstance(column.dataType, ArrayType)
     ]
     values = rows.select(F.lit(resource).alias("resource"), F.col(key).alias("recordid"), F.inline(F.array(*cells)))
-    return values.where(F.isnotnull("time") | ~F.col("text").isin(*_UNINFORMATIVE))
+    return values.where(F.isnotnull("time") | (F.col("text") != ""))
+
+
+def _both_sides(snapshot: Snapshot, coded_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """For the records that have both a capture and a row: the leaves outside lists, and the row's values."""
+    captured = stage(current_payloads(snapshot, *_RECORDS))
+    paired, cells = [], []
+    for resource, (table, key) in _RECORDS.items():
+        own, rows = captured.where(F.col("resource") == resource), snapshot.stored(table)
+        if coded_only:
+            rows = rows.select([each.name for each in rows.schema if isinstance(each.dataType, _CODE_TYPES)])
+        rows = restrict(rows, key, own.select("recordid"))
+        paired.append(restrict(own, "recordid", rows.select(key)))
+        cells.append(_column_values(rows, resource, key))
+    leaves = json_leaves(stage(reduce(DataFrame.union, paired)), ["resource", "recordid"], "payload", no_position)
+    texts = project(leaves, "resource recordid jsonpath", text=F.trim("leafvalue")).dropna()
+    return stage(texts.where("text <> ''")), stage(reduce(DataFrame.union, cells))
 
 
 def _agreements(fields: DataFrame, columns: DataFrame) -> DataFrame:
@@ -71,18 +88,8 @@ def field_source_discovery(spark: SparkSession, source: SnapshotOrFolder) -> Dat
     shows that time. The ``score`` is the Dice coefficient of the path's and the column's informative values, and
     ``ordinal`` ranks a path's columns by it. A path that no column explains gets one row without a ``columnname``.
     """
-    snapshot = open_snapshot(spark, source)
-    captured = stage(current_payloads(snapshot, *_RECORDS))
-    paired, cells = [], []
-    for resource, (table, key) in _RECORDS.items():
-        own, rows = captured.where(F.col("resource") == resource), snapshot.stored(table)
-        paired.append(restrict(own, "recordid", rows.select(key)))
-        cells.append(_column_values(restrict(rows, key, own.select("recordid")), resource, key))
-    columns = stage(reduce(DataFrame.union, cells))
-    leaves = json_leaves(stage(reduce(DataFrame.union, paired)), ["resource", "recordid"], "payload", _unlabelled)
-    texts = project(leaves, "resource recordid jsonpath", text=F.trim("leafvalue")).dropna()
-    fields = stage(texts.where(~F.col("text").isin(*_UNINFORMATIVE)))
-
+    # A 0 says nothing here, because any unset field would agree with it.
+    fields, columns = (side.where("NOT text <=> '0'") for side in _both_sides(open_snapshot(spark, source)))
     path, column = ["resource", "jsonpath"], ["resource", "columnname"]
     agreeing = _agreements(fields, columns).join(columns.groupBy(*column).count(), column)
     scored = project(
@@ -97,6 +104,26 @@ def field_source_discovery(spark: SparkSession, source: SnapshotOrFolder) -> Dat
     return scored.select(*path, ordinal.alias("ordinal"), *scored.columns[2:])
 
 
-def _unlabelled(_element: Column, _position: Column) -> Column:
-    """Leaves inside lists get no path, and so drop out."""
-    return F.lit(None).cast("string")
+def code_label_discovery(
+    spark: SparkSession,
+    source: SnapshotOrFolder,
+    output: str | None = None,
+    min_observations: int = Thresholds.observations,
+    min_share: float = Thresholds.share,
+    min_strength: float = Thresholds.strength,
+) -> DataFrame:
+    """Recover the API's code tables: which integer or text column determines each captured field, and by what labels.
+
+    Codes are compared trimmed and in lower case, values only trimmed; blanks are left out. A code counts from
+    ``min_observations``. A dependency holds if such codes have ``min_share`` of its observations and their labels
+    reach ``min_strength`` (see ``mine_code_tables``). Writes the ``code_tables`` that it returns, and as
+    ``exceptions`` each record whose captured value is not its code's label.
+    """
+    thresholds = Thresholds(min_observations, min_share, min_strength)
+    leaves, cells = _both_sides(open_snapshot(spark, source), coded_only=True)
+    fields = leaves.withColumnRenamed("text", "value")
+    codes = project(cells, "resource recordid columnname", code=F.lower("text"))
+    folder = output_folder(spark, output, "code_label_discovery")
+    tables = write_table(mine_code_tables(codes, fields, thresholds), f"{folder}/code_tables")
+    write_table(exceptions_to(tables, codes, fields), f"{folder}/exceptions")
+    return tables

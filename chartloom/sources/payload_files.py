@@ -31,8 +31,7 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
         payload=F.col("content").cast("string"),
     )
     # Spark's scans skip empty files, but its listing has them.
-    paths = spark.createDataFrame([(path,) for path in listed.inputFiles()], "path string")
-    empty = project(paths, path=_plain_uri("path"), payload=F.lit("")).join(filled, "path", "left_anti")
+    empty = project(_listing(listed), path=_plain_uri("path"), payload=F.lit("")).join(filled, "path", "left_anti")
     resource, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
     record = F.regexp_extract(name, r"\A[0-9]+", 0).try_cast("bigint")
     holder = first_case([(resource == kind, column) for kind, column in RECORD_COLUMNS.items()], "patientid")
@@ -45,5 +44,13 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, dealt out from Spark's own file index without entering Python."""
+    spark = files.sparkSession
+    paths = spark._jsc.parallelize(spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles()))
+    texts = spark._jsparkSession.createDataset(paths.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("path")
+
+
 def _plain_uri(path: str) -> Column:
     return F.regexp_replace(path, ":///", ":/")

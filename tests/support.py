@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartloom.sources.payload_files import RECORD_COLUMNS
 from chartloom.sources.schemas import TABLE_OF_SOURCE, TABLES
 
 at = datetime.fromisoformat
@@ -37,6 +38,13 @@ def write_snapshot(folder: Path, rows: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+def capture(number: int, payload: object, resource: str = "patient", record: int | None = 7) -> dict:
+    """A row of ``api_payloads``. A payload that is not text yet is written as JSON."""
+    text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
+    whose = {RECORD_COLUMNS.get(resource, "patientid"): record}
+    return {"captureid": number, "resource": resource, "capturedat": at("2026-06-01"), "payload": text, **whose}
+
+
 def records(frame: DataFrame) -> list[dict]:
     """All rows as dictionaries."""
     return [row.asDict(recursive=True) for row in frame.collect()]
@@ -100,6 +108,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metric(frame: DataFrame, step: str, metric: str) -> int:
+    """After ``collect``, the sum of one metric over the steps of the plan whose name begins with ``step``."""
+
+    def total(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return total(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = node.metrics().apply(metric).value() if name.startswith(step) else 0
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def table_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """Rows as a DataFrame, without starting a Python worker."""
     declared = StructType.fromDDL(schema)

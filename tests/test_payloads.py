@@ -4,11 +4,10 @@ import json
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 
 from chartloom import Snapshot, read_table
 from chartloom.extracts.registry import RESOURCES
-from chartloom.payloads.captures import QUARANTINE_OVERSIZED, payload_file_ingest, payload_ingest
+from chartloom.payloads.captures import payload_file_ingest, payload_ingest
 from chartloom.payloads.documents import encounter_payloads, history_payloads
 from chartloom.payloads.replies import request_replies
 from chartloom.payloads.structure import payload_flatten
@@ -17,15 +16,8 @@ from chartloom.quality.document_diff import CAPTURED_RESOURCES, reconcile, recon
 from chartloom.quality.field_checks import catalog_check_all_fields, catalog_violations
 from chartloom.quality.field_rules import ALL_RULES, rules_from_json
 from chartloom.quality.reconciliation import coverage_reconciliation
-from chartloom.sources.payload_files import RECORD_COLUMNS
 from tests.awkward_data import awkward_rows
-from tests.support import at, json_lines, settings, table_of, values
-
-
-def capture(number: int, payload: object, resource: str = "patient", record: int | None = 7) -> dict:
-    text = payload if payload is None or isinstance(payload, str) else json.dumps(payload)
-    whose = {RECORD_COLUMNS.get(resource, "patientid"): record}
-    return {"captureid": number, "resource": resource, "capturedat": at("2026-06-01"), "payload": text, **whose}
+from tests.support import at, capture, json_lines, table_of, values
 
 
 def test_broken_captures_are_quarantined_once_and_never_displace_a_sound_one(spark, snapshot_of, tmp_path):
@@ -164,17 +156,6 @@ def test_numbers_keep_their_type_and_every_digit(spark, snapshot_of):
     assert [leaf[1:] for leaf in values(leaves, "jsonpath jsontype leafvalue")] == list(expected.values())
 
 
-def test_json_beyond_the_parser_is_never_called_broken(spark, snapshot_of, tmp_path):
-    valid = [{"a": "x" * 21_000_000}, '{"a":' * 1001 + "1" + "}" * 1001, {"n" * 60_000: 1}, f'{{"a": {"7" * 1500}}}']
-    folder = snapshot_of(api_payloads=[capture(*numbered) for numbered in enumerate([*valid, '{"a":' * 1001])])
-    with pytest.raises(PySparkException, match="Capture . may be valid JSON"):
-        payload_ingest(spark, folder)
-    with settings(spark, {QUARANTINE_OVERSIZED: True}):
-        payload_ingest(spark, folder, str(tmp_path))
-    quarantine = read_table(spark, f"{tmp_path}/payload_ingest/quarantine")
-    assert values(quarantine, "captureid reason") == [*enumerate(["oversized"] * 4 + ["not_json"])]
-
-
 def test_any_table_of_requests_is_answered(spark, snapshot_of, tmp_path):
     folder = snapshot_of(
         enc=[{"encounterid": 1, "patientid": 7}],
