@@ -7,18 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, col, project
+from chartloom.operators.key_sets import KeySet
 from chartloom.operators.sizing import hot_groups, is_small, may_hold_hot_group, shuffle_partitions
 from chartloom.sources.storage import stage
 
 JoinKey = ColumnOrName | Sequence[ColumnOrName]
 
 # Which records a job should cover: one key, several, a one-column table of keys, or None for all.
-Keys = int | str | Iterable[int | str] | DataFrame | None
+Keys = int | str | Iterable[int | str] | DataFrame | KeySet | None
 
 _LISTED_KEYS = 200
 
 
-def _parts(key: JoinKey) -> list[ColumnOrName]:
+def key_parts(key: JoinKey) -> list[ColumnOrName]:
+    """The columns of a key that has one or several."""
     return [key] if isinstance(key, str | Column) else list(key)
 
 
@@ -32,8 +34,8 @@ def _enrich(
     *kept: str,
     **computed: ColumnOrName,
 ) -> DataFrame:
-    table_keys = {f"_key{index}": part for index, part in enumerate(_parts(table_key))}
-    condition = [col(part) == F.col(name) for part, name in zip(_parts(key), table_keys, strict=True)]
+    table_keys = {f"_key{index}": part for index, part in enumerate(key_parts(table_key))}
+    condition = [col(part) == F.col(name) for part, name in zip(key_parts(key), table_keys, strict=True)]
     return rows.join(project(table, *kept, **computed, **table_keys), condition, how).drop(*table_keys)
 
 
@@ -59,7 +61,7 @@ def lookup_summary(
     rows: DataFrame, summary: DataFrame, key: JoinKey, summary_key: JoinKey, /, *kept: str, **computed: ColumnOrName
 ) -> DataFrame:
     """Like ``lookup``, for a table that was just aggregated by its key, where one key of ``rows`` may be hot."""
-    return lookup(rows, summary, key, [unpartitioned(part) for part in _parts(summary_key)], *kept, **computed)
+    return lookup(rows, summary, key, [unpartitioned(part) for part in key_parts(summary_key)], *kept, **computed)
 
 
 def lookup_unique(
@@ -70,10 +72,10 @@ def lookup_unique(
     Adaptive execution cannot split what one task wrote, and overlooks narrow rows that compress well. Here the
     rows of hot keys are not shuffled at all: their table rows, at most one per shuffle partition, are broadcast.
     """
-    hot = hot_groups(rows, _parts(key)) if may_hold_hot_group(rows) else []
+    hot = hot_groups(rows, key_parts(key)) if may_hold_hot_group(rows) else []
     if not hot:
         return lookup_summary(rows, table, key, table_key, *kept, **computed)
-    is_hot, few = F.xxhash64(*_parts(key)).isin(hot), table.where(F.xxhash64(*_parts(table_key)).isin(hot))
+    is_hot, few = F.xxhash64(*key_parts(key)).isin(hot), table.where(F.xxhash64(*key_parts(table_key)).isin(hot))
     in_place = lookup(rows.where(is_hot), F.broadcast(few), key, table_key, *kept, **computed)
     return lookup_summary(rows.where(~is_hot), table, key, table_key, *kept, **computed).unionByName(in_place)
 
@@ -109,13 +111,24 @@ def unpartitioned(key: ColumnOrName) -> Column:
 def restrict(rows: DataFrame, key: JoinKey, keys: Keys) -> DataFrame:
     """Keep the rows whose ``key`` is among ``keys``; a key of several columns needs a table of as many.
 
-    Repeated keys never repeat a row.
+    Listed keys filter the scan, and a table of keys is broadcast if it fits. If not, large ``rows`` pass its Bloom
+    filter before the exact join, so what is shuffled follows the number of keys. Repeated keys never repeat a row.
     """
     if keys is None:
         return rows
+    if not isinstance(keys := reusable(keys), KeySet):
+        return rows.where(col(key).isin(keys))
+    likely = rows if is_small(rows) else keys.screen(rows, key_parts(key))
+    return _enrich("left_semi", likely, keys.keys, key, [unpartitioned(name) for name in keys.keys.columns])
+
+
+def reusable(keys: Keys) -> list[int | str] | KeySet | None:
+    """``keys`` in the form that several calls of ``restrict`` can share."""
+    if keys is None or isinstance(keys, KeySet):
+        return keys
     if isinstance(keys, DataFrame):
-        return _enrich("left_semi", rows, keys.distinct(), key, [unpartitioned(name) for name in keys.columns])
-    return rows.where(col(key).isin([keys] if isinstance(keys, int | str) else list(keys)))
+        return KeySet(keys)
+    return [keys] if isinstance(keys, int | str) else list(keys)
 
 
 def _all_values(tables: Sequence[DataFrame]) -> DataFrame:
@@ -124,9 +137,9 @@ def _all_values(tables: Sequence[DataFrame]) -> DataFrame:
 
 def keys_in(*references: DataFrame) -> Keys:
     """The values in any column of ``references``. Few come as a list, by which ``restrict`` can filter scans."""
-    keys = _all_values(references).dropna().distinct()
-    found = keys.take(_LISTED_KEYS + 1)
-    return [key for (key,) in found] if len(found) <= _LISTED_KEYS else stage(keys)
+    values = _all_values(references)
+    found = values.dropna().distinct().take(_LISTED_KEYS + 1)
+    return [key for (key,) in found] if len(found) <= _LISTED_KEYS else KeySet(values, stored=True)
 
 
 def reused(rows: DataFrame) -> DataFrame:

@@ -57,14 +57,18 @@ def may_hold_hot_group(frame: DataFrame) -> bool:
     return input_bytes(frame) > 2 * _setting(frame, HOT_GROUP_ROWS)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether all inputs of ``frame`` together are within the session's broadcast limit."""
+    return input_bytes(frame) <= _size_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Broadcast a table whose inputs together are within the session's broadcast limit; else let Spark choose.
 
     Spark estimates a join's size as the product of its sides, so without the hint it would shuffle a
     large table to meet two joined dictionaries. Use it only for derivations that do not multiply rows.
     """
-    fits = input_bytes(frame) <= _size_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
-    return F.broadcast(frame) if fits else frame
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
