@@ -14,7 +14,7 @@ from chartloom.functions.dates import us_day
 from chartloom.functions.json_values import json_object
 from chartloom.functions.records import display_order, live
 from chartloom.functions.text import as_text, has_text, match_key, or_empty, piece
-from chartloom.operators.joins import Keys, lookup, lookup_required, referenced, restrict
+from chartloom.operators.joins import Keys, keys_in, lookup, lookup_required, referenced, restrict
 from chartloom.operators.picks import latest_per_key
 from chartloom.operators.sequencing import with_ordinal
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder
@@ -29,6 +29,8 @@ HISTORY_SOURCES = ("social", "familydata", "surgicalhistory", "hospitalization",
 def with_patient(entries: DataFrame, encounters: DataFrame, patient: Keys = None) -> DataFrame:
     """Add the encounter's ``patientid`` and ``encdate``, dropping entries that lead to no patient."""
     owned = restrict(encounters.where("patientid IS NOT NULL"), "patientid", patient)
+    if patient is not None:
+        entries = restrict(entries, "encounterid", keys_in(owned.select("encounterid")))
     return lookup_required(entries, owned, "encounterid", "encounterid", "patientid encdate")
 
 
@@ -74,10 +76,11 @@ def family_history(snapshot: Snapshot, patient: Keys = None) -> DataFrame:
     relatives = project(snapshot["familydata"], "encounterid", who=match_key("name"), relative=relative)
     named = lookup(snapshot["family"], live(snapshot["items"]), "itemid", "id", item="name")
     conditions = project(named, "encounterid", who=match_key("name"), condition=piece(", ", "item"))
-    member = ["encounterid", "who"]
+    member, relatives = ["encounterid", "who"], with_patient(relatives, snapshot["enc"], patient)
+    if patient is not None:
+        conditions = restrict(conditions, "encounterid", keys_in(relatives.select("encounterid")))
     lines = (
-        with_patient(relatives, snapshot["enc"], patient)
-        .drop("encdate")
+        relatives.drop("encdate")
         .distinct()
         .transform(lookup, conditions.distinct(), member, member, "condition")
         .transform(project, "patientid", itemvalue=F.concat("relative", or_empty("condition")))

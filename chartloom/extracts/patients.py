@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.defaults import AS_OF
-from chartloom.extracts.people import birth_date
+from chartloom.extracts.people import birth_date, with_people_of
 from chartloom.extracts.resource import Resource
 from chartloom.extracts.shapes import Document, PagedDocument
 from chartloom.functions.columns import project
@@ -16,7 +16,7 @@ from chartloom.functions.names import credentialed_name, strict_name
 from chartloom.functions.numbers import or_zero, text_number, whole_amount
 from chartloom.functions.records import first_set, is_patient, is_set, strictly_live
 from chartloom.functions.text import as_text, decode, empty_for_null, or_empty
-from chartloom.operators.joins import Keys, lookup, lookup_required, lookup_summary, referenced, restrict
+from chartloom.operators.joins import Keys, keys_in, lookup, lookup_required, lookup_summary, referenced, restrict
 from chartloom.operators.nesting import ENTRIES_PER_PAGE, nest, page_number
 from chartloom.operators.picks import first_per_key
 from chartloom.operators.sequencing import with_ordinal
@@ -83,7 +83,11 @@ def with_providers(people: DataFrame, snapshot: Snapshot, print_name: Column, bu
     return people
 
 
-def _with_provider_names(people: DataFrame, snapshot: Snapshot) -> DataFrame:
+def _with_provider_names(people: DataFrame, snapshot: Snapshot, patient: Keys) -> DataFrame:
+    if patient is not None:
+        providers = keys_in(project(people, **{role: first_set(column) for role, column in PROVIDER_ROLES.items()}))
+        by_own_id, by_second_id = (restrict(snapshot["users"], column, providers) for column in ("uid", "updid"))
+        snapshot = snapshot.narrowed(users=by_own_id.union(by_second_id))
     found = with_providers(people, snapshot, F.col("printname"), credentialed_name())
     return found.fillna("", ["referringprovider", "renderingprovider"])
 
@@ -109,20 +113,16 @@ def _with_reminder_settings(people: DataFrame) -> DataFrame:
 def _policies(snapshot: Snapshot, patient: Keys, as_of: date) -> DataFrame:
     """Strictly live policies of an existing carrier, with the carrier's and the guarantor's details."""
     carriers = lookup(snapshot["insurance"], snapshot["slidingscalesetup"], "feeschedid", "id", schedule="name")
-    policies = (
-        strictly_live(restrict(snapshot["insurancedetail"], "pid", patient))
-        .transform(lookup, snapshot["users"], "grid", "uid", guarantorname=strict_name())
-        .transform(
-            lookup_required,
-            broadcast_if_small(carriers),
-            "insid",
-            "id",
-            name="name",
-            city="city",
-            state="state",
-            feescheduleid="feeschedid",
-            feeschedulename="schedule",
-        )
+    held = strictly_live(restrict(snapshot["insurancedetail"], "pid", patient))
+    guarantors = with_people_of(snapshot, patient, held.select("grid"))["users"]
+    policies = lookup_required(
+        lookup(held, guarantors, "grid", "uid", guarantorname=strict_name()),
+        broadcast_if_small(carriers),
+        "insid",
+        "id",
+        "name city state",
+        feescheduleid="feeschedid",
+        feeschedulename="schedule",
     )
     fields = project(
         policies,
@@ -147,7 +147,7 @@ def _policies(snapshot: Snapshot, patient: Keys, as_of: date) -> DataFrame:
 
 def provider_names(snapshot: Snapshot, patient: Keys = None) -> DataFrame:
     """Each patient's primary, referring and rendering provider."""
-    people = _with_provider_names(_patient_users(snapshot, patient), snapshot)
+    people = _with_provider_names(_patient_users(snapshot, patient), snapshot, patient)
     return project(people, *PROVIDER_ROLES, patientid="uid")
 
 
@@ -209,10 +209,11 @@ def patients(
     """
     users = _patient_users(snapshot, patient)
     pages = _policy_pages(users, _policies(snapshot, patient, as_of), page_size)
+    guarantors = with_people_of(snapshot, patient, users.select("grid"))["users"]
     people = (
         users.transform(_with_reminder_settings)
-        .transform(_with_provider_names, snapshot)
-        .transform(lookup, snapshot["users"], "grid", "uid", guarantorname=strict_name(), guarantorphone="upphone")
+        .transform(_with_provider_names, snapshot, patient)
+        .transform(lookup, guarantors, "grid", "uid", guarantorname=strict_name(), guarantorphone="upphone")
         .transform(lookup_required, pages, "uid", "patientid", "page insurances")
     )
     record = project(

@@ -5,14 +5,21 @@ from pyspark.sql import Column, DataFrame
 from chartloom.functions.dates import text_date, us_day
 from chartloom.functions.names import NAME_COLUMNS
 from chartloom.functions.text import first_present
-from chartloom.operators.joins import referenced
+from chartloom.operators.joins import Keys, keys_in, referenced
 from chartloom.sources.snapshot import Snapshot
 
+# All that is shown of a user who is not the patient.
+STAFF_COLUMNS = ("uid", *NAME_COLUMNS, "printname", "providercode", "status")
+
+
+def with_people_of(snapshot: Snapshot, keys: Keys, *references: DataFrame) -> Snapshot:
+    """For a request that names ``keys``, the snapshot with only the users that its ``references`` point to."""
+    return snapshot if keys is None else snapshot.only(keys_in(*references), users="uid")
+
 
 def staff(snapshot: Snapshot, *references: DataFrame) -> DataFrame:
     """Names and codes of the users that the columns of ``references`` point to, as doctor, author or handler."""
-    users = snapshot["users"].select("uid", *NAME_COLUMNS, "printname", "providercode", "status")
-    return referenced(users, "uid", *references)
+    return referenced(snapshot["users"].select(*STAFF_COLUMNS), "uid", *references)
 
 
 def birth_date() -> Column:

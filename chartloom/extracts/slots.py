@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.defaults import SCHEDULE_END, SCHEDULE_START
-from chartloom.extracts.people import birth_date, staff
+from chartloom.extracts.people import birth_date, staff, with_people_of
 from chartloom.extracts.resource import Resource
 from chartloom.extracts.shapes import Document, ListEntry, labelled_line
 from chartloom.functions.columns import ColumnOrName, col, first_case, named, project
@@ -90,8 +90,9 @@ def slots(
     A booking fills a slot only if doctor, day, start time and visit type all agree.
     """
     rules = restrict(snapshot["schedule_rules"], "userid", doctor)
-    encounters = restrict(snapshot["enc"], "doctorid", doctor)
-    taken = _taken_places(bookings(encounters, start, end, cancelled_prefix), snapshot["users"])
+    visits = bookings(restrict(snapshot.visits_between(start, end), "doctorid", doctor), start, end, cancelled_prefix)
+    snapshot = with_people_of(snapshot, doctor, rules.select("userid"), visits.select("patientid"))
+    taken = _taken_places(visits, snapshot["users"])
     filled = (
         offered_slots(rules, start, end)
         .withColumn("typekey", type_key())

@@ -7,13 +7,16 @@ import uuid
 from collections.abc import Mapping
 from contextlib import suppress
 from copy import copy
+from datetime import date
 from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.joins import Keys, restrict
+from chartloom.functions.dates import within_days
+from chartloom.functions.text import match_key
+from chartloom.operators.joins import Keys, restrict, reusable
 from chartloom.session import SKEW_SETTINGS, set_defaults
 from chartloom.sources.native import NativeTables
 from chartloom.sources.readers import TableReader, catalog_reader, file_reader
@@ -35,6 +38,7 @@ class Snapshot:
         self.spark = spark
         self.origin = origin
         self.parquet_folder = parquet_folder
+        self.replaced: frozenset[str] = frozenset()
         self._read = read
         self._stored: dict[str, DataFrame] = {}
         self._declared: dict[str, DataFrame] = {}
@@ -73,12 +77,22 @@ class Snapshot:
         other = copy(self)
         known = list(self._declared.items())
         other._declared = {name: rows for name, rows in known if TABLE_OF_SOURCE.get(name) not in frames} | frames
+        other.replaced = self.replaced.union(frames)
         return other
 
     def only(self, keys: Keys, /, **columns: str) -> Snapshot:
         """This snapshot with each named table or source cut down to the rows that have one of ``keys`` in a column."""
+        keys = reusable(keys)
         return self.narrowed(**{name: restrict(self[name], column, keys) for name, column in columns.items()})
 
+    def visits_between(self, first: date, last: date) -> DataFrame:
+        """The encounters from one day to another, both included."""
+        return self["enc"].where(within_days("encdate", first, last))
+
+    def prescriptions_numbered(self, numbers: Keys) -> DataFrame:
+        """The prescriptions whose order number has one of ``numbers`` as its ``match_key``."""
+        return restrict(self["oldrxmain"], match_key("rxorderno"), numbers)
+
     def require(self, source: str, column: str) -> None:
         """Raise a ``SchemaError`` if ``source`` comes from a native table that does not keep ``column``."""
         if isinstance(self._read, NativeTables):

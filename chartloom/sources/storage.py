@@ -33,6 +33,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(located) and store.getFileStatus(located).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path with scheme and root."""
+    store, located = _located(spark, path)
+    store.mkdirs(located)
+    return store.makeQualified(located).toString()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files in and below a folder."""
     store, located = _located(spark, path)
@@ -100,14 +107,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_roots[root]}/{uuid.uuid4().hex}"
 
 
-def _stored_at(frame: DataFrame, path: str) -> DataFrame:
+def store_at(frame: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a path that does not exist yet, and return them from there."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows under the shared root; the planner then also knows their true size."""
-    return _stored_at(frame, scratch_folder(frame.sparkSession))
+    return store_at(frame, scratch_folder(frame.sparkSession))
 
 
 class RollingStage:
@@ -120,7 +128,7 @@ class RollingStage:
         """Store ``state`` and return it; frames that earlier calls returned can no longer be read."""
         spark = state.sparkSession
         outdated, self._current = self._current, scratch_folder(spark)
-        stored = _stored_at(state, self._current)
+        stored = store_at(state, self._current)
         if outdated:
             _remove(*_located(spark, outdated))
         return stored
