@@ -1,11 +1,12 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from chartloom.operators.joins import Keys, restrict
 from chartloom.operators.picks import latest_per_key
 from chartloom.sources.sinks import ANY_VERSION, COMPLETE_MARKER, write_table
 from chartloom.sources.storage import glob
@@ -18,27 +19,38 @@ class KeyedTable:
     costs only its own rows, a stop half-way leaves the earlier table readable, and a batch that is sent
     again is ignored. Every ``compact_every`` batches, the whole table is written so that reads stay short.
     Nothing is deleted; ``superseded`` lists the folders that a retention job may remove.
+
+    Several tables can change together if their owner names the ``only_batches`` that count.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        only_batches: Collection[int] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.columns = schema.fieldNames()
         self._compact_every = compact_every
+        self._only_batches = only_batches
         self._stored_schema = StructType(
             [*schema.toNullable(), StructField("_batch", LongType()), StructField("_gone", BooleanType())]
         )
 
-    def read(self, through_batch: int | None = None, since: Column | None = None) -> DataFrame:
+    def read(self, through_batch: int | None = None, since: Column | None = None, among: Keys = None) -> DataFrame:
         """The current rows, or the rows as they were after ``through_batch``. Later batches do not change it.
 
         ``since`` skips rows before versions are compared, so once it holds for a key it must go on holding.
+        ``among`` likewise skips all other keys.
         """
         folders = self._in_use(through_batch)
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
+        rows = restrict(rows, self.keys if len(self.keys) > 1 else self.keys[0], among)
         if since is not None:
             rows = rows.where(since)
         if len(folders) > 1:
@@ -71,7 +83,8 @@ class KeyedTable:
         """Batch numbers with their folders, in order; a batch's "whole" folder sorts after its "changes"."""
         markers = glob(self.spark, f"{self.folder}/*/{ANY_VERSION}/{COMPLETE_MARKER}")
         parts = [marker.split("/")[-3:-1] for marker in markers]
-        return [(int(name.split("-")[0]), f"{self.folder}/{name}/{version}") for name, version in parts]
+        found = [(int(name.split("-")[0]), f"{self.folder}/{name}/{version}") for name, version in parts]
+        return [each for each in found if self._only_batches is None or each[0] in self._only_batches]
 
     def _in_use(self, through_batch: int | None = None) -> list[str]:
         folders: list[str] = []

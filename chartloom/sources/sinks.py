@@ -18,19 +18,29 @@ ANY_VERSION = "v" + "[0-9]" * 6
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object], note: str = "") -> str:
     """Let ``write`` fill a new version folder under ``path``, mark it complete with ``note``, and return it."""
-    started = [int(folder[-6:]) for folder in glob(spark, f"{path}/{ANY_VERSION}")]
+    started = [version_number(folder) for folder in glob(spark, f"{path}/{ANY_VERSION}")]
     version = f"{path}/v{max(started, default=0) + 1:06d}"
     write(version)
     write_text(spark, f"{version}/{COMPLETE_MARKER}", note)
     return version
 
 
+def version_number(version: str) -> int:
+    """The number in the name of a version's folder."""
+    return int(version[-6:])
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all complete versions, oldest first."""
+    return [f"{path}/{marker.split('/')[-2]}" for marker in glob(spark, f"{path}/{ANY_VERSION}/{COMPLETE_MARKER}")]
+
+
 def current_version(spark: SparkSession, path: str, note: str | None = None) -> str | None:
     """The folder of the newest complete version; None if there is none, or if it lacks the given ``note``."""
-    markers = glob(spark, f"{path}/{ANY_VERSION}/{COMPLETE_MARKER}")
-    if not markers or (note is not None and read_text(spark, markers[-1]) != note):
+    versions = complete_versions(spark, path)
+    if not versions or (note is not None and read_text(spark, f"{versions[-1]}/{COMPLETE_MARKER}") != note):
         return None
-    return f"{path}/{markers[-1].split('/')[-2]}"
+    return versions[-1]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
