@@ -1,13 +1,14 @@
 """Exact removal of repeated passages, by a distributed sample sort of the corpus's suffixes.
 
-Suffixes are ordered by their lead (see ``suffixes``), then their window, then their position. Sampled splitters
-cut that order into buckets; each bucket is sorted by multikey quicksort together with the suffixes at its
-boundaries. As the order begins with the lead, about 85 consecutive suffixes go to the same bucket and travel as
-one run of text, not as 85 windows. Runs whose lead occurs only once cannot repeat and stay where they are.
+Suffixes are ordered by their lead (see ``suffixes``). Sampled splitters cut that order into buckets, and each bucket
+is sorted by multikey quicksort. Only a crowded lead is cut apart, and there suffixes are compared across the
+boundaries (see ``boundaries``). About 85 consecutive suffixes share a lead and travel as one run of text, not as 85
+windows. Runs whose lead occurs only once cannot repeat and stay where they are.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,79 +17,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm import arrays
+from chartloom.llm.boundaries import SORT_KEY, Pivots, Stretches, choose_pivots, descend
 from chartloom.llm.documents import one_per_id, read_corpus
 from chartloom.llm.runtime import Columns, map_chunks, map_partitions, workspace
 from chartloom.llm.suffixes import LEAD_BYTES, LONGEST_WINDOW, find_runs, repeated_windows
 from chartloom.operators.joins import lookup_summary
 from chartloom.operators.sizing import input_bytes, shuffle_partitions
 
-# A bucket spans this many sampled suffixes, which at the widest spacing stand for 4 MiB of text.
+# A bucket spans this many sampled suffixes, which at the widest spacing stand for 4 MiB of text. A lead or a path
+# that would fill half a bucket is crowded.
 _SAMPLES_PER_BUCKET = 128
 _WIDEST_SPACING = 1 << 15
 
-# A lead that would fill half a bucket is crowded. Its suffixes travel one by one, so their buckets span fewer.
-_SAMPLES_PER_CROWDED_BUCKET = 4
+# The suffixes of crowded leads are cut by a thinner sample, of so many per bucket.
+_CROWDED_SAMPLES_PER_BUCKET = 16
 
-# Bounds the broadcast, for either kind of bucket. Past this number, buckets grow with the corpus.
-_MOST_BUCKETS = 1 << 19
+# These bound what is collected and broadcast: the splitters, and the bytes of the thinner sample. Past them, buckets
+# grow with the corpus.
+_MOST_BUCKETS = 1 << 21
+_MOST_CROWDED_BYTES = 1 << 27
 
 _RUNS_AT_ONCE = 1 << 15
 _SPANS = "doc_id long, start long, end long"
+_SAMPLE = "lead binary, doc_id long, anchor long, first long, before long, context binary"
 
 
-def _sort_keys(
-    data: bytes, at: np.ndarray, anchor: np.ndarray, doc_id: np.ndarray, start: np.ndarray, length: int
-) -> np.ndarray:
-    """The full sort key of the suffixes ``at`` these places of ``data``, as byte strings of one width."""
-    keys = np.ones(len(at), _key_layout(length))
-    keys["lead"] = arrays.at_every_byte(data, f"S{LEAD_BYTES}")[anchor]
-    keys["window"] = arrays.at_every_byte(data, f"S{length}")[at]
-    keys["doc_id"], keys["start"] = doc_id, start
-    return keys.view(f"S{keys.itemsize}")
+class Splitters(NamedTuple):
+    """The sorted ``keys`` at which buckets begin, and the ``pivots`` that partition crowded leads, depth by depth."""
 
+    keys: np.ndarray
+    pivots: list[Pivots]
 
-def _key_layout(length: int) -> np.dtype:
-    """A splitter may be a bare lead followed by zeros, which ``is_suffix`` tells from a full key."""
-    fields = {"lead": f"S{LEAD_BYTES}", "window": f"S{length}", "doc_id": ">i8", "start": ">i4", "is_suffix": "?"}
-    return np.dtype(list(fields.items()))
 
-
-def _sample_keys(chunk: pa.RecordBatch, length: int, spacing: int) -> Columns:
-    """The key of one pseudo-random suffix in every ``spacing``."""
+def _sample_suffixes(chunk: pa.RecordBatch, length: int, spacing: int) -> Columns:
+    """One pseudo-random suffix in every ``spacing``, with the ``context`` that begins ``before`` its anchor."""
     data, offsets = arrays.flat_bytes(chunk["text"])
     windows = np.maximum(np.diff(offsets) - length + 1, 0)
     stretches = -(-windows // spacing)
     text, stretch = np.repeat(np.arange(len(chunk)), stretches), arrays.ranges(0, stretches)
-    doc_id = chunk["doc_id"].to_numpy()[text]
-    draw = arrays.mix(arrays.mix(doc_id.view(np.uint64)) + stretch.view(np.uint64)) % spacing
+    doc_id = chunk["doc_id"].to_numpy()
+    draw = arrays.mix(arrays.mix(doc_id[text].view(np.uint64)) + stretch.view(np.uint64)) % spacing
     start = stretch * spacing + draw.view(np.int64)
     exists = start < windows[text]
-    at = (offsets[text] + start)[exists]
-    sampled, bounds = arrays.flat_bytes(arrays.slices(data, at, at + length))
-    anchor = find_runs(sampled, bounds, length).anchor
-    keys = _sort_keys(sampled, bounds[:-1], anchor, doc_id[exists], start[exists], length)
-    return {"key": arrays.binary_array(keys.tobytes(), np.arange(len(keys) + 1) * keys.itemsize)}
+    text, start = text[exists], start[exists]
+    sampled, bounds = arrays.flat_bytes(arrays.slices(data, offsets[text] + start, offsets[text] + start + length))
+    anchor = start + find_runs(sampled, bounds, length).anchor - bounds[:-1]
+    at, before = offsets[text] + anchor, np.minimum(anchor, length - LEAD_BYTES)
+    return {
+        "lead": arrays.slices(data, at, at + LEAD_BYTES),
+        "doc_id": doc_id[text],
+        "anchor": anchor,
+        "first": start - anchor,
+        "before": before,
+        "context": arrays.slices(data, at - before, np.minimum(at + length, offsets[text + 1])),
+    }
 
 
-def sample_splitters(docs: DataFrame, length: int, spacing: int | None = None) -> np.ndarray:
-    """Sorted keys that cut all suffixes into buckets of similar size. Only a crowded lead is cut apart."""
+def _cut_crowded(sample: pa.Table, length: int) -> Splitters:
+    """The pivots and splitters within crowded leads, from sampled suffixes of theirs."""
+    doc_id, anchor, first = (sample[name].to_numpy() for name in ("doc_id", "anchor", "first"))
+    shuffled = np.argsort(arrays.mix(arrays.mix(doc_id.view(np.uint64)) + (anchor + first).view(np.uint64)))
+    doc_id, anchor, first, sample = doc_id[shuffled], anchor[shuffled], first[shuffled], sample.take(shuffled)
+    data, offsets = arrays.flat_bytes(sample["context"].combine_chunks())
+    at = offsets[:-1] + sample["before"].to_numpy()
+    windows = Stretches.of(data, at, doc_id=doc_id, anchor=anchor, first=first, last=first)
+    pivots, unsettled = choose_pivots(data, offsets, windows, length, _CROWDED_SAMPLES_PER_BUCKET // 2)
+    return Splitters(np.sort(unsettled.sort_keys(data))[::_CROWDED_SAMPLES_PER_BUCKET], pivots)
 
-    def every(step: int, keys: DataFrame, count: int) -> DataFrame:
-        step = max(step, -(-count // _MOST_BUCKETS))
-        return keys.orderBy("key").withColumn("place", F.monotonically_increasing_id()).where(f"place % {step} = 0")
 
+def sample_splitters(docs: DataFrame, length: int, spacing: int | None = None) -> Splitters:
+    """What cuts all suffixes into buckets of similar size. Only a crowded lead is cut apart."""
     if spacing is None:
         per_sample = input_bytes(docs) // (shuffle_partitions(docs) * _SAMPLES_PER_BUCKET)
         spacing = min(max(per_sample, length), _WIDEST_SPACING)
     with workspace(docs.sparkSession) as scratch:
-        sample = scratch.stage(map_chunks(docs, partial(_sample_keys, length=length, spacing=spacing), "key binary"))
-        sample = sample.withColumn("lead", F.substring("key", 1, LEAD_BYTES))
+        sample = scratch.stage(map_chunks(docs, partial(_sample_suffixes, length=length, spacing=spacing), _SAMPLE))
         crowded = sample.groupBy("lead").count().where(F.col("count") >= _SAMPLES_PER_BUCKET // 2)
-        sample, count = lookup_summary(sample, crowded, "lead", "lead", "count"), sample.count()
-        ordinary = every(_SAMPLES_PER_BUCKET, sample.where("count IS NULL").select(F.col("lead").alias("key")), count)
-        inner = every(_SAMPLES_PER_CROWDED_BUCKET, sample.where("count IS NOT NULL").select("key"), count)
-        chosen = ordinary.union(inner).toArrow()["key"].to_pylist()
-    return np.unique(np.array(chosen, f"S{_key_layout(length).itemsize}"))
+        crowded, step = scratch.stage(crowded), max(_SAMPLES_PER_BUCKET, -(-sample.count() // _MOST_BUCKETS))
+        sample = lookup_summary(sample, crowded, "lead", "lead", "count")
+
+        ordered = sample.where("count IS NULL").select("lead").orderBy("lead")
+        leads = ordered.withColumn("place", F.monotonically_increasing_id()).where(f"place % {step} = 0").toArrow()
+        crowded_bytes = 2 * length * (crowded.agg(F.sum("count")).first()[0] or 0)
+        step = max(_SAMPLES_PER_BUCKET // _CROWDED_SAMPLES_PER_BUCKET, -(-crowded_bytes // _MOST_CROWDED_BYTES))
+        thinned = sample.where(f"count IS NOT NULL AND xxhash64(doc_id, anchor, first) % {step} = 0")
+        inner = _cut_crowded(thinned.toArrow(), length)
+    ordinary = np.frombuffer(arrays.flat_bytes(leads["lead"].combine_chunks())[0], SORT_KEY["lead"])
+    return Splitters(np.union1d(ordinary, inner.keys), inner.pivots)
 
 
 def _lone_anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -120,33 +135,8 @@ def _collapse_copies(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return firsts, counts[codes] > 1
 
 
-def _route(
-    texts: pa.Array, doc_id: np.ndarray, start: np.ndarray, splitters: np.ndarray, length: int
-) -> Iterator[Columns]:
-    """Give each run its ``bucket``. A run whose lead spans several buckets is taken apart into single suffixes."""
-    data, offsets = arrays.flat_bytes(texts)
-    runs = find_runs(data, offsets, length)
-    bounds = np.zeros((len(texts), splitters.itemsize), np.uint8)
-    bounds[:, :LEAD_BYTES] = np.frombuffer(data, np.uint8)[runs.anchor[:, None] + np.arange(LEAD_BYTES)]
-    lowest = np.searchsorted(splitters, bounds.view(splitters.dtype).ravel(), side="right")
-    bounds[:, LEAD_BYTES:] = 255
-    whole = lowest == np.searchsorted(splitters, bounds.view(splitters.dtype).ravel(), side="right")
-
-    def rows(bucket: np.ndarray, run: np.ndarray, skip: np.ndarray | int, size: np.ndarray | int) -> Columns:
-        at, first = offsets[run] + skip, start[run] + skip
-        text = arrays.slices(data, at, at + size)
-        return {"bucket": bucket, "doc_id": doc_id[run], "start": first, "end": first + size, "text": text}
-
-    yield rows(lowest[whole], np.flatnonzero(whole), 0, np.diff(offsets)[whole])
-    divided, at_once = np.flatnonzero(~whole), max(_RUNS_AT_ONCE // length, 1)
-    for some in np.split(divided, range(at_once, len(divided), at_once)):
-        run, skip = np.repeat(some, runs.size[some]), arrays.ranges(0, runs.size[some])
-        keys = _sort_keys(data, offsets[run] + skip, runs.anchor[run], doc_id[run], start[run] + skip, length)
-        yield rows(np.searchsorted(splitters, keys, side="right"), run, skip, length)
-
-
-def _distribute(chunks: Iterator[pa.RecordBatch], splitters: np.ndarray, length: int) -> Iterator[Columns]:
-    """The runs that may repeat, each with its bucket. Spans that are already known to repeat have no ``text``."""
+def _distribute(chunks: Iterator[pa.RecordBatch], splitters: Splitters, length: int, lanes: int) -> Iterator[Columns]:
+    """The stretches that may repeat, each with its bucket. Spans known to repeat are dealt over ``lanes`` buckets."""
     for chunk in chunks:
         data, offsets = arrays.flat_bytes(chunk["text"])
         runs = find_runs(data, offsets, length)
@@ -154,37 +144,25 @@ def _distribute(chunks: Iterator[pa.RecordBatch], splitters: np.ndarray, length:
         is_lone = np.zeros(len(data), bool)
         is_lone[lone + np.repeat(offsets[:-1], np.diff(lone_offsets))] = True
         wanted = np.flatnonzero(~is_lone[runs.anchor])
-        for first in range(0, len(wanted), _RUNS_AT_ONCE):
-            some = wanted[first : first + _RUNS_AT_ONCE]
-            at, size = runs.start[some], runs.size[some] + length - 1
-            doc_id, start = chunk["doc_id"].to_numpy()[runs.text[some]], at - offsets[runs.text[some]]
-            texts = arrays.slices(data, at, at + size)
-            distinct, copied = _collapse_copies(texts)
-            yield from _route(texts.take(distinct), doc_id[distinct], start[distinct], splitters, length)
-            doc_id, start, end = arrays.merge_spans(doc_id[copied], start[copied], (start + size)[copied])
-            bucket = arrays.mix(doc_id.view(np.uint64)) % (len(splitters) + 1)
+        for some in np.split(wanted, range(_RUNS_AT_ONCE, len(wanted), _RUNS_AT_ONCE)):
+            text, start, size, at = (field[some] for field in runs)
+            place = {"doc_id": chunk["doc_id"].to_numpy()[text], "anchor": at - offsets[text]}
+            whole = Stretches.of(data, at, **place, first=start - at, last=start - at + size - 1)
+            distinct, copied = _collapse_copies(arrays.slices(data, start, start + size + length - 1))
+            rest, settled = descend(data, whole.pick(distinct), splitters.pivots, length)
+
+            doc_id, start, end = rest.spans(length)
+            bucket = np.searchsorted(splitters.keys, rest.sort_keys(data), side="right")
+            texts = arrays.slices(data, rest.at + rest.first, rest.at + rest.last + length)
+            yield {"bucket": bucket, "doc_id": doc_id, "start": start, "end": end, "text": texts}
+            doc_id, start, end = arrays.merge_spans(*Stretches.joined([whole.pick(copied), settled]).spans(length))
+            bucket = arrays.mix(doc_id.view(np.uint64)) % lanes
             yield {"bucket": bucket, "doc_id": doc_id, "start": start, "end": end, "text": pa.nulls(len(end))}
 
 
-def _boundary_suffixes(runs: pa.Table, bucket: int, splitters: np.ndarray, length: int) -> pa.Table:
-    """The suffixes that bound a bucket, and that bound the one before it, unless they are among its ``runs``.
-
-    If equal windows lie in different buckets, every splitter between them is such a window as well.
-    """
-    near = splitters[max(bucket - 2, 0) : bucket + 1].view(_key_layout(length))
-    doc_id, start = runs["doc_id"].to_numpy(), runs["start"].to_numpy()
-    present = ((near["doc_id"][:, None] == doc_id) & (near["start"][:, None] == start)).any(axis=1)
-    near = near[near["is_suffix"] & ~present]
-    start = near["start"].astype(np.int64)
-    text = arrays.binary_array(near["window"].tobytes(), np.arange(len(near) + 1) * length)
-    return pa.table([near["doc_id"].astype(np.int64), start, start + length, text], schema=runs.schema)
-
-
-def _sort_bucket(rows: pa.Table, splitters: np.ndarray, length: int) -> pa.Table:
+def _sort_bucket(rows: pa.Table, length: int) -> pa.Table:
     """The spans that the repeated windows of one bucket cover."""
-    bucket, rows = rows["bucket"][0].as_py(), rows.drop_columns("bucket")
     known, runs = rows.filter(pc.is_null(rows["text"])), rows.drop_null()
-    runs = pa.concat_tables([runs, _boundary_suffixes(runs, bucket, splitters, length)])
     distinct, copied = _collapse_copies(runs["text"].combine_chunks())
     known, runs = pa.concat_tables([known, runs.filter(copied)]), runs.take(distinct)
 
@@ -198,21 +176,26 @@ def _sort_bucket(rows: pa.Table, splitters: np.ndarray, length: int) -> pa.Table
     return pa.table(list(arrays.merge_spans(*spans)), names=names)
 
 
-def _repeated_spans(docs: DataFrame, length: int, spacing: int | None) -> DataFrame:
-    """Byte spans, possibly overlapping, that together cover every repeated window."""
-    shared = docs.sparkSession.sparkContext.broadcast(sample_splitters(docs, length, spacing))
+def bucket_rows(docs: DataFrame, length: int, spacing: int | None = None) -> DataFrame:
+    """What is sent to each ``bucket``: spans of documents, with their ``text`` if they have yet to be sorted."""
+    splitters = sample_splitters(docs, length, spacing)
+    shared, lanes = docs.sparkSession.sparkContext.broadcast(splitters), len(splitters.keys) + shuffle_partitions(docs)
     # Which copies are merged depends on the order of the rows, so a task that runs again must see the same order.
-    runs = map_partitions(
+    return map_partitions(
         docs.join(_lone_anchors(docs, length), "doc_id", "left").sortWithinPartitions("doc_id"),
-        lambda chunks: _distribute(chunks, shared.value, length),
+        lambda chunks: _distribute(chunks, shared.value, length, lanes),
         f"bucket int, {_SPANS}, text binary",
         chunk_bytes=4 << 20,
     )
 
-    def sort(rows: pa.Table) -> pa.Table:
-        return _sort_bucket(rows, shared.value, length)
 
-    return runs.groupBy("bucket").applyInArrow(sort, _SPANS)
+def sort_buckets(rows: DataFrame, length: int) -> DataFrame:
+    """Byte spans, possibly overlapping, that together cover every repeated window of ``bucket_rows``."""
+
+    def sort(bucket: pa.Table) -> pa.Table:
+        return _sort_bucket(bucket, length)
+
+    return rows.groupBy("bucket").applyInArrow(sort, _SPANS)
 
 
 def _cut(chunk: pa.RecordBatch, whole_characters: bool) -> Columns:
@@ -244,13 +227,13 @@ def remove_repeats(
     ``[start, end)`` and the ``kept`` bytes. ``whole_characters`` widens the spans so that valid UTF-8 is left.
     ``sample_spacing`` overrides how many suffixes each sampled one stands for, which never changes the result.
 
-    A null text counts as empty, and one shorter than ``length`` is never touched. Null and repeated ids follow
-    ``one_per_id``; other columns are ignored.
+    A null text counts as empty, one shorter than ``length`` is never touched, and a very long one is treated whole.
+    Null and repeated ids follow ``one_per_id``; other columns are ignored. An empty table gives an empty result.
     """
     if not LEAD_BYTES <= length <= LONGEST_WINDOW:
         raise ValueError(f"length must be from {LEAD_BYTES} to {LONGEST_WINDOW} bytes, not {length}.")
     docs = one_per_id(docs)
-    spans = _repeated_spans(docs, length, sample_spacing)
+    spans = sort_buckets(bucket_rows(docs, length, sample_spacing), length)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     # This join reads the shuffle of the texts that the search for the spans has made.
     return map_chunks(

@@ -1,13 +1,18 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from chartloom.llm import repeats
 from chartloom.llm.arrays import offsets_of
-from chartloom.llm.repeats import remove_repeats, sample_splitters
+from chartloom.llm.repeats import bucket_rows, remove_repeats, sort_buckets
 from chartloom.llm.suffixes import LEAD_BYTES, multikey_quicksort, repeated_windows
+from chartloom.sources.storage import stage
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, repeated_spans
 
 PARTS = st.sampled_from([b"\0" * 17, b"ab" * 9, b"\xff", b" ", bytes(range(40))])
@@ -61,9 +66,43 @@ def test_removal_equals_brute_force(spark, spacing):
     assert [found[doc_id][2] for doc_id in (1, 2, 6, 8)] == [201, 0, 200, 0]
 
 
-def test_copies_of_one_window_are_split_over_buckets(spark):
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(STRETCHES, max_size=8), st.integers(LEAD_BYTES, 70), st.integers(1, 9))
+def test_pivots_lose_and_invent_no_repeat(contents, length, spacing):
+    texts = dict(enumerate(content.decode("latin-1") for content in contents))
+    layout = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lone": pa.list_(pa.int32())})
+    chunk = pa.record_batch([list(texts), list(texts.values()), [None] * len(texts)], layout)
+    splitters = repeats._cut_crowded(pa.table(repeats._sample_suffixes(chunk, length, spacing)), length)
+    buckets, covered = defaultdict(list), {doc_id: set() for doc_id in texts}
+    for columns in repeats._distribute((chunk[at : at + 1] for at in texts), splitters, length, lanes=3):
+        for row in pa.table(columns).to_pylist():
+            buckets[row["bucket"]].append(row)
+    schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "text": pa.binary()})
+    for rows in buckets.values():
+        for span in repeats._sort_bucket(pa.Table.from_pylist(rows, schema), length).to_pylist():
+            covered[span["doc_id"]].update(range(span["start"], span["end"]))
+    expected = repeated_spans(texts, length)
+    assert covered == {doc_id: {at for span in expected[doc_id] for at in range(*span)} for doc_id in texts}
+
+
+def test_copies_of_one_window_crowd_no_bucket(spark):
     copies = documents(spark, dict.fromkeys(range(400), prose(1, 99, "a b")[:200])).select("doc_id", "text")
-    assert len(sample_splitters(copies, 200, spacing=1)) >= 100
+    rows = bucket_rows(copies, 200, spacing=1).collect()
+    assert {row.doc_id for row in rows} == set(range(400)) and not any(row.text for row in rows)
+    assert max(Counter(row.bucket for row in rows).values()) < 80
+
+
+def test_work_grows_in_step_with_the_documents_that_share_a_passage(spark):
+    def measured(count):
+        texts = {number: f"{prose(number, 70)} {prose(0, 120)} {prose(count + number, 70)}" for number in range(count)}
+        rows = stage(bucket_rows(documents(spark, texts).select("doc_id", "text"), 200, spacing=500))
+        sizes = [size for _, size in rows.groupBy("bucket").agg(F.sum(F.length("text"))).dropna().collect()]
+        assert max(sizes) < 1 << 20
+        return np.array([rows.count(), sum(sizes), sort_buckets(rows, 200).count()]) / count
+
+    per_document, with_twice_as_many = measured(1000), measured(2000)
+    assert all(with_twice_as_many < 1.15 * per_document)
+    assert with_twice_as_many[-1] < 5
 
 
 def test_cuts_can_keep_characters_whole(spark):
