@@ -41,17 +41,25 @@ class KeySet:
     def screen(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
         """All ``rows`` whose ``key`` is in the set, and as few others as a filter allows, without a shuffle.
 
-        Nothing is filtered if the keys themselves can be broadcast, if they are too many for the largest filter,
-        or if their types are not those in which equal values hash alike.
+        No filter is needed if the keys themselves can be broadcast.
+        """
+        self._store()
+        return rows if fits_broadcast(self.keys) else self.divide(rows, key)[0]
+
+    def divide(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that pass the filter, and those whose ``key`` is certainly not in the set.
+
+        All pass if the keys are too many for the largest filter, or not of types in which equal values hash alike.
         """
         self._store()
         kinds = _hashed_types(self.keys)
         hash_alike = kinds == _hashed_types(rows.select(*key)) and set(kinds) <= {LongType(), StringType(), DateType()}
-        if fits_broadcast(self.keys) or not hash_alike or not self._blocks:
-            return rows
+        if not hash_alike or not self._blocks:
+            return rows, rows.limit(0)
         block, bits = self._place(key)
-        all_set = [F.col(f"_word{word}").bitwiseAND(bit) != 0 for word, bit in enumerate(bits)]
-        return rows.join(F.broadcast(self._filter), [block == F.col("_block"), *all_set], "left_semi")
+        passes = [block == F.col("_block"), *(F.col(f"_word{at}").bitwiseAND(bit) != 0 for at, bit in enumerate(bits))]
+        likely, absent = (rows.join(F.broadcast(self._filter), passes, how) for how in ("left_semi", "left_anti"))
+        return likely, absent
 
     def _store(self) -> None:
         if not self._is_stored:
