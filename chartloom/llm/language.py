@@ -23,9 +23,12 @@ UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 256
 
-# Texts are parsed in lanes of this many bytes, side by side. A lane's end also ends a phrase, in every language.
+# Texts are parsed in lanes of this many bytes, side by side. Each lane hands its state on, so none shows in a result.
 LANE_BYTES = 256
 
+# Two greedy parses of the same bytes soon fall into step, so the end of a lane nearly always tells its last state.
+_TELLING_BYTES = 64
+
 # Every ASCII byte but a letter reads as a space, so 0 is free to fill the last lane of a text.
 _LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else 32 for byte in range(256))
 _FILLER, _UNKNOWN = 0, 1
@@ -65,13 +68,41 @@ class PhraseCounter:
         # A phrase is named by a place in the reference, or is one literal byte.
         return cls(symbols, table.ravel(), float(np.log2(len(letters) + 256)))
 
-    def count(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of ``lanes``."""
-        cells, phrases = np.zeros(lanes.shape[1], np.int32), np.zeros(lanes.shape[1], np.int32)
+    def count(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of ``lanes``; some are marked to continue the one before.
+
+        All lanes start at once from a guessed state. Those whose guess was wrong are parsed again, first together
+        and then, as in a periodic text, one after the other.
+        """
+
+        def handed_on(exits: np.ndarray) -> np.ndarray:
+            return np.where(continues, np.roll(exits, 1), 0)
+
+        entries = handed_on(self._parse(lanes[-_TELLING_BYTES:], np.zeros(len(continues), np.int32))[1])
+        phrases, exits = self._parse(lanes, entries)
+        wrong, entries = handed_on(exits) != entries, handed_on(exits)
+        phrases[wrong], exits[wrong] = self._parse(lanes[:, wrong], entries[wrong])
+        for lane in np.flatnonzero(handed_on(exits) != entries).tolist():
+            while lane < len(continues) and continues[lane] and entries[lane] != exits[lane - 1]:
+                entries[lane] = exits[lane - 1]
+                phrases[lane], exits[lane] = self._parse_one(lanes[:, lane], int(entries[lane]))
+                lane += 1
+        return phrases
+
+    def _parse(self, lanes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(rows), np.int32)
         for letters in lanes:
-            cells = self.table.take((cells >> 1) + self.symbols.take(letters))
+            cells = self.table.take(rows + self.symbols.take(letters))
             phrases += cells & 1
-        return phrases
+            rows = cells >> 1
+        return phrases, rows
+
+    def _parse_one(self, lane: np.ndarray, row: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for symbol in self.symbols.take(lane).tolist():
+            row, begins = divmod(table[row + symbol], 2)
+            phrases += begins
+        return phrases, row
 
 
 LanguageModel = dict[str, PhraseCounter]
@@ -107,11 +138,12 @@ def cross_entropies(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     letters, offsets = normalise(texts)
     sizes = np.diff(offsets)
     bounds = arrays.offsets_of(-(-sizes // LANE_BYTES))
-    left = np.repeat(sizes, np.diff(bounds)) - LANE_BYTES * arrays.ranges(0, np.diff(bounds))
+    place = arrays.ranges(0, np.diff(bounds))
+    left = np.repeat(sizes, np.diff(bounds)) - LANE_BYTES * place
     lanes = np.zeros((bounds[-1], LANE_BYTES), np.uint8)
     lanes[np.arange(LANE_BYTES) < left[:, None]] = letters
     lanes = np.ascontiguousarray(lanes.T)
-    bits = [arrays.segment_sums(each.count(lanes), bounds) * each.bits_per_phrase for each in model.values()]
+    bits = [arrays.segment_sums(each.count(lanes, place > 0), bounds) * each.bits_per_phrase for each in model.values()]
     return np.reshape(bits, (len(model), len(sizes))).T / np.maximum(sizes, 1)[:, None]
 
 
@@ -120,7 +152,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the share of the runner-up's entropy that the winner saves: 0 for a tie, which the first language
     in sorted order wins, and 1 without a runner-up. A null text or one without a letter is ``und`` with score 0,
-    and so is every text if the model is empty. Rows are independent, and only ``text`` is looked at.
+    and so is every text if the model is empty. Rows are independent, and only ``text`` is looked at, however long
+    it is. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

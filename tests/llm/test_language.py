@@ -1,10 +1,13 @@
+import math
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chartloom.llm.documents import read_corpus
-from chartloom.llm.language import LANE_BYTES, PhraseCounter, cross_entropies, identify, language_predictions, train
+from chartloom.llm.language import PhraseCounter, cross_entropies, identify, language_predictions, train
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 SYLLABLES = {"aa": "ka lo mi ne su", "bb": "str ung sch ei ö", "cc": "ка ло ми не су"}
@@ -14,7 +17,7 @@ def greedy_phrases(text, passages):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % LANE_BYTES and any(text[start : end + 1] in each for each in passages):
+        while end < len(text) and any(text[start : end + 1] in each for each in passages):
             end += 1
         count, start = count + 1, end
     return count
@@ -22,13 +25,33 @@ def greedy_phrases(text, passages):
 
 @settings(deadline=None, database=None, max_examples=50)
 @given(st.lists(st.text("abc", min_size=1, max_size=30), min_size=1, max_size=3), st.lists(st.text("abcd"), min_size=1))
-def test_phrases_are_the_greedy_longest_matches(passages, texts):
-    counter, texts = PhraseCounter.of(passages), [*texts, passages[0] * 40]
-    found = cross_entropies(pa.array(texts), {"only": counter})[:, 0]
+@pytest.mark.parametrize("lane_bytes", [3, 256])
+def test_phrases_are_the_greedy_longest_matches(lane_bytes, passages, texts):
+    counter, texts = PhraseCounter.of(passages), [*texts, passages[0] * 40, "a" * 1500, *texts]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("chartloom.llm.language.LANE_BYTES", lane_bytes)
+        found = cross_entropies(pa.array(texts), {"only": counter})[:, 0]
     expected = [greedy_phrases(text, passages) * counter.bits_per_phrase / max(len(text), 1) for text in texts]
     assert found.tolist() == pytest.approx(expected)
 
 
+def test_predictions_equal_parsing_each_whole_text_in_plain_python(spark):
+    references = {lang: [prose(seed, 150, syllables) for seed in range(3)] for lang, syllables in SYLLABLES.items()}
+    mixed = " ".join(SYLLABLES.values())
+    texts = {seed: f"{prose(seed, 200, [*SYLLABLES.values(), mixed][seed % 4]).title()}, 12!" for seed in range(12)}
+
+    def predicted(text):
+        letters, costs = re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode()), []
+        for lang, passages in references.items():
+            passages = [passage.encode() for passage in passages]
+            costs.append((greedy_phrases(letters, passages) * math.log2(sum(map(len, passages)) + 256), lang))
+        (best, lang), (second, _) = sorted(costs)[:2]
+        return lang, pytest.approx(1 - best / second)
+
+    found = identify(documents(spark, texts), {lang: PhraseCounter.of(each) for lang, each in references.items()})
+    assert by_id(found, "lang_pred", "score") == {doc_id: predicted(text) for doc_id, text in texts.items()}
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = language_predictions(spark, folder).where("held_out").join(read_corpus(spark, folder), "doc_id").collect()
