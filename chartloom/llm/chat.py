@@ -2,24 +2,26 @@
 
 A conversation that exceeds the token budget is continued in further windows. Each of those begins with the system
 turn and a little history, and the mask covers every assistant text in exactly one window.
-"""
 
-from collections.abc import Callable
+An endless conversation is shared among tasks in sections, which never show in the result. Each section tells, for
+every turn at which its first window could open, where the next section's then does. A prefix scan composes these maps.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import project
+from chartloom.functions.columns import ColumnOrName, col, project
 from chartloom.operators.sequencing import with_ordinal
+from chartloom.sources.storage import stage
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TURN_PATTERN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 
-# The two markers, the role and two line breaks.
-_TOKENS_PER_TURN = 5
+# A turn has at least its two markers and two line breaks. That bounds the turns of a window.
+_FEWEST_TOKENS = 4
 
-# No window takes new turns from two sections, so that an endless conversation is shared among many tasks.
-SECTION_TURNS = 256
+# A section has so many turns of its own, or as many as a window can hold.
+SECTION_TURNS = 1024
 
 
 def escape(text: Column) -> Column:
@@ -40,42 +42,41 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
-def estimate_tokens(text: Column) -> Column:
-    """One token for up to four letters or three digits, and one for any other character but a space."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|[^ ]"))
-
-
-def _rendered_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+def _rendered_turns(turns: DataFrame, tokens: ColumnOrName | None) -> DataFrame:
     """Each turn in the template, with its ``ordinal``, its ``tokens`` and the earlier ``system`` turn in force."""
-    turns = project(turns, "conv_id turn", role=F.coalesce("role", F.lit("")), text=F.coalesce("text", F.lit("")))
-    turns = turns.withColumn("tokens", count_tokens(F.col("text")).cast("long") + _TOKENS_PER_TURN)
+    said = {name: F.coalesce(name, F.lit("")) for name in ("role", "text")}
+    turns = project(turns, "conv_id turn", **said, tokens=col(F.lit(None) if tokens is None else tokens).cast("long"))
+    header = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n"))
+    rendered = F.concat(header, escape(F.col("text")), F.lit(TURN_END))
+    counted = F.greatest(F.coalesce("tokens", F.octet_length(rendered)), F.lit(_FEWEST_TOKENS))
+    turns = turns.withColumn("tokens", counted)
     is_system = F.col("role") == "system"
     turns = turns.withColumn("as_system", F.when(is_system, F.struct("text", "tokens")))
     turns = with_ordinal(turns, ["conv_id"], ["turn", "role", "text"], previous={"system": "as_system"})
-    header = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n"))
     system = F.concat(F.lit(f"{TURN_START}system\n"), escape(F.col("system.text")), F.lit(TURN_END))
     return project(
         turns,
         "conv_id ordinal tokens",
         is_system=is_system,
-        rendered=F.concat(header, escape(F.col("text")), F.lit(TURN_END)),
+        rendered=rendered,
         target_from=F.when(F.col("role") == "assistant", F.length(header)),
         system=F.when(~is_system, system),
         system_tokens=F.coalesce(F.when(~is_system, F.col("system.tokens")), F.lit(0)),
     )
 
 
-def _sections(turns: DataFrame, budget: int, history_turns: int, history_tokens: int) -> DataFrame:
-    """The ``turns`` of each section, led by those before it that may be history, and its ``system`` turn.
+def _sections(turns: DataFrame, size: int, budget: int, history_turns: int, history_tokens: int) -> DataFrame:
+    """The ``turns`` of each section, between those that its windows may show too, and its ``system`` turn.
 
-    Each turn says what a window that opened with it would hold: ``n_history`` earlier turns, and later ones
-    while their prefix sum of tokens, ``after``, is within ``limit``.
+    Its own turns have an ``offset`` from 0 up to ``size``. Each turn says what a window that opened with it would
+    hold: ``n_history`` earlier turns, and later ones while their prefix sum of tokens, ``after``, is within ``limit``.
     """
-    own, onward = (F.expr(f"(ordinal - 1 + {ahead}) DIV {SECTION_TURNS}") for ahead in (0, history_turns))
+    shifts = -(budget // _FEWEST_TOKENS + 1), history_turns
+    earliest, latest = (F.expr(f"greatest(ordinal - 1 + {shift}, 0) DIV {size}") for shift in shifts)
     in_order = Window.partitionBy("conv_id", "section").orderBy("ordinal")
-    turns = turns.withColumn("section", F.explode(F.sequence(own, onward))).withColumns(
+    turns = turns.withColumn("section", F.explode(F.sequence(earliest, latest))).withColumns(
         {
-            "is_new": F.col("section") == own,
+            "offset": (F.col("ordinal") - 1 - F.col("section") * size).cast("int"),
             "place": F.row_number().over(in_order) - 1,
             "after": F.sum("tokens").over(in_order),
             "chars_before": F.sum(F.length("rendered")).over(in_order) - F.length("rendered"),
@@ -94,7 +95,7 @@ def _sections(turns: DataFrame, budget: int, history_turns: int, history_tokens:
         & (F.col("before") - past.before <= room),
     )
     turn = F.struct(
-        *"place ordinal is_new is_system before after chars_before rendered target_from".split(),
+        *"place ordinal offset is_system before after chars_before rendered target_from".split(),
         "system_place",
         "system_tokens",
         F.size(history).alias("n_history"),
@@ -106,15 +107,35 @@ def _sections(turns: DataFrame, budget: int, history_turns: int, history_tokens:
     )
 
 
-def _openings(turns: Column) -> Column:
-    """The places of the turns that open a window: the first new one, and each that the window before cannot hold."""
+def _openings(entry: Column) -> Column:
+    """The places of the turns that open a window: that at offset ``entry``, and each that the last cannot hold."""
 
     def step(state: Column, turn: Column) -> Column:
         opened = F.struct(turn.limit.alias("limit"), F.array_append(state.places, turn.place).alias("places"))
-        return F.when(turn.is_new & (turn.after > state.limit), opened).otherwise(state)
+        return F.when((turn.offset >= entry) & (turn.after > state.limit), opened).otherwise(state)
 
     nothing = F.expr("CAST(struct(-1, array()) AS struct<limit: long, places: array<int>>)")
-    return F.aggregate(turns, nothing, step).places
+    return F.aggregate("turns", nothing, step).places
+
+
+def _with_entries(sections: DataFrame, size: int, budget: int, most_sections: int) -> DataFrame:
+    """Add to all but the first section of each conversation the offset, ``entry``, at which its first window opens."""
+    turns = F.col("turns")
+
+    def exit_from(entry: Column) -> Column:
+        beyond = F.filter(F.transform(_openings(entry), lambda place: turns[place].offset), lambda at: at >= size)
+        return F.coalesce(F.get(beyond, 0), F.element_at(turns, -1).offset + 1) - size
+
+    # The window that is open at a section's start takes at most those turns that fit the budget together.
+    own = sections.withColumn("start", F.get(F.filter(turns, lambda turn: turn.offset == 0), 0).before)
+    takeable = F.size(F.filter(turns, lambda turn: (turn.offset >= 0) & (turn.after - F.col("start") <= budget)))
+    maps = project(own, "conv_id section", exits=F.transform(F.sequence(F.lit(0), takeable), exit_from))
+    in_order = Window.partitionBy("conv_id").orderBy("section")
+    for doubling in range((most_sections - 2).bit_length()):
+        composed = F.coalesce(F.transform("earlier", lambda entry: F.get("exits", entry)), "exits")
+        maps = maps.withColumn("earlier", F.lag("exits", 1 << doubling).over(in_order)).withColumn("exits", composed)
+    entries = project(maps, whose="conv_id", entered=F.col("section") + 1, entry=F.col("exits")[0])
+    return sections.join(entries, F.expr("conv_id <=> whose AND section = entered")).drop("whose", "entered")
 
 
 def _window(first: Column, end: Column) -> Column:
@@ -146,7 +167,7 @@ def format_conversations(
     budget: int = 1024,
     history_turns: int = 2,
     history_tokens: int = 256,
-    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    tokens: ColumnOrName | None = None,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of at most ``budget`` tokens.
 
@@ -155,13 +176,24 @@ def format_conversations(
     system turn, and up to ``history_turns`` earlier ones of ``history_tokens`` together. A turn is never cut, so
     one that exceeds the budget beside the system turn gets a window of its own, marked ``over_budget``.
 
+    ``tokens`` gives each turn's count, template included. Where it is null or not given, the turn's UTF-8 bytes stand
+    in, which no byte-level tokenizer exceeds: the budget always holds, and true counts fill it better.
+
     A null role or text counts as empty, and a null ``conv_id`` is a conversation like any other. Turns sort by
     ``turn`` with null first, then by role and text; a repeated row is a repeated turn. Other columns are ignored.
+    An empty table gives an empty result.
     """
-    sections = _sections(_rendered_turns(turns, count_tokens), budget, history_turns, history_tokens)
-    sections = sections.withColumn("openings", _openings(F.col("turns")))
-    ends = F.slice(F.array_append("openings", F.size("turns")), 2, F.size("openings"))
-    windows = sections.select("conv_id", F.inline(F.zip_with("openings", ends, _window)))
+    size = max(SECTION_TURNS, budget // _FEWEST_TOKENS + 1)
+    sections = _sections(_rendered_turns(turns, tokens), size, budget, history_turns, history_tokens)
+    entered = sections.where("section = 0").withColumn("entry", F.lit(0))
+    longest = turns.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    if longest > size:
+        divided = stage(sections.where((F.col("section") > 0) | (F.size("turns") > size)))
+        entered = entered.unionByName(_with_entries(divided, size, budget, -(-longest // size)))
+    is_own = F.filter("openings", lambda place: F.col("turns")[place].offset < size)
+    opened = entered.withColumn("openings", _openings(F.col("entry"))).withColumn("own", is_own)
+    ends = F.slice(F.array_append("openings", F.size("turns")), 2, F.size("own"))
+    windows = opened.select("conv_id", F.inline(F.zip_with("own", ends, _window)))
     return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 

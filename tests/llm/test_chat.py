@@ -1,12 +1,15 @@
 """All conversations here are made up for the tests."""
 
+import os
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chartloom.llm import chat
+from chartloom.llm.tokenization import DEFAULT_VOCABULARY
 from chartloom.operators.sizing import HOT_GROUP_ROWS, SMALL_INPUT_BYTES
 from chartloom.session import temporary_defaults
 
@@ -15,7 +18,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def windows_of(spark, rows, **limits):
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS ordinal", "2 AS tokens", "3 AS system")
-    windows = chat.format_conversations(turns, count_tokens=F.length, **limits)
+    windows = chat.format_conversations(turns, tokens=F.length(F.coalesce("text", F.lit(""))) + 5, **limits)
     read_back = {"turns": chat.parse_turns(F.col("text")), "loss": chat.loss_texts(F.col("text"), F.col("loss_spans"))}
     return windows.withColumns(read_back).orderBy("conv_id", "first_turn").collect()
 
@@ -67,6 +70,42 @@ def test_odd_conversations_survive_the_round_trip(spark, monkeypatch, settings):
     assert losses == {key: [text for role, text in said if role == "assistant"] for key, said in expected.items()}
 
 
+def greedy_windows(said, budget, history_turns, history_tokens):
+    """The first new turn, repeated turns and tokens of each window, for pairs of a role and its tokens."""
+    first = 0
+    while first < len(said):
+        system = max((place for place in range(first + 1) if said[place][0] == "system"), default=-1)
+        repeated = [said[system][1]] if 0 <= system < first else []
+        history = [tokens for _, tokens in said[max(system + 1, first - history_turns) : first]]
+        while history and sum(history) > min(history_tokens, budget - sum(repeated) - said[first][1]):
+            history.pop(0)
+        end, total = first + 1, sum(repeated + history) + said[first][1]
+        while end < len(said) and total + said[end][1] <= budget:
+            end, total = end + 1, total + said[end][1]
+        yield first + 1, len(repeated + history), total
+        first = end
+
+
+@pytest.mark.parametrize("budget", [60, 32_000])
+def test_windows_equal_a_greedy_pass_that_knows_no_sections(spark, monkeypatch, budget):
+    monkeypatch.setattr(chat, "SECTION_TURNS", 16)
+    chance, roles = random.Random(0), ["user", "assistant"] * 20 + ["system"]
+    said = {
+        turns: [(chance.choice(roles), chance.choice([5, 5, 5, 6, 9, 14, 70][: 3 + turns % 7])) for _ in range(turns)]
+        for turns in (1, 15, 16, 17, 31, 32, 33, 35, 49, 65, 81, 700, 1000)
+    }
+    rows = [(key, at, role, "x" * (tokens - 5)) for key in said for at, (role, tokens) in enumerate(said[key])]
+    limits = {"budget": budget, "history_turns": 2, "history_tokens": 15}
+    found = [(row.conv_id, row.first_turn, row.n_repeated, row.n_tokens) for row in windows_of(spark, rows, **limits)]
+    assert found == [(key, *window) for key in said for window in greedy_windows(said[key], **limits)]
+
+
+def test_the_budget_holds_for_a_real_tokenizer(spark, data_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
+    windows = chat.format_conversations(spark.read.parquet(str(data_dir / "sf0.01/conversations.parquet"))).collect()
+    assert windows and all(len(tokenizer.encode(window.text)) <= window.n_tokens for window in windows)
+
+
 def test_empty_table_and_no_python_in_the_plan(spark, data_dir):
     assert windows_of(spark, []) == []
     windows = chat.format_conversations(spark.read.parquet(str(data_dir / "sf0.001" / "conversations.parquet")))
