@@ -1,8 +1,11 @@
 """Flat token files: ids of one width end to end, with a separator after each document and no index."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
+from os.path import abspath
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,17 @@ from chartloom.sources.storage import stage
 # The id of <|endoftext|> in the default vocabulary.
 END_OF_DOCUMENT = 50256
 
+# Hadoop's names for file systems that PyArrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Spark takes it, in which every character stands for itself, as the URI that PyArrow expects."""
+    scheme, authority, inside = re.fullmatch(r"(?s)(?:([A-Za-z][\w+.-]*):(?://([^/]*))?)?(.*)", path).groups("")
+    if not scheme:
+        scheme, inside = "file", abspath(inside)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(inside)}"
+
 
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: str | None = None, separator: int = END_OF_DOCUMENT, dtype: str = "<u2"
@@ -26,12 +40,13 @@ def write_token_files(
     """Tokenise every row into one file per partition, and return its ``doc_id``, ``path`` and ``ordinal`` there.
 
     Every attempt of a task writes a file of its own, and only those that the result names belong to it. The
-    strings of special tokens are encoded as ordinary text, and a null text as an empty one.
+    strings of special tokens are encoded as ordinary text, and a null text as an empty one. Rows with a null or
+    repeated id are written like any other, other columns are ignored, and an empty table makes no file.
     """
     encoder = SharedEncoder(docs.sparkSession, vocabulary, special_as_text=True)
 
     def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        store, inside = FileSystem.from_uri(folder)
+        store, inside = FileSystem.from_uri(arrow_uri(folder))
         name, written = f"tokens-{uuid.uuid4().hex}.bin", 0
         with ExitStack() as opened:
             for chunk in chunks:
@@ -52,11 +67,11 @@ def write_token_files(
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The ``path`` of every non-empty file in and below ``folder`` whose name matches."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    return files.select(F.col("_metadata.file_path").alias("path"))
+    return files.select("path")
 
 
 def _open(path: str) -> pa.NativeFile:
-    store, inside = FileSystem.from_uri(path)
+    store, inside = FileSystem.from_uri(arrow_uri(path))
     return store.open_input_file(inside)
 
 
@@ -86,7 +101,7 @@ def count_tokens(
     Returns its ``path``, its ``ordinal`` in the file from 0, the position of its ``first_token``, and
     ``n_tokens`` without the separator. Two separators in a row enclose an empty document. Tokens after a file's
     last separator are a document that is not ``terminated``. An empty file has no documents; null and repeated
-    paths and other columns are ignored.
+    paths and other columns are ignored. No paths give no rows, and a document may span any number of blocks.
     """
     width = np.dtype(dtype).itemsize
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from chartloom.llm.packing import assemble, cut_pieces, pack
 from chartloom.llm.packing_plan import best_fit_decreasing, plan_packing
-from chartloom.llm.token_files import count_tokens, list_token_files, write_token_files
+from chartloom.llm.token_files import arrow_uri, count_tokens, list_token_files, write_token_files
 from chartloom.llm.tokenization import DEFAULT_VOCABULARY, Encoder
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -57,6 +57,24 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
     assert sorted((row.path.rpartition("/")[2][0], *row[1:]) for row in found) == expected
 
 
+def test_paths_are_translated_for_pyarrow():
+    expected = {
+        "s3a://bucket/a b/100%": "s3://bucket/a%20b/100%25",
+        "hdfs://namenode:8020/tokens": "hdfs://namenode:8020/tokens",
+        "file:/data/a b": "file:///data/a%20b",
+        "file:///data/#1?": "file:///data/%231%3F",
+        "/data/12:00": "file:///data/12%3A00",
+    }
+    assert {path: arrow_uri(path) for path in expected} == expected
+
+
+def test_null_and_repeated_ids_are_written_under_an_awkward_folder(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "a"), (1, "a b"), (1, "a b")], "doc_id long, text string")
+    listing = write_token_files(docs, f"file:{tmp_path}/100% of the tokens")
+    found = count_tokens(listing).join(listing, ["path", "ordinal"]).select("doc_id", "n_tokens")
+    assert Counter(map(tuple, found.collect())) == {(None, 1): 1, (1, 2): 2}
+
+
 def test_written_documents_are_counted_as_tokenised(spark, tmp_path):
     listing, (_, plain) = write_token_files(documents(spark, TEXTS), str(tmp_path)), encoders(True)
     counted = count_tokens(listing, block_tokens=5000).join(listing, ["path", "ordinal"])
