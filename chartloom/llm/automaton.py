@@ -1,6 +1,13 @@
 """The suffix automaton of a set of sequences, which accepts exactly their substrings (Blumer et al., 1985)."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import chain
+
+import numpy as np
+
+from chartloom.llm.arrays import ranges
+
+_LANE_SYMBOLS = 64
 
 
 class SuffixAutomaton:
@@ -47,17 +54,50 @@ class SuffixAutomaton:
             state = self.links[state]
         return clone
 
-    def matches(self, symbols: Iterable[int], longest: int | None = None) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest accepted suffix so far, up to ``longest``."""
-        moves, lengths, links = self.moves, self.lengths, self.links
-        state = length = 0
-        for symbol in symbols:
-            while state and symbol not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(symbol, 0)
-            length = length + 1 if state else 0
-            if longest and length > longest:
-                length = longest
-                state = links[state] if lengths[links[state]] >= longest else state
-            yield state, length
+
+class FlatAutomaton:
+    """A finished automaton in four compact arrays, which reads many sequences at once."""
+
+    def __init__(self, automaton: SuffixAutomaton) -> None:
+        moves = automaton.moves
+        states = np.repeat(np.arange(len(moves)), np.fromiter(map(len, moves), np.int64))
+        edges = states << 32 | np.fromiter(chain.from_iterable(moves), np.int64)
+        targets, order = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32), np.argsort(edges)
+        # A last edge that nothing equals spares every search a check of the bounds.
+        self.edges, self.targets = np.append(edges[order], np.iinfo(np.int64).max), targets[order]
+        self.lengths, self.links = np.array(automaton.lengths, np.int32), np.array(automaton.links, np.int32)
+
+    def matches(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """After each symbol of the given sequences, the state and length of the longest accepted suffix.
+
+        That is at most ``longest``, so it depends on no earlier symbols, and a sequence is read in overlapping lanes.
+        """
+        states, lengths = np.zeros((2, len(symbols)), np.int32)
+        lanes = -(-(ends - starts) // _LANE_SYMBOLS)
+        first = np.repeat(starts, lanes) + _LANE_SYMBOLS * ranges(0, lanes)
+        at = np.maximum(first - longest + 1, np.repeat(starts, lanes))
+        end = np.minimum(first + _LANE_SYMBOLS, np.repeat(ends, lanes))
+        state, length = np.zeros((2, len(at)), np.int64)
+        while len(at):
+            self._step(state, length, symbols[at], longest)
+            own, going_on = at >= first, at + 1 < end
+            states[at[own]], lengths[at[own]] = state[own], length[own]
+            at, first, end, state, length = (values[going_on] for values in (at + 1, first, end, state, length))
+        return states, lengths
+
+    def _step(self, state: np.ndarray, length: np.ndarray, symbol: np.ndarray, longest: int) -> None:
+        """Advance every lane in place, falling back along suffix links until its symbol has an edge."""
+        lanes = np.arange(len(state))
+        while len(lanes):
+            wanted = state[lanes] << 32 | symbol[lanes]
+            edge = np.searchsorted(self.edges, wanted)
+            exists = self.edges[edge] == wanted
+            moved, lanes = lanes[exists], lanes[~exists & (state[lanes] > 0)]
+            state[moved], length[moved] = self.targets[edge[exists]], length[moved] + 1
+            state[lanes] = self.links[state[lanes]]
+            length[lanes] = self.lengths[state[lanes]]
+        over = np.flatnonzero(length > longest)
+        shorter = self.links[state[over]]
+        state[over], length[over] = np.where(self.lengths[shorter] >= longest, shorter, state[over]), longest

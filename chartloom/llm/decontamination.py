@@ -5,8 +5,7 @@ word, the length of the longest run of words ending there that some item contain
 lower case, and every ASCII character but letters and digits separates words.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+import pickle
 from functools import reduce
 
 import numpy as np
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartloom.llm import arrays
-from chartloom.llm.automaton import SuffixAutomaton
+from chartloom.llm.automaton import FlatAutomaton, SuffixAutomaton
 from chartloom.llm.documents import one_per_id, read_corpus
-from chartloom.llm.runtime import Columns, map_chunks
+from chartloom.llm.runtime import Columns, map_chunks, prepare
 from chartloom.llm.words import Words, find_words
 from chartloom.sources.storage import stage
 
@@ -40,54 +39,72 @@ def _read_words(texts: pa.Array) -> tuple[pa.Array, Words]:
 
 
 class WindowIndex:
-    """The automaton of some items, with the states marked that hold one of their windows."""
+    """The automaton of some items, with the windows that end at each state and the items that have each window."""
 
-    def __init__(self, item_ids: list[str], texts: pa.Array, window: int) -> None:
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int) -> None:
         spelled, words = _read_words(texts)
-        encoded = pc.dictionary_encode(spelled)
-        items = [part.tolist() for part in np.split(encoded.indices.to_numpy(), words.offsets[1:])[:-1]]
-        self._vocabulary, self._automaton = encoded.dictionary, SuffixAutomaton(items)
-        self._shortest = min([window, *(len(item) for item in items if item)])
-
-        holders = defaultdict(set)
-        for item_id, item in zip(item_ids, items, strict=True):
-            for state, length in self._automaton.matches(item, window):
-                if length == min(window, len(item)):
-                    holders[state, length].add(item_id)
-        # A state's windows are its own and those of its suffixes: at most one of each length.
-        self._windows: list[tuple[tuple[int, set[str]], ...]] = [()] * len(self._automaton.links)
-        for (state, length), holding in holders.items():
-            self._windows[state] += ((length, holding),)
-        for state in np.argsort(self._automaton.lengths)[1:].tolist():
-            self._windows[state] += self._windows[self._automaton.links[state]]
-
-    def occurrences(self, spelled: pa.Array, offsets: np.ndarray) -> Iterator[tuple[int, int, int, Iterable[str]]]:
-        """Each occurrence of a window: the text, its span of words there, and the items that have the window."""
+        encoded, sizes = pc.dictionary_encode(spelled), np.diff(words.offsets)
+        symbols, item = encoded.indices.to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        automaton = FlatAutomaton(SuffixAutomaton(part.tolist() for part in np.split(symbols, words.offsets[1:])))
+        self._automaton, self._vocabulary, self._item_ids = automaton, encoded.dictionary, item_ids
+        self._longest, self._shortest = window, sizes[sizes > 0].min(initial=window)
+
+        # A window is known by its state and its length. They are numbered in that order.
+        state, length = automaton.matches(symbols, words.offsets[:-1], words.offsets[1:], window)
+        whole = length == np.minimum(sizes, window)[item]
+        windows, number = np.unique(state[whole].astype(np.int64) << 32 | length[whole], return_inverse=True)
+        holding = np.unique(number << 32 | item[whole])
+        self._holders, self._lengths = holding.astype(np.int32), windows.astype(np.int32)
+        self._holder_offsets = np.searchsorted(holding >> 32, np.arange(len(windows) + 1)).astype(np.int32)
+
+        # The windows that end at a state are its own and those of its suffixes. Each leads to the next shorter one.
+        state, numbers = windows >> 32, np.arange(len(windows), dtype=np.int32)
+        own = np.full(len(automaton.links), -1, np.int32)
+        np.maximum.at(own, state, numbers)
+        nearest = np.where(own >= 0, np.arange(len(own)), np.maximum(automaton.links, 0))
+        while not np.array_equal(nearest[nearest], nearest):
+            nearest = nearest[nearest]
+        self._first = own[nearest]
+        self._next = np.where(arrays.changes(state), self._first[automaton.links[state]], numbers - 1)
+
+    def occurrences(self, spelled: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, str]]]:
+        """The text, first word and end of each occurrence of a window, as three rows, and each text's items found."""
         symbols = pc.fill_null(pc.index_in(spelled, self._vocabulary), _UNKNOWN_WORD).to_numpy()
         # A word that no item has resets the automaton, so only long enough stretches between such are streamed.
-        stretches = find_words((symbols != _UNKNOWN_WORD).tobytes(), offsets, bytes(range(256)))
-        long_enough = stretches.ends - stretches.starts >= self._shortest
-        starts, ends = stretches.starts[long_enough], stretches.ends[long_enough]
-        for text, start, end in zip(arrays.owners(offsets, starts).tolist(), starts, ends, strict=True):
-            matches = self._automaton.matches(symbols[start:end].tolist())
-            for after, (state, matched) in enumerate(matches, int(start - offsets[text]) + 1):
-                for length, holding in self._windows[state]:
-                    if length <= matched:
-                        yield text, after - length, after, holding
-
-
-def _hits(chunk: pa.RecordBatch, spelled: pa.Array, words: Words, index: WindowIndex) -> Columns:
+        starts, ends, _ = find_words((symbols != _UNKNOWN_WORD).tobytes(), offsets, bytes(range(256)))
+        long_enough = ends - starts >= self._shortest
+        state, matched = self._automaton.matches(symbols, starts[long_enough], ends[long_enough], self._longest)
+        at, found = np.flatnonzero(matched >= self._shortest), [np.empty((2, 0), np.int64)]
+        window = self._first[state[at]]
+        while (exists := window >= 0).any():
+            at, window = at[exists], window[exists]
+            found.append(np.stack((at, window))[:, self._lengths[window] <= matched[at]])
+            window = self._next[window]
+        at, window = np.hstack(found)
+        text = arrays.owners(offsets, at)
+        after = at + 1 - offsets[text]
+        return np.stack((text, after - self._lengths[window], after)), self._items(text, window)
+
+    def _items(self, text: np.ndarray, window: np.ndarray) -> list[tuple[int, str]]:
+        text, window = np.divmod(np.unique(text << 32 | window), 1 << 32)
+        first, count = self._holder_offsets[window], self._holder_offsets[window + 1] - self._holder_offsets[window]
+        pairs = np.repeat(text, count) << 32 | self._holders[arrays.ranges(first, count)]
+        text, item = np.divmod(np.unique(pairs), 1 << 32)
+        return list(zip(text.tolist(), self._item_ids.take(item).to_pylist(), strict=True))
+
+
+def _hits(chunk: pa.RecordBatch, spelled: pa.Array, words: Words, indexes: list[WindowIndex]) -> Columns:
     """Per text, the maximal spans of hit words and the items found, including those that the chunk already has."""
-    spans, items = [], [set() for _ in range(len(chunk))]
+    spans, items = [np.empty((3, 0), np.int64)], [set() for _ in range(len(chunk))]
     if "items" in chunk.column_names:
-        for text, earlier in enumerate(chunk.select(["starts", "ends", "items"]).to_pylist()):
-            if earlier["items"]:
-                spans += [(text, *span) for span in zip(earlier["starts"], earlier["ends"], strict=True)]
-                items[text].update(earlier["items"])
-    for text, start, end, holding in index.occurrences(spelled, words.offsets):
-        spans.append((text, start, end))
-        items[text].update(holding)
-    text, starts, ends = arrays.merge_spans(*np.array(spans, np.int64).reshape(-1, 3).T)
+        earlier = (pc.list_parent_indices(chunk["starts"]), chunk["starts"].flatten(), chunk["ends"].flatten())
+        spans, items = [np.stack(earlier)], [set(found or ()) for found in chunk["items"].to_pylist()]
+    for index in indexes:
+        occurring, holders = index.occurrences(spelled, words.offsets)
+        spans.append(occurring)
+        for text, item_id in holders:
+            items[text].add(item_id)
+    text, starts, ends = arrays.merge_spans(*np.hstack(spans))
     bounds = np.searchsorted(text, np.arange(len(chunk) + 1))
     return {
         "starts": arrays.list_array(starts, bounds),
@@ -96,9 +113,24 @@ def _hits(chunk: pa.RecordBatch, spelled: pa.Array, words: Words, index: WindowI
     }
 
 
-def _find_hits(docs: DataFrame, index: WindowIndex) -> DataFrame:
+def _build_indexes(benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    """A stored table with the pickled ``index`` of each ``part`` of the items. Executors build them side by side."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text").dropna()
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("id"))).first()[0]
+    parts = -(-(size or 1) // part_bytes)
+
+    def build(some: pa.Table) -> pa.Table:
+        index = WindowIndex(some["id"].combine_chunks(), some["text"].combine_chunks(), window)
+        return pa.table({"part": some["part"][:1], "index": [pickle.dumps(index)]})
+
+    prepare(benchmark.sparkSession)
+    dealt = items.distinct().withColumn("part", F.pmod(F.xxhash64("id", "text"), parts))
+    return stage(dealt.groupBy("part").applyInArrow(build, "part long, index binary"))
+
+
+def _find_hits(docs: DataFrame, indexes: list[WindowIndex]) -> DataFrame:
     """Store the hits of the documents that have any."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def find(chunk: pa.RecordBatch) -> Columns:
         return {"doc_id": chunk["doc_id"], **_hits(chunk, *_read_words(chunk["text"]), shared.value)}
@@ -108,8 +140,8 @@ def _find_hits(docs: DataFrame, index: WindowIndex) -> DataFrame:
     return hits
 
 
-def _clean(docs: DataFrame, index: WindowIndex, max_coverage: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _clean(docs: DataFrame, indexes: list[WindowIndex], max_coverage: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def clean(chunk: pa.RecordBatch) -> Columns:
         spelled, words = _read_words(chunk["text"])
@@ -138,34 +170,37 @@ def decontaminate(
     *carried: str,
     window: int = 10,
     max_coverage: float = 0.5,
-    index_bytes: int = 1 << 20,
+    part_bytes: int = 1 << 22,
+    pass_bytes: int = 1 << 28,
 ) -> DataFrame:
     """Cut every run of at least ``window`` words that an item has out of the documents, and every shorter item.
 
     Returns per document ``doc_id``, the ``carried`` columns, the remaining ``text``, ``n_words``, ``n_hit``, the
     sorted ids of the ``items`` found, and whether it is ``rejected`` as more than ``max_coverage`` was hit.
 
-    An automaton is built from about ``index_bytes`` of items at most, which bounds what is collected and
-    broadcast. A larger benchmark takes one pass over the documents for each such part.
+    One task builds an automaton from about ``part_bytes`` of items. One pass over the documents applies automata of
+    about ``pass_bytes`` together, which bounds the broadcast and by default serves over 20 MiB of items. A larger
+    benchmark takes further passes. Neither size changes the result.
 
     A null text has no words and stays null. Items without words match nothing, items that share an ``item_id``
-    count as one, and a null id reads as empty. Null and repeated document ids follow ``one_per_id``.
+    count as one, and a null id reads as empty. Null and repeated document ids follow ``one_per_id``. A carried
+    column with the name of a result gives way to it. Texts of any length are read whole, and no documents give no rows.
     """
+    carried = [name for name in carried if name.lower() not in ("doc_id", *StructType.fromDDL(_FINDINGS).names)]
     docs = one_per_id(docs, *carried).select("doc_id", "text", F.struct("doc_id", *carried).alias("carried"))
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text").dropna()
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("id"))).first()[0]
-    parts = -(-(size or 1) // index_bytes)
+    stored = _build_indexes(benchmark, window, part_bytes)
+    parts, size = stored.agg(F.count("*"), F.sum(F.octet_length("index"))).first()
+    passes = min(-(-size // pass_bytes), parts) if parts else 1
 
-    def index(part: int) -> WindowIndex:
-        some = items.where(F.pmod(F.xxhash64("id", "text"), parts) == part).distinct().toArrow()
-        return WindowIndex(some["id"].to_pylist(), some["text"].combine_chunks(), window)
+    def indexes(number: int) -> list[WindowIndex]:
+        return [pickle.loads(row["index"]) for row in stored.where(F.col("part") % passes == number).toLocalIterator()]
 
-    if earlier := [_find_hits(docs.drop("carried"), index(part)) for part in range(1, parts)]:
+    if earlier := [_find_hits(docs.drop("carried"), indexes(number)) for number in range(1, passes)]:
         gathered = F.collect_list(F.struct("starts", "ends", "items")).alias("hits")
         hits = reduce(DataFrame.union, earlier).groupBy("doc_id").agg(gathered)
         lists = [F.flatten(f"hits.{name}").alias(name) for name in ("starts", "ends", "items")]
         docs = docs.join(hits.select("doc_id", *lists), "doc_id", "left")
-    return _clean(docs, index(0), max_coverage)
+    return _clean(docs, indexes(0), max_coverage)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartloom.llm.automaton import SuffixAutomaton
+from chartloom.llm.automaton import FlatAutomaton, SuffixAutomaton
 from chartloom.llm.decontamination import decontaminate
 from tests.llm.support import ODD_TEXTS, by_id, documents, findings, prose
 
@@ -14,7 +15,9 @@ ITEMS = "item_id long, text string"
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=30), st.none() | st.integers(1, 4))
 def test_the_automaton_tracks_the_longest_match(items, text, longest):
-    found = [length for _, length in SuffixAutomaton(map(str.encode, items)).matches(text.encode(), longest)]
+    automaton, text = FlatAutomaton(SuffixAutomaton(map(str.encode, items))), text * 5
+    symbols = np.frombuffer(text.encode(), np.uint8)
+    found = automaton.matches(symbols, np.array([0]), np.array([len(text)]), longest or 1000)[1].tolist()
     expected = [
         max(
             size
@@ -25,8 +28,10 @@ def test_the_automaton_tracks_the_longest_match(items, text, longest):
     assert found == expected
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 400])
-def test_hits_equal_brute_force(spark, index_bytes):
+@pytest.mark.parametrize("sizes", [{}, {"part_bytes": 200}, {"part_bytes": 400, "pass_bytes": 1}])
+def test_hits_equal_brute_force(spark, monkeypatch, sizes):
+    if "pass_bytes" not in sizes:
+        monkeypatch.setattr("chartloom.llm.decontamination._find_hits", lambda *_: pytest.fail("A second pass."))
     chance = random.Random(0)
 
     def babble(count):
@@ -36,7 +41,7 @@ def test_hits_equal_brute_force(spark, index_bytes):
     items += [items[0], (1, babble(9)), (None, babble(4)), (31, None), (32, "?!"), (33, "One"), (100, items[2][1])]
     texts = {doc_id: babble(chance.randint(0, 90)) for doc_id in range(200)} | {200: babble(20_000)} | ODD_TEXTS
     docs, benchmark = documents(spark, texts, odd_rows=True), spark.createDataFrame(items, ITEMS)
-    found = by_id(decontaminate(docs, benchmark, window=6, index_bytes=index_bytes), "n_words", "n_hit", "items")
+    found = by_id(decontaminate(docs, benchmark, window=6, **sizes), "n_words", "n_hit", "items")
     assert found == {doc_id: findings(text, items, 6) for doc_id, text in texts.items()}
 
 
@@ -44,7 +49,8 @@ def test_spans_are_cut_and_mostly_hit_documents_rejected(spark):
     item, own = prose(1, 14), prose(2, 30, "x y z")
     nine = " ".join(item.split()[:9])
     docs = documents(spark, {1: f"{own} ({item}) é", 2: f"Q: {item}?", 3: f"{nine} {own}", 4: None})
-    result = decontaminate(docs, spark.createDataFrame([(5, item)], ITEMS), "source")
+    result = decontaminate(docs, spark.createDataFrame([(5, item)], ITEMS), "source", "items", "n_words")
+    assert result.columns == ["doc_id", "source", "text", "n_words", "n_hit", "items", "rejected"]
     assert by_id(result, "text", "rejected", "source") == {
         1: (f"{own} () é", False, "web"),
         2: ("Q: ?", True, "web"),
