@@ -33,7 +33,7 @@ def _after_cuts(docs: DataFrame, removed: str) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble the corpus's good ones and not its toxic ones. Null and blank texts go."""
-    return _only(docs, select_by_labels(docs, sf_dir).where("selected"))
+    return _only(docs, select_by_labels(docs, sf_dir).where("selected AND NOT unwanted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice. Null and shorter texts stay as they are."""
+    """Cut out every passage of 200 bytes or more that occurs twice. Null and shorter texts stay as they are.
+
+    Cuts are widened to whole characters, and a document of which they leave only white space goes.
+    """
     cut = remove_repeats(docs, whole_characters=True).select("doc_id", "n_removed", "kept").where("n_removed > 0")
     merged = one_per_id(docs, *_DETAILS).join(cut, "doc_id", "left").fillna({"n_removed": 0})
     return _after_cuts(merged.withColumn("text", F.coalesce(F.col("kept").cast("string"), "text")), "n_removed")
