@@ -1,13 +1,10 @@
 """Reading a corpus, and finding documents by their integer ``doc_id``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.operators.key_sets import KeySet
 from chartloom.operators.sizing import spread
-from chartloom.sources.storage import stage
-
-# The id filter has this many 64-bit words, which bounds its broadcast.
-_FILTER_WORDS = 1 << 19
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -27,29 +24,29 @@ def one_per_id(docs: DataFrame, *others: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row")).select("doc_id", "row.*")
 
 
-def _screened(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with a bitmap of fixed size, which matches all of ``ids`` and few others."""
+def _id_set(ids: DataFrame) -> KeySet:
+    return KeySet(ids.select(F.col("doc_id").cast("long")), stored=True)
 
-    def word() -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(F.col("doc_id").cast("long")), 6), _FILTER_WORDS)
 
-    bit = "shiftleft(1L, int(pmod(xxhash64(bigint(doc_id)), 64)))"
-    bitmap = ids.groupBy(word().alias("_word")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
-    return docs.join(F.broadcast(bitmap), (word() == F.col("_word")) & F.expr(f"(_bits & {bit}) <> 0"), how)
+def _exactly(docs: DataFrame, known: KeySet, how: str) -> DataFrame:
+    return docs.join(known.keys.toDF("doc_id"), "doc_id", how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` occurs in ``ids``, which is read twice. Few other rows are shuffled."""
-    return _screened(docs, ids, "left_semi").join(ids.select("doc_id"), "doc_id", "left_semi")
+    """The rows of ``docs`` whose ``doc_id`` occurs in ``ids``. A Bloom filter keeps most others out of the join."""
+    known = _id_set(ids)
+    return _exactly(known.divide(docs, ["doc_id"])[0], known, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that ``with_ids`` leaves out. Few of them are shuffled."""
-    doubtful = _screened(docs, ids, "left_semi").join(ids.select("doc_id"), "doc_id", "left_anti")
-    return _screened(docs, ids, "left_anti").unionByName(doubtful)
+    known = _id_set(ids)
+    doubtful, absent = known.divide(docs, ["doc_id"])
+    return absent.unionByName(_exactly(doubtful, known, "left_anti"))
 
 
 def with_many_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``with_ids``, of which few are shuffled: a second bitmap finds the first one's false matches."""
-    likely = _screened(docs.where("doc_id IS NOT NULL"), ids, "left_semi")
-    return without_ids(likely, stage(likely.select("doc_id").join(ids.select("doc_id"), "doc_id", "left_anti")))
+    """The rows of ``with_ids``, of which few are shuffled: a second filter finds the first one's false matches."""
+    known = _id_set(ids)
+    likely, _ = known.divide(docs.where("doc_id IS NOT NULL"), ["doc_id"])
+    return without_ids(likely, _exactly(likely.select("doc_id"), known, "left_anti"))

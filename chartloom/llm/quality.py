@@ -6,10 +6,10 @@ without replacement in proportion to those weights.
 
 A few offensive words move the weight of a text less than its language or topic does. Examples of unwanted text
 therefore add a third, finer bag, of the words and stems that they use and the target all but never does. A text
-with enough of these *telltale* words takes no part in the draw.
+with enough of these *telltale* words is flagged, which has no effect on the draw.
 
-In every bag a group of exact or near copies counts once. Otherwise a good text would lose its weight by being
-copied often, and the harmless rare words of a much copied unwanted text would become telltale.
+By default a group of exact or near copies counts once in every bag. Otherwise a good text would lose its weight by
+being copied often, and the harmless rare words of a much copied unwanted text would become telltale.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,7 +24,7 @@ from chartloom.llm.documents import one_per_id, read_corpus, with_many_ids, with
 from chartloom.llm.minhash import MinHash
 from chartloom.llm.runtime import Columns, map_chunks, map_partitions, workspace
 from chartloom.llm.words import find_words, shingle_sets
-from chartloom.sources.storage import Scratch, stage
+from chartloom.sources.storage import stage
 
 # A token is a run of letters and digits, or a run of punctuation.
 _TOKEN_KINDS = bytes(
@@ -34,8 +34,8 @@ _TOKEN_KINDS = bytes(
 # Added to a bucket's target count and to the count that the raw model predicts, so rare buckets weigh little.
 _PRIOR_COUNT = 10
 
-# A longer document weighs what an average stretch of this many tokens does; length alone should not decide.
-_WEIGHED_TOKENS = 128
+# By default a longer document weighs what an average stretch of so many tokens does; length alone should not decide.
+WEIGHED_TOKENS = 128
 
 # A few targets say little of how light a good text can be: n of them lower the bar by this much over n.
 _SLACK = 256
@@ -87,9 +87,9 @@ class _Tokens:
         pairs, times = np.unique(text << 32 | buckets, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, times
 
-    def log_weights(self, totals: np.ndarray) -> pa.Array:
+    def log_weights(self, totals: np.ndarray, weighed_tokens: int | None) -> pa.Array:
         """Each text's weight from the sum of its n-grams' log ratios; null for a text without tokens."""
-        return pa.array(totals / np.maximum(self.counts / _WEIGHED_TOKENS, 1), mask=self.counts == 0)
+        return pa.array(totals / np.maximum(self.counts / (weighed_tokens or np.inf), 1), mask=self.counts == 0)
 
 
 def _histogram(docs: DataFrame, size: int, buckets_of: Callable[[_Tokens], np.ndarray]) -> np.ndarray:
@@ -123,7 +123,7 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior: float =
     return np.log((target_counts + prior) / (predicted + prior))
 
 
-def _without_copies(scratch: Scratch, docs: DataFrame) -> DataFrame:
+def _without_copies(docs: DataFrame) -> DataFrame:
     """The documents that have the lowest id on each of their MinHash bands, so about one of each group of copies."""
     family = MinHash(bands=16, rows=4)
 
@@ -133,7 +133,7 @@ def _without_copies(scratch: Scratch, docs: DataFrame) -> DataFrame:
 
     lowest = map_chunks(docs, keys, "doc_id long, key long").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     originals = lowest.groupBy("doc_id").count().where(F.col("count") == family.bands)
-    return without_ids(docs, scratch.stage(docs.select("doc_id").join(originals, "doc_id", "left_anti")))
+    return without_ids(docs, docs.select("doc_id").join(originals, "doc_id", "left_anti"))
 
 
 def telltale_ratios(target: DataFrame, unwanted: DataFrame) -> np.ndarray:
@@ -155,7 +155,9 @@ def _is_unwanted(tokens: _Tokens, ratios: np.ndarray) -> np.ndarray:
     return evidence <= -np.log(_UNWANTED_ODDS)
 
 
-def weigh(docs: DataFrame, ngram_ratios: np.ndarray, word_ratios: np.ndarray) -> DataFrame:
+def weigh(
+    docs: DataFrame, ngram_ratios: np.ndarray, word_ratios: np.ndarray, weighed_tokens: int | None = WEIGHED_TOKENS
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``log_weight`` (null without tokens) and whether it is ``unwanted``."""
     ngrams, words = map(docs.sparkSession.sparkContext.broadcast, (ngram_ratios, word_ratios))
 
@@ -165,7 +167,7 @@ def weigh(docs: DataFrame, ngram_ratios: np.ndarray, word_ratios: np.ndarray) ->
         return {
             "doc_id": chunk["doc_id"],
             "n_tokens": tokens.counts,
-            "log_weight": tokens.log_weights(totals),
+            "log_weight": tokens.log_weights(totals, weighed_tokens),
             "unwanted": _is_unwanted(tokens, words.value),
         }
 
@@ -173,7 +175,9 @@ def weigh(docs: DataFrame, ngram_ratios: np.ndarray, word_ratios: np.ndarray) ->
     return map_chunks(docs.select("doc_id", "text"), score, schema)
 
 
-def weigh_left_out(target: DataFrame, target_counts: np.ndarray, raw_counts: np.ndarray) -> DataFrame:
+def weigh_left_out(
+    target: DataFrame, target_counts: np.ndarray, raw_counts: np.ndarray, weighed_tokens: int | None = WEIGHED_TOKENS
+) -> DataFrame:
     """The ``log_weight`` that each ``doc_id`` of the target would get had it not been counted as target text."""
     shared = target.sparkSession.sparkContext.broadcast((target_counts, raw_counts / max(raw_counts.sum(), 1)))
     ngrams_in_all = target_counts.sum()
@@ -184,7 +188,7 @@ def weigh_left_out(target: DataFrame, target_counts: np.ndarray, raw_counts: np.
         predicted = raw_shares[bucket] * (ngrams_in_all - 2 * tokens.counts[text])
         ratios = np.log((in_target[bucket] - own + _PRIOR_COUNT) / (predicted + _PRIOR_COUNT))
         totals = np.bincount(text, own * ratios, len(chunk))
-        return {"doc_id": chunk["doc_id"], "log_weight": tokens.log_weights(totals)}
+        return {"doc_id": chunk["doc_id"], "log_weight": tokens.log_weights(totals, weighed_tokens)}
 
     return map_chunks(target.select("doc_id", "text"), score, "doc_id long, log_weight double")
 
@@ -202,29 +206,29 @@ def _kth_largest(keys: DataFrame, k: int, count: int) -> float:
     return keys.orderBy(F.desc("key")).limit(k).agg(F.min("key")).first()[0]
 
 
-def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0, among: str = "true") -> DataFrame:
+def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add each row's ``key``, its ``log_weight`` plus Gumbel noise, and mark the k largest as ``selected``.
 
     The noise is a hash of ``doc_id`` and ``seed``, so a task that runs again draws the same. A row with a null
-    weight, or one that fails the condition ``among``, is never selected.
+    weight is never selected. Rows that tie with the k-th, as those that repeat its id and weight do, all are.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
     keyed = weighted.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
-    keys = keyed.where(among).select("key").where("key IS NOT NULL")
+    keys = keyed.select("key").where("key IS NOT NULL")
     count = keys.count()
     threshold = _kth_largest(keys, min(k, count), count) if min(k, count) > 0 else float("inf")
-    return keyed.withColumn("selected", F.coalesce(F.expr(among) & (F.col("key") >= threshold), F.lit(False)))
+    return keyed.withColumn("selected", F.coalesce(F.col("key") >= threshold, F.lit(False)))
 
 
 def _count_plausible(weighted: DataFrame, left_out: DataFrame) -> int:
-    """How many wanted documents weigh nearly as much as the lightest targets do when left out of their model.
+    """How many documents weigh nearly as much as the lightest targets do when left out of their model.
 
     The margin is the targets' interquartile range, and more if they are few.
     """
     quantiles = F.percentile_approx("log_weight", [0.002, 0.25, 0.75], 10_000)
     margin = quantiles[2] - quantiles[1] + F.try_divide(F.lit(_SLACK), F.count("log_weight"))
     lowest = left_out.agg(F.coalesce(quantiles[0] - margin, F.lit(float("-inf")))).first()[0]
-    return weighted.where(~F.col("unwanted") & (F.col("log_weight") >= lowest)).count()
+    return weighted.where(F.col("log_weight") >= lowest).count()
 
 
 def importance_resample(
@@ -234,27 +238,41 @@ def importance_resample(
     buckets: int = 1 << 16,
     seed: int = 0,
     unwanted: DataFrame | None = None,
+    share: float | None = None,
+    weighed_tokens: int | None = WEIGHED_TOKENS,
+    copies_once: bool = True,
 ) -> DataFrame:
-    """Sample ``k`` of the ``raw`` documents so that they resemble the ``target`` and not the ``unwanted`` ones.
+    """Sample ``k`` of the ``raw`` documents, or a ``share`` of those with text, so that they resemble the ``target``.
+
+    Returns every raw document with ``doc_id``, ``n_tokens``, ``log_weight``, ``unwanted``, ``key`` and ``selected``.
+    Without ``k`` and ``share`` this is a filter: as many are drawn as could pass for unseen target text. The flag
+    ``unwanted`` is learned from the examples of that name, and is for the caller to act on.
 
-    Returns every raw document with ``doc_id``, ``n_tokens``, ``log_weight``, ``unwanted``, ``key`` and
-    ``selected``. Without ``k`` this is a filter: as many are drawn as could pass for unseen target text. A document
-    that is found ``unwanted`` is never selected, even if fewer than ``k`` are left.
+    With ``weighed_tokens=None`` a weight is the plain likelihood ratio, whatever the length. ``copies_once`` leaves
+    out of the fit, but not of the result, each document that shares a MinHash band with a lower id.
 
-    Null and blank texts have no weight and are never selected. Without target text all weights are equal, and
-    the filter keeps everything else. Equal texts weigh the same but are drawn separately. Null and repeated ids
-    follow ``one_per_id``; other columns are ignored.
+    Null and blank texts have no weight and are never selected; very long ones are read whole. Without target text
+    all weights are equal, and the filter keeps everything else. Equal texts weigh the same but are drawn separately.
+    Null and repeated ids follow ``one_per_id``; other columns are ignored. No raw documents give no rows.
     """
+    if share is not None and (k is not None or not 0 <= share <= 1):
+        raise ValueError("Give either k or a share from 0 to 1.")
     raw, word_ratios = one_per_id(raw), np.zeros(1 << _WORD_BITS)
+
+    def fitted(docs: DataFrame) -> DataFrame:
+        return _without_copies(docs) if copies_once else docs
+
     with workspace(raw.sparkSession) as scratch:
-        target = _without_copies(scratch, scratch.stage(one_per_id(target)))
-        counts = count_ngrams(target, buckets), count_ngrams(_without_copies(scratch, raw), buckets)
+        target = fitted(scratch.stage(one_per_id(target)))
+        counts = count_ngrams(target, buckets), count_ngrams(fitted(raw), buckets)
         if unwanted is not None:
-            word_ratios = telltale_ratios(target, _without_copies(scratch, scratch.stage(one_per_id(unwanted))))
-        weighted = stage(weigh(raw, log_ratios(*counts), word_ratios))
-        if k is None:
-            k = _count_plausible(weighted, weigh_left_out(target, *counts))
-    return gumbel_top_k(weighted, k, seed, among="NOT unwanted")
+            word_ratios = telltale_ratios(target, fitted(scratch.stage(one_per_id(unwanted))))
+        weighted = stage(weigh(raw, log_ratios(*counts), word_ratios, weighed_tokens))
+        if share is not None:
+            k = round(share * weighted.where("log_weight IS NOT NULL").count())
+        elif k is None:
+            k = _count_plausible(weighted, weigh_left_out(target, *counts, weighed_tokens))
+    return gumbel_top_k(weighted, k, seed)
 
 
 def _labelled(spark: SparkSession, folder: str, condition: str) -> DataFrame:
@@ -273,7 +291,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_by_labels(docs: DataFrame, folder: str) -> DataFrame:
-    """``importance_resample`` as a filter, towards a corpus's exemplary documents and away from its toxic ones."""
+    """``importance_resample`` as a filter, towards a corpus's exemplary documents. Its toxic ones are unwanted."""
     spark = docs.sparkSession
     return importance_resample(docs, exemplary_documents(spark, folder), unwanted=toxic_documents(spark, folder))
 

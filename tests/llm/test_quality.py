@@ -1,5 +1,12 @@
+import math
+import re
+import struct
+from collections import Counter
+from itertools import groupby
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from chartloom.llm.documents import read_corpus
@@ -9,6 +16,7 @@ from chartloom.llm.quality import (
     gumbel_top_k,
     importance_resample,
     log_ratios,
+    quality_selection,
     toxic_documents,
     weigh,
     weigh_left_out,
@@ -22,7 +30,7 @@ def test_unseen_good_documents_stay_while_junk_and_toxic_ones_go(spark, data_dir
     good, toxic = (read(spark, folder).where("doc_id % 4 > 0") for read in (exemplary_documents, toxic_documents))
     result = importance_resample(read_corpus(spark, folder), good, unwanted=toxic)
     unseen = result.join(read_corpus(spark, folder, "labels").where("doc_id % 4 = 0"), "doc_id")
-    shares = unseen.groupBy("quality", "toxic").agg(F.avg(F.col("selected").cast("int"))).collect()
+    shares = unseen.groupBy("quality", "toxic").agg(F.avg(F.expr("int(selected AND NOT unwanted)"))).collect()
     kept = {(quality, is_toxic): share for quality, is_toxic, share in shares}
     assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1 and kept[1, 1] < toxic_kept
 
@@ -39,16 +47,16 @@ def test_telltale_words_are_not_learned_from_copies_of_one_text(spark):
     raw[402] = f"{insults} {prose(402, 3000)}"
     unwanted = documents(spark, unwanted | ODD_TEXTS, odd_rows=True)
     result = importance_resample(documents(spark, raw), documents(spark, target), k=401, unwanted=unwanted)
-    assert {doc_id for doc_id, selected in by_id(result, "selected").items() if not selected} == {401, 402}
+    assert {doc_id for doc_id, flagged in by_id(result, "unwanted").items() if flagged} == {401, 402}
 
 
-def test_unseen_forms_of_telltale_words_keep_a_text_out_whatever_k_is(spark):
+def test_unseen_forms_of_telltale_words_flag_a_text_without_changing_the_draw(spark):
     # Made-up stems that stand for insults. No two texts give them the same ending.
     insulting = {doc_id: f"{prose(doc_id, 300)} grolk{doc_id} snarv{doc_id}" for doc_id in range(2000, 2031)}
     raw = {1: prose(1, 300), 2: f"{prose(2, 300)} grolks grolks", 3: insulting.pop(2030)}
     target = documents(spark, {doc_id: prose(doc_id, 300) for doc_id in range(1000, 1100)})
     result = importance_resample(documents(spark, raw), target, k=3, unwanted=documents(spark, insulting))
-    assert by_id(result, "unwanted", "selected") == {1: (False, True), 2: (False, True), 3: (True, False)}
+    assert by_id(result, "unwanted", "selected") == {1: (False, True), 2: (False, True), 3: (True, True)}
 
 
 def test_few_labels_do_not_cost_good_documents(spark, data_dir):
@@ -78,6 +86,37 @@ def test_a_left_out_weight_equals_that_of_a_model_fitted_without_the_text(spark)
     assert found[-7] is found[-6] is found[-5] is None
 
 
+@pytest.mark.parametrize("weighed_tokens", [None, 16])
+def test_weights_and_selection_equal_a_model_of_whole_ngrams_in_plain_python(spark, weighed_tokens):
+    def ngrams(text):
+        tokens = re.findall(r"\w+|[^\w\s]+", text.lower())
+        return Counter([*tokens, *zip([None, *tokens], tokens, strict=False)])
+
+    def noise(doc_id):
+        hashed = xxhash.xxh64_intdigest(struct.pack("<i", 0), xxhash.xxh64_intdigest(struct.pack("<q", doc_id), 42))
+        return -math.log(-math.log(((hashed >> 12) + 0.5) / 2**52))
+
+    # So few n-grams share no bucket.
+    target = {doc_id: prose(doc_id, 30, "a a a b") for doc_id in range(100, 130)}
+    raw = {doc_id: f"{prose(doc_id % 35, 5 + doc_id % 35, 'a b').title()}?!" for doc_id in range(40)}
+    wanted, usual = (sum(map(ngrams, texts.values()), Counter()) for texts in (target, raw))
+    scale, weights = wanted.total() / usual.total(), {}
+    for doc_id, own in zip(raw, map(ngrams, raw.values()), strict=True):
+        total = sum(n * math.log((wanted[gram] + 10) / (usual[gram] * scale + 10)) for gram, n in own.items())
+        weights[doc_id] = total / max(own.total() / 2 / (weighed_tokens or math.inf), 1)
+    chosen = sorted(raw, key=lambda doc_id: weights[doc_id] + noise(doc_id))[-10:]
+    options = {"buckets": 1 << 22, "share": 0.25, "weighed_tokens": weighed_tokens, "copies_once": False}
+    result = importance_resample(documents(spark, raw), documents(spark, target), **options)
+    assert by_id(result, "log_weight", "selected") == {key: (pytest.approx(weights[key]), key in chosen) for key in raw}
+
+
+def test_the_selection_of_a_corpus_is_its_highest_keys(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    rows = sorted(quality_selection(spark, folder).collect(), key=lambda row: row.key or -math.inf)
+    assert len(rows) == read_corpus(spark, folder).count()
+    assert [selected for selected, _ in groupby(row.selected for row in rows)] == [False, True]
+
+
 def test_top_k_is_exact_and_proportional_to_the_weights(spark):
     weighted = spark.range(60_000).select(
         F.col("id").alias("doc_id"), F.log(F.col("id") % 2 * 3 + 1).alias("log_weight")
@@ -87,6 +126,8 @@ def test_top_k_is_exact_and_proportional_to_the_weights(spark):
     assert chosen == {row.doc_id for row in drawn.orderBy(F.desc("key")).take(2000)}
     assert sum(doc_id % 2 for doc_id in chosen) / 2000 == pytest.approx(0.8, abs=0.03)
     assert [gumbel_top_k(weighted, k).where("selected").count() for k in (0, 10**6)] == [0, 60_000]
+    few = weighted.where("doc_id < 9")
+    assert gumbel_top_k(few.union(few), 3).where("selected").count() == 4
 
 
 def test_odd_rows(spark):
