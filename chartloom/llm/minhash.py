@@ -8,15 +8,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import ColumnOrName, project
+from chartloom.functions.columns import ColumnOrName, named, project
 from chartloom.llm import arrays
-from chartloom.llm.documents import one_per_id
+from chartloom.llm.documents import one_per_id, with_ids
+from chartloom.llm.jaccard import adaptive_prefixes
 from chartloom.llm.linking import sets_of, with_components, with_representatives
 from chartloom.llm.runtime import Columns, map_chunks, workspace
 from chartloom.llm.words import set_digests, shingle_sets
-from chartloom.operators.joins import lookup_required, unpartitioned
+from chartloom.operators.joins import lookup, lookup_required, unpartitioned
 from chartloom.sources.storage import stage
 
+# A band that more documents than this have is crowded.
+CROWDED_BAND = 32
+
 _SHINGLES_AT_ONCE = 1 << 15
 _HEX_DIGITS = 8
 
@@ -60,7 +64,8 @@ class MinHash:
 def fingerprint(rows: DataFrame, *texts: str, family: MinHash = MinHash()) -> DataFrame:
     """Replace each of the columns ``texts`` by its signature in hexadecimal, row by row.
 
-    Equal texts have equal fingerprints, and so have all texts without words, null among them.
+    Equal texts have equal fingerprints, and so have all texts without words, null among them. A text of any length
+    is read whole, other columns pass through, and an empty table stays empty.
     """
     layout = rows.withColumns({name: F.col(name).cast("binary") for name in texts}).schema.toNullable()
 
@@ -81,22 +86,41 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.size(agreeing) * _HEX_DIGITS / F.length(first)
 
 
-def _band_entries(representatives: DataFrame, bands: int, percent: int) -> DataFrame:
-    """Entries for ``linking`` whose keys are the bands that a document shares with any other."""
+def _shared_bands(representatives: DataFrame, bands: int) -> DataFrame:
+    """The documents that share a band with any other: the ``bands`` that few have, and whether any is ``crowded``."""
     postings = project(representatives, "doc_id", size="n_shingles", key=F.explode("bands"))
-    shared = postings.groupBy("key").count().where("count > 1")
-    return (
-        lookup_required(postings, shared, "key", unpartitioned("key"), "count")
-        .groupBy("doc_id", "size")
-        .agg(F.collect_list("key").alias("keys"), (F.sum(F.log("count")) / bands).alias("centrality"))
-        .withColumns({"matches": F.lit(1), "reaches": F.expr(f"array_repeat(100 * size DIV {percent}, size(keys))")})
+    shared, is_crowded = postings.groupBy("key").count().where("count > 1"), F.col("count") > CROWDED_BAND
+    summary = named(
+        bands=F.collect_list(F.when(~is_crowded, F.col("key"))),
+        crowded=F.bool_or(is_crowded),
+        centrality=F.sum(F.log("count")) / bands,
+    )
+    counted = lookup_required(postings, shared, "key", unpartitioned("key"), "count")
+    return counted.groupBy("doc_id", "size").agg(*summary)
+
+
+def _entries(sharing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Entries for ``linking`` whose keys are the shared bands.
+
+    A crowded band may be a mere template, under which every pair would be compared. Its documents meet by their
+    rarest shingles instead, as any two that are similar enough share one of those.
+    """
+    rare = adaptive_prefixes(with_ids(sets, sharing.where("crowded")), percent)
+    by_band = F.expr(f"array_repeat(100 * size DIV {percent}, size(bands))")
+    entries = project(
+        lookup(sharing, rare, "doc_id", "doc_id", "keys reaches"),
+        "doc_id size centrality",
+        matches=F.lit(1),
+        keys=F.concat("bands", F.coalesce("keys", F.array())),
+        reaches=F.concat(by_band, F.coalesce("reaches", F.array())),
     )
+    return entries.where("size(keys) > 0")
 
 
 def minhash_components(docs: DataFrame, percent: int = 75, family: MinHash = MinHash()) -> DataFrame:
     """Group the documents that share a signature band and whose true Jaccard similarity reaches ``percent``.
 
-    Returns the columns of ``similarity_components`` and treats odd rows as it does. No link is false, but one is
+    Returns the columns of ``similarity_components`` and treats odd rows as it does. No link is false, but one may be
     missed if no band agrees. In return, only a few keys per document are shuffled in the search for candidates.
     """
 
@@ -116,6 +140,6 @@ def minhash_components(docs: DataFrame, percent: int = 75, family: MinHash = Min
         profiles = scratch.stage(map_chunks(docs, profile, schema))
         members = stage(with_representatives(profiles.drop("bands")))
         representatives = profiles.join(members.where("doc_id = representative AND n_shingles > 0"), "doc_id", "semi")
-        entries = scratch.stage(_band_entries(representatives, family.bands, percent))
-        sets = scratch.stage(sets_of(docs, entries, family.width))
-        return with_components(scratch, members, entries, sets, percent)
+        sharing = scratch.stage(_shared_bands(representatives, family.bands))
+        sets = scratch.stage(sets_of(docs, sharing, family.width))
+        return with_components(scratch, members, scratch.stage(_entries(sharing, sets, percent)), sets, percent)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from chartloom.llm import linking
 from chartloom.llm.components import components
 from chartloom.llm.jaccard import choose_matches, similar_pairs, similarity_components
-from chartloom.llm.minhash import fingerprint, likeness, minhash_components
+from chartloom.llm.minhash import MinHash, fingerprint, likeness, minhash_components
 from chartloom.llm.words import shingle_sets
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, links, lowest_reachable, prose, shingles
 
@@ -64,7 +64,9 @@ def test_pairs_hold_every_link_between_different_sets(spark, texts, small_blocks
     assert sorted(pairs.collect()) == [(a, b, similarity) for (a, b), similarity in sorted(expected.items())]
 
 
-def test_a_group_of_near_copies_is_connected_without_pairing_blocks(spark, small_blocks, monkeypatch):
+@pytest.fixture
+def block_pairs(small_blocks, monkeypatch):
+    """How many pairs of blocks each search has compared."""
     counts, candidate_blocks = [], linking._candidate_blocks
 
     def counted(placed):
@@ -72,9 +74,20 @@ def test_a_group_of_near_copies_is_connected_without_pairing_blocks(spark, small
         return candidate_blocks(placed)
 
     monkeypatch.setattr(linking, "_candidate_blocks", counted)
+    return counts
+
+
+@pytest.mark.parametrize("operator", [similarity_components, minhash_components])
+def test_a_group_of_near_copies_is_connected_without_pairing_blocks(spark, block_pairs, operator):
     group = {seed: edited(prose(1, 150), seed, 1) for seed in range(1500)}
-    assert set(by_id(similarity_components(documents(spark, group)), "component_id").values()) == {0}
-    assert counts == [0]
+    assert set(by_id(operator(documents(spark, group)), "component_id").values()) == {0}
+    assert block_pairs == [0]
+
+
+def test_the_bands_of_a_shared_template_pair_few_blocks(spark, block_pairs):
+    letters = {seed: f"{prose(0, 130)} {prose(seed, 50)}" for seed in range(1, 1001)}
+    assert by_id(minhash_components(documents(spark, letters)), "component_id") == {seed: seed for seed in letters}
+    assert block_pairs[0] < len(letters) / 10
 
 
 @pytest.mark.parametrize("links_per_task", [10, 1000])
@@ -91,6 +104,22 @@ def test_bands_find_the_true_components(spark, texts, small_blocks):
     assert by_id(result, "component_id") == lowest_reachable(texts, links(texts))
 
 
+def test_a_signature_is_the_minimum_of_each_hash_function(monkeypatch):
+    def splitmix(number):
+        value = number * 0x9E3779B97F4A7C15 % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    monkeypatch.setattr("chartloom.llm.minhash._SHINGLES_AT_ONCE", 17)
+    hashes, offsets = shingle_sets(pa.array([prose(1, 60), None, "one", prose(2, 9)]), 5)
+    functions = [(splitmix(number) | 1, splitmix(number + 6)) for number in range(1, 7)]
+    assert MinHash(bands=2, rows=3).signatures(hashes, offsets).tolist() == [
+        [min(((a * x + b) % 2**64 >> 32 for x in found.tolist()), default=2**32 - 1) for a, b in functions]
+        for found in np.split(hashes, offsets[1:-1])
+    ]
+
+
 def test_likeness_estimates_the_similarity(spark):
     pairs = [(prose(1, 300), edited(prose(1, 300), edits, edits)) for edits in range(0, 100, 5)]
     pairs += [(prose(1, 50_000), edited(prose(1, 50_000), 1, 2000)), (prose(1, 9), prose(2, 9)), ("a", None)]
@@ -103,6 +132,6 @@ def test_likeness_estimates_the_similarity(spark):
     assert (found[0][0], found[-1][0], both_empty[0]) == (1, 0, 1)
 
 
-@pytest.mark.parametrize("operator", [similarity_components, minhash_components])
+@pytest.mark.parametrize("operator", [similarity_components, minhash_components, lambda d: fingerprint(d, "text")])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, {})).count() == 0

@@ -1,10 +1,13 @@
 from collections import Counter
+from functools import partial
+from itertools import permutations
 from math import comb
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from chartloom.concurrency import run_together
 from chartloom.llm.sharding import assign_shards, communication_matrix, hypergeometric, write_shards
 from tests.llm.support import ODD_TEXTS, documents, prose
 
@@ -36,6 +39,17 @@ def test_shards_are_even_gapless_mixed_and_reproducible(spark):
     assert sum(place[0] == found[key][0] for key, place in places(spark.range(8003), seed=1).items()) < 1150
 
 
+def test_every_order_of_a_tiny_table_is_drawn_about_equally_often(spark):
+    def order(seed):
+        placed = assign_shards(spark.range(3, numPartitions=1), 2, seed, blocks=2).collect()
+        return tuple(row.id for row in sorted(placed, key=lambda row: (row.shard, row.slot)))
+
+    drawn = Counter(run_together(spark, [partial(order, seed) for seed in range(36)]))
+    assert set(drawn) == set(permutations(range(3)))
+    # The 99th percentile of the chi-squared distribution with five degrees of freedom.
+    assert sum((count - 6) ** 2 / 6 for count in drawn.values()) < 15.09
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = documents(spark, ODD_TEXTS | {1: prose(1, 100_000)}, odd_rows=True)
     docs = docs.selectExpr("*", "map(1, 2) AS rank", "'x' AS shard")

@@ -93,6 +93,20 @@ def test_a_plan_holds_every_piece_once(planner, histogram):
     assert used == histogram
 
 
+def test_plans_are_nearly_always_as_short_as_the_best_of_all_packings():
+    @cache
+    def fewest(lengths, loads=()):
+        if not lengths:
+            return len(loads)
+        placed = ((*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0)))
+        return min(fewest(lengths[1:], tuple(sorted(each))) for each in placed if max(each) <= 30)
+
+    chance = random.Random(0)
+    cases = [tuple(chance.choices(range(1, 31), k=9)) for _ in range(300)]
+    excess = Counter(plan_packing(Counter(lengths), 30).total() - fewest(lengths) for lengths in cases)
+    assert set(excess) <= {0, 1} and excess[0] >= 290
+
+
 def test_exact_complements_beat_best_fit():
     histogram = {51: 6, 27: 6, 26: 6, 23: 12}
     assert plan_packing(histogram, 100) == {(51, 26, 23): 6, (27, 27, 23, 23): 3}
