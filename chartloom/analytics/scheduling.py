@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom.defaults import AS_OF, SCHEDULE_END, SCHEDULE_START
-from chartloom.extracts.slots import bookings, offered_slots, type_key
+from chartloom.extracts.slots import booked_between, bookings, offered_slots, type_key
 from chartloom.functions.columns import first_case, named, project
 from chartloom.functions.dates import clock_of_second, day_literal, is_real, minute_of_day
 from chartloom.functions.json_values import json_object
@@ -43,7 +43,7 @@ def opening_bookings(encounters: DataFrame, start: date, end: date) -> DataFrame
 
 
 def _loaded_openings(snapshot: Snapshot, start: date, end: date) -> DataFrame:
-    loads = opening_bookings(snapshot["enc"], start, end).groupBy(*OPENING).count()
+    loads = opening_bookings(snapshot.visits_between(start, end), start, end).groupBy(*OPENING).count()
     offered = openings(snapshot["schedule_rules"], start, end)
     return lookup(offered, loads, OPENING, OPENING, load="count").fillna({"load": 0})
 
@@ -148,7 +148,7 @@ def bookings_without_slot(
     snapshot = open_snapshot(spark, source)
     day, time = ["doctorid", "slotdate"], ["doctorid", "slotdate", "startsecond"]
     offered = project(offered_slots(snapshot["schedule_rules"], start, end), *time, typekey=type_key())
-    visits = bookings(snapshot["enc"], start, end).where(is_set("doctorid") & ~is_call())
+    visits = booked_between(snapshot, start, end).where(is_set("doctorid") & ~is_call())
     unplaced = project(visits, "encounterid", *time, typekey=type_key())
     for flag, key in (("fits", [*time, "typekey"]), ("on_time", time), ("in_hours", day)):
         unplaced = lookup_summary(unplaced, offered.select(*key).distinct(), key, key, **{flag: F.lit(True)})

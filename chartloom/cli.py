@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from chartloom.jobs import JOBS
+from chartloom.plans.serving import served_snapshot
 from chartloom.session import build_session
 from chartloom.sources.readers import catalog_reader, file_reader
 from chartloom.sources.sinks import write_table
@@ -33,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--input", help="folder that holds the snapshot's tables")
     source.add_argument("--database", help="catalog database that holds them")
+    source.add_argument("--store", help="the --output of an earlier serving_store run")
     parser.add_argument("--format", default="parquet", help="file format of --input: parquet, orc or json")
     parser.add_argument(
         "--native", action="store_true", help="the tables are the record system's own, not a snapshot's"
@@ -45,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _snapshot(spark: SparkSession, given: argparse.Namespace) -> Snapshot:
+    if given.store:
+        return served_snapshot(spark, given.store)
     if given.native:
         read = file_reader(spark, given.input, given.format) if given.input else catalog_reader(spark, given.database)
         return Snapshot.from_native(spark, read, given.input or given.database)
@@ -61,8 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(JOBS.items()):
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if not (given.input or given.database):
-        parser.error("one of --input and --database is required")
+    if not (given.input or given.database or given.store):
+        parser.error("one of --input, --database and --store is required")
     if not (given.output or given.result or given.show):
         parser.error("one of --output, --result and --show is required")
 

@@ -59,6 +59,11 @@ def bookings(encounters: DataFrame, start: date, end: date, cancelled_prefix: st
     )
 
 
+def booked_between(snapshot: Snapshot, start: date, end: date, cancelled_prefix: str = CANCELLED_PREFIX) -> DataFrame:
+    """A snapshot's ``bookings``. One that is stored by month reads only the months in question."""
+    return bookings(snapshot.visits_between(start, end), start, end, cancelled_prefix)
+
+
 def type_key() -> Column:
     """The visit type in the form in which a booking must share it with a slot."""
     return F.lower(F.trim(or_empty("visittype")))
@@ -90,7 +95,7 @@ def slots(
     A booking fills a slot only if doctor, day, start time and visit type all agree.
     """
     rules = restrict(snapshot["schedule_rules"], "userid", doctor)
-    visits = bookings(restrict(snapshot.visits_between(start, end), "doctorid", doctor), start, end, cancelled_prefix)
+    visits = restrict(booked_between(snapshot, start, end, cancelled_prefix), "doctorid", doctor)
     snapshot = with_people_of(snapshot, doctor, rules.select("userid"), visits.select("patientid"))
     taken = _taken_places(visits, snapshot["users"])
     filled = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartloom.defaults import AS_OF
 from chartloom.extracts.chart_lists import allergies, immunizations, medical_history
-from chartloom.extracts.slots import bookings
+from chartloom.extracts.slots import booked_between
 from chartloom.functions.columns import project
 from chartloom.functions.records import is_set
 from chartloom.operators.joins import lookup
@@ -52,6 +52,6 @@ def cohort_chart_export(
 ) -> DataFrame:
     """Export the charts of the patients booked in the ``days`` after ``as_of``, with the day of their next visit."""
     snapshot = open_snapshot(spark, source)
-    coming = bookings(snapshot["enc"], as_of + timedelta(days=1), as_of + timedelta(days=days))
+    coming = booked_between(snapshot, as_of + timedelta(days=1), as_of + timedelta(days=days))
     cohort = project(coming.where(is_set("patientid")), "patientid", nextvisit="slotdate")
     return export_charts(snapshot, cohort, output_folder(spark, output, "cohort_chart_export"))

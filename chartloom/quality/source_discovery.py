@@ -39,7 +39,7 @@ def _text_readings() -> list[Column]:
 
 
 def _column_values(rows: DataFrame, resource: str, key: str) -> DataFrame:
-    """One row per value that is not blank, lists aside: its ``columnname``, and the trimmed ``text`` or the ``time``."""
+    """One row per non-blank value, lists aside: its ``columnname``, and the trimmed ``text`` or the ``time``."""
     cells = [
         json_object(
             columnname=F.lit(column.name),

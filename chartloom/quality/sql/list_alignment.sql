@@ -4,7 +4,8 @@ WITH RECURSIVE compared(resource, pattern, names) AS (
     VALUES ('surgical', '$[]', ['surgicalDate', 'surgicalReason']),
         ('patient', '$.insurances[]', ['copays', 'eligibilityStatus', 'endDate', 'ptInsId', 'seqNo'])
 ), places AS (
-    SELECT resource, recordid, jsonpath, unnest(names) AS name FROM captured_values JOIN compared USING (resource, pattern)
+    SELECT resource, recordid, jsonpath, unnest(names) AS name
+    FROM captured_values JOIN compared USING (resource, pattern)
 ), elements AS (
     SELECT places.resource, places.recordid AS patientid,
         regexp_extract(places.jsonpath, '[0-9]+')::INT + 1 AS apiposition,
@@ -25,7 +26,8 @@ WITH RECURSIVE compared(resource, pattern, names) AS (
 ), scored AS (
     SELECT resource, patientid, apiposition, ordinal, len(names) AS members,
         [names[i] FOR i IN range(1, len(names) + 1) IF elements.texts[i] <> entries.texts[i]] AS differing,
-        [i FOR i IN range(1, len(names) + 1) IF elements.texts[i] = entries.texts[i] AND entries.texts[i] <> ''] AS telling
+        [i FOR i IN range(1, len(names) + 1) IF elements.texts[i] = entries.texts[i] AND entries.texts[i] <> '']
+            AS telling
     FROM elements JOIN entries USING (resource, patientid) JOIN compared USING (resource)
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY resource, patientid ORDER BY len(differing), apiposition, ordinal) AS turn
