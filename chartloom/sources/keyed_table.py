@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from chartloom.operators.joins import Keys, restrict
+from chartloom.operators.joins import Keys, restrict, reusable
+from chartloom.operators.key_sets import KeySet
 from chartloom.operators.picks import latest_per_key
+from chartloom.operators.sizing import is_small
 from chartloom.sources.sinks import ANY_VERSION, COMPLETE_MARKER, write_table
 from chartloom.sources.storage import glob
 
@@ -48,14 +50,16 @@ class KeyedTable:
         ``since`` skips rows before versions are compared, so once it holds for a key it must go on holding.
         ``among`` likewise skips all other keys.
         """
-        folders = self._in_use(through_batch)
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        rows = restrict(rows, self.keys if len(self.keys) > 1 else self.keys[0], among)
-        if since is not None:
-            rows = rows.where(since)
+
+        def stored(*folders: str) -> DataFrame:
+            rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
+            rows = restrict(rows, self.keys if len(self.keys) > 1 else self.keys[0], among)
+            return rows if since is None else rows.where(since)
+
+        folders, among = self._in_use(through_batch), reusable(among)
+        rows = stored(*folders[:1])
         if len(folders) > 1:
-            values = [name for name in self.columns if name not in self.keys]
-            rows = latest_per_key(rows, self.keys, ["_batch"], [*values, "_gone"])
+            rows = self._merged(rows, stored(*folders[1:]))
         return rows.where("NOT _gone").select(*self.columns)
 
     def upsert(self, rows: DataFrame, batch: int, delete_where: str = "false") -> None:
@@ -75,6 +79,15 @@ class KeyedTable:
         in_use = self._in_use()
         return [folder for _, folder in self._committed() if folder not in in_use]
 
+    def _merged(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        """The last version of each row. Of a large table, the rows that no later batch touches are not shuffled."""
+        values = [*(name for name in self.columns if name not in self.keys), "_batch", "_gone"]
+        if is_small(oldest):
+            return latest_per_key(oldest.union(later), self.keys, ["_batch"], values)
+        key = F.xxhash64(*self.keys)
+        touched, untouched = KeySet(later.select(key)).divide(oldest, [key])
+        return untouched.unionByName(latest_per_key(touched.union(later), self.keys, ["_batch"], values))
+
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         folder = f"{self.folder}/{batch:012d}-{kind}"
         write_table(rows.withColumn("_batch", F.lit(batch)).to(self._stored_schema), folder)
