@@ -46,10 +46,11 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listing(files: DataFrame) -> DataFrame:
     """The ``path`` of every file behind a scan, dealt out from Spark's own file index without entering Python."""
-    spark = files.sparkSession
-    paths = spark._jsc.parallelize(spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles()))
-    texts = spark._jsparkSession.createDataset(paths.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(texts.toDF(), spark).toDF("path")
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    listed = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    paths = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 def _plain_uri(path: str) -> Column:
