@@ -7,17 +7,22 @@ from chartloom.functions.columns import project
 from chartloom.functions.records import is_set, live
 from chartloom.operators.cooccurrence import pair_counts
 from chartloom.operators.joins import lookup_summary
-from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
+from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import stage
 
 
+def active_problems(snapshot: Snapshot) -> DataFrame:
+    """Each distinct ``patientid`` and ``itemid`` among the live, active and coded problems."""
+    listed = live(snapshot["problemlist"]).where("inactiveflag IS NULL OR inactiveflag = 0")
+    return listed.where(is_set("patientid") & (F.col("itemid") > 0)).select("patientid", "itemid").distinct()
+
+
 def comorbidity_pairs(spark: SparkSession, source: SnapshotOrFolder) -> DataFrame:
     """Pairs of active coded problems that patients have together.
 
     ``lift`` is how many times more often that happens than it would if the two were independent.
     """
-    listed = live(open_snapshot(spark, source)["problemlist"]).where("inactiveflag IS NULL OR inactiveflag = 0")
-    problems = stage(listed.where(is_set("patientid") & (F.col("itemid") > 0)).select("patientid", "itemid").distinct())
+    problems = stage(active_problems(open_snapshot(spark, source)))
     prevalence = problems.groupBy("itemid").count()
     patients = problems.agg(F.count_distinct("patientid")).scalar()
     pairs = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartloom.extracts.shapes import Document, Envelope
-from chartloom.operators.joins import Keys
+from chartloom.operators.joins import Keys, reusable
 from chartloom.sources.schemas import check_schema
 from chartloom.sources.sinks import write_lines, write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
@@ -60,7 +60,7 @@ class Resource:
     def table(self, snapshot: Snapshot, **options) -> DataFrame:
         """All fields of the resource; ``options`` are the keys and dates that ``build`` accepts."""
         missing = [f"CAST(NULL AS string) AS {name.lower()}" for name in self.unsourced.split()]
-        return self.build(snapshot, **options).selectExpr("*", *missing)
+        return self._built(snapshot, options).selectExpr("*", *missing)
 
     def check(self, table: DataFrame) -> None:
         """Raise a ``SchemaError`` unless ``table`` has every declared column in its declared type."""
@@ -68,7 +68,7 @@ class Resource:
 
     def extract(self, snapshot: Snapshot, **options) -> DataFrame:
         """The extract alone, without delivering anything."""
-        table = self.build(snapshot, **options)
+        table = self._built(snapshot, options)
         self.check(table)
         return self._extract_of(table)
 
@@ -87,5 +87,9 @@ class Resource:
             write_lines(self.documents.lines(stored), f"{folder}/documents")
         return self._extract_of(stored)
 
+    def _built(self, snapshot: Snapshot, options: dict) -> DataFrame:
+        cohorts = {name: reusable(keys) for name, keys in options.items() if isinstance(keys, DataFrame)}
+        return self.build(snapshot, **options | cohorts)
+
     def _extract_of(self, table: DataFrame) -> DataFrame:
         return table.where(self.extract_rows).to(StructType.fromDDL(self.columns))

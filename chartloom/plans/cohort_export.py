@@ -1,17 +1,23 @@
-"""Chart summaries for a chosen set of patients."""
+"""Exports for a chosen set of patients, whose cost follows the size of that set and not of the database."""
 
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.analytics.problems import active_problems
+from chartloom.concurrency import run_together
 from chartloom.defaults import AS_OF
 from chartloom.extracts.chart_lists import allergies, immunizations, medical_history
+from chartloom.extracts.labs import LAB_REPORTS
+from chartloom.extracts.medications import MEDICATIONS
+from chartloom.extracts.office_visits import OFFICE_VISITS
 from chartloom.extracts.slots import booked_between
 from chartloom.functions.columns import project
 from chartloom.functions.records import is_set
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import Keys, lookup, restrict
+from chartloom.operators.key_sets import KeySet
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
@@ -23,6 +29,13 @@ _SECTIONS = {
     "history": (medical_history, "problems"),
 }
 
+# What a registry receives: the name of its count, the resource, and the table that ties a record to an encounter.
+_REGISTERED = {
+    "visits": (OFFICE_VISITS, "enc"),
+    "prescriptions": (MEDICATIONS, "oldrxmain"),
+    "lab_reports": (LAB_REPORTS, "labdata"),
+}
+
 
 def export_charts(snapshot: Snapshot, cohort: DataFrame, folder: str) -> DataFrame:
     """Write a ``cohort`` and its patients' allergies, vaccine doses and problems as ``entries``; return the latter.
@@ -33,14 +46,9 @@ def export_charts(snapshot: Snapshot, cohort: DataFrame, folder: str) -> DataFra
     attributes = [name for name in cohort.columns if name != "patientid"]
     lowest = [F.min(name).alias(name) for name in attributes]
     members = write_table(cohort.groupBy("patientid").agg(*lowest) if lowest else cohort.distinct(), f"{folder}/cohort")
+    patients = KeySet(members.select("patientid"))
     sections = [
-        project(
-            build(snapshot, members.select("patientid")),
-            "patientid",
-            section=F.lit(name),
-            ordinal="ordinal",
-            label=label,
-        )
+        project(build(snapshot, patients), "patientid", section=F.lit(name), ordinal="ordinal", label=label)
         for name, (build, label) in _SECTIONS.items()
     ]
     entries = lookup(reduce(DataFrame.union, sections), members, "patientid", "patientid", *attributes)
@@ -55,3 +63,32 @@ def cohort_chart_export(
     coming = booked_between(snapshot, as_of + timedelta(days=1), as_of + timedelta(days=days))
     cohort = project(coming.where(is_set("patientid")), "patientid", nextvisit="slotdate")
     return export_charts(snapshot, cohort, output_folder(spark, output, "cohort_chart_export"))
+
+
+def registry_export(
+    spark: SparkSession,
+    source: SnapshotOrFolder,
+    output: str | None = None,
+    problem: Keys = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Export all visits, prescriptions and lab reports of the patients who have an active coded problem.
+
+    ``problem`` names the items that a disease registry is about; by default any counts. Such a cohort may be far too
+    large to broadcast, so it is followed to its encounters and on to their orders through Bloom filters. The rows are
+    those of the whole extracts. Returns each patient of the cohort with the number of records written.
+    """
+    snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "registry_export")
+    registered = restrict(active_problems(snapshot), "itemid", problem).select("patientid").distinct()
+    cohort = write_table(registered, f"{folder}/cohort")
+    visits = KeySet(restrict(snapshot["enc"], "patientid", cohort).select("encounterid"), stored=True)
+
+    def deliver(counted_as: str) -> DataFrame:
+        resource, table = _REGISTERED[counted_as]
+        keys = visits if table == "enc" else restrict(snapshot[table], "encounterid", visits).select(resource.key)
+        options = resource.choosing(resource.key, keys) | resource.accepted(as_of=as_of)
+        return project(resource.deliver(spark, snapshot, folder, **options), "patientid", kind=F.lit(counted_as))
+
+    written = run_together(spark, [partial(deliver, name) for name in _REGISTERED])
+    everyone = reduce(DataFrame.union, written).unionByName(cohort, allowMissingColumns=True)
+    return everyone.groupBy("patientid").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in _REGISTERED])

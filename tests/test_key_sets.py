@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom import read_table
 from chartloom.operators.joins import restrict
 from chartloom.operators.key_sets import KEY_FILTER_BYTES, KeySet
 from chartloom.operators.sizing import SMALL_INPUT_BYTES
-from tests.support import physical_plan, plan_metric, settings, values
+from chartloom.plans.cohort_export import registry_export
+from chartloom.sources.keyed_table import KeyedTable
+from tests.support import physical_plan, plan_metric, settings, table_of, values
 
 ROWS = 200_000
 
@@ -57,3 +60,28 @@ def test_keys_that_can_be_broadcast_need_no_filter(spark, rows):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         plan = physical_plan(restrict(rows, "number", cohort(spark, 1000)))
     assert plan.count("BroadcastHashJoin") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_a_keyed_table_shuffles_only_the_rows_that_later_batches_touch(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), rows.drop("real").schema, ["number"])
+    table.upsert(rows, 0)
+    changed = table_of(spark, "number long, text string", [(None, "new"), (1, "new"), (2, "gone")])
+    table.upsert(changed, 1, delete_where="text = 'gone'")
+    current = table.read()
+    expected = {number: str(number % 1000) for number in range(ROWS) if number not in (2, 5)} | {None: "new", 1: "new"}
+    assert sorted(map(tuple, current.collect()), key=repr) == sorted(expected.items(), key=repr)
+    assert plan_metric(current, "Exchange", "shuffleRecordsWritten") < 100
+
+
+def test_a_registry_gets_the_records_of_its_patients_only(spark, snapshot_of, tmp_path):
+    problems = [(7, 5, 0), (8, 5, 1), (8, 6, 0), (9, 5, None)]
+    folder = snapshot_of(
+        problemlist=[dict(zip(("patientid", "itemid", "inactiveflag"), row, strict=True)) for row in problems],
+        enc=[{"encounterid": number, "patientid": patient} for number, patient in enumerate((7, 7, 8))],
+        oldrxmain=[{"oldrxid": 10 + number, "encounterid": number, "rxorderno": "A"} for number in (1, 2)],
+        labdata=[{"reportid": 20 + number, "encounterid": number} for number in (0, 1, 2)],
+    )
+    counts = registry_export(spark, folder, str(tmp_path), problem=5)
+    assert values(counts, "patientid visits prescriptions lab_reports") == [(7, 2, 1, 2), (9, 0, 0, 0)]
+    written = read_table(spark, f"{tmp_path}/registry_export/medication_extract/table")
+    assert values(written, "oldrxid continued") == [(11, True)]

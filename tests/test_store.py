@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom import Snapshot
+from chartloom.cli import main
 from chartloom.concurrency import run_together
 from chartloom.extracts.histories import HISTORY_SOURCES, with_patient
 from chartloom.extracts.registry import RESOURCES
@@ -120,7 +121,7 @@ def test_keyed_extracts_are_the_same_and_scan_no_whole_table(spark, raw, store):
     run_together(spark, [partial(check, each) for each in RESOURCES.values() if each.name not in DIRECTORIES], 4)
 
 
-def test_a_second_run_replaces_the_store_and_one_that_stops_does_not(spark, snapshot_of, tmp_path, monkeypatch):
+def test_a_second_run_replaces_the_store_and_a_stopped_one_does_not(spark, snapshot_of, tmp_path, monkeypatch, capsys):
     days = [at("2026-03-31 23:59"), at("2026-03-01"), at("2026-03-02"), at("1901-01-01"), None]
     folder = snapshot_of(
         enc=[{"encounterid": number, "patientid": min(number, 1), "encdate": day} for number, day in enumerate(days)],
@@ -141,6 +142,8 @@ def test_a_second_run_replaces_the_store_and_one_that_stops_does_not(spark, snap
     reopened = served_snapshot(spark, str(tmp_path), "reopened")
     assert [spark.table(f"twice.{name}").count() for name in ("enc", "social", "users")] == [5, 7, 0]
     assert values(reopened.visits_between(date(1900, 1, 1), date(2026, 3, 1)), "encounterid") == [(1,), (3,)]
+    main(["appointment_extract", "--store", str(tmp_path), "--show", "9", "--set", "encounter=2"])
+    assert re.findall(r"2026-03-\d+", capsys.readouterr().out) == ["2026-03-02"]
 
     spark.sql("DROP TABLE reopened.users")
     spark.range(1).write.saveAsTable("reopened.users")
