@@ -138,8 +138,10 @@ def _all_values(tables: Sequence[DataFrame]) -> DataFrame:
 def keys_in(*references: DataFrame) -> Keys:
     """The values in any column of ``references``. Few come as a list, by which ``restrict`` can filter scans."""
     values = _all_values(references)
-    found = values.dropna().distinct().take(_LISTED_KEYS + 1)
-    return [key for (key,) in found] if len(found) <= _LISTED_KEYS else KeySet(values, stored=True)
+    # Large tables are read only once, even if that stores a few keys needlessly.
+    keys = KeySet(values, stored=not is_small(values))
+    found = keys.keys.take(_LISTED_KEYS + 1)
+    return [key for (key,) in found] if len(found) <= _LISTED_KEYS else keys.stored()
 
 
 def reused(rows: DataFrame) -> DataFrame:

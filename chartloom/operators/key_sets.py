@@ -6,6 +6,7 @@ one bit in each. Blocks are rows, so building it is an aggregation and asking it
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,23 +37,27 @@ class KeySet:
         self.keys = keys.toDF(*[f"key{place}" for place in range(len(keys.columns))]).dropna().distinct()
         self._is_stored = False
         if stored:
-            self._store()
+            self.stored()
+
+    def stored(self) -> Self:
+        """This set, once its keys are written, so that Spark knows their size and never computes them again."""
+        if not self._is_stored:
+            self.keys, self._is_stored = stage(self.keys), True
+        return self
 
     def screen(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
         """All ``rows`` whose ``key`` is in the set, and as few others as a filter allows, without a shuffle.
 
         No filter is needed if the keys themselves can be broadcast.
         """
-        self._store()
-        return rows if fits_broadcast(self.keys) else self.divide(rows, key)[0]
+        return rows if fits_broadcast(self.stored().keys) else self.divide(rows, key)[0]
 
     def divide(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
         """The ``rows`` that pass the filter, and those whose ``key`` is certainly not in the set.
 
         All pass if the keys are too many for the largest filter, or not of types in which equal values hash alike.
         """
-        self._store()
-        kinds = _hashed_types(self.keys)
+        kinds = _hashed_types(self.stored().keys)
         hash_alike = kinds == _hashed_types(rows.select(*key)) and set(kinds) <= {LongType(), StringType(), DateType()}
         if not hash_alike or not self._blocks:
             return rows, rows.limit(0)
@@ -61,10 +66,6 @@ class KeySet:
         likely, absent = (rows.join(F.broadcast(self._filter), passes, how) for how in ("left_semi", "left_anti"))
         return likely, absent
 
-    def _store(self) -> None:
-        if not self._is_stored:
-            self.keys, self._is_stored = stage(self.keys), True
-
     @cached_property
     def _blocks(self) -> int:
         """How many blocks the filter has; 0 if the largest that is allowed would not help."""
