@@ -19,7 +19,7 @@ from chartloom.llm.edits import code_points, letter_counts, one_edit_apart
 from chartloom.llm.kd_tree import KdTree
 from chartloom.llm.runtime import Columns, map_partitions, workspace
 from chartloom.operators.graphs import chain_origins
-from chartloom.operators.sizing import spread
+from chartloom.operators.sizing import shuffle_partitions, spread
 from chartloom.sources.storage import stage
 
 LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
@@ -27,6 +27,9 @@ LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 # The sample that cuts the cells has about so many letters per cell, and about so many in all at most.
 _SAMPLED_PER_CELL, _SAMPLED_AT_MOST = 1 << 10, 1 << 22
 
+# Cells shrink so that every shuffle partition gets one, but not below so many letters.
+_SMALLEST_CELL = 1 << 11
+
 # A cell has more visitors than words. One with more of either than so many cells' worth is shared among tasks.
 _OWN_CELLS, _VISITING_CELLS = 2, 8
 
@@ -153,7 +156,7 @@ def group_variants(
     Two words are near if one inserted, deleted or replaced code point tells them apart. Returns each ``word`` with
     its ``form``, ``root``, count ``n``, number of near words ``n_near`` and ``form_n``. The form is its most frequent
     near word, ties to the first in code point order, if that is ``dominance`` times as frequent; else it is null.
-    The root is where following forms ends. ``letters_per_cell`` sizes the tasks and never changes the result.
+    The root is where following forms ends. ``letters_per_cell`` bounds the tasks and never changes the result.
 
     Null and empty words are left out, a word may be of any length, and other columns are ignored. An empty table
     gives an empty result. A task holds a count per word and distinct letter, which suits alphabetic scripts.
@@ -164,6 +167,8 @@ def group_variants(
     counted = occurrences.where(F.length("word") >= max(min_length, 1)).groupBy("word").agg(F.count("*").alias("n"))
     with workspace(spark) as scratch:
         words = scratch.stage(counted.where(F.col("n") >= min_count).withColumn("length", F.length("word")))
+        per_partition = (words.agg(F.sum("length")).first()[0] or 0) // shuffle_partitions(words)
+        letters_per_cell = min(letters_per_cell, max(per_partition, _SMALLEST_CELL))
         cells = spark.sparkContext.broadcast(_cut_cells(words, letters_per_cell))
         schema = "own boolean, length int, cell int, word string, n long"
         routed = scratch.stage(map_partitions(words, lambda chunks: _route(chunks, cells.value), schema))
