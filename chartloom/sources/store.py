@@ -17,7 +17,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType
 
 from chartloom.concurrency import run_together
 from chartloom.functions.columns import first_case

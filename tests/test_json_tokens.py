@@ -3,12 +3,15 @@
 import json
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from chartloom import read_table
+from chartloom.concurrency import run_together
 from chartloom.functions.json_tokens import abridged, top_level_names
-from chartloom.operators.json_tree import any_position, by_position, json_leaves, json_paths, no_position
+from chartloom.jobs import JOBS
+from chartloom.operators.json_tree import by_position, json_leaves, json_paths, no_position
 from chartloom.payloads.captures import payload_ingest
 from chartloom.payloads.structure import payload_field_catalog, payload_flatten
 from chartloom.quality.reconciliation import patient_match_rates
@@ -136,3 +139,32 @@ def test_the_catalog_has_every_level_of_a_deep_capture(spark, snapshot_of):
     catalog = payload_field_catalog(spark, snapshot_of(api_payloads=captures))
     arrays = [("array", "$" + "[]" * depth, 0.5) for depth in range(1, 1100)]
     assert values(catalog, "jsontype jsonpath share") == [*arrays, ("integer", "$[]", 0.5)]
+
+
+def test_no_job_stops_at_a_watched_member_that_is_beyond_the_parser(spark, snapshot_of):
+    odd_values = ["[" * 1100 + "]" * 1100, LONG_NUMBER, f"-{LONG_NUMBER}.5e7", f'{{"{LONG_NAME}": 1}}']
+    templates = {
+        "patient": '{"zip": ODD, "ethnicity": ODD, "needsTranslator": ODD, "insurances": [{"ptInsId": ODD}]}',
+        "coverage": '{"InsuranceDetail": {"coPay": ODD, "seqNo": ODD, "startDate": ODD}}',
+        "appointment": '{"encdata": {"date": ODD, "ClaimReq": ODD}}',
+        "surgical": '[{"surgicalReason": ODD}, ODD]',
+    }
+    sent = [
+        (text, resource, record)
+        for resource, template in templates.items()
+        for record, odd in enumerate(odd_values)
+        for text in (template.replace("ODD", odd), ERROR_PAGE)
+    ]
+    folder = snapshot_of(
+        api_payloads=[capture(number, *each) for number, each in enumerate(sent)],
+        users=[{"uid": number, "usertype": "patient"} for number in range(4)],
+        insurancedetail=[{"id": number} for number in range(4)],
+        enc=[{"encounterid": number} for number in range(4)],
+    )
+    names = """reconcile_all_resources list_alignment field_source_discovery capture_drift coverage_reconciliation
+        surgical_entry_recovery mapping_comparison patient_mapping_trial catalog_violations"""
+
+    def has_rows(name: str) -> bool:
+        return bool(JOBS[name](spark, folder).collect()) or name == "capture_drift"
+
+    assert all(run_together(spark, [partial(has_rows, name) for name in names.split()], 4))

@@ -17,7 +17,7 @@ from chartloom.quality.field_checks import catalog_check_all_fields, catalog_vio
 from chartloom.quality.field_rules import ALL_RULES, rules_from_json
 from chartloom.quality.reconciliation import coverage_reconciliation
 from tests.awkward_data import awkward_rows
-from tests.support import at, capture, json_lines, table_of, values
+from tests.support import capture, json_lines, table_of, values
 
 
 def test_broken_captures_are_quarantined_once_and_never_displace_a_sound_one(spark, snapshot_of, tmp_path):
