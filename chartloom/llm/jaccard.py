@@ -26,6 +26,8 @@ _MOST_MATCHES = 8
 # Reading one index entry costs as much as comparing this many shingles.
 _SHINGLES_PER_INDEX_ENTRY = 20
 
+_ENTRIES = "doc_id long, size long, matches int, longest long, centrality double, keys array<long>, reaches array<long>"
+
 
 def _profiles(chunk: pa.RecordBatch, width: int) -> Columns:
     hashes, offsets = shingle_sets(chunk["text"], width)
@@ -87,6 +89,7 @@ def _prefixes(chunk: pa.RecordBatch, percent: int) -> Columns:
         "doc_id": chunk["doc_id"],
         "size": sizes,
         "matches": matches,
+        "longest": frequencies[offsets[:-1] + lengths - 1],
         "centrality": arrays.segment_sums(np.log(frequencies), offsets) / sizes,
         "keys": arrays.list_array(keys, bounds),
         "reaches": arrays.list_array(reaches, bounds),
@@ -103,8 +106,7 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
         .where(f"100L * size(shared) >= {percent} * size")
     )
-    schema = "doc_id long, size long, matches int, centrality double, keys array<long>, reaches array<long>"
-    return map_chunks(ordered, partial(_prefixes, percent=percent), schema)
+    return map_chunks(ordered, partial(_prefixes, percent=percent), _ENTRIES)
 
 
 def _index(scratch: Scratch, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -126,7 +128,8 @@ def similarity_components(docs: DataFrame, width: int = 5, percent: int = 75) ->
     shingles of two documents apart.
 
     A text of fewer than ``width`` words is one shingle. A null or blank text has none and links with nothing.
-    Null and repeated ids follow ``one_per_id``; other columns are ignored.
+    A very long text is read whole. Null and repeated ids follow ``one_per_id``, other columns are ignored, and an
+    empty table gives an empty result.
     """
     with workspace(docs.sparkSession) as scratch:
         return with_components(scratch, *_index(scratch, docs, width, percent), percent)

@@ -5,14 +5,18 @@ A search for near duplicates describes each document by an *entry*:
 - ``doc_id``, and the ``size`` of its shingle set;
 - ``keys``, of which two similar documents share at least the smaller of their ``matches``;
 - ``reaches``: for each key, the largest size that a partner found through it can have;
+- ``longest``: how many documents have its commonest key, at most;
 - ``centrality``, which is higher the more the document has in common with others.
 
 To find components, each document is first compared with just one other, the most central that shares its keys.
 That connects a group of near copies in linear time. The rest of the join is between *blocks*: documents with the
 same leader and outcome, up to a bounded total size. Blocks that are connected through their leader never meet.
+
+A document that is not linked to its leader is a block by itself, so it is paired only with those that meet its own
+count of matches. Only under a crowded key do such documents share blocks, and have their matches counted in the task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,6 +37,9 @@ from chartloom.sources.storage import Scratch, stage
 BLOCK_SHINGLES = 1 << 15
 _SHINGLES_PER_DOCUMENT = 128
 
+# A key that more documents than this have is crowded: their pairs are too many to be rows of a join.
+CROWDED_KEY = 256
+
 
 def with_representatives(profiles: DataFrame) -> DataFrame:
     """Replace each shingle set's ``digest`` by its ``representative``, the lowest id with that non-empty set."""
@@ -70,12 +77,18 @@ def _compare_with_leaders(followers: DataFrame, sets: DataFrame, percent: int) -
 
 
 def _place_in_blocks(entries: DataFrame, followers: DataFrame) -> DataFrame:
-    """Add each entry's ``block``. Blocks sort by the ``weight`` of all that share their leader and outcome."""
+    """Add each entry's ``block``. Blocks sort by the ``weight`` of all that share their leader and outcome.
+
+    A document by itself has no weight, and so is always the one that travels.
+    """
     group = ["leader", "linked"]
     weights = followers.groupBy(*group).agg(F.sum(F.col("size") + _SHINGLES_PER_DOCUMENT).alias("weight"))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / BLOCK_SHINGLES)).alias("part")
     blocks = lookup_summary(followers, weights, group, group, "weight")
-    return lookup_required(entries, blocks, "doc_id", "doc_id", block=F.struct("weight", *group, part))
+    placed = lookup_required(entries, blocks, "doc_id", "doc_id", block=F.struct("weight", *group, part))
+    own_block = F.col("block").withField("weight", F.lit(0).cast("long")).withField("part", F.col("doc_id"))
+    is_alone = ~F.col("block.linked") & (F.col("longest") <= CROWDED_KEY)
+    return placed.withColumn("block", F.when(is_alone, own_block).otherwise(F.col("block")))
 
 
 def _candidate_blocks(placed: DataFrame) -> DataFrame:
@@ -184,10 +197,19 @@ def all_links(scratch: Scratch, entries: DataFrame, sets: DataFrame, percent: in
 
 
 def with_components(
-    scratch: Scratch, members: DataFrame, entries: DataFrame, sets: DataFrame, percent: int
+    scratch: Scratch,
+    members: DataFrame,
+    entries: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    later_entries: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Add to ``members`` the ``component_id`` that ``all_links`` would give their representatives."""
+    """Add to ``members`` the ``component_id`` that ``all_links`` would give their representatives.
+
+    Given each document's ``leader`` and whether it is ``linked``, ``later_entries`` may choose other keys for the rest.
+    """
     followers = scratch.stage(_compare_with_leaders(_choose_leaders(entries), sets, percent))
+    entries = later_entries(followers) if later_entries else entries
     to_leaders = project(followers.where("linked AND doc_id <> leader"), a="doc_id", b="leader")
     # A large group may have several leaders. Where these are connected, their followers count as one group too.
     rooted = lookup(followers, scratch.stage(components(to_leaders)), "doc_id", "node", "component")

@@ -1,6 +1,7 @@
 """MinHash fingerprints of word shingles, and near duplicates found through their bands (Broder, 1997)."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,8 +16,8 @@ from chartloom.llm.jaccard import adaptive_prefixes
 from chartloom.llm.linking import sets_of, with_components, with_representatives
 from chartloom.llm.runtime import Columns, map_chunks, workspace
 from chartloom.llm.words import set_digests, shingle_sets
-from chartloom.operators.joins import lookup, lookup_required, unpartitioned
-from chartloom.sources.storage import stage
+from chartloom.operators.joins import lookup, lookup_required, restrict, unpartitioned
+from chartloom.sources.storage import Scratch, stage
 
 # A band that more documents than this have is crowded.
 CROWDED_BAND = 32
@@ -86,35 +87,50 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.size(agreeing) * _HEX_DIGITS / F.length(first)
 
 
-def _shared_bands(representatives: DataFrame, bands: int) -> DataFrame:
-    """The documents that share a band with any other: the ``bands`` that few have, and whether any is ``crowded``."""
+def _band_entries(representatives: DataFrame, bands: int) -> DataFrame:
+    """The documents that share bands with any other. Those are their ``keys``, of which some may be ``crowded``."""
     postings = project(representatives, "doc_id", size="n_shingles", key=F.explode("bands"))
-    shared, is_crowded = postings.groupBy("key").count().where("count > 1"), F.col("count") > CROWDED_BAND
+    shared = postings.groupBy("key").count().where("count > 1")
     summary = named(
-        bands=F.collect_list(F.when(~is_crowded, F.col("key"))),
-        crowded=F.bool_or(is_crowded),
+        keys=F.collect_list("key"),
+        crowded=F.collect_list(F.when(F.col("count") > CROWDED_BAND, F.col("key"))),
+        longest=F.max("count"),
         centrality=F.sum(F.log("count")) / bands,
     )
     counted = lookup_required(postings, shared, "key", unpartitioned("key"), "count")
     return counted.groupBy("doc_id", "size").agg(*summary)
 
 
-def _entries(sharing: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Entries for ``linking`` whose keys are the shared bands.
+def _without_templates(
+    scratch: Scratch, entries: DataFrame, sets: DataFrame, percent: int, followers: DataFrame
+) -> DataFrame:
+    """Complete the entries for ``linking``, once it is known who is linked to a leader.
 
-    A crowded band may be a mere template, under which every pair would be compared. Its documents meet by their
-    rarest shingles instead, as any two that are similar enough share one of those.
+    A crowded band stands for a large group of near copies, which its leader has connected by now, or for a mere
+    template, under which every pair would be compared. So documents outside such groups keep only the crowded bands
+    that lead into one. They meet each other by their rarest shingles, one of which any two similar enough share.
     """
-    rare = adaptive_prefixes(with_ids(sets, sharing.where("crowded")), percent)
-    by_band = F.expr(f"array_repeat(100 * size DIV {percent}, size(bands))")
-    entries = project(
-        lookup(sharing, rare, "doc_id", "doc_id", "keys reaches"),
-        "doc_id size centrality",
+    large = followers.where("linked").groupBy("leader").count().where(F.col("count") > CROWDED_BAND)
+    grouped = restrict(followers.where("linked"), "leader", large.select("leader"))
+    marked = scratch.stage(lookup(entries, grouped, "doc_id", "doc_id", grouped=F.lit(True)))
+    outside = marked.where("grouped IS NULL AND size(crowded) > 0")
+    of_groups = marked.where("grouped").select(F.explode("crowded"))
+    leading_in = restrict(project(outside, "doc_id", key=F.explode("crowded")), "key", of_groups)
+    leading_in = leading_in.groupBy("doc_id").agg(F.collect_list("key").alias("leading_in"))
+    prefixes = adaptive_prefixes(with_ids(sets, outside), percent)
+    both = lookup(marked.join(leading_in, "doc_id", "left"), prefixes, "doc_id", "doc_id", rare=F.struct("*"))
+
+    needed = F.when(F.col("grouped"), F.col("crowded")).otherwise(F.coalesce("leading_in", F.array()))
+    bands = F.array_union(F.array_except("keys", "crowded"), needed)
+    by_band = F.array_repeat(F.expr(f"100 * size DIV {percent}"), F.size(bands))
+    return project(
+        both,
+        "doc_id size",
         matches=F.lit(1),
-        keys=F.concat("bands", F.coalesce("keys", F.array())),
-        reaches=F.concat(by_band, F.coalesce("reaches", F.array())),
+        longest=F.greatest(F.when(F.size(needed) > 0, F.col("longest")), "rare.longest", F.lit(CROWDED_BAND)),
+        keys=F.concat(bands, F.coalesce("rare.keys", F.array())),
+        reaches=F.concat(by_band, F.coalesce("rare.reaches", F.array())),
     )
-    return entries.where("size(keys) > 0")
 
 
 def minhash_components(docs: DataFrame, percent: int = 75, family: MinHash = MinHash()) -> DataFrame:
@@ -140,6 +156,7 @@ def minhash_components(docs: DataFrame, percent: int = 75, family: MinHash = Min
         profiles = scratch.stage(map_chunks(docs, profile, schema))
         members = stage(with_representatives(profiles.drop("bands")))
         representatives = profiles.join(members.where("doc_id = representative AND n_shingles > 0"), "doc_id", "semi")
-        sharing = scratch.stage(_shared_bands(representatives, family.bands))
-        sets = scratch.stage(sets_of(docs, sharing, family.width))
-        return with_components(scratch, members, scratch.stage(_entries(sharing, sets, percent)), sets, percent)
+        entries = scratch.stage(_band_entries(representatives, family.bands))
+        sets = scratch.stage(sets_of(docs, entries, family.width))
+        later_entries = partial(_without_templates, scratch, entries, sets, percent)
+        return with_components(scratch, members, entries, sets, percent, later_entries)

@@ -18,10 +18,11 @@ from chartloom.llm.documents import one_per_id, read_corpus
 from chartloom.llm.packing_plan import Pattern, plan_packing
 from chartloom.llm.runtime import Columns, map_chunks
 from chartloom.llm.tokenization import SharedEncoder
+from chartloom.operators.sizing import shuffle_partitions
 from chartloom.sources.storage import stage
 
-# Pieces of one length are ranked in this many lanes, as most pieces may have the full length.
-_LANES = 256
+# Pieces of one length are ranked in so many lanes, or one per shuffle partition, as most may have the full length.
+_FEWEST_LANES = 256
 
 _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 
@@ -79,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     # The capacity bounds the number of patterns, and with it this broadcast.
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_packing(histogram, capacity))))
 
-    laned = project(pieces, "length", row=F.struct("*"), lane=F.pmod(F.xxhash64("doc_id", "piece"), _LANES))
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), max(_FEWEST_LANES, shuffle_partitions(pieces)))
+    laned = project(pieces, "length", row=F.struct("*"), lane=lane)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = project(laned.groupBy("length", "lane").count(), "length lane", before=before)
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")) - 1

@@ -30,6 +30,7 @@ def texts():
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(linking, "CROWDED_KEY", 58)
 
 
 @settings(deadline=None, database=None)
@@ -65,12 +66,13 @@ def test_pairs_hold_every_link_between_different_sets(spark, texts, small_blocks
 
 
 @pytest.fixture
-def block_pairs(small_blocks, monkeypatch):
-    """How many pairs of blocks each search has compared."""
+def paired(small_blocks, monkeypatch):
+    """How many pairs of documents lay in the pairs of blocks that each search compared."""
     counts, candidate_blocks = [], linking._candidate_blocks
 
     def counted(placed):
-        counts.append(candidate_blocks(placed).count())
+        sizes = dict(placed.groupBy("block").count().collect())
+        counts.append(sum(sizes[light] * sizes[heavy] for light, heavy in candidate_blocks(placed).collect()))
         return candidate_blocks(placed)
 
     monkeypatch.setattr(linking, "_candidate_blocks", counted)
@@ -78,16 +80,25 @@ def block_pairs(small_blocks, monkeypatch):
 
 
 @pytest.mark.parametrize("operator", [similarity_components, minhash_components])
-def test_a_group_of_near_copies_is_connected_without_pairing_blocks(spark, block_pairs, operator):
+def test_a_group_of_near_copies_is_connected_without_pairing_blocks(spark, paired, operator):
     group = {seed: edited(prose(1, 150), seed, 1) for seed in range(1500)}
     assert set(by_id(operator(documents(spark, group)), "component_id").values()) == {0}
-    assert block_pairs == [0]
+    assert paired == [0]
 
 
-def test_the_bands_of_a_shared_template_pair_few_blocks(spark, block_pairs):
+def test_the_bands_of_a_shared_template_pair_few_documents(spark, paired):
     letters = {seed: f"{prose(0, 130)} {prose(seed, 50)}" for seed in range(1, 1001)}
     assert by_id(minhash_components(documents(spark, letters)), "component_id") == {seed: seed for seed in letters}
-    assert block_pairs[0] < len(letters) / 10
+    assert paired[0] < len(letters)
+
+
+def test_form_letters_are_paired_one_by_one_and_only_with_enough_matches(spark, paired, monkeypatch):
+    monkeypatch.setattr(linking, "CROWDED_KEY", 256)
+    chance = random.Random(0)
+    letters = {n: " ".join(f"{prose(at, 12)} name{chance.randrange(40)}" for at in range(8)) for n in range(600)}
+    result = similarity_components(documents(spark, letters))
+    assert by_id(result, "component_id") == lowest_reachable(letters, links(letters))
+    assert 0 < paired[0] < 0.03 * len(letters) ** 2 / 2
 
 
 @pytest.mark.parametrize("links_per_task", [10, 1000])
@@ -99,7 +110,9 @@ def test_components_do_not_depend_on_the_number_of_links(spark, monkeypatch, lin
     assert dict(components(spark.createDataFrame(edges, "a long, b long")).collect()) == expected
 
 
-def test_bands_find_the_true_components(spark, texts, small_blocks):
+@pytest.mark.parametrize("crowded_band", [4, 32])
+def test_bands_find_the_true_components(spark, texts, small_blocks, monkeypatch, crowded_band):
+    monkeypatch.setattr("chartloom.llm.minhash.CROWDED_BAND", crowded_band)
     result = minhash_components(documents(spark, texts, odd_rows=True))
     assert by_id(result, "component_id") == lowest_reachable(texts, links(texts))
 
