@@ -108,7 +108,7 @@ def _without_templates(
 
     A crowded band stands for a large group of near copies, which its leader has connected by now, or for a mere
     template, under which every pair would be compared. So documents outside such groups keep only the crowded bands
-    that lead into one. They meet each other by their rarest shingles, one of which any two similar enough share.
+    that lead into one. Those that lose a band meet by their rarest shingles, one of which any two similar ones share.
     """
     large = followers.where("linked").groupBy("leader").count().where(F.col("count") > CROWDED_BAND)
     grouped = restrict(followers.where("linked"), "leader", large.select("leader"))
@@ -117,10 +117,11 @@ def _without_templates(
     of_groups = marked.where("grouped").select(F.explode("crowded"))
     leading_in = restrict(project(outside, "doc_id", key=F.explode("crowded")), "key", of_groups)
     leading_in = leading_in.groupBy("doc_id").agg(F.collect_list("key").alias("leading_in"))
-    prefixes = adaptive_prefixes(with_ids(sets, outside), percent)
-    both = lookup(marked.join(leading_in, "doc_id", "left"), prefixes, "doc_id", "doc_id", rare=F.struct("*"))
-
+    marked = marked.join(scratch.stage(leading_in), "doc_id", "left")
     needed = F.when(F.col("grouped"), F.col("crowded")).otherwise(F.coalesce("leading_in", F.array()))
+
+    prefixes = adaptive_prefixes(with_ids(sets, marked.where(F.size(needed) < F.size("crowded"))), percent)
+    both = lookup(marked, prefixes, "doc_id", "doc_id", rare=F.struct("*"))
     bands = F.array_union(F.array_except("keys", "crowded"), needed)
     by_band = F.array_repeat(F.expr(f"100 * size DIV {percent}"), F.size(bands))
     return project(
