@@ -1,15 +1,26 @@
-"""Connected components of the links between documents."""
+"""Connected components of the links between documents.
 
+Every task joins up the links that it holds and labels each node with the lowest one connected to it there. A node
+that several tasks saw is a *bridge* between their labels, and only the bridges are left to connect. A group of near
+copies is a star, so however large it is, it leaves at most one bridge per task.
+"""
+
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chartloom.functions.columns import named, project
 from chartloom.llm.runtime import Columns, map_partitions
 from chartloom.operators.graphs import connected_components
+from chartloom.operators.joins import lookup, lookup_required
+from chartloom.sources.storage import stage
 
-# So many links take 16 MB, and one task joins them up in less time than a step of distributed contraction needs.
+# A task joins up about so many links at a time, which take 16 MB.
 LINKS_PER_TASK = 1 << 20
 
 
@@ -26,15 +37,44 @@ def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
             parent = parent[parent]
 
 
-def _join_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if batches := list(chunks):
-        links = pa.Table.from_batches(batches)
+def _join_up(chunks: Iterator[pa.RecordBatch], most: int) -> Iterator[Columns]:
+    for first in chunks:
+        held, count = [first], len(first)
+        while count < most and (chunk := next(chunks, None)) is not None:
+            held.append(chunk)
+            count += len(chunk)
+        links = pa.Table.from_batches(held)
         node, component = lowest_connected(links["a"].to_numpy(), links["b"].to_numpy())
         yield {"node": node, "component": component}
 
 
+def _local_labels(links: DataFrame) -> DataFrame:
+    return stage(map_partitions(links, partial(_join_up, most=LINKS_PER_TASK), "node long, component long"))
+
+
+def _contract(links: DataFrame, count: float) -> DataFrame:
+    local = _local_labels(links)
+    labels = local.groupBy("node").agg(*named(lowest=F.min("component"), highest=F.max("component")))
+    shared = lookup_required(local, labels.where("lowest < highest"), "node", "node", "lowest")
+    bridges = stage(project(shared.where("component > lowest"), a="component", b="lowest").distinct())
+    remaining = bridges.count()
+    if not remaining:
+        return project(labels, "node", component="lowest")
+    if remaining <= LINKS_PER_TASK:
+        merged = _local_labels(bridges.coalesce(1))
+    elif 2 * remaining <= count:
+        # Ranges bring the bridges of a small group together, and divide those of a large one.
+        merged = _contract(bridges.repartitionByRange(math.ceil(remaining / LINKS_PER_TASK), "b", "a"), remaining)
+    else:
+        merged = connected_components(bridges)
+    found = lookup(labels, merged, "lowest", "node", "component")
+    return project(found, "node", component=F.coalesce("component", "lowest"))
+
+
 def components(links: DataFrame) -> DataFrame:
-    """Map each ``node`` of stored links ``(a, b)`` to its ``component``, the lowest node that it can reach."""
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links)
-    return map_partitions(links.coalesce(1), _join_up, "node long, component long")
+    """Map each ``node`` of stored links ``(a, b)`` to its ``component``, the lowest node that it can reach.
+
+    Bridges are contracted like links as long as that halves them. A graph that resists, such as a random one, is
+    finished by randomised contraction. Repeated links and loops change nothing, and no links give no rows.
+    """
+    return _contract(links, math.inf)
