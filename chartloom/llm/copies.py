@@ -1,0 +1,60 @@
+"""Thinning out groups of copies before a corpus is counted, without moving texts or shingles."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartloom.functions.columns import named, project
+from chartloom.llm.arrays import list_array
+from chartloom.llm.documents import without_ids
+from chartloom.llm.minhash import MinHash
+from chartloom.llm.runtime import Columns, map_chunks
+from chartloom.llm.words import shingle_sets
+from chartloom.operators.joins import lookup_required, unpartitioned
+from chartloom.sources.storage import Scratch
+
+# A sketch keeps the low 16 bits of each minimum, so that a band is one 64-bit number.
+_FAMILY = MinHash(bands=16, rows=4)
+_BITS = 16
+
+
+def _sketch(chunk: pa.RecordBatch) -> Columns:
+    minima = _FAMILY.signatures(*shingle_sets(chunk["text"], _FAMILY.width))
+    bands = minima.astype(np.uint16).ravel().view(np.int64)
+    return {"doc_id": chunk["doc_id"], "sketch": list_array(bands, np.arange(len(chunk) + 1) * _FAMILY.bands)}
+
+
+def _agreement(first: str, second: str) -> Column:
+    """The share of minima that two sketches have in common, which estimates the Jaccard similarity."""
+
+    def add_equal(count: Column, difference: Column) -> Column:
+        minima = [F.shiftright(difference, _BITS * row).bitwiseAND(2**_BITS - 1) for row in range(_FAMILY.rows)]
+        return sum(((each == 0).cast("int") for each in minima), count)
+
+    equal = F.aggregate(F.zip_with(first, second, lambda a, b: a.bitwiseXOR(b)), F.lit(0), add_equal)
+    return equal / (_FAMILY.bands * _FAMILY.rows)
+
+
+def without_copies(scratch: Scratch, docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Leave out of ``docs``, which have one row per id, those that agree to ``percent`` with a lower id.
+
+    A document is compared with the lowest id on each of its bands, so with 16 others at most however large its group
+    is. The comparison is of all 64 minima: at a true similarity of 50% it passes about once in 25,000 times, and at
+    90% it fails less than once in 1,000. Texts without words, null among them, are copies of each other.
+    """
+    sketched = map_chunks(docs, _sketch, "doc_id long, sketch array<long>")
+    distinct = scratch.stage(sketched.groupBy("sketch").agg(F.min("doc_id").alias("doc_id")))
+    postings = project(distinct, "doc_id", band=F.explode("sketch"))
+    shared = postings.groupBy("band").agg(*named(first=F.min("doc_id"), last=F.max("doc_id"))).where("first < last")
+    near = (
+        lookup_required(postings, shared, unpartitioned("band"), unpartitioned("band"), "first")
+        .where("first < doc_id")
+        .select("doc_id", "first")
+        .distinct()
+        .transform(lookup_required, distinct, "first", "doc_id", other="sketch")
+        .transform(lookup_required, distinct, "doc_id", "doc_id", own="sketch")
+        .where(_agreement("own", "other") * 100 >= percent)
+    )
+    originals = distinct.select("doc_id").join(near.select("doc_id"), "doc_id", "left_anti")
+    return without_ids(docs, docs.select("doc_id").join(originals, "doc_id", "left_anti"))

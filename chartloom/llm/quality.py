@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.arrays import GOLDEN_RATIO, flat_bytes, hash_slices, mix, owners, segment_sums
-from chartloom.llm.documents import one_per_id, read_corpus, with_many_ids, without_ids
-from chartloom.llm.minhash import MinHash
+from chartloom.llm.copies import without_copies
+from chartloom.llm.documents import one_per_id, read_corpus, with_many_ids
 from chartloom.llm.runtime import Columns, map_chunks, map_partitions, workspace
-from chartloom.llm.words import find_words, shingle_sets
+from chartloom.llm.words import find_words
 from chartloom.sources.storage import stage
 
 # A token is a run of letters and digits, or a run of punctuation.
@@ -123,19 +123,6 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray, prior: float =
     return np.log((target_counts + prior) / (predicted + prior))
 
 
-def _without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that have the lowest id on each of their MinHash bands, so about one of each group of copies."""
-    family = MinHash(bands=16, rows=4)
-
-    def keys(chunk: pa.RecordBatch) -> Columns:
-        signatures = family.signatures(*shingle_sets(chunk["text"], family.width))
-        return {"doc_id": np.repeat(chunk["doc_id"].to_numpy(), family.bands), "key": family.band_keys(signatures)}
-
-    lowest = map_chunks(docs, keys, "doc_id long, key long").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    originals = lowest.groupBy("doc_id").count().where(F.col("count") == family.bands)
-    return without_ids(docs, docs.select("doc_id").join(originals, "doc_id", "left_anti"))
-
-
 def telltale_ratios(target: DataFrame, unwanted: DataFrame) -> np.ndarray:
     """Per word bucket, the log of how much rarer it is in target than in unwanted texts; 0 unless it is telltale."""
     in_unwanted = _count_texts_per_word(unwanted)
@@ -249,7 +236,7 @@ def importance_resample(
     ``unwanted`` is learned from the examples of that name, and is for the caller to act on.
 
     With ``weighed_tokens=None`` a weight is the plain likelihood ratio, whatever the length. ``copies_once`` leaves
-    out of the fit, but not of the result, each document that shares a MinHash band with a lower id.
+    out of the fit, but not of the result, each document whose MinHash sketch agrees to 75% with a lower id's.
 
     Null and blank texts have no weight and are never selected; very long ones are read whole. Without target text
     all weights are equal, and the filter keeps everything else. Equal texts weigh the same but are drawn separately.
@@ -258,11 +245,11 @@ def importance_resample(
     if share is not None and (k is not None or not 0 <= share <= 1):
         raise ValueError("Give either k or a share from 0 to 1.")
     raw, word_ratios = one_per_id(raw), np.zeros(1 << _WORD_BITS)
+    with workspace(raw.sparkSession) as scratch:
 
-    def fitted(docs: DataFrame) -> DataFrame:
-        return _without_copies(docs) if copies_once else docs
+        def fitted(docs: DataFrame) -> DataFrame:
+            return without_copies(scratch, docs) if copies_once else docs
 
-    with workspace(raw.sparkSession) as scratch:
         target = fitted(scratch.stage(one_per_id(target)))
         counts = count_ngrams(target, buckets), count_ngrams(fitted(raw), buckets)
         if unwanted is not None:

@@ -9,7 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from chartloom.llm.documents import read_corpus
+from chartloom.llm.copies import without_copies
+from chartloom.llm.documents import one_per_id, read_corpus
 from chartloom.llm.quality import (
     count_ngrams,
     exemplary_documents,
@@ -21,6 +22,7 @@ from chartloom.llm.quality import (
     weigh,
     weigh_left_out,
 )
+from chartloom.llm.runtime import workspace
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
 
 
@@ -77,6 +79,14 @@ def test_a_good_text_stays_and_junk_goes_when_copies_are_a_third_of_the_corpus(s
     assert set(by_id(importance_resample(raw, target).where("NOT selected"), "key")) == {2000}
 
 
+def test_copies_leave_the_fit_but_texts_that_only_share_a_template_stay(spark):
+    templated = {doc_id: f"{prose(1, 200)} {prose(doc_id, 110)}" for doc_id in range(100, 200)}
+    copies = {doc_id: edited(prose(2, 400), doc_id, doc_id % 3) for doc_id in range(300, 400)}
+    docs = documents(spark, templated | copies | {1: None, 2: "", 3: " ", 4: "one", 5: "ONE", 6: "two"})
+    with workspace(spark) as scratch:
+        assert set(by_id(without_copies(scratch, one_per_id(docs)), "text")) == {1, 4, 6, 300, *templated}
+
+
 def test_a_left_out_weight_equals_that_of_a_model_fitted_without_the_text(spark):
     target = documents(spark, {doc_id: prose(doc_id, 200) for doc_id in range(10)} | ODD_TEXTS)
     raw_counts = np.random.default_rng(0).integers(0, 50, 256)
