@@ -5,6 +5,8 @@ travel the other way, by one semi-join per reference, starting from both the old
 
 Only the snapshot after the batch is needed. Of the changed rows that a record read or now reads, take one nearest
 the root: the rows between the two are unchanged, so they are still there and still lead to it.
+
+A patient's list counts as one record, because one new entry renumbers the others and may hide an older copy.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,13 +16,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.extracts.encounters import ENCOUNTERS
-from chartloom.extracts.medications import MEDICATIONS
-from chartloom.extracts.office_visits import OFFICE_VISITS
+from chartloom.extracts.labs import LAB_SETTINGS
+from chartloom.extracts.patients import PROVIDER_ROLES
 from chartloom.extracts.people import STAFF_COLUMNS
 from chartloom.functions.columns import col
 from chartloom.functions.numbers import or_zero, text_number
-from chartloom.functions.text import match_key
+from chartloom.functions.records import first_set
+from chartloom.functions.text import match_key, matches
 from chartloom.operators.joins import JoinKey, key_parts, keys_in, restrict
 from chartloom.operators.key_sets import KeySet
 from chartloom.sources.changes import CHANGE, ChangeBatch, net_change
@@ -84,6 +86,10 @@ def _of_visit(source: str, *then: Reads) -> Reads:
     return Reads(source, "encounterid", ["encounterid"], then)
 
 
+def _user(*references: str) -> Reads:
+    return Reads("users", "uid", references)
+
+
 def _staff(*references: str) -> Reads:
     return Reads("users", "uid", references, columns=STAFF_COLUMNS)
 
@@ -92,10 +98,17 @@ def _entry(dictionary: str, *references: JoinKey) -> Reads:
     return Reads(dictionary, "id", references)
 
 
+def _visit(shown: str, *then: Reads) -> Reads:
+    return Reads("enc", "encounterid", ["encounterid"], then, ["encounterid", *shown.split()])
+
+
+_ITEM = _entry("items", "itemid")
+
+
 def _encounter_reads() -> Reads:
     return _of_visit(
         "enc",
-        Reads("users", "uid", ["patientid"]),
+        _user("patientid"),
         Reads("insurancedetail", "pid", ["patientid"], [_entry("insurance", "insid")]),
         _staff("doctorid"),
         _entry("edi_facilities", "facilityid"),
@@ -106,7 +119,7 @@ def _encounter_reads() -> Reads:
 def _office_visit_reads() -> Reads:
     return _of_visit(
         "enc",
-        Reads("users", "uid", ["patientid"]),
+        _user("patientid"),
         _staff("doctorid"),
         _entry("insurance", "claiminsid"),
         _entry("edi_facilities", "facilityid"),
@@ -117,7 +130,6 @@ def _office_visit_reads() -> Reads:
 
 def _medication_reads() -> Reads:
     visit_and_item, name, number = ["encounterid", "itemid"], match_key("name"), match_key("rxorderno")
-    shown = "encounterid patientid doctorid encdate starttime timetext".split()
     diagnosis = _of_visit(
         "diagnosis",
         Reads("edi_dfr_cptdiagnosismap", visit_and_item, [visit_and_item]),
@@ -128,21 +140,103 @@ def _medication_reads() -> Reads:
         Siblings("oldrxmain", number, [number]),
         Reads("assessment_rx_history", "oldrxid", ["oldrxid"], [_staff("doctorid")]),
         Reads("oldrxdetail", "oldrxid", ["oldrxid"], [_entry("definition", "propid", text_number("propvalue"))]),
-        Reads("enc", "encounterid", ["encounterid"], [_staff("doctorid")], shown),
+        _visit("patientid doctorid encdate starttime timetext", _staff("doctorid")),
         Reads("rxhub_scriptlog", visit_and_item, [visit_and_item]),
         _staff("documenteduserid", "preparedbyid"),
         _entry("pharmacy", "pharmacyid"),
-        _entry("items", "itemid"),
+        _ITEM,
         diagnosis,
     ]
     return Reads("oldrxmain", "oldrxid", then=reads)
 
 
+def _lab_reads(*results: str) -> Reads:
+    order = ["reportid", "encounterid"]
+    reads = [
+        _visit("patientid encdate enctype enclock deleteflag", _user("patientid")),
+        _staff("assignedtoid"),
+        _ITEM,
+        Reads("items", "parentid", ["itemid"]),
+        _entry("edi_facilities", "tolabid"),
+        Reads("bodysites", match_key("code"), [match_key("bodysitecode")]),
+        Reads("assessment_lab_history", order, [order], [_entry("items", "propid")]),
+        # Every order shows the lab settings, so they share one key. Other settings have none.
+        Reads("config", F.when(matches("name", *LAB_SETTINGS), 1), [F.lit(1)]),
+        *[Reads(source, "reportid", ["reportid"]) for source in results],
+    ]
+    return Reads("labdata", "reportid", then=reads)
+
+
+def _patient_reads() -> Reads:
+    providers = list(PROVIDER_ROLES.values())
+    carrier = Reads("insurance", "id", ["insid"], [_entry("slidingscalesetup", "feeschedid")])
+    reads = [
+        _user("grid", *providers),
+        Reads("users", first_set("updid"), providers),
+        Reads("insurancedetail", "pid", ["uid"], [carrier, _user("grid")]),
+    ]
+    return Reads("users", "uid", then=reads)
+
+
+def _referral_reads() -> Reads:
+    reads = [
+        _user("patientid"),
+        _staff("reffrom", "refto"),
+        _entry("edi_facilities", "fromfacility", "tofacility"),
+        _entry("edi_speciality", "speciality"),
+        _entry("insurance", "insid"),
+        Reads("referralstatus", match_key("name"), [match_key("status")]),
+    ]
+    return Reads("referral", "id", then=reads)
+
+
+def _transcription_reads() -> Reads:
+    visit = _visit("patientid doctorid encdate starttime deleteflag", _user("patientid"), _staff("doctorid"))
+    return Reads("transcriptions", "id", then=[visit, _staff("userid", "reviewerid")])
+
+
+def _document_reads() -> Reads:
+    """A document's ordinal depends on which others its patient has, and on nothing else about them."""
+    others = Reads("document", "patientid", ["patientid"], columns=["patientid", "id", "logdate", "deleteflag"])
+    return Reads("document", "id", then=[others, _user("patientid"), _entry("documentfolders", "doc_type")])
+
+
+def _chart_list(source: str, *then: Reads) -> Reads:
+    return Reads(source, "patientid", then=then)
+
+
+def _history(*taken: Reads) -> Reads:
+    """A history is read through the patient's encounters, so an encounter that moves reaches both patients."""
+    return Reads("enc", "patientid", then=taken, columns=["encounterid", "patientid", "encdate", "deleteflag"])
+
+
 # For each extract that can be kept current, what one of its records reads.
 READS: Mapping[str, Callable[[], Reads]] = {
-    ENCOUNTERS.name: _encounter_reads,
-    OFFICE_VISITS.name: _office_visit_reads,
-    MEDICATIONS.name: _medication_reads,
+    "encounter_extract": _encounter_reads,
+    "office_visit_extract": _office_visit_reads,
+    "appointment_extract": lambda: _of_visit("enc", _user("patientid"), _entry("edi_facilities", "facilityid")),
+    "medication_extract": _medication_reads,
+    "lab_order_extract": _lab_reads,
+    "lab_report_extract": lambda: _lab_reads("labdatadetail", "labdatadetailrefrange"),
+    "patient_extract": _patient_reads,
+    "referral_extract": _referral_reads,
+    "transcription_extract": _transcription_reads,
+    "document_extract": _document_reads,
+    "coverage_extract": lambda: Reads("insurancedetail", "id"),
+    "practitioner_extract": lambda: Reads("users", "uid"),
+    "pharmacy_extract": lambda: Reads("pharmacy", "id"),
+    "allergy_extract": lambda: _chart_list(
+        "allergies", _entry("allergytypes", "allergytype"), _entry("allergycriticality", "criticality")
+    ),
+    "immunization_extract": lambda: _chart_list("immunizations", _ITEM),
+    "problem_extract": lambda: _chart_list("problemlist", _ITEM, _staff("userid")),
+    "medical_history_extract": lambda: _chart_list("problemlist", _ITEM),
+    "social_history_extract": lambda: _history(_of_visit("social", _ITEM)),
+    "family_history_extract": lambda: _history(_of_visit("familydata"), _of_visit("family", _ITEM)),
+    "surgical_history_extract": lambda: _history(_of_visit("surgicalhistory")),
+    "hospital_history_extract": lambda: _history(_of_visit("hospitalization")),
+    "gyn_history_extract": lambda: _history(_of_visit("gynhistory", _ITEM)),
+    "ob_history_extract": lambda: _history(_of_visit("obhistory", _ITEM, _entry("obhistoryids", "itemid"))),
 }
 
 

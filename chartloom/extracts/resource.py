@@ -35,6 +35,7 @@ class Resource:
     ``build`` computes its *table*, which has a column for every field of the API. The *extract* is the part of
     that table that every snapshot can fill: the declared ``columns`` of the rows that meet ``extract_rows``.
     ``documents`` turns the table into JSON. ``unsourced`` lists API fields that no table holds; they stay null.
+    ``repeats_by`` names the columns that tell rows with one key apart, if they are not a patient's numbered list.
     """
 
     name: str
@@ -43,12 +44,19 @@ class Resource:
     documents: Document | Envelope
     unsourced: str = ""
     extract_rows: str = "true"
+    repeats_by: str = ""
 
     @property
     def key(self) -> str:
         """The extract's first column, by which the API is asked for it."""
         return self.columns.split()[0]
 
+    @property
+    def entry_columns(self) -> list[str]:
+        """The columns that identify a row of the extract together with its ``key``; none if that is enough."""
+        is_numbered_list = self.key == "patientid" and "ordinal" in self.columns.split()
+        return ["ordinal"] if is_numbered_list else self.repeats_by.split()
+
     def accepted(self, **options) -> dict:
         """Those of ``options`` that ``build`` takes."""
         return {name: value for name, value in options.items() if name in inspect.signature(self.build).parameters}

@@ -181,6 +181,7 @@ def _page_entry() -> Column:
 SLOTS = Resource(
     name="slot_extract",
     build=slots,
+    repeats_by="slotdate starttime endtime visittype totalvisits rulefacilityid",
     columns="""
         doctorid bigint, slotdate date, visittype string, starttime string, endtime string, totalvisits int,
         rulefacilityid bigint, bookedcount bigint, remaining bigint, slotstatus string, encounterid bigint,

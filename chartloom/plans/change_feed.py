@@ -11,8 +11,7 @@ from chartloom.concurrency import run_together
 from chartloom.defaults import AS_OF
 from chartloom.extracts.registry import resources_named
 from chartloom.extracts.resource import Resource
-from chartloom.extracts.slots import SLOTS
-from chartloom.functions.columns import first_case, project
+from chartloom.functions.columns import ColumnOrName, first_case, project
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
@@ -20,22 +19,25 @@ from chartloom.sources.storage import output_folder
 FEED_RESOURCES = ("encounter_extract", "office_visit_extract", "medication_extract", "document_extract")
 
 
-def _is_list(resource: Resource) -> bool:
-    return resource is SLOTS or (resource.key == "patientid" and "ordinal" in resource.columns.split())
+def row_identity(key: str, entry: Sequence[str]) -> dict[str, ColumnOrName]:
+    """The columns by which a change names its row. Inside the struct ``entry``, a join matches null with null."""
+    return {"recordid": key} | ({"entry": F.struct(*entry)} if entry else {})
 
 
-def changes_between(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
+def changes_between(earlier: DataFrame, later: DataFrame, key: str, entry: Sequence[str] = ()) -> DataFrame:
     """Compare two tables with the same columns and one row per ``key``; null equals only null.
 
     Returns each ``recordid`` that differs, with its ``operation`` (insert, update or delete), the sorted
-    ``changed_columns`` of an update, and the whole new ``row`` unless it was deleted.
+    ``changed_columns`` of an update, and the whole new ``row`` unless it was deleted. A key may have several
+    rows if the columns of ``entry`` tell them apart; these come back as one further column of that name.
     """
-    old, new = project(earlier, recordid=key, old=F.struct("*")), project(later, recordid=key, row=F.struct("*"))
+    identity = row_identity(key, entry)
+    old, new = project(earlier, **identity, old=F.struct("*")), project(later, **identity, row=F.struct("*"))
     operation = first_case([(F.isnull("old"), "insert"), (F.isnull("row"), "delete")], "update")
     differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("row")[name]), name) for name in sorted(later.columns)]
     return project(
-        old.join(new, "recordid", "full").where("NOT old <=> row"),
-        "recordid",
+        old.join(new, list(identity), "full").where("NOT old <=> row"),
+        *identity,
         operation=operation,
         changed_columns=F.when(operation == "update", F.array_compact(F.array(*differing))).otherwise(F.array()),
         row="row",
@@ -44,7 +46,10 @@ def changes_between(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame
 
 def apply_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring an extract, whose first column is its key, up to date. Applying the same changes again does nothing."""
-    untouched = extract.join(changes.select("recordid").toDF(extract.columns[0]), extract.columns[0], "left_anti")
+    entry = changes.schema["entry"].dataType.names if "entry" in changes.columns else []
+    identity = row_identity(extract.columns[0], entry)
+    named_rows = project(extract, **identity, row=F.struct("*"))
+    untouched = named_rows.join(changes.select(*identity), list(identity), "left_anti").select("row.*")
     return untouched.unionByName(changes.where("operation <> 'delete'").select("row.*"))
 
 
@@ -60,10 +65,9 @@ def change_feed(
 
     Without an earlier snapshot, every row is an insert. Only delivered values count: a change in the sources that
     alters none gives no row. Returns the changes without their new rows. A second run replaces the feed.
+    A list changes entry by entry, so its ``recordid`` comes once for each; the stored feed says which ``entry``.
     """
     chosen = resources_named(resources)
-    if lists := [each.name for each in chosen if _is_list(each)]:
-        raise ValueError(f"A feed needs one row per key, but these are lists: {', '.join(lists)}.")
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "change_feed")
     before = None if earlier is None else open_snapshot(spark, earlier)
 
@@ -71,7 +75,8 @@ def change_feed(
         options = resource.accepted(as_of=as_of)
         new = resource.extract(snapshot, **options)
         old = resource.extract(before, **options) if before else new.limit(0)
-        stored = write_table(changes_between(old, new, resource.key), f"{folder}/{resource.name}")
+        changes = changes_between(old, new, resource.key, resource.entry_columns)
+        stored = write_table(changes, f"{folder}/{resource.name}")
         return stored.select(F.lit(resource.name).alias("resource"), "recordid", "operation", "changed_columns")
 
     return reduce(DataFrame.union, run_together(spark, [partial(publish, resource) for resource in chosen]))

@@ -1,6 +1,6 @@
 """Keep stored extracts current by rebuilding only the records that changed source rows reach."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -11,35 +11,43 @@ from pyspark.sql.types import StructType
 from chartloom.concurrency import run_together
 from chartloom.defaults import AS_OF
 from chartloom.extracts.reach import READS, reached_records
-from chartloom.extracts.registry import RESOURCES
+from chartloom.extracts.registry import RESOURCES, resources_named
 from chartloom.functions.columns import project
 from chartloom.functions.json_values import to_document
-from chartloom.operators.joins import Keys, keys_in, lookup
-from chartloom.plans.change_feed import changes_between
+from chartloom.operators.joins import Keys, keys_in
+from chartloom.plans.change_feed import changes_between, row_identity
 from chartloom.sources.changes import ChangeBatch
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.sinks import complete_versions, current_version, publish, version_number
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder, store_at
 
+MAINTAINED_RESOURCES = ("encounter_extract", "office_visit_extract", "medication_extract")
+
 
 class MaintainedExtracts:
-    """The encounter, office visit and medication extracts under one folder.
+    """The extracts of some ``resources`` under one folder. Any but the slots and the locations can be maintained.
 
     Each load or refresh is a numbered run. It writes per extract the keys that it ``reached`` and the ``changes``
-    among them, and adds those to the extract's table. One marker then makes the run count for all three at once, so
-    a run that stops leaves no trace for readers, and its batch is simply sent again. One writer may run at a time.
+    among them, and adds those to the extract's table. One marker then makes the run count for all of them at once,
+    so a run that stops leaves no trace for readers, and its batch is simply sent again. One writer may run at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date = AS_OF):
+    def __init__(
+        self, spark: SparkSession, folder: str, as_of: date = AS_OF, resources: Sequence[str] = MAINTAINED_RESOURCES
+    ):
+        self.resources = [resource.name for resource in resources_named(resources)]
+        if refused := [name for name in self.resources if name not in READS]:
+            raise ValueError(f"These extracts can only be built whole: {', '.join(refused)}.")
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self._runs = f"{folder}/runs"
+        self._note = " ".join([as_of.isoformat(), *sorted(self.resources)])
 
     def is_loaded(self) -> bool:
-        """Whether the extracts are there, with ages as of this object's day."""
-        return current_version(self.spark, self._runs, self.as_of.isoformat()) is not None
+        """Whether the last run covered just these extracts, with ages as of this object's day."""
+        return current_version(self.spark, self._runs, self._note) is not None
 
     def read(self, name: str) -> DataFrame:
         """An extract as the last finished run left it. Later runs do not change the result."""
@@ -63,7 +71,7 @@ class MaintainedExtracts:
         A record is computed anew and never patched, so applying a batch twice changes nothing the second time.
         """
         if not self.is_loaded():
-            raise ValueError(f"{self.folder} holds no extracts as of {self.as_of}. Load them first.")
+            raise ValueError(f"{self.folder} does not hold these extracts as of {self.as_of}. Load them first.")
 
         def keys_of(name: str, folder: str) -> Keys:
             return keys_in(store_at(reached_records(name, snapshot, batch), f"{folder}/reached"))
@@ -74,20 +82,22 @@ class MaintainedExtracts:
         def rebuild(run: str, name: str) -> None:
             resource, table, keys = RESOURCES[name], self._table(name, run), keys_of(name, f"{run}/{name}")
             options = resource.choosing(resource.key, keys) | resource.accepted(as_of=self.as_of)
-            found = changes_between(table.read(among=keys), resource.extract(snapshot, **options), resource.key)
-            changes = store_at(found, f"{run}/{name}/changes")
-            rows = changes.select("recordid", "operation", "row.*").withColumn(resource.key, F.col("recordid"))
+            old, new = table.read(among=keys), resource.extract(snapshot, **options)
+            changes = store_at(changes_between(old, new, resource.key, resource.entry_columns), f"{run}/{name}/changes")
+            identity = {resource.key: "recordid"} | {column: f"entry.{column}" for column in resource.entry_columns}
+            rows = project(changes, "operation", **{column: f"row.{column}" for column in table.columns} | identity)
             table.upsert(rows, version_number(run), delete_where="operation = 'delete'")
 
         def rebuild_all(run: str) -> None:
-            run_together(self.spark, [partial(rebuild, run, name) for name in READS])
+            run_together(self.spark, [partial(rebuild, run, name) for name in self.resources])
 
-        publish(self.spark, self._runs, rebuild_all, note=self.as_of.isoformat())
+        publish(self.spark, self._runs, rebuild_all, note=self._note)
 
     def _table(self, name: str, *running: str) -> KeyedTable:
         resource, runs = RESOURCES[name], [*complete_versions(self.spark, self._runs), *running]
         schema, batches = StructType.fromDDL(resource.columns), set(map(version_number, runs))
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, [resource.key], only_batches=batches)
+        keys = [resource.key, *resource.entry_columns]
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, only_batches=batches)
 
 
 def refresh_extracts(
@@ -97,17 +107,19 @@ def refresh_extracts(
     output: str | None = None,
     batch: ChangeBatch | None = None,
     as_of: date = AS_OF,
+    resources: Sequence[str] = MAINTAINED_RESOURCES,
 ) -> DataFrame:
-    """Bring the stored encounter, office visit and medication extracts up to a snapshot, rebuilding only what changed.
+    """Bring the stored extracts of some ``resources`` up to a snapshot, rebuilding only what changed.
 
     The changed rows are the given ``batch``, or else those in which an ``earlier`` snapshot differs; that one also
     starts the extracts if none are stored. Without either, every record is built. Returns each stored ``record`` as
-    JSON, with its ``outcome`` in this run: insert, update or unchanged.
+    JSON, with its ``outcome`` in this run: insert, update or unchanged. A list has one row for each entry.
     """
     snapshot = open_snapshot(spark, source)
-    extracts = MaintainedExtracts(spark, output_folder(spark, output, "refresh_extracts"), as_of)
+    extracts = MaintainedExtracts(spark, output_folder(spark, output, "refresh_extracts"), as_of, resources)
     if earlier is not None:
-        before, tables = open_snapshot(spark, earlier), set().union(*[reads().tables() for reads in READS.values()])
+        before = open_snapshot(spark, earlier)
+        tables = set().union(*[READS[name]().tables() for name in extracts.resources])
         if not extracts.is_loaded():
             extracts.load(before)
         batch = batch or ChangeBatch.between(before, snapshot, sorted(tables))
@@ -117,8 +129,10 @@ def refresh_extracts(
         extracts.load(snapshot)
 
     def report(name: str) -> DataFrame:
-        stored = project(extracts.read(name), recordid=RESOURCES[name].key, record=to_document(F.struct("*")))
-        marked = lookup(stored, extracts.changes(name), "recordid", "recordid", outcome="operation")
-        return marked.select(F.lit(name).alias("resource"), "*").fillna({"outcome": "unchanged"})
+        identity = row_identity(RESOURCES[name].key, RESOURCES[name].entry_columns)
+        stored = project(extracts.read(name), **identity, record=to_document(F.struct("*")))
+        marked = stored.join(extracts.changes(name).select(*identity, "operation"), list(identity), "left")
+        outcome = F.coalesce("operation", F.lit("unchanged"))
+        return project(marked, resource=F.lit(name), recordid="recordid", record="record", outcome=outcome)
 
-    return reduce(DataFrame.union, map(report, READS))
+    return reduce(DataFrame.union, map(report, extracts.resources))

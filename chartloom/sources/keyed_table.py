@@ -48,12 +48,12 @@ class KeyedTable:
         """The current rows, or the rows as they were after ``through_batch``. Later batches do not change it.
 
         ``since`` skips rows before versions are compared, so once it holds for a key it must go on holding.
-        ``among`` likewise skips all other keys.
+        ``among`` likewise skips all other values of the first key column.
         """
 
         def stored(*folders: str) -> DataFrame:
             rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-            rows = restrict(rows, self.keys if len(self.keys) > 1 else self.keys[0], among)
+            rows = restrict(rows, self.keys[0], among)
             return rows if since is None else rows.where(since)
 
         folders, among = self._in_use(through_batch), reusable(among)

@@ -165,8 +165,8 @@ def test_a_feed_names_only_delivered_changes(spark, snapshot_of):
         (2, "update", ["notes", "patientid"]),
         (5, "insert", []),
     ]
-    with pytest.raises(ValueError, match="lists: allergy_extract"):
-        change_feed(spark, later, earlier, resources=["allergy_extract"])
+    with pytest.raises(ValueError, match="Unknown resources: allergies"):
+        change_feed(spark, later, earlier, resources=["allergies"])
 
 
 def test_applying_a_feed_gives_the_later_extract(spark, snapshot_of, tmp_path):
@@ -174,8 +174,9 @@ def test_applying_a_feed_gives_the_later_extract(spark, snapshot_of, tmp_path):
     earlier, later = (
         snapshot_of(**{name: some[cut] for name, some in rows.items()}) for cut in (slice(9, None), slice(-9))
     )
-    change_feed(spark, later, earlier, str(tmp_path))
-    for name in FEED_RESOURCES:
+    resources = [*FEED_RESOURCES, "allergy_extract", "referral_extract", "slot_extract"]
+    change_feed(spark, later, earlier, str(tmp_path), resources)
+    for name in resources:
         extract = RESOURCES[name].extract(Snapshot.from_folder(spark, earlier))
         updated = apply_changes(extract, read_table(spark, f"{tmp_path}/change_feed/{name}"))
         assert_same_records(records(updated), sql_records(later, sql_specs()[name]))

@@ -13,14 +13,16 @@ from chartloom.concurrency import run_together
 from chartloom.extracts.reach import READS, Reads, reached_records
 from chartloom.extracts.registry import RESOURCES
 from chartloom.operators.sizing import SMALL_INPUT_BYTES
-from chartloom.plans.refresh import MaintainedExtracts, refresh_extracts
+from chartloom.plans.change_feed import apply_changes
+from chartloom.plans.refresh import MAINTAINED_RESOURCES, MaintainedExtracts, refresh_extracts
 from chartloom.sources.changes import ChangeBatch
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.schemas import DATABASE_TABLES, TABLE_OF_SOURCE, SchemaError
 from chartloom.sql_specs import sql_specs
 from tests.support import assert_same_records, at, records, settings, sql_records, values, write_snapshot
 
-ENCOUNTERS, VISITS, MEDICATIONS = READS
+ENCOUNTERS, VISITS, MEDICATIONS = MAINTAINED = MAINTAINED_RESOURCES
+FURTHER = [name for name in READS if name not in MAINTAINED]
 AS_IF_LARGE = {SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
@@ -28,6 +30,10 @@ def sources_in(reads: Reads) -> set[str]:
     return {reads.source}.union(*map(sources_in, reads.then))
 
 
+def sources_of(extracts) -> set[str]:
+    return set().union(*[sources_in(READS[name]()) for name in extracts])
+
+
 def altered(tables: dict, sources: set[str]) -> dict:
     """Of the rows of these sources, a tenth are gone, and a tenth have half of their values from another row."""
     chance, result = random.Random(0), dict(tables)
@@ -45,7 +51,7 @@ def altered(tables: dict, sources: set[str]) -> dict:
 
 def extracts_by_sql(folder) -> dict[tuple[str, int], dict]:
     specs = sql_specs()
-    rows = ((name, row) for name in READS for row in sql_records(folder, specs[name]))
+    rows = ((name, row) for name in MAINTAINED for row in sql_records(folder, specs[name]))
     return {(name, row[RESOURCES[name].key]): {k: v for k, v in row.items() if v is not None} for name, row in rows}
 
 
@@ -70,19 +76,19 @@ def test_a_change_to_any_one_source_reaches_every_record_that_it_alters(spark, t
         folder = write_snapshot(tmp_path / source, altered(tables, {source}))
         later, after = Snapshot.from_folder(spark, folder), extracts_by_sql(folder)
         batch = ChangeBatch.between(earlier, later, [TABLE_OF_SOURCE.get(source, source)])
-        reached = {(name, key) for name in READS for (key,) in reached_records(name, later, batch).collect()}
+        reached = {(name, key) for name in MAINTAINED for (key,) in reached_records(name, later, batch).collect()}
         different = {record for record in before | after if before.get(record) != after.get(record)}
         assert different <= reached and len(reached - different) < len(before) / 5, source
         return len(different)
 
-    sources = sorted(set().union(*[sources_in(reads()) for reads in READS.values()]))
+    sources = sorted(sources_of(MAINTAINED))
     effects = run_together(spark, [partial(check, source) for source in sources], 4)
     assert sum(map(bool, effects)) >= len(sources) - 1
 
 
 @pytest.mark.parametrize("plan", [{}, AS_IF_LARGE], ids=["forwards", "backwards as if large"])
 def test_refreshed_extracts_equal_whole_ones(spark, tables, snapshot_of, plan):
-    sources = set().union(*[sources_in(reads()) for reads in READS.values()])
+    sources = sources_of(MAINTAINED)
     earlier, later = [snapshot_of(**tables), snapshot_of(**altered(tables, sources))][:: -1 if plan else 1]
     before, after = extracts_by_sql(earlier), extracts_by_sql(later)
     with settings(spark, plan):
@@ -94,6 +100,60 @@ def test_refreshed_extracts_equal_whole_ones(spark, tables, snapshot_of, plan):
     }
 
 
+def test_a_change_to_any_one_source_reaches_the_lists_labs_and_paperwork_that_it_alters(spark, tables, tmp_path):
+    def rows(folder: str, name: str) -> set[tuple[int, str]]:
+        return {(row[RESOURCES[name].key], repr(row)) for row in sql_records(folder, specs[name])}
+
+    given, specs = write_snapshot(tmp_path / "given", tables), sql_specs()
+    earlier, before = Snapshot.from_folder(spark, given), {name: rows(given, name) for name in FURTHER}
+
+    def check(source: str) -> list[str]:
+        folder = write_snapshot(tmp_path / source, altered(tables, {source}))
+        later, readers = Snapshot.from_folder(spark, folder), [each for each in FURTHER if source in sources_of([each])]
+        batch = ChangeBatch.between(earlier, later, [TABLE_OF_SOURCE.get(source, source)])
+        different = {name: {key for key, _ in before[name] ^ rows(folder, name)} for name in readers}
+        for name in filter(different.get, readers):
+            assert different[name] <= {key for (key,) in reached_records(name, later, batch).collect()}, (source, name)
+        return list(filter(different.get, readers))
+
+    effects = run_together(spark, [partial(check, source) for source in sorted(sources_of(FURTHER))])
+    assert set().union(*effects) == set(FURTHER)
+
+
+def test_refreshed_lists_labs_and_paperwork_equal_whole_ones(spark, tables, snapshot_of, tmp_path):
+    folders = snapshot_of(**tables), snapshot_of(**altered(tables, sources_of(FURTHER)))
+    earlier, later = (Snapshot.from_folder(spark, folder) for folder in folders)
+    extracts, specs = MaintainedExtracts(spark, str(tmp_path), resources=FURTHER), sql_specs()
+    extracts.load(earlier)
+    extracts.refresh(later, ChangeBatch.between(earlier, later, DATABASE_TABLES))
+
+    def check(name: str) -> None:
+        assert_same_records(records(extracts.read(name)), sql_records(folders[1], specs[name]))
+
+    run_together(spark, [partial(check, name) for name in FURTHER])
+
+
+def test_a_visit_that_moves_to_another_patient_takes_its_history_along(spark, snapshot_of, tmp_path):
+    def snapshot(patient: int) -> str:
+        visits = [{"encounterid": key, "patientid": owner} for key, owner in {1: patient, 2: 7, 3: 9}.items()]
+        operations = [{"encounterid": key, "name": name} for key, name in {1: "Ankle", 2: "Knee", 3: "Hip"}.items()]
+        return snapshot_of(enc=visits, surgicalhistory=operations)
+
+    name, earlier = "surgical_history_extract", Snapshot.from_folder(spark, snapshot(7))
+    report = refresh_extracts(spark, snapshot(8), earlier, str(tmp_path), resources=[name])
+    assert values(report, "recordid outcome") == [(7, "update"), (8, "insert"), (9, "unchanged")]
+    extracts = MaintainedExtracts(spark, f"{tmp_path}/refresh_extracts", resources=[name])
+    assert values(extracts.reached(name), "recordid") == [(7,), (8,)]
+    changes = extracts.changes(name)
+    by_entry = values(changes.select("*", "entry.*"), "recordid ordinal operation")
+    assert by_entry == [(7, 1, "update"), (7, 2, "delete"), (8, 1, "insert")]
+    for current in (extracts.read(name), apply_changes(RESOURCES[name].extract(earlier), changes)):
+        assert values(current, "patientid ordinal surgicalreason") == [(7, 1, "Knee"), (8, 1, "Ankle"), (9, 1, "Hip")]
+    assert not MaintainedExtracts(spark, extracts.folder, resources=[name, "allergy_extract"]).is_loaded()
+    with pytest.raises(ValueError, match="whole: slot_extract"):
+        MaintainedExtracts(spark, extracts.folder, resources=["slot_extract"])
+
+
 @pytest.fixture
 def clinic(spark, snapshot_of):
     """Two patients of one doctor. Prescriptions 1 and 2 share an order number, and 3 to 5 have none."""
@@ -110,7 +170,7 @@ def clinic(spark, snapshot_of):
 
 def reach(snapshot: Snapshot, batch: ChangeBatch) -> list[list[int]]:
     later = batch.applied_to(snapshot)
-    return [[key for (key,) in values(reached_records(name, later, batch), "recordid")] for name in READS]
+    return [[key for (key,) in values(reached_records(name, later, batch), "recordid")] for name in MAINTAINED]
 
 
 def test_changes_reach_through_old_and_new_values_and_no_further(clinic):
@@ -147,8 +207,8 @@ def test_a_stop_leaves_no_trace_and_a_batch_may_come_twice(spark, clinic, tmp_pa
     for changes in (1, 0):
         extracts.refresh(*renaming(8))
         assert names() == [["Doe, Jo", "Roe, Jo"]] * 2
-        assert [values(extracts.reached(name), "recordid") for name in READS] == [[(2,)], [(2,)], []]
-        assert [extracts.changes(name).count() for name in READS] == [changes, changes, 0]
+        assert [values(extracts.reached(name), "recordid") for name in MAINTAINED] == [[(2,)], [(2,)], []]
+        assert [extracts.changes(name).count() for name in MAINTAINED] == [changes, changes, 0]
     assert extracts.read(MEDICATIONS).count() == 5
     with pytest.raises(ValueError, match="as of 2027"):
         MaintainedExtracts(spark, str(tmp_path), date(2027, 1, 1)).refresh(clinic, ChangeBatch.of())
