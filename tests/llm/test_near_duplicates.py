@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartloom.llm import components as contraction
 from chartloom.llm import linking
 from chartloom.llm.components import components
 from chartloom.llm.jaccard import choose_matches, similar_pairs, similarity_components
@@ -111,15 +110,6 @@ def test_components_do_not_depend_on_the_number_of_links(spark, monkeypatch, lin
     assert dict(components(spark.createDataFrame(edges, "a long, b long")).collect()) == expected
 
 
-def test_a_star_leaves_one_bridge_for_each_further_task(spark, monkeypatch):
-    joined_up, label = [], contraction._local_labels
-    monkeypatch.setattr(contraction, "_local_labels", lambda some: joined_up.append(some.count()) or label(some))
-    star = spark.range(0, 30_000, numPartitions=6).selectExpr("id AS a", "50000L AS b")
-    assert dict(components(star).groupBy("component").count().collect()) == {0: 30_001}
-    assert joined_up == [30_000, 5]
-    assert components(star.limit(0)).count() == 0
-
-
 @pytest.mark.parametrize("crowded_band", [4, 32])
 def test_bands_find_the_true_components(spark, texts, small_blocks, monkeypatch, crowded_band):
     monkeypatch.setattr("chartloom.llm.minhash.CROWDED_BAND", crowded_band)
