@@ -11,7 +11,7 @@ from chartloom.concurrency import run_together
 from chartloom.defaults import AS_OF
 from chartloom.extracts.registry import resources_named
 from chartloom.extracts.resource import Resource
-from chartloom.functions.columns import ColumnOrName, first_case, project
+from chartloom.functions.columns import ColumnOrName, first_case, named, project
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
@@ -24,6 +24,11 @@ def row_identity(key: str, entry: Sequence[str]) -> dict[str, ColumnOrName]:
     return {"recordid": key} | ({"entry": F.struct(*entry)} if entry else {})
 
 
+def _identified(rows: DataFrame, key: str, entry: Sequence[str], name: str) -> DataFrame:
+    """Each whole row beside its ``identity``, a struct, so that a slot without a doctor finds its counterpart too."""
+    return project(rows, identity=F.struct(*named(**row_identity(key, entry))), **{name: F.struct("*")})
+
+
 def changes_between(earlier: DataFrame, later: DataFrame, key: str, entry: Sequence[str] = ()) -> DataFrame:
     """Compare two tables with the same columns and one row per ``key``; null equals only null.
 
@@ -31,13 +36,12 @@ def changes_between(earlier: DataFrame, later: DataFrame, key: str, entry: Seque
     ``changed_columns`` of an update, and the whole new ``row`` unless it was deleted. A key may have several
     rows if the columns of ``entry`` tell them apart; these come back as one further column of that name.
     """
-    identity = row_identity(key, entry)
-    old, new = project(earlier, **identity, old=F.struct("*")), project(later, **identity, row=F.struct("*"))
+    old, new = _identified(earlier, key, entry, "old"), _identified(later, key, entry, "row")
     operation = first_case([(F.isnull("old"), "insert"), (F.isnull("row"), "delete")], "update")
     differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("row")[name]), name) for name in sorted(later.columns)]
     return project(
-        old.join(new, list(identity), "full").where("NOT old <=> row"),
-        *identity,
+        old.join(new, "identity", "full").where("NOT old <=> row"),
+        "identity.*",
         operation=operation,
         changed_columns=F.when(operation == "update", F.array_compact(F.array(*differing))).otherwise(F.array()),
         row="row",
@@ -47,9 +51,9 @@ def changes_between(earlier: DataFrame, later: DataFrame, key: str, entry: Seque
 def apply_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring an extract, whose first column is its key, up to date. Applying the same changes again does nothing."""
     entry = changes.schema["entry"].dataType.names if "entry" in changes.columns else []
-    identity = row_identity(extract.columns[0], entry)
-    named_rows = project(extract, **identity, row=F.struct("*"))
-    untouched = named_rows.join(changes.select(*identity), list(identity), "left_anti").select("row.*")
+    changed = project(changes, identity=F.struct(*row_identity(extract.columns[0], entry)))
+    rows = _identified(extract, extract.columns[0], entry, "row")
+    untouched = rows.join(changed, "identity", "left_anti").select("row.*")
     return untouched.unionByName(changes.where("operation <> 'delete'").select("row.*"))
 
 
