@@ -151,6 +151,9 @@ def expand_weekly(rules: DataFrame, columns: Sequence[str], start: date, end: da
     A rule applies on its ``weekday`` (Monday 1 to Sunday 7) from ``startdate`` to ``enddate``; a null end is
     open and a null start never applies. Overlapping and repeated rules are merged first, so only rules are
     shuffled, and the far more numerous days come out distinct without a join to a calendar.
+
+    Spark takes the days to be as few as their rules and would broadcast them, however many they are. The result
+    therefore asks for a sort-merge join, in which a task holds only its own share and can spill it.
     """
     if start > end:
         raise ValueError(f"The start {start} lies after the end {end}.")
@@ -165,4 +168,5 @@ def expand_weekly(rules: DataFrame, columns: Sequence[str], start: date, end: da
         reach_days=7,
     )
     weeks = F.sequence(F.unix_date("first_day"), F.unix_date("last_day"), F.lit(7))
-    return runs.select(*columns, F.explode(weeks).alias("day")).withColumn("day", F.date_from_unix_date("day"))
+    days = runs.select(*columns, F.explode(weeks).alias("day")).withColumn("day", F.date_from_unix_date("day"))
+    return days.hint("merge")

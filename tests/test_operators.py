@@ -196,6 +196,15 @@ def test_weekly_rules_expand_to_distinct_days(spark):
         expand_weekly(rules, ["who"], day(1), day(0))
 
 
+def test_the_days_of_few_weekly_rules_are_never_broadcast(spark):
+    rules = table_of(spark, "who int, weekday int, startdate date, enddate date", [(1, 7, day(0), None)])
+    visits = spark.range(10**6).select(F.col("id").alias("who"), F.lit(day(3)).alias("day"))
+    offered = expand_weekly(rules, ["who"], day(0), day(23)).distinct()
+    placed = lookup_summary(visits, offered, ["who", "day"], ["who", "day"], fits=F.lit(True))
+    assert "Broadcast" not in physical_plan(placed)
+    assert values(placed.where("who < 2"), "who fits") == [(0, None), (1, True)]
+
+
 def test_pair_counts_are_exact_for_baskets_of_many_chunks(spark):
     rng = random.Random(3)
     rows = [(rng.choice([0, rng.randrange(12)]), rng.randrange(25)) for _ in range(150)]
