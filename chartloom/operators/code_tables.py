@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import named, project
-from chartloom.operators.joins import lookup_required, lookup_summary
+from chartloom.operators.joins import lookup, lookup_required, lookup_summary
 from chartloom.sources.storage import stage
 
 _RECORD = ["resource", "recordid"]
 _CANDIDATE = ["resource", "jsonpath", "columnname"]
+_CANDIDATE_IDS = ["pathid", "columnid"]
 _CODE = ["resource", "columnname", "code"]
 _VALUE = ["resource", "jsonpath", "value"]
 
@@ -32,22 +33,37 @@ class Thresholds:
             raise ValueError(f"A code needs at least one observation, and shares lie between 0 and 1: {self}.")
 
 
-def _contingencies(codes: DataFrame, fields: DataFrame, least: int) -> DataFrame:
-    """Per candidate, ``code`` and ``repeated`` value: the ``observations`` and their ``lowest`` value.
+def _dictionary(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Each distinct ``text`` under a resource's path or column ``name``, with its ``count`` and two numbers.
 
+    ``textid`` stands for all three and rises with the text. ``nameid`` stands for the resource and the name.
+    """
+    owner = ["resource", name]
+    counted = rows.groupBy(*owner, text).count().orderBy(text, *owner)
+    numbered = stage(counted.withColumn("textid", F.monotonically_increasing_id()))
+    names = numbered.groupBy(*owner).agg(F.min("textid").alias("nameid"))
+    return lookup_summary(numbered, names, owner, owner, "nameid")
+
+
+def _contingencies(
+    codes: DataFrame, fields: DataFrame, known_codes: DataFrame, known_values: DataFrame, least: int
+) -> DataFrame:
+    """Per candidate, ``codeid`` and ``repeated`` value: the ``observations`` and their ``lowest`` value.
+
+    Every field of a record meets every code, so the pairs hold only numbers, which Spark counts without sorting.
     Most pairs involve an id, a name or a date and would each be a row of the shuffle. So the codes that are too rare
     to count anywhere are pooled under null, and so are the values that occur once. Neither changes a result.
     """
     # Paths can coincide, so one record may give a code several observations.
     most_per_record = fields.groupBy(*_RECORD, "jsonpath").count().agg(F.max("count")).scalar()
-    code_counts = codes.groupBy(*_CODE).count().where(F.col("count") * most_per_record >= least)
-    value_counts = fields.groupBy(*_VALUE).count().where("count > 1")
-    fields = lookup_summary(fields, value_counts, _VALUE, _VALUE, repeated="value")
-    codes = lookup_summary(codes, code_counts, _CODE, _CODE, frequent="code")
+    frequent = F.when(F.col("count") * most_per_record >= least, F.col("textid"))
+    repeated = F.when(F.col("count") > 1, F.col("textid"))
+    fields = lookup(fields, known_values, _VALUE, _VALUE, pathid="nameid", valueid="textid", repeated=repeated)
+    codes = lookup(codes, known_codes, _CODE, _CODE, columnid="nameid", codeid=frequent)
     return (
-        fields.join(codes, _RECORD)
-        .groupBy(*_CANDIDATE, F.col("frequent").alias("code"), "repeated")
-        .agg(*named(observations=F.count("*"), lowest=F.min("value")))
+        fields.join(codes.hint("merge"), _RECORD)
+        .groupBy(*_CANDIDATE_IDS, "codeid", "repeated")
+        .agg(*named(observations=F.count("*"), lowest=F.min("valueid")))
     )
 
 
@@ -64,33 +80,39 @@ def mine_code_tables(codes: DataFrame, fields: DataFrame, thresholds: Thresholds
     code that counts in each dependency that holds: its most frequent value as ``label``, ties to the lowest, the
     observations that ``support`` this and the ``exceptions``, and the dependency's ``strength``.
     """
-    cells = stage(_contingencies(codes, fields, thresholds.observations))
-    of_code = named(
-        label=F.min_by("lowest", F.struct(-_votes(), "lowest")), support=F.max(_votes()), seen=F.sum("observations")
+    known_codes, known_values = _dictionary(codes, "columnname", "code"), _dictionary(fields, "jsonpath", "value")
+    cells = stage(_contingencies(codes, fields, known_codes, known_values, thresholds.observations))
+    entry = [*_CANDIDATE_IDS, "codeid"]
+    counts = F.isnotnull("codeid") & (F.col("seen") >= thresholds.observations)
+    entries = stage(cells.groupBy(*entry).agg(*named(support=F.max(_votes()), seen=F.sum("observations"))))
+
+    counted, supported = (F.sum(F.when(counts, F.col(name))) for name in ("seen", "support"))
+    totals = entries.groupBy(*_CANDIDATE_IDS).agg(
+        *named(everything=F.sum("seen"), counted=counted, supported=supported)
     )
-    counts = F.isnotnull("code") & (F.col("seen") >= thresholds.observations)
-    entries = stage(cells.groupBy(*_CANDIDATE, "code").agg(*of_code).withColumn("counts", counts))
+    # Strength never exceeds plain accuracy, which rules out most candidates before their cells are read again.
+    share, accuracy = F.col("counted") / F.col("everything"), F.col("supported") / F.col("counted")
+    possible = stage(totals.where((share >= thresholds.share) & (accuracy >= thresholds.strength)))
+    cells, entries = (rows.join(possible, _CANDIDATE_IDS, "left_semi") for rows in (cells, entries.where(counts)))
+    kept = stage(lookup_required(cells, entries.hint("merge"), entry, entry, "support seen"))
 
-    entry = [*_CANDIDATE, "code"]
     guesses = (
-        lookup_required(cells, entries.where("counts"), entry, entry)
-        .groupBy(*_CANDIDATE, "repeated")
+        kept.groupBy(*_CANDIDATE_IDS, "repeated")
         .agg(F.sum("observations").alias("observations"))
-        .groupBy(*_CANDIDATE)
+        .groupBy(*_CANDIDATE_IDS)
         .agg(F.max(_votes()).alias("guessed"))
     )
-    counted, supported = (F.sum(F.when(F.col("counts"), F.col(name))) for name in ("seen", "support"))
-    totals = entries.groupBy(*_CANDIDATE).agg(*named(everything=F.sum("seen"), counted=counted, supported=supported))
     strength = F.try_divide(F.col("supported") - F.col("guessed"), F.col("counted") - F.col("guessed"))
-    holding = totals.join(guesses, _CANDIDATE).where(
-        (F.col("counted") / F.col("everything") >= thresholds.share) & (strength >= thresholds.strength)
+    holding = guesses.join(possible, _CANDIDATE_IDS).where(strength >= thresholds.strength)
+    tables = (
+        lookup_required(kept, holding, _CANDIDATE_IDS, _CANDIDATE_IDS, strength=strength)
+        .groupBy(*entry, "support", "seen", "strength")
+        .agg(F.min_by("lowest", F.struct(-_votes(), "lowest")).alias("labelid"))
+        .transform(lookup, known_codes.hint("merge"), "codeid", "textid", *_CODE)
+        .transform(lookup, known_values.hint("merge"), "labelid", "textid", "jsonpath", label="value")
     )
     return project(
-        lookup_required(entries.where("counts"), holding, _CANDIDATE, _CANDIDATE, strength=strength),
-        *entry,
-        "label support",
-        exceptions=F.col("seen") - F.col("support"),
-        strength="strength",
+        tables, *_CANDIDATE, "code label support", exceptions=F.col("seen") - F.col("support"), strength="strength"
     )
 
 

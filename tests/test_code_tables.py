@@ -1,6 +1,7 @@
 """Recovering code tables from captures, against counting every observation. All records are made up."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,8 @@ from chartloom import read_table
 from chartloom.extracts.patients import ETHNICITY_LABELS
 from chartloom.operators.code_tables import Thresholds, mine_code_tables
 from chartloom.quality.source_discovery import code_label_discovery
-from tests.support import capture, table_of, values
+from chartloom.sources.storage import stage
+from tests.support import capture, physical_plan, table_of, values
 
 
 def counted_directly(codes, fields, thresholds):
@@ -47,6 +49,23 @@ def test_mining_equals_counting_every_observation(spark, thresholds):
     assert found == list(counted_directly(codes, fields, thresholds)) != []
 
 
+def test_pairs_are_counted_without_sorting_and_ties_still_go_to_the_lowest_text(spark, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return stage(frame)
+
+    monkeypatch.setattr("chartloom.operators.code_tables.stage", recorded)
+    observed = [("a", "é"), ("a", "z"), ("a", "Z"), ("b", "10"), ("b", "9"), ("b", "9"), ("b", "10")]
+    rows = table_of(spark, "recordid long, code string, value string", [(n, *row) for n, row in enumerate(observed)])
+    codes = rows.selectExpr("'patient' AS resource", "recordid", "'kind' AS columnname", "code")
+    fields = rows.selectExpr("'patient' AS resource", "recordid", "'$.kind' AS jsonpath", "value")
+    tables = mine_code_tables(codes, fields, Thresholds(strength=0.2))
+    assert values(tables, "code label support exceptions strength") == [("a", "Z", 1, 2, 0.2), ("b", "10", 2, 2, 0.2)]
+    assert plans and not re.search("SortAggregate|ObjectHashAggregate", "".join(plans))
+
+
 def test_the_ethnicity_labels_are_recovered_with_their_exception(spark, snapshot_of, tmp_path):
     stored = ["H"] * 4 + [" h "] + ["NH"] * 9 + ["ASKU"] * 6 + ["UNK"] * 2 + [" "]
     sent = [ETHNICITY_LABELS.get(code.strip().upper(), "Unknown") for code in stored]
