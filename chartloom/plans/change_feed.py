@@ -12,9 +12,13 @@ from chartloom.defaults import AS_OF
 from chartloom.extracts.registry import resources_named
 from chartloom.extracts.resource import Resource
 from chartloom.functions.columns import ColumnOrName, first_case, named, project
+from chartloom.operators.joins import restrict
+from chartloom.operators.key_sets import KeySet
+from chartloom.operators.sizing import is_small
+from chartloom.sources.changes import row_digest
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder
+from chartloom.sources.storage import output_folder, stage
 
 FEED_RESOURCES = ("encounter_extract", "office_visit_extract", "medication_extract", "document_extract")
 
@@ -48,6 +52,22 @@ def changes_between(earlier: DataFrame, later: DataFrame, key: str, entry: Seque
     )
 
 
+def _digests(rows: DataFrame, key: str, side: str) -> DataFrame:
+    return project(rows, key=key, low=row_digest(rows.schema, 0), high=row_digest(rows.schema, 1), **{side: F.lit(1)})
+
+
+def without_unchanged(earlier: DataFrame, later: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the values of ``key`` whose rows are the same in both. Rows with a null key always stay.
+
+    Few records change between snapshots, and a wide row takes several times more room in a shuffle than in Parquet.
+    So each table is stored once, and only its keys and 128-bit digests are shuffled.
+    """
+    old, new = run_together(later.sparkSession, [partial(stage, rows) for rows in (earlier, later)])
+    paired = _digests(old, key, "was").join(_digests(new, key, "now"), ["key", "low", "high"], "full")
+    changed = KeySet(paired.where("was IS NULL OR now IS NULL").select(F.xxhash64("key")), stored=True)
+    return restrict(old, F.xxhash64(key), changed), restrict(new, F.xxhash64(key), changed)
+
+
 def apply_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring an extract, whose first column is its key, up to date. Applying the same changes again does nothing."""
     entry = changes.schema["entry"].dataType.names if "entry" in changes.columns else []
@@ -79,6 +99,8 @@ def change_feed(
         options = resource.accepted(as_of=as_of)
         new = resource.extract(snapshot, **options)
         old = resource.extract(before, **options) if before else new.limit(0)
+        if before and not (is_small(old) and is_small(new)):
+            old, new = without_unchanged(old, new, resource.key)
         changes = changes_between(old, new, resource.key, resource.entry_columns)
         stored = write_table(changes, f"{folder}/{resource.name}")
         return stored.select(F.lit(resource.name).alias("resource"), "recordid", "operation", "changed_columns")

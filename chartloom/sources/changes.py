@@ -30,10 +30,9 @@ def net_change(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
-def _digest(table: str, seed: int) -> Column:
+def row_digest(schema: StructType, seed: int) -> Column:
     """A hash of a whole row. Spark's skips nulls, so where they are is hashed too, and lists go in as JSON."""
     exactly = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    schema = TABLES[table].schema
     values = [each.name if isinstance(each.dataType, AtomicType) else F.to_json(each.name, exactly) for each in schema]
     return F.xxhash64(F.lit(seed), *values, *map(F.isnull, schema.names))
 
@@ -85,8 +84,9 @@ class ChangeBatch:
             both = _signed(table, earlier[table], -1).union(_signed(table, later[table], 1))
             if is_small(both):
                 return both
-            differing = net_change(both, _digest(table, 0).alias("digest"), _digest(table, 1).alias("second"))
-            return restrict(both, _digest(table, 0), differing.select("digest"))
+            digest, second = (row_digest(TABLES[table].schema, seed) for seed in (0, 1))
+            differing = net_change(both, digest.alias("digest"), second.alias("second"))
+            return restrict(both, digest, differing.select("digest"))
 
         tables = list(tables)
         found = run_together(later.spark, [partial(candidates, table) for table in tables])

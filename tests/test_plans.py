@@ -10,9 +10,10 @@ from pyspark.sql import DataFrameWriter
 from chartloom import Snapshot, current_version, read_table
 from chartloom.extracts.chart_lists import ALLERGIES
 from chartloom.extracts.registry import RESOURCES
+from chartloom.operators.sizing import SMALL_INPUT_BYTES
 from chartloom.payloads.captures import payload_ingest
 from chartloom.plans.bulk_export import bulk_export
-from chartloom.plans.change_feed import FEED_RESOURCES, apply_changes, change_feed
+from chartloom.plans.change_feed import FEED_RESOURCES, apply_changes, change_feed, changes_between
 from chartloom.plans.cohort_export import export_charts
 from chartloom.plans.social_merge import answer_table, merge_answers, social_history_merge
 from chartloom.plans.source_load import loaded_snapshot, source_load
@@ -25,6 +26,7 @@ from tests.support import (
     json_lines,
     physical_plan,
     records,
+    settings,
     sql_records,
     table_of,
     values,
@@ -169,6 +171,39 @@ def test_a_feed_names_only_delivered_changes(spark, snapshot_of):
         change_feed(spark, later, earlier, resources=["allergies"])
 
 
+def test_a_large_feed_compares_whole_rows_only_where_they_changed(spark, snapshot_of, monkeypatch):
+    compared = []
+
+    def recorded(earlier, later, *identity):
+        compared.extend(values(rows, "encounterid") for rows in (earlier, later))
+        return changes_between(earlier, later, *identity)
+
+    monkeypatch.setattr("chartloom.plans.change_feed.changes_between", recorded)
+    visits = [{"encounterid": number, "patientid": 7, "reason": "ab", "roomno": "c"} for number in range(50)]
+    changes = {1: {"patientid": None, "doctorid": 7}, 2: {"reason": "a", "roomno": "bc"}, 3: {"reason": "ab "}}
+    earlier = snapshot_of(enc=visits[:-1])
+    later = snapshot_of(enc=[visit | changes.get(visit["encounterid"], {}) for visit in visits[1:]])
+    with settings(spark, {SMALL_INPUT_BYTES: 0}):
+        feed = change_feed(spark, later, earlier, resources=["office_visit_extract"])
+    assert values(feed, "recordid operation changed_columns") == [
+        (0, "delete", []),
+        (1, "update", ["doctorid", "patientid"]),
+        (2, "update", ["reason", "room"]),
+        (3, "update", ["reason"]),
+        (49, "insert", []),
+    ]
+    assert compared == [[(0,), (1,), (2,), (3,)], [(1,), (2,), (3,), (49,)]]
+
+
+def test_a_large_feed_finds_the_changes_of_rows_without_a_key(spark, snapshot_of):
+    monday = date(2026, 6, 1)
+    rule = {"setid": 1, "weekday": 1, "startdate": monday, "enddate": monday, "deleteflag": 0}
+    earlier, later = (snapshot_of(schedule_rules=[rule, rule | {"totalvisits": places}]) for places in (1, 2))
+    with settings(spark, {SMALL_INPUT_BYTES: 0}):
+        feed = change_feed(spark, later, earlier, resources=["slot_extract"])
+    assert values(feed, "recordid operation") == [(None, "delete"), (None, "insert")]
+
+
 def test_applying_a_feed_gives_the_later_extract(spark, snapshot_of, tmp_path):
     rows = awkward_rows(6)
     earlier, later = (
