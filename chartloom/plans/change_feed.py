@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.concurrency import run_together
 from chartloom.defaults import AS_OF
-from chartloom.extracts.registry import resources_named
+from chartloom.extracts.registry import needed_by, resources_named
 from chartloom.extracts.resource import Resource
 from chartloom.functions.columns import ColumnOrName, first_case, named, project
 from chartloom.operators.joins import restrict
@@ -97,8 +97,8 @@ def change_feed(
 
     def publish(resource: Resource) -> DataFrame:
         options = resource.accepted(as_of=as_of)
-        new = resource.extract(snapshot, **options)
-        old = resource.extract(before, **options) if before else new.limit(0)
+        new = resource.extract(needed_by(resource, snapshot), **options)
+        old = resource.extract(needed_by(resource, before), **options) if before else new.limit(0)
         if before and not (is_small(old) and is_small(new)):
             old, new = without_unchanged(old, new, resource.key)
         changes = changes_between(old, new, resource.key, resource.entry_columns)

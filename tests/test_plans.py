@@ -1,5 +1,6 @@
 """Loads, exports and merges: what they store, and what happens when they stop or run twice. Rows are made up."""
 
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -25,6 +26,7 @@ from tests.support import (
     at,
     json_lines,
     physical_plan,
+    plan_metric,
     records,
     settings,
     sql_records,
@@ -128,6 +130,37 @@ def test_an_export_refuses_unknown_resources(spark, data_dir):
         bulk_export(spark, data_dir / "sf0.001", resources=["vitals_extract"])
 
 
+@pytest.mark.parametrize(
+    ("name", "times"),
+    [("encounter_extract", 1), ("office_visit_extract", 1), ("medication_extract", 0), ("surgical_history_extract", 0)],
+)
+def test_an_export_shuffles_all_encounters_only_to_meet_their_patients(spark, snapshot_of, monkeypatch, name, times):
+    count, shuffled, write = 20_000, [], DataFrameWriter.parquet
+
+    def counted(writer, path):
+        writer._df.collect()
+        shuffled.append(plan_metric(writer._df, "Exchange", "shuffleRecordsWritten"))
+        write(writer, path)
+
+    # The made-up noise takes a table beyond the broadcast limit.
+    noise = random.Random(0).randbytes(10**6).hex()
+    folder = snapshot_of(
+        enc=[{"encounterid": number, "patientid": 7, "notes": None if number else noise} for number in range(count)],
+        users=[{"uid": 7, "usertype": "patient", "upaddress": noise}],
+        document=[{"id": 1, "message": noise}],
+        oldrxmain=[{"oldrxid": 1, "encounterid": 2}],
+        surgicalhistory=[{"encounterid": 2, "name": "Appendectomy"}],
+        **dict.fromkeys(["telenc", "encstatushistory"], [{"id": 1, "encounterid": 2, "utclogdate": at("2026-06-01")}]),
+    )
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    monkeypatch.setattr("chartloom.operators.sizing._SPREAD_UP_TO_BYTES", 0)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {SMALL_INPUT_BYTES: 0, **limits}):
+        (stored,) = bulk_export(spark, folder, resources=[name]).collect()
+    assert sum(shuffled) < (times + 0.1) * count
+    assert_same_records(records(spark.read.parquet(stored.folder)), sql_records(folder, sql_specs()[name]))
+
+
 def test_any_table_of_patients_is_a_cohort(spark, snapshot_of, tmp_path):
     entries = [{"patientid": patient, "name": f"Entry of {patient}"} for patient in (7, 8)]
     snapshot = Snapshot.from_folder(spark, snapshot_of(allergies=entries, problemlist=entries))
