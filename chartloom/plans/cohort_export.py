@@ -17,7 +17,7 @@ from chartloom.extracts.slots import booked_between
 from chartloom.functions.columns import project
 from chartloom.functions.records import is_set
 from chartloom.operators.joins import Keys, lookup, restrict
-from chartloom.operators.key_sets import KeySet
+from chartloom.operators.key_sets import KeySet, SharedKeySet
 from chartloom.sources.sinks import write_table
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
 from chartloom.sources.storage import output_folder
@@ -75,17 +75,19 @@ def registry_export(
     """Export all visits, prescriptions and lab reports of the patients who have an active coded problem.
 
     ``problem`` names the items that a disease registry is about; by default any counts. Such a cohort may be far too
-    large to broadcast, so it is followed to its encounters and on to their orders through Bloom filters. The rows are
+    large to broadcast, so it is followed to its encounters and on to their orders through stored key sets. The rows are
     those of the whole extracts. Returns each patient of the cohort with the number of records written.
     """
     snapshot, folder = open_snapshot(spark, source), output_folder(spark, output, "registry_export")
     registered = restrict(active_problems(snapshot), "itemid", problem).select("patientid").distinct()
     cohort = write_table(registered, f"{folder}/cohort")
-    visits = KeySet(restrict(snapshot["enc"], "patientid", cohort).select("encounterid"), stored=True)
+    visits = SharedKeySet(restrict(snapshot["enc"], "patientid", cohort).select("encounterid"), stored=True)
 
     def deliver(counted_as: str) -> DataFrame:
         resource, table = _REGISTERED[counted_as]
-        keys = visits if table == "enc" else restrict(snapshot[table], "encounterid", visits).select(resource.key)
+        keys = visits
+        if table != "enc":
+            keys = SharedKeySet(restrict(snapshot[table], "encounterid", visits).select(resource.key), stored=True)
         options = resource.choosing(resource.key, keys) | resource.accepted(as_of=as_of)
         return project(resource.deliver(spark, snapshot, folder, **options), "patientid", kind=F.lit(counted_as))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom import read_table
-from chartloom.operators.joins import restrict
+from chartloom.operators.joins import keys_in, restrict
 from chartloom.operators.key_sets import KEY_FILTER_BYTES, KeySet
 from chartloom.operators.sizing import SMALL_INPUT_BYTES
 from chartloom.plans.cohort_export import registry_export
@@ -62,6 +62,15 @@ def test_keys_that_can_be_broadcast_need_no_filter(spark, rows):
     assert plan.count("BroadcastHashJoin") == 1 and "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(("size", "most_broadcast"), [(1000, 1000), (20_000, 20_000 // 30), (100_000, 0)])
+def test_related_keys_are_broadcast_only_if_few_and_their_filter_only_if_it_helps(spark, rows, size, most_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        chosen = restrict(rows, "number", keys_in(spark.range(0, 2 * size, 2)))
+        assert sorted(row.number for row in chosen.collect()) == list(range(0, 2 * size, 2))
+    assert plan_metric(chosen, "BroadcastExchange", "numOutputRows") <= most_broadcast
+    assert plan_metric(chosen, "Exchange", "shuffleRecordsWritten") <= 3 * size
+
+
 def test_a_keyed_table_shuffles_only_the_rows_that_later_batches_touch(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), rows.drop("real").schema, ["number"])
     table.upsert(rows, 0)
