@@ -1,7 +1,7 @@
 """Which records of an extract a batch of changed source rows can alter.
 
 What a record reads is declared as a tree: an encounter reads its tickets, and a ticket reads its pharmacy. Changes
-travel the other way, by one semi-join per reference, starting from both the old and the new values of each row.
+travel the other way, by semi-joins, starting from both the old and the new values of each row.
 
 Only the snapshot after the batch is needed. Of the changed rows that a record read or now reads, take one nearest
 the root: the rows between the two are unchanged, so they are still there and still lead to it.
@@ -9,12 +9,13 @@ the root: the rows between the two are unchanged, so they are still there and st
 A patient's list counts as one record, because one new entry renumbers the others and may hide an older copy.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chartloom.extracts.labs import LAB_SETTINGS
 from chartloom.extracts.patients import PROVIDER_ROLES
@@ -23,7 +24,7 @@ from chartloom.functions.columns import col
 from chartloom.functions.numbers import or_zero, text_number
 from chartloom.functions.records import first_set
 from chartloom.functions.text import match_key, matches
-from chartloom.operators.joins import JoinKey, key_parts, keys_in, restrict
+from chartloom.operators.joins import JoinKey, key_parts, keys_in, restrict, restrict_any
 from chartloom.operators.key_sets import KeySet
 from chartloom.sources.changes import CHANGE, ChangeBatch, net_change
 from chartloom.sources.schemas import TABLE_OF_SOURCE
@@ -43,9 +44,13 @@ class Reads:
     then: Sequence["Reads"] = ()
     columns: Sequence[str] = ()
 
+    def sources_below(self) -> set[str]:
+        """The sources that are read further down."""
+        return set().union(*[{further.source, *further.sources_below()} for further in self.then])
+
     def tables(self) -> set[str]:
         """The tables that are read here and further down."""
-        return {TABLE_OF_SOURCE.get(self.source, self.source)}.union(*[further.tables() for further in self.then])
+        return {TABLE_OF_SOURCE.get(source, source) for source in (self.source, *self.sources_below())}
 
     def reached(self, snapshot: Snapshot, batch: ChangeBatch) -> DataFrame | None:
         """The keys, with repeats, under which a reader may find something else than before; None if there are none."""
@@ -55,10 +60,17 @@ class Reads:
     def _reached(self, snapshot: Snapshot, batch: ChangeBatch) -> Iterator[DataFrame]:
         if (changed := batch.rows_of(self.source)) is not None:
             yield self._own_keys(snapshot, changed)
+        ids = []
         for further in self.then:
-            if (keys := further.reached(snapshot, batch)) is not None:
+            if (keys := further.reached(snapshot, batch)) is None:
+                continue
+            if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+                ids += [(reference, keys) for reference in further.by]
+            else:
                 keys = keys_in(keys) if len(keys.columns) == 1 else KeySet(keys)
                 yield from (self._keys_of(restrict(snapshot[self.source], reference, keys)) for reference in further.by)
+        if ids:
+            yield self._keys_of(restrict_any(snapshot[self.source], ids))
 
     def _own_keys(self, snapshot: Snapshot, changed: DataFrame) -> DataFrame:
         return self._keys_of(net_change(changed, *self.columns) if self.columns else changed)
@@ -240,6 +252,12 @@ READS: Mapping[str, Callable[[], Reads]] = {
 }
 
 
+def sources_read(extracts: Iterable[str]) -> set[str]:
+    """The tables and sources that any of these extracts reads."""
+    roots = [READS[name]() for name in extracts]
+    return set().union(*[{root.source, *root.sources_below()} for root in roots])
+
+
 def reached_records(extract: str, snapshot: Snapshot, batch: ChangeBatch) -> DataFrame:
     """Each ``recordid`` of an extract that may have come, gone or changed. ``snapshot`` is the one after the batch."""
     keys = READS[extract]().reached(snapshot, batch)

@@ -10,27 +10,47 @@ from pyspark.sql.types import StructType
 
 from chartloom.concurrency import run_together
 from chartloom.defaults import AS_OF
-from chartloom.extracts.reach import READS, reached_records
-from chartloom.extracts.registry import RESOURCES, resources_named
+from chartloom.extracts.reach import READS, reached_records, sources_read
+from chartloom.extracts.registry import RESOURCES, needed_by, resources_named
 from chartloom.functions.columns import project
 from chartloom.functions.json_values import to_document
 from chartloom.operators.joins import Keys, keys_in
+from chartloom.operators.key_sets import KeySet
+from chartloom.operators.sizing import is_small
 from chartloom.plans.change_feed import changes_between, row_identity
 from chartloom.sources.changes import ChangeBatch
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.sinks import complete_versions, current_version, publish, version_number
 from chartloom.sources.snapshot import Snapshot, SnapshotOrFolder, open_snapshot
-from chartloom.sources.storage import output_folder, store_at
+from chartloom.sources.stacked import only_sources
+from chartloom.sources.storage import is_folder, output_folder, stage, store_at
 
 MAINTAINED_RESOURCES = ("encounter_extract", "office_visit_extract", "medication_extract")
 
 
+def _needed_for(name: str, snapshot: Snapshot, keys: Keys) -> Snapshot:
+    """The part of a snapshot that the records with these ``keys`` need.
+
+    A keyed extract reads its own rows several times, to find the ids that they refer to. So those that pass the
+    keys' filter are staged, unless a record also reads other rows of that source.
+    """
+    if keys is None:
+        return needed_by(RESOURCES[name], snapshot)
+    root = READS[name]()
+    rows, below = snapshot[root.source], root.sources_below()
+    if not isinstance(keys, KeySet) or not below or root.source in below or is_small(rows):
+        return snapshot
+    likely, _ = keys.divide(rows, [root.key])
+    return snapshot.narrowed(**{root.source: stage(likely)})
+
+
 class MaintainedExtracts:
     """The extracts of some ``resources`` under one folder. Any but the slots and the locations can be maintained.
 
     Each load or refresh is a numbered run. It writes per extract the keys that it ``reached`` and the ``changes``
     among them, and adds those to the extract's table. One marker then makes the run count for all of them at once,
     so a run that stops leaves no trace for readers, and its batch is simply sent again. One writer may run at a time.
+    The first load of an extract inserts every row, so it writes the table alone.
     """
 
     def __init__(
@@ -59,7 +79,12 @@ class MaintainedExtracts:
 
     def changes(self, name: str) -> DataFrame:
         """What the last run inserted, updated and deleted, in the form of a change feed."""
-        return self.spark.read.parquet(f"{current_version(self.spark, self._runs)}/{name}/changes")
+        run, table = current_version(self.spark, self._runs), self._table(name)
+        path = f"{run}/{name}/changes"
+        if run and table.next_batch() > version_number(run) and not is_folder(self.spark, path):
+            rows, resource = table.read(), RESOURCES[name]
+            return changes_between(rows.limit(0), rows, resource.key, resource.entry_columns)
+        return self.spark.read.parquet(path)
 
     def load(self, snapshot: Snapshot) -> None:
         """Build every record. This starts the extracts, and moves them to another day, which changes ages."""
@@ -82,7 +107,11 @@ class MaintainedExtracts:
         def rebuild(run: str, name: str) -> None:
             resource, table, keys = RESOURCES[name], self._table(name, run), keys_of(name, f"{run}/{name}")
             options = resource.choosing(resource.key, keys) | resource.accepted(as_of=self.as_of)
-            old, new = table.read(among=keys), resource.extract(snapshot, **options)
+            new = resource.extract(_needed_for(name, snapshot, keys), **options)
+            if not table.next_batch():
+                table.upsert(new, version_number(run))
+                return
+            old = table.read(among=keys)
             changes = store_at(changes_between(old, new, resource.key, resource.entry_columns), f"{run}/{name}/changes")
             identity = {resource.key: "recordid"} | {column: f"entry.{column}" for column in resource.entry_columns}
             rows = project(changes, "operation", **{column: f"row.{column}" for column in table.columns} | identity)
@@ -120,6 +149,8 @@ def refresh_extracts(
     if earlier is not None:
         before = open_snapshot(spark, earlier)
         tables = set().union(*[READS[name]().tables() for name in extracts.resources])
+        if batch is None:
+            before, snapshot = only_sources([before, snapshot], sources_read(extracts.resources))
         if not extracts.is_loaded():
             extracts.load(before)
         batch = batch or ChangeBatch.between(before, snapshot, sorted(tables))

@@ -18,8 +18,19 @@ from chartloom.plans.refresh import MAINTAINED_RESOURCES, MaintainedExtracts, re
 from chartloom.sources.changes import ChangeBatch
 from chartloom.sources.keyed_table import KeyedTable
 from chartloom.sources.schemas import DATABASE_TABLES, TABLE_OF_SOURCE, SchemaError
+from chartloom.sources.stacked import only_sources
 from chartloom.sql_specs import sql_specs
-from tests.support import assert_same_records, at, records, settings, sql_records, values, write_snapshot
+from tests.support import (
+    assert_same_records,
+    at,
+    physical_plan,
+    plan_metric,
+    records,
+    settings,
+    sql_records,
+    values,
+    write_snapshot,
+)
 
 ENCOUNTERS, VISITS, MEDICATIONS = MAINTAINED = MAINTAINED_RESOURCES
 FURTHER = [name for name in READS if name not in MAINTAINED]
@@ -228,3 +239,49 @@ def test_snapshots_differ_by_copies_moved_nulls_and_microseconds(spark, snapshot
     assert batch.rows_of("social") is None and batch.rows_of("enc") is None
     for table in ("users", "chart_entries"):
         assert_same_records(records(batch.applied_to(earlier)[table]), records(later[table]))
+
+
+@pytest.mark.parametrize("patients", [3, 250], ids=["listed keys", "joined keys"])
+def test_changes_through_several_references_scan_their_reader_once(spark, snapshot_of, patients):
+    visits = [{"encounterid": number, "patientid": number + 1000, "doctorid": 9} for number in range(300)]
+    visits += [
+        {"encounterid": 300, "patientid": None, "doctorid": 1000},
+        {"encounterid": 301, "facilityid": 5},
+        {"encounterid": 301, "facilityid": 5},
+        {"encounterid": 302, "patientid": 5, "facilityid": 1000},
+        {"encounterid": 303},
+    ]
+    users = [{"uid": uid} for uid in (None, *range(1000, 1000 + patients))]
+    snapshot = Snapshot.from_folder(spark, snapshot_of(enc=visits, users=users, edi_facilities=[{"id": 5}]))
+    batch = ChangeBatch.of(inserted={name: snapshot[name] for name in ("users", "edi_facilities")})
+    with settings(spark, AS_IF_LARGE):
+        reached = reached_records(VISITS, snapshot, batch)
+        assert physical_plan(reached).count("/enc.parquet") == 1
+        assert values(reached, "recordid") == [(key,) for key in (*range(patients), 300, 301)]
+
+
+def test_a_first_load_stores_each_row_once_and_reports_it_as_inserted(spark, snapshot_of, tmp_path):
+    visits = [{"encounterid": number, "reason": "Cough"} for number in (1, 2, 2, None)]
+    snapshot = Snapshot.from_folder(spark, snapshot_of(enc=visits))
+    extracts = MaintainedExtracts(spark, str(tmp_path), resources=[VISITS])
+    extracts.load(snapshot)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == len(visits)
+    assert values(extracts.changes(VISITS), "recordid operation changed_columns") == [
+        (key, "insert", []) for key in (None, 1, 2, 2)
+    ]
+    assert_same_records(records(extracts.changes(VISITS).select("row.*")), records(RESOURCES[VISITS].extract(snapshot)))
+    extracts.load(Snapshot.from_folder(spark, snapshot_of(enc=visits[1:])))
+    assert values(extracts.changes(VISITS), "recordid operation") == [(1, "delete")]
+
+
+def test_the_sources_of_a_large_stacked_table_are_read_apart(spark, snapshot_of):
+    tickets = [{"id": 1, "encounterid": None}, {"id": 2, "message": ""}, {"id": 2, "message": ""}]
+    folder = snapshot_of(telenc=tickets, encstatushistory=[{"id": 3}], referral=[{"id": 4}], workflow_records=[{}])
+    raw, empty = Snapshot.from_folder(spark, folder), Snapshot.from_folder(spark, snapshot_of())
+    with settings(spark, AS_IF_LARGE):
+        cut, still_empty = only_sources([raw, empty], ["enc", "telenc", "encstatushistory"])
+    calls = cut["telenc"]
+    assert_same_records(records(calls), records(raw["telenc"]))
+    assert plan_metric(calls, "Scan", "numOutputRows") == len(tickets)
+    assert values(cut["workflow_records"], "id") == [(1,), (2,), (2,), (3,)]
+    assert still_empty["telenc"].count() == 0
