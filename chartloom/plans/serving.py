@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import named, project
@@ -25,6 +25,7 @@ def contents_by_month(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows are reduced to one per encounter before the join, and encounters to one per patient after it. Each step
     combines in the map tasks, so the counts are exact and a hot encounter or patient costs one row per task.
+    Encounters carry their own month and patient, so they are counted from the join's side without being looked up.
     """
 
     def references(name: str, rows: DataFrame) -> DataFrame:
@@ -33,10 +34,19 @@ def contents_by_month(tables: Mapping[str, DataFrame]) -> DataFrame:
         return project(rows, tablename=F.lit(name), sourcename=source, visit=visit)
 
     group = ["tablename", "sourcename", "visitmonth"]
-    per_visit = reduce(DataFrame.union, map(references, tables, tables.values())).groupBy(*group[:2], "visit").count()
-    dated = lookup(per_visit, tables["enc"], "visit", "encounterid", "visitmonth", patient=first_set("patientid"))
+    identified = F.isnotnull("encounterid")
+    visits = project(tables["enc"].where(identified), "encounterid visitmonth", patient=first_set("patientid"))
+    # Partitioned here, the encounters are shuffled once for both of their uses.
+    visits = visits.repartition("encounterid")
+    others = {**tables, "enc": tables["enc"].where(~identified)}
+    per_visit = reduce(DataFrame.union, map(references, others, others.values())).groupBy(*group[:2], "visit").count()
+    dated = lookup(per_visit, visits, "visit", "encounterid", "visitmonth patient")
+    copies = F.count("*").over(Window.partitionBy("encounterid"))
+    own = project(visits, "visitmonth patient", tablename=F.lit("enc"), sourcename=F.lit("enc"), count=copies)
     return (
-        dated.groupBy(*group, "patient")
+        dated.drop("visit")
+        .unionByName(own)
+        .groupBy(*group, "patient")
         .agg(*named(row_count=F.sum("count"), encounters=F.count("visitmonth")))
         .groupBy(*group)
         .agg(*named(row_count=F.sum("row_count"), encounters=F.sum("encounters"), patients=F.count("patient")))

@@ -94,11 +94,23 @@ def _with_layout_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(added)
 
 
+def gathered_for_files(stored: DataFrame, table: str, buckets: int) -> DataFrame:
+    """The rows of each partition and bucket together, with their layout's columns. A hot bucket is shared among tasks.
+
+    Those columns repeat what a row holds already, so one number stands in for them in the shuffle.
+    """
+    layout, rows = LAYOUTS[table], _with_layout_columns(stored, table)
+    own = {name.lower() for name in stored.columns}
+    bucket = F.pmod(F.hash(layout.bucket or F.lit(0)), buckets)
+    placed = rows.withColumn("_place", F.hash(layout.partition, bucket) if layout.partition else bucket)
+    gathered = placed.drop(*[name for name in rows.columns if name.lower() not in own]).hint("rebalance", "_place")
+    return _with_layout_columns(gathered.drop("_place"), table)
+
+
 def _write(snapshot: Snapshot, table: str, version: str, buckets: int, row_group_bytes: int) -> str:
-    """Write one table in one pass, and return the columns that readers see. A hot bucket is shared among tasks."""
-    layout, rows = LAYOUTS[table], _with_layout_columns(snapshot.stored(table), table)
-    partition, bucket = [layout.partition] if layout.partition else [], F.hash(layout.bucket or F.lit(0))
-    gathered = rows.withColumn("_bucket", F.pmod(bucket, buckets)).hint("rebalance", *partition, "_bucket")
+    """Write one table in one pass, and return the columns that readers see."""
+    layout, rows = LAYOUTS[table], gathered_for_files(snapshot.stored(table), table, buckets)
+    partition = [layout.partition] if layout.partition else []
     options = {
         "path": f"{version}/{table}",
         "parquet.block.size": row_group_bytes,
@@ -106,7 +118,7 @@ def _write(snapshot: Snapshot, table: str, version: str, buckets: int, row_group
         **{f"parquet.bloom.filter.enabled#{column}": True for column in layout.filters.split()},
         **{f"parquet.bloom.filter.candidates.number#{column}": 10 for column in layout.filters.split()},
     }
-    writer = gathered.drop("_bucket").write.format("parquet").options(**options).partitionBy(*partition)
+    writer = rows.write.format("parquet").options(**options).partitionBy(*partition)
     if layout.bucket:
         # Spark writes buckets only for a catalog table. This one is external, so dropping it leaves the files.
         writing = f"chartloom_writing_{uuid.uuid4().hex}"
